@@ -1,0 +1,37 @@
+"""Feature vectors from one number and some categories."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rarer levels than these carry too little evidence for a weight of their own, and share the intercept.
+MIN_LEVEL_ROWS = 20
+MAX_LEVELS = 1_000
+
+
+@dataclass(frozen=True)
+class Features:
+    """`number` as the first feature, then a 0 or 1 for each level of a category that is in `known_levels`."""
+
+    number: Column
+    levels: Column
+    known_levels: Sequence[str]
+
+    def add_to(self, df: DataFrame) -> DataFrame:
+        """Add the vector column `features`. Unknown levels set no feature."""
+        df, parts = df.withColumns({"_number": self.number, "_levels": self.levels}), ["_number"]
+        if self.known_levels:
+            df = CountVectorizerModel.from_vocabulary(self.known_levels, "_levels", "_flags").transform(df)
+            parts.append("_flags")
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(df).drop("_levels", *parts)
+
+
+def fit_features(examples: DataFrame, number: Column, categories: Sequence[Sequence[str]], weight: str) -> Features:
+    """Find the common levels of the categories. A category is one or more columns, and null is a level too."""
+    levels = F.array(*(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}) for columns in categories))
+    counts = examples.select(F.explode(levels).alias("level"), weight).groupBy("level").agg(F.sum(weight).alias("rows"))
+    common = counts.where(F.col("rows") >= MIN_LEVEL_ROWS).orderBy(F.desc("rows"), "level").take(MAX_LEVELS)
+    return Features(number, levels, [level for level, _ in common])
