@@ -1,7 +1,9 @@
 """Comparing results with expected rows, or with what DuckDB makes of the same tables."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -15,6 +17,12 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: Sequence[Any]) -> tuple:
     """Exact values first, so that the last digits of a float cannot pair up the wrong rows."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
