@@ -67,8 +67,10 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame
         F.count("*").alias("rows"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    summary = partial.agg(
-        F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias("top"), F.sum("rows").alias("total_rows")
+    # The merge fails in a task that holds no sketch. Grouping by a constant keeps such tasks from emitting one.
+    summary = partial.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(reported)).alias("top"),
+        F.sum("rows").alias("total_rows"),
     )
     heavy = summary.select(F.inline("top"), "total_rows").where(F.col("count") >= 0.75 * share * F.col("total_rows"))
     parsed = heavy.withColumn("item", F.from_json("item", rows.schema))

@@ -130,6 +130,7 @@ RENTAL_COLUMN_PROFILE_SQL = f"""
         SELECT column_name, cell, count(*) AS n
         FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))) GROUP BY 1, 2
     )
-    SELECT column_name, sum(n)::BIGINT AS row_count, coalesce(max(n) FILTER (cell IS NULL), 0) AS missing_count,
+    SELECT column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+           coalesce(max(n) FILTER (cell IS NULL), 0) AS missing_count,
            count(cell) AS distinct_count, coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_count
-    FROM counts GROUP BY 1"""
+    FROM (DESCRIBE rentals) LEFT JOIN counts USING (column_name) GROUP BY 1"""

@@ -11,6 +11,8 @@ OWNED = "_tables"
 
 def _own(output: Location, name: str) -> Location:
     """Register the table on first use, and refuse a folder of that name that something else has filled."""
+    if not name.isidentifier():
+        raise ValueError(f"A table is named by letters, digits and underscores, not by {name!r}")
     table, mark = output / name, output / OWNED / name
     if not mark.exists():
         if table.children():

@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyband.functions.names import clean_name, cols
+from tallyband.functions.names import clean_name, col, cols
 from tallyband.operators.joins import join
 from tallyband.operators.ordering import number_rows
 from tallyband.sinks.xlsx import workbook_bytes
@@ -66,19 +66,24 @@ def write_numbered(
         raise FileExistsError(f"{target.path} is not empty")
     uri, header = target.qualified(), [name for name in df.columns if name not in (position, *group_by)]
 
-    book = ["file_name", *group_by, "book_no"]
-    placed = df.withColumn("book_no", F.ceil(F.col(position) / records_per_book).cast("int"))
-    placed = placed.withColumn("file_name", _file_name(stem, group_by))
+    placed = df.withColumn("book_no", F.ceil(col(position) / records_per_book).cast("int"))
+    packed = placed.select(
+        _file_name(stem, group_by).alias("file_name"),
+        F.struct(*cols(group_by), "book_no").alias("book"),
+        col(position).alias("position"),
+        F.struct(*cols(header)).alias("cells"),
+    )
 
     def write_book(rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by(position).select(header)
-        records = (row for part in ordered.to_batches(10_000) for row in zip(*part.to_pydict().values()))
+        cells = rows.sort_by("position").select(["cells"]).flatten()
+        records = (row for part in cells.to_batches(10_000) for row in zip(*part.to_pydict().values()))
         _write_file(uri, rows["file_name"][0].as_py(), workbook_bytes(header, records))
-        return rows.select(book).slice(0, 1).append_column("records", pa.array([rows.num_rows], pa.int32()))
+        return rows.select(["file_name", "book"]).slice(0, 1).append_column("records", pa.array([len(rows)], "int32"))
 
-    schema = placed.select(*cols(book), F.lit(0).alias("records")).schema.toNullable()
-    placed.groupBy("file_name").applyInArrow(write_book, schema).write.parquet((target / MANIFEST).path)
-    return df.sparkSession.read.schema(schema).parquet((target / MANIFEST).path)
+    schema = packed.select("file_name", "book", F.lit(0).alias("records")).schema
+    manifest = packed.groupBy("file_name").applyInArrow(write_book, schema).select("file_name", "book.*", "records")
+    manifest.write.parquet((target / MANIFEST).path)
+    return df.sparkSession.read.schema(manifest.schema).parquet((target / MANIFEST).path)
 
 
 def write_workbooks(
@@ -100,9 +105,13 @@ def write_workbooks(
 
 
 def read_workbooks(spark: SparkSession, folder: str, types: Sequence[tuple[str, str]]) -> DataFrame:
-    """Read an export back: each record's group, `book_no`, `sheet_row` and the cells, given as (name, SQL type)."""
+    """Read an export back: each record's group, `book_no`, `sheet_row` and the cells, given as (name, SQL type).
+
+    A workbook that the manifest lists but that is lost or damaged is an error.
+    """
     manifest = spark.read.parquet((Location(spark, folder) / MANIFEST).path).drop("records")
     files = as_files(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder), folder)
     fields = [Field(clean_name(name), name, to) for name, to in types]
-    books = read_deliveries(spark, join(files, manifest, "file_name"), fields, options=ReaderOptions(missing=()))
+    listed = join(files, manifest, "file_name", "right")
+    books = read_deliveries(spark, listed, fields, options=ReaderOptions(missing=())).strict()
     return books.records(*manifest.columns[1:], "file_row").withColumnRenamed("file_row", "sheet_row")

@@ -13,6 +13,7 @@ from itertools import accumulate, islice, zip_longest
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +105,10 @@ def _read_xlsx(content: bytes, options: ReaderOptions) -> _File:
 
 
 def _as_text(values: pa.Array) -> pa.Array:
+    if pa.types.is_float64(values.type):
+        # Tools store an id column that has gaps as doubles, which must not come out as 3.0000027468e+10.
+        is_whole = pc.and_(pc.equal(pc.trunc(values), values), pc.less(pc.abs(values), 2.0**63))
+        return pc.if_else(is_whole, values.cast(pa.int64(), safe=False).cast(pa.string()), values.cast(pa.string()))
     try:
         return values.cast(pa.string())
     except (pa.ArrowNotImplementedError, pa.ArrowInvalid):

@@ -89,6 +89,12 @@ class Deliveries:
         """Narrow down to the files named in `files.file_name`."""
         return replace(self, chunks=self.chunks.join(files.select("file_name"), "file_name", "semi"))
 
+    def strict(self) -> Deliveries:
+        """Make a file that is not accepted an error, for reads in which every file must count."""
+        refusal = F.raise_error(F.format_string("Cannot read %s: %s", "file_name", "reason"))
+        status = F.when(F.col("status") == ACCEPTED, F.col("status")).otherwise(refusal)
+        return replace(self, chunks=self.chunks.withColumn("status", status))
+
     def statuses(self, *keep: str) -> DataFrame:
         """One row per file: 'unsupported', 'unreadable', 'name_clash' or 'missing_column' and why, or 'accepted'."""
         record_count = F.when(F.col("status") == ACCEPTED, F.col("record_count")).alias("record_count")

@@ -32,7 +32,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark lists empty files but scans none, so they are added from its listing, with an unknown time of arrival.
     """
     scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, scanned.inputFiles()), pa.string())}))
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scanned.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     empty = listed.join(scanned.select("path"), "path", "anti").withColumn("content", F.lit(b""))
     return as_files(scanned.unionByName(empty, allowMissingColumns=True), folder)
 

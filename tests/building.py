@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +20,19 @@ _LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
 _KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
+def rental(site: int | None, **changes: Any) -> dict[str, Any]:
+    """A rental that counts in the report, unless `changes` say otherwise."""
+    usual = {"market_place": "East", "product_code": "P1", "equipment_rental_payment_month": "30"}
+    return {"customer_site_id": site, **usual, **changes}
+
+
+def bill(row_no: int, **changes: Any) -> dict[str, Any]:
+    """A bill that counts in the report and arrives on time, unless `changes` say otherwise."""
+    usual = {"patient_id": 1, "province": "Coast", "hospital": "H1", "age_range_id": 2, "bill_amount": "1,500"}
+    times = {"billed_at": datetime(2024, 3, 1), "received_at": datetime(2024, 3, 2)}
+    return {"row_no": row_no, "bill_id": row_no, **usual, **times, **changes}
+
+
 def arrow_table(schema: str, rows: Rows) -> pa.Table:
     """Rows are tuples in the schema's order, or mappings in which absent columns are null."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.session import build_session
+from tallyband.sources.catalog import SCHEMAS
 from tests.building import make_table
 
 
@@ -32,12 +33,27 @@ def data_dir(data_root: Path) -> Path:
     return data_root / "sf0.01"
 
 
+@pytest.fixture(scope="session", params=["sf0.001", "sf0.01"])
+def sample_dir(request: pytest.FixtureRequest, data_root: Path) -> Path:
+    return data_root / request.param
+
+
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Build a table from a schema and rows: `table("k string, v int", ("a", 1), ("b", None))`."""
     return lambda schema, *rows: make_table(spark, schema, rows)
 
 
+@pytest.fixture(scope="session")
+def segments(table: Callable[..., DataFrame]) -> DataFrame:
+    return table(SCHEMAS["product_segments"], ("P1", "Seg 1-3"), ("Q1", "Seg 4-6"))
+
+
+@pytest.fixture(scope="session")
+def age_ranges(table: Callable[..., DataFrame]) -> DataFrame:
+    return table(SCHEMAS["age_ranges"], (1, "Child"), (2, "Adult"), (3, "Elderly"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
