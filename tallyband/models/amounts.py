@@ -1,59 +1,69 @@
 """Estimating the amounts of bills whose amount cannot be read.
 
-A ridge regression of the logarithm of the amount on the length of stay, the age range and the hospital. Bills
-with equal inputs are merged into one weighted example first, which gives the same fit from far fewer rows.
+The logarithm of the amount is a least-squares line in the length of stay, plus an effect of the age range, plus one
+of the hospital. Each effect is fitted to what the terms before it leave unexplained. Bills with equal inputs are
+merged into one weighted example first, which gives the same fit from far fewer rows.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import is_before
-from tallyband.models.features import Features, fit_features
+from tallyband.models.effects import Effects, fit_effects
 from tallyband.plans.billing import with_amount
 from tallyband.storage import stage_table
 
 INPUTS = ("stay_days", "age_range_id", "province", "hospital")
-CATEGORIES = (["age_range_id"], ["province", "hospital"])
+CATEGORIES = {"age_effect": ["age_range_id"], "hospital_effect": ["province", "hospital"]}
 
-# Each level's effect is drawn toward zero as if this many of its bills had shown none.
-PRIOR_BILLS = 30
-
-# Stretching a feature shrinks its weight, which all but exempts the stay from the penalty.
-STAY_STRETCH = 100
+# A variance of the stays below this is arithmetic noise among equal values.
+MIN_VARIANCE = 1e-10
 
 # Logarithms within these limits give a finite, positive amount.
 LOG_LIMIT = 700.0
 
 
+def _log_stay() -> Column:
+    """Missing and negative stays count as none."""
+    return F.log1p(F.greatest("stay_days", F.lit(0)))
+
+
 @dataclass(frozen=True)
 class AmountModel:
-    features: Features
-    regression: LinearRegressionModel | None
-    mean_log: float
+    intercept: float
+    slope: float
+    effects: tuple[Effects, ...] = ()
 
     def predict(self, bills: DataFrame) -> DataFrame:
         """Add `predicted_amount`, which is finite and positive even for missing or unseen inputs."""
-        if self.regression is None:
-            scored = bills.withColumn("prediction", F.lit(self.mean_log))
-        else:
-            scored = self.regression.transform(self.features.add_to(bills))
-        log = F.greatest(F.lit(-LOG_LIMIT), F.least("prediction", F.lit(LOG_LIMIT)))
-        return scored.select(*bills.columns, F.exp(log).alias("predicted_amount"))
+        scored, log = bills, self.intercept + self.slope * _log_stay()
+        for effects in self.effects:
+            scored, log = effects.add_to(scored), log + F.col(effects.name)
+        amount = F.exp(F.greatest(F.lit(-LOG_LIMIT), F.least(log, F.lit(LOG_LIMIT))))
+        return scored.withColumn("predicted_amount", amount).drop(*(effects.name for effects in self.effects))
+
+
+def _fit_line(examples: DataFrame) -> AmountModel:
+    """The line is flat if all stays are equal, and zero if there are no examples."""
+    x, y, bills = _log_stay(), F.col("mean_log"), F.col("bills")
+    means = (F.coalesce(F.sum(term * bills) / F.sum(bills), F.lit(0.0)) for term in (x, y, x * x, x * y))
+    mean_x, mean_y, mean_xx, mean_xy = examples.agg(*means).first()
+    variance = mean_xx - mean_x * mean_x
+    slope = (mean_xy - mean_x * mean_y) / variance if variance > MIN_VARIANCE else 0.0
+    return AmountModel(mean_y - slope * mean_x, slope)
 
 
 def fit_amount_model(bills: DataFrame) -> AmountModel:
-    """Learn from bills with a positive `amount`. If they are all alike, or there are none, the model is a constant."""
-    examples = stage_table(bills.groupBy(*INPUTS).agg(F.count("*").alias("bills"), F.avg(F.log("amount")).alias("label")))
-    stay = F.log1p(F.greatest("stay_days", F.lit(0))) * STAY_STRETCH
-    features = fit_features(examples, stay, CATEGORIES, "bills")
-    total, lowest, highest = examples.agg(F.sum("bills"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return AmountModel(features, None, lowest or 0.0)
-    ridge = LinearRegression(weightCol="bills", solver="normal", regParam=PRIOR_BILLS / total, standardization=False)
-    return AmountModel(features, ridge.fit(features.add_to(examples)), 0.0)
+    """Learn from bills with a positive `amount`."""
+    merged = bills.groupBy(*INPUTS).agg(F.count("*").alias("bills"), F.avg(F.log("amount")).alias("mean_log"))
+    examples = stage_table(merged)
+    model, residual = _fit_line(examples), F.col("mean_log") - F.log("predicted_amount")
+    for name, keys in CATEGORIES.items():
+        effects = fit_effects(model.predict(examples), keys, residual, F.col("bills"), name)
+        model = replace(model, effects=(*model.effects, effects))
+    return model
 
 
 def estimate_amounts(bills: DataFrame, train_before: str) -> DataFrame:

@@ -1,22 +1,24 @@
 """Proposing a segment for rentals whose product the lookup does not settle.
 
-A logistic regression on the logarithm of the payment and on the contract length. Rentals that agree in both, to
-within a percent of the payment, are merged into one weighted example, so the iterations run on a small table.
+A logistic regression on the logarithm of the payment and on how much the contract length leans toward a segment.
+Rentals that agree in both, to within a percent of the payment, are merged into one weighted example, so the
+iterations run on a small table. The fitted weights are applied as a plain column expression.
 """
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import is_before
-from tallyband.models.features import fit_features
+from tallyband.models.effects import fit_effects
 from tallyband.operators import aggregate, filter_in, group_size, join
 from tallyband.plans.rentals import PAYMENT_TEXT, SEGMENTS, with_payment
 from tallyband.storage import stage_table
 
 LOG_PAYMENT_STEP = 0.01
 
-# A slight penalty keeps the weights finite where a contract length occurs in one segment only.
+# A slight penalty keeps the weights finite where the payment alone separates the segments.
 PENALTY = 1e-4
 
 
@@ -28,16 +30,23 @@ def settled_products(segments: DataFrame) -> DataFrame:
 
 
 def _with_prediction(training: DataFrame, cases: DataFrame) -> DataFrame:
-    """Add to the cases a `prediction` of 0 for the first segment and 1 for the second."""
+    """Add `predicted_segment` to the cases. Training that shows only one segment predicts that one."""
+    first, second = SEGMENTS
     step = (F.rint(F.log("payment") / LOG_PAYMENT_STEP) * LOG_PAYMENT_STEP).alias("log_payment")
-    label = (F.col("known_segment") == list(SEGMENTS)[1]).cast("double").alias("label")
-    examples = stage_table(training.groupBy(step, "term_months", label).agg(F.count("*").alias("units")))
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return cases.withColumn("prediction", F.lit(lowest or 0.0))
-    features = fit_features(examples, F.col("log_payment"), [["term_months"]], "units")
-    model = LogisticRegression(weightCol="units", regParam=PENALTY, tol=1e-4).fit(features.add_to(examples))
-    return model.transform(features.add_to(cases.withColumn("log_payment", F.log("payment"))))
+    is_second = (F.col("known_segment") == second).cast("double").alias("label")
+    examples = stage_table(training.groupBy(step, "term_months", is_second).agg(F.count("*").alias("units")))
+    label, units = F.col("label"), F.col("units")
+    (second_share,) = examples.agg(F.sum(label * units) / F.sum(units)).first()
+    if second_share in (None, 0, 1):
+        return cases.withColumn("predicted_segment", F.lit(second if second_share else first))
+
+    leaning = fit_effects(examples, ["term_months"], label - second_share, units, "leaning")
+    features = VectorAssembler(inputCols=["log_payment", leaning.name], outputCol="features")
+    regression = LogisticRegression(weightCol="units", regParam=PENALTY, tol=1e-4)
+    model = regression.fit(features.transform(leaning.add_to(examples)))
+    payment_weight, term_weight = model.coefficients.toArray().tolist()
+    margin = model.intercept + payment_weight * F.log("payment") + term_weight * F.col(leaning.name)
+    return leaning.add_to(cases).withColumn("predicted_segment", F.when(margin > 0, second).otherwise(first))
 
 
 def propose_segments(rentals: DataFrame, segments: DataFrame, train_before: str) -> DataFrame:
@@ -47,9 +56,9 @@ def propose_segments(rentals: DataFrame, segments: DataFrame, train_before: str)
     were held out, and show how accurate the proposals are.
     """
     paying = with_payment(rentals, finite_only=True).where(F.col("payment") > 0)
-    rows = join(paying, settled_products(segments), "product_code", "left").withColumnRenamed(PAYMENT_TEXT, "payment_text")
+    paying = paying.withColumnRenamed(PAYMENT_TEXT, "payment_text")
+    rows = join(paying, settled_products(segments), "product_code", "left")
     trains = (F.col("known_segment").isNotNull() & is_before(F.col("loaded_at"), train_before)).eqNullSafe(True)
     case = ["product_code", "payment_text", "term_months"]
     cases = group_size(rows.where(~trains), [*case, "payment", "known_segment"], "units", keep_missing_keys=True)
-    proposal = F.get(F.lit(list(SEGMENTS)), F.col("prediction").cast("int")).alias("predicted_segment")
-    return _with_prediction(rows.where(trains), cases).select(*case, "units", "known_segment", proposal)
+    return _with_prediction(rows.where(trains), cases).select(*case, "units", "known_segment", "predicted_segment")

@@ -4,7 +4,7 @@ Every node starts a walk up its chain. In each pass a walk appends the walk of t
 so walks double in length and a chain of n nodes takes about log2(n) passes. Ended walks leave the work.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.names import col
@@ -30,7 +30,8 @@ def _first_steps(links: DataFrame) -> DataFrame:
 
 def _extend(going: DataFrame, walks: DataFrame, few: bool) -> DataFrame:
     """Append to each walk in `going` the walk of its next node. A next node that is not listed ends the walk."""
-    onward = walks.select(F.col("node").alias("next"), *(F.col(c).alias(f"then_{c}") for c in ("head", "next", "depth", "lowest")))
+    appended = (F.col(name).alias(f"then_{name}") for name in ("head", "next", "depth", "lowest"))
+    onward = walks.select(F.col("node").alias("next"), *appended)
     if few:
         needed = onward.join(F.broadcast(going.select("next")), "next", "semi")
         paired = going.join(F.broadcast(needed), "next", "left")
@@ -57,13 +58,11 @@ def _walk(links: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame, int]:
     walks = _first_steps(links)
     ended, going, going_count = [walks.where(has_ended)], walks.where(~has_ended), at_most
     while going_count:
-        progress = Observation()
-        extended = _extend(going, union_by_name(going, *ended), few=going_count <= BROADCAST_WALKS)
-        extended = extended.observe(progress, F.count("next").alias("going"), F.count_if("changed").alias("changed"))
-        walks = stage_table(extended.drop("changed"))
-        ended.append(walks.where(has_ended))
-        going, going_count = walks.where(~has_ended), progress.get["going"]
-        if not progress.get["changed"]:
+        extended = stage_table(_extend(going, union_by_name(going, *ended), few=going_count <= BROADCAST_WALKS))
+        going_count, changed_count = extended.agg(F.count("next"), F.count_if("changed")).first()
+        walks = extended.drop("changed")
+        ended, going = [*ended, walks.where(has_ended)], walks.where(~has_ended)
+        if not changed_count:
             break
     return union_by_name(*ended), going, going_count
 

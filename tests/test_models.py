@@ -7,6 +7,8 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyband.models.amounts import estimate_amounts
 from tallyband.models.outliers import PRIOR_BILLS, score_bills
@@ -113,6 +115,14 @@ def test_proposed_segments_hold_up_against_the_nearest_mean(spark, sample_dir):
     assert accuracy >= (nearest == test["known"]).mean() - 0.01
 
 
+def test_models_work_in_a_session_that_has_observed_metrics(spark, data_dir):
+    """Such a session cannot be serialized, and so neither can a fitted MLlib model that refers to it."""
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert learned.proposed_segments(session, str(data_dir)).collect()
+    assert learned.predicted_bill_amounts(session, str(data_dir)).collect()
+
+
 def test_with_one_segment_in_training_that_one_is_proposed(table, segments):
     rentals = table(SCHEMAS["rentals"], rental(1, product_code="Q1", loaded_at=EARLY), *[rental(2, product_code=None)] * 2)
     assert_rows(propose_segments(rentals, segments, CUT), [(None, "30", None, 2, None, "Seg 4-6")])
