@@ -35,12 +35,12 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean"))
 
 
-def parse_as(text: Column, to: str, *, thousands: str = ",", decimal_mark: str = ".") -> Column:
+def parse_as(text: Column, to: str) -> Column:
     """Read text as the SQL type `to`."""
     if to in WHOLE_TYPES:
         return parse_whole_number(text, to)
     if to.startswith(FRACTIONAL_TYPES):
-        return parse_number(text, to, thousands=thousands, decimal_mark=decimal_mark)
+        return parse_number(text, to)
     if to == "boolean":
         return parse_boolean(text)
     return text.try_cast(to)

@@ -34,7 +34,8 @@ def ingest_folder(spark: SparkSession, folder: str | DataFrame, fields: Sequence
         records = deliveries.records("file_name", "format", "arrived_at")
         monthly = records.withColumn("arrival_month", month_of(F.col("arrived_at")))
         # Rebalancing merges the many small inputs of a month into few files, and splits a month that is too large.
-        return replace_table(monthly.hint("rebalance", "arrival_month"), output, "records", partition_by=["arrival_month"])
+        balanced = monthly.hint("rebalance", "arrival_month")
+        return replace_table(balanced, output, "records", partition_by=["arrival_month"])
 
 
 def validate_rentals(rentals: DataFrame, segments: DataFrame, output: str) -> Validated:

@@ -24,12 +24,7 @@ def site_units_table(spark: SparkSession, output: str) -> MergedTable:
 
 def merge_rental_load(rentals: DataFrame, segments: DataFrame, load_no: int, output: str) -> bool:
     """Add a load of rentals to the stored unit counts. A replayed load changes nothing and gives False."""
-    units = counted_units(rentals, segments).select(
-        *SITE_KEYS,
-        F.lit(1).alias("unit_count"),
-        F.lit(None).alias("category"),
-        F.lit(load_no).alias("last_load"),
-    )
+    units = counted_units(rentals, segments).withColumns({"unit_count": F.lit(1), "last_load": F.lit(load_no)})
     return site_units_table(rentals.sparkSession, output).merge(str(load_no), units)
 
 

@@ -62,6 +62,7 @@ def score_bills(bills: DataFrame) -> DataFrame:
     deviations = {f"{aspect}_deviation": _deviation(aspect, overall) for aspect in ASPECTS}
     sizes = [F.abs(name) for name in deviations]
     largest = F.greatest(*sizes)
+    most_unusual = F.coalesce(*(F.when(size == largest, aspect) for aspect, size in zip(ASPECTS, sizes)))
     return (
         join(rows, groups, PEER_KEYS)
         .withColumns(deviations)
@@ -71,6 +72,6 @@ def score_bills(bills: DataFrame) -> DataFrame:
             "amount",
             *deviations,
             F.sqrt(sum(F.coalesce(size * size, F.lit(0.0)) for size in sizes)).alias("score"),
-            F.coalesce(*(F.when(size == largest, aspect) for aspect, size in zip(ASPECTS, sizes))).alias("most_unusual"),
+            most_unusual.alias("most_unusual"),
         )
     )

@@ -16,7 +16,7 @@ from tallyband.operators.filters import drop_missing, filter_between, filter_in,
 from tallyband.operators.group_rules import GroupRule
 from tallyband.operators.hierarchy import resolve_heads
 from tallyband.operators.joins import join, join_balanced
-from tallyband.operators.ordering import hierarchy_order, number_rows, sort_hierarchy, top_per_group
+from tallyband.operators.ordering import number_rows, sort_hierarchy, top_per_group
 from tallyband.operators.pivots import pivot_conditional, pivot_counts
 from tallyband.operators.profiling import lookup_coverage, profile_columns, spelling_variants
 from tallyband.operators.ranks import aggregate_ranked
@@ -40,7 +40,6 @@ __all__ = [
     "filter_rows",
     "group_size",
     "heavy_hitters",
-    "hierarchy_order",
     "join",
     "join_balanced",
     "label_totals",

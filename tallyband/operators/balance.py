@@ -1,5 +1,8 @@
 """The two measurements that decide how a join runs: is a table small, and which keys are hot."""
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
@@ -12,6 +15,9 @@ BROADCAST_BYTES = 8 * 2**20
 SAMPLE_SHARE = 0.01
 HOT_KEY_MIN_ROWS = 10_000
 
+# A key that is just hot is cut into this many pieces, so that a few pieces may share a task without harm.
+MIN_PIECES = 4
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,15 +44,26 @@ def is_small(df: DataFrame) -> bool:
     return len(sizes) <= BROADCAST_ROWS and sum(size for (size,) in sizes) <= BROADCAST_BYTES
 
 
-def hot_keys(df: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the keys that, judged by a sample, would fill over half a shuffle partition alone.
+def hot_keys(df: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the hot keys, listed under the number of pieces to cut each of them into.
 
-    Fewer than two per partition can exist. They only steer where rows go, so a miss never changes a result.
+    A key is hot if, judged by a sample, it would fill over half a shuffle partition alone. Its pieces are in
+    proportion to its rows, so the number of partitions bounds both the keys and the sum of their pieces.
+    They only steer where rows go: a key that the sample misjudges never changes a result.
     """
     most = 2 * shuffle_partitions(df.sparkSession)
     sample = df.select(key_hash.alias("key")).sample(SAMPLE_SHARE, seed=0)
     counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key")).take(most + 1)
     if not counts:
-        return []
+        return {}
     (_, sampled), *keys = counts
-    return [key for key, rows in keys if rows > max(sampled / most, HOT_KEY_MIN_ROWS * SAMPLE_SHARE)]
+    fair_rows, hot = max(sampled / most, HOT_KEY_MIN_ROWS * SAMPLE_SHARE), defaultdict(list)
+    for key, rows in keys:
+        if rows > fair_rows:
+            hot[MIN_PIECES * 2 ** round(math.log2(rows / fair_rows))].append(key)
+    return dict(hot)
+
+
+def pieces_of(key_hash: Column, hot: dict[int, list[int]]) -> Column:
+    """The number of pieces of each row's key, which is 1 unless the key is hot."""
+    return F.coalesce(*(F.when(key_hash.isin(keys), pieces) for pieces, keys in hot.items()), F.lit(1))

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from tallyband.functions.missing import type_of, value_of
 from tallyband.functions.names import col, cols, name_list, require_distinct
-from tallyband.operators.balance import hot_keys, is_small, shuffle_partitions
+from tallyband.operators.balance import hot_keys, is_small, pieces_of
 
 JOIN_KINDS = ("inner", "left", "right", "outer")
 SUFFIXES = ("_x", "_y")
@@ -82,16 +82,14 @@ class _Sides:
 
 
 def _salted_join(sides: _Sides, how: str) -> DataFrame:
-    """Join by shuffling, with each hot key's left rows spread over all partitions and its right rows copied."""
+    """Join by shuffling, with each hot key's left rows cut into pieces and its right rows copied to every piece."""
     left_hash, right_hash = F.xxhash64(*sides.left_keys), F.xxhash64(*sides.right_keys)
-    hot = [] if sides.left.isStreaming else hot_keys(sides.left, left_hash)
+    hot = {} if sides.left.isStreaming else hot_keys(sides.left, left_hash)
     if not hot:
         return sides.left.join(sides.right, sides.equal_keys, how)
-    salts = shuffle_partitions(sides.left.sparkSession)
     # Unlike a random number, a row's input partition stays the same when a lost task runs again.
-    left = sides.left.withColumn("_left_salt", F.when(left_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(right_hash.isin(hot), salts - 1).otherwise(0)
-    right = sides.right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    left = sides.left.withColumn("_left_salt", F.spark_partition_id() % pieces_of(left_hash, hot))
+    right = sides.right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), pieces_of(right_hash, hot) - 1)))
     return left.join(right, sides.equal_keys & (F.col("_left_salt") == F.col("_right_salt")), how)
 
 
@@ -125,13 +123,16 @@ def join(
         return _grid(left, right)
     sides = _Sides(left, right, _join_keys(left, right, on, how), match_missing)
     kind = "left" if how in ("left", "outer") else "inner"
+    used_keys = sides.left.select(sides.left_keys)
     if is_small(sides.right):
-        joined = sides.left.join(F.broadcast(sides.right), sides.equal_keys, kind)
+        lookup = F.broadcast(sides.right)
+        joined = sides.left.join(lookup, sides.equal_keys, kind)
+        used_keys = used_keys.join(lookup, sides.equal_keys, "semi")
     else:
         joined = _salted_join(sides, kind)
     if how in ("right", "outer"):
         # No copy of a right row can tell whether another copy found a match, so these rows are found apart.
-        unmatched = sides.right.join(sides.left.select(sides.left_keys).distinct(), sides.equal_keys, "anti")
+        unmatched = sides.right.join(used_keys.distinct(), sides.equal_keys, "anti")
         joined = joined.unionByName(unmatched, allowMissingColumns=True)
     return sides.result(joined, how)
 

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyband.functions.missing import value_of
+from tallyband.functions.missing import is_present, value_of
 from tallyband.functions.names import col, cols
 from tallyband.operators.joins import join
 from tallyband.operators.rollups import GRAND_TOTAL, TOTAL
@@ -15,18 +15,20 @@ from tallyband.storage import checkpoint
 
 BLOCK = "_block"
 _PLACE = "_place_in_block"
+_ORIGIN = "_origin"
 
 # monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
 
-def sorted_blocks(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort the table into numbered blocks of similar size, and store them so that the cuts stay fixed.
+def _with_origin(df: DataFrame) -> DataFrame:
+    """Add each row's input partition. As the last sort key, it lets even identical rows span several tasks."""
+    return df.withColumn(_ORIGIN, F.spark_partition_id())
 
-    Rows that tie are told apart by their input partition, so that even identical rows can span blocks.
-    """
-    tagged = df.withColumn("_origin", F.spark_partition_id())
-    blocks = tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+
+def sorted_blocks(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort the table into numbered blocks of similar size, and store them so that the cuts stay fixed."""
+    blocks = _with_origin(df).repartitionByRange(*order, _ORIGIN).drop(_ORIGIN).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return checkpoint(blocks.withColumns({BLOCK: F.spark_partition_id(), _PLACE: place}))
 
@@ -49,7 +51,9 @@ def _with_group_offsets(blocks: DataFrame, within: Sequence[str]) -> DataFrame:
     return join(blocks, checkpoint(offsets), [*within, BLOCK])
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], into: str = "line_no", *, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], into: str = "line_no", *, within: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows from 1 in the given order, across the table or afresh in each `within` group."""
     blocks = sorted_blocks(df, [*cols(within), *order])
     placed = _with_group_offsets(blocks, within) if within else _with_table_offsets(blocks)
@@ -69,23 +73,27 @@ def top_per_group(df: DataFrame, within: Sequence[str], order: Sequence[Column],
     return numbered.where(col(into) <= count).withColumn(into, col(into).cast("int"))
 
 
-def hierarchy_order(
-    df: DataFrame, keys: Sequence[str], *, total_label: str = TOTAL, grand_total_label: str = GRAND_TOTAL
-) -> list[Column]:
-    """The order for a table whose total lines are known by their labels alone.
+def sort_hierarchy(
+    df: DataFrame,
+    keys: Sequence[str],
+    *,
+    then_by: Sequence[Column] = (),
+    number_as: str | None = None,
+    total_label: str = TOTAL,
+    grand_total_label: str = GRAND_TOTAL,
+) -> DataFrame:
+    """Sort so that each subtotal follows its group and grand totals come last. Totals are known by label alone.
 
-    In each key, values ascend, missing ones follow them and the total label comes last.
+    In each key, values ascend, missing ones follow them and the total label comes last. `then_by` breaks ties.
+    With `number_as`, a column of that name numbers the rows from 1.
     """
-    order = []
+    kinds, order = {}, []
     for depth, key in enumerate(keys):
-        is_total = col(key).cast("string").eqNullSafe(total_label if depth else grand_total_label)
-        order += [is_total.asc(), value_of(df, key).asc_nulls_last()]
-    return order
-
-
-def sort_hierarchy(
-    df: DataFrame, keys: Sequence[str], *, total_label: str = TOTAL, grand_total_label: str = GRAND_TOTAL
-) -> DataFrame:
-    """Sort so that each subtotal follows its group and grand totals come last."""
-    order = hierarchy_order(df, keys, total_label=total_label, grand_total_label=grand_total_label)
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+        is_total = col(key).cast("string") == (total_label if depth else grand_total_label)
+        # As a column, a row's kind is worked out once and not in every comparison of the sort.
+        kinds[f"_kind_{depth}"] = F.when(is_total, 2).when(is_present(df, key), 0).otherwise(1)
+        order += [F.col(f"_kind_{depth}"), value_of(df, key)]
+    marked = df.withColumns(kinds)
+    if number_as:
+        return number_rows(marked, [*order, *then_by], number_as).drop(*kinds)
+    return _with_origin(marked).orderBy(*order, *then_by, _ORIGIN).drop(*kinds, _ORIGIN)

@@ -75,7 +75,7 @@ def aggregate_ranked(
 ) -> DataFrame:
     """One row per group with a column per rule. Missing values take no place, but their group still appears."""
     group, span = cols(keys), cols([*keys, BLOCK])
-    values = keyed_rows(df, keys, keep_missing_keys=keep_missing_keys).select(*group, value_of(df, column).alias("_value"))
+    values = keyed_rows(df, keys, keep_missing_keys=keep_missing_keys).withColumn("_value", value_of(df, column))
     counted = values.groupBy(*group, "_value").agg(F.count("_value").alias("_copies"))
     blocks = sorted_blocks(counted, [*group, F.col("_value")])
 

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,18 +21,29 @@ RULE_COLUMNS = ("rule_no", "scheme", "low_value", "high_value", "band_label")
 INLINE_RULES = 250
 
 
+def _count_stretches(rows: DataFrame, keys: Sequence[str], rules: list[Row]) -> DataFrame:
+    """Count the rows per key and stretch of values in which no rule begins or ends. `_value` is its least value."""
+    starts = {rule.low_value for rule in rules} | {math.nextafter(rule.high_value, math.inf) for rule in rules}
+    edges = sorted({-math.inf, 0.0, math.inf} | starts)
+    value = F.col("_value")
+    # Adding zero turns -0.0 into 0.0. The last bucket would hold infinity together with finite values.
+    buckets = Bucketizer(splits=edges, inputCol="_value", outputCol="_bucket", handleInvalid="keep")
+    placed = buckets.transform(rows.withColumn("_value", value + 0.0))
+    stretch = F.when(value == math.inf, len(edges) - 1).otherwise(F.col("_bucket").cast("int"))
+    counts = placed.groupBy(*cols(keys), stretch.alias("_stretch")).agg(F.count("*").alias("_rows"))
+    return counts.withColumn("_value", F.get(F.lit(edges), "_stretch"))
+
+
 def _count_inline(rows: DataFrame, keys: Sequence[str], rules: list[Row], default: str) -> DataFrame:
-    """Label each row for all schemes side by side, count, and only then unfold the counts by scheme."""
+    """Count the rows once for all schemes, and only then label the counts, with a CASE expression per scheme."""
     schemes = defaultdict(list)
     for rule in sorted(rules, key=lambda rule: rule.rule_no):
         schemes[rule.scheme].append(rule)
-    labels, unfolded = [], []
-    for i, (scheme, own) in enumerate(schemes.items()):
+    labels = []
+    for scheme, own in schemes.items():
         bands = Bands([(rule.low_value, rule.high_value) for rule in own], [rule.band_label for rule in own], default)
-        labels.append(bands.label(F.col("_value")).alias(f"_label_{i}"))
-        unfolded.append(F.struct(F.lit(scheme).alias("scheme"), F.col(f"_label_{i}").alias("band_label")))
-    counts = rows.groupBy(*cols(keys), *labels).agg(F.count("*").alias("_rows"))
-    return counts.select(*cols(keys), "_rows", F.inline(F.array(*unfolded)))
+        labels.append(F.struct(F.lit(scheme).alias("scheme"), bands.label(F.col("_value")).alias("band_label")))
+    return _count_stretches(rows, keys, rules).select(*cols(keys), "_rows", F.inline(F.array(*labels)))
 
 
 def _cell(value: Column) -> Column:

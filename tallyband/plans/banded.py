@@ -43,7 +43,8 @@ class BandedReport:
 
     def banded(self, rows: DataFrame) -> DataFrame:
         """The rows with the report's two keys."""
-        return case_ranges(rows, self.value, self.bands, self.band_heading).withColumn(self.group_heading, col(self.group))
+        labelled = case_ranges(rows, self.value, self.bands, self.band_heading)
+        return labelled.withColumn(self.group_heading, col(self.group))
 
     def cells(self, rows: DataFrame, *, weight: str | None = None, within: Sequence[str] = ()) -> DataFrame:
         """The detail lines alone, in no order. This works on a stream too."""

@@ -100,8 +100,8 @@ def patient_report(bills: DataFrame, age_ranges: DataFrame) -> DataFrame:
 
 def monthly_reports(bills: DataFrame, age_ranges: DataFrame) -> DataFrame:
     """One billing report per `billing_month`, each with its own totals and numbering, all from one scan."""
-    counted = counted_bills(drop_missing(bills, ["billed_at"]), age_ranges)
-    return BILLING_LAYOUT.build(counted.withColumn("billing_month", month_of(F.col("billed_at"))), within=["billing_month"])
+    dated = drop_missing(bills, ["billed_at"]).withColumn("billing_month", month_of(F.col("billed_at")))
+    return BILLING_LAYOUT.build(counted_bills(dated, age_ranges), within=["billing_month"])
 
 
 def scheme_reports(bills: DataFrame, rules: DataFrame) -> DataFrame:

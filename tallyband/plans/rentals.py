@@ -19,6 +19,7 @@ from tallyband.operators import (
     top_per_group,
 )
 from tallyband.plans.banded import BandedReport
+from tallyband.storage import stage_table
 
 PAYMENT_TEXT = "equipment_rental_payment_month"
 RENTAL_COLUMNS = ("market_place", "customer_site_id", "product_code", PAYMENT_TEXT)
@@ -107,17 +108,22 @@ def band_migration(rentals: DataFrame, segments: DataFrame, since: str) -> DataF
         .groupBy(*SITE_KEYS)
         .agg(F.count_if(is_before(F.col("start_date"), since)).alias("old_units"), F.count("*").alias("new_units"))
     )
-    moves = sites.groupBy("market_place", "segment", band("old_units").alias("old_band"), band("new_units").alias("new_band"))
+    banded = sites.withColumns({"old_band": band("old_units"), "new_band": band("new_units")})
+    moves = banded.groupBy("market_place", "segment", "old_band", "new_band")
     return moves.agg(F.count("*").alias("sites"), F.sum(F.col("new_units") - F.col("old_units")).alias("units_added"))
 
 
 def largest_sites(rentals: DataFrame, segments: DataFrame, sites: DataFrame, count: int = 10) -> DataFrame:
-    """The sites with the most units in each marketplace and segment, with their names and shares of the group."""
+    """The sites with the most units in each marketplace and segment, with their names and shares of the group.
+
+    The winners are found first, so the register is scanned for their names and not shuffled.
+    """
     group = ["market_place", "segment"]
     units = site_units(counted_units(rentals, segments))
     top = top_per_group(units, group, [F.desc("unit_count"), F.asc("customer_site_id")], count, "site_rank")
     totals = units.groupBy(*group).agg(F.sum("unit_count").alias("group_units"))
-    named = top.join(totals, group).join(sites.select("customer_site_id", "site_name"), "customer_site_id", "left")
+    winners = stage_table(top.join(totals, group))
+    named = join(sites.select("customer_site_id", "site_name"), winners, "customer_site_id", "right")
     share = (F.col("unit_count") / F.col("group_units")).alias("unit_share")
     return named.select(*group, "site_rank", "customer_site_id", "site_name", "unit_count", share)
 

@@ -57,7 +57,8 @@ def returns_report(
     """Count customers by nation, band of large returned lines and size class of the parts, with totals."""
     returned = filter_rows(filter_rows(lineitem, "l_returnflag", "==", "R"), "l_quantity", ">=", MIN_QUANTITY)
     lines = returned.select(F.col("l_orderkey").alias("o_orderkey"), F.col("l_partkey").alias("p_partkey"))
-    sizes = drop_missing(part, ["p_size"]).select("p_partkey", (F.col("p_size") <= LARGEST_SMALL_SIZE).alias("is_small"))
+    is_small = F.col("p_size") <= LARGEST_SMALL_SIZE
+    sizes = drop_missing(part, ["p_size"]).select("p_partkey", is_small.alias("is_small"))
     per_order = group_size(join(lines, sizes, "p_partkey", match_missing=False), ["o_orderkey", "is_small"], "lines")
     bought = per_order.join(orders.select("o_orderkey", "o_custkey"), "o_orderkey")
     per_customer = bought.groupBy("o_custkey", "is_small").agg(F.sum("lines").alias("unit_count"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyband.jobs.backfill import backfill_months
 from tallyband.jobs.reports import run_report
 from tallyband.plans import billing, sales
+from tallyband.plans.banded import LINE_NO
 from tallyband.queries import sql_parts as sql
 from tallyband.sources.catalog import load_tables, table_path
 from tallyband.storage import scratch_folder
@@ -21,6 +22,14 @@ def published_billing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 PUBLISHED_BILLING_REPORT_SQL = sql.report(sql.counted_bills(), "province", _HEADINGS, sql.AGE_COUNTS)
 
 
+def billing_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The billing report as a reader sees it: in order and without line numbers."""
+    return billing.billing_report(*load_tables(spark, sf_dir, "bills", "age_ranges")).drop(LINE_NO)
+
+
+BILLING_SHEET_SQL = f"SELECT * EXCLUDE (line_no) FROM ({PUBLISHED_BILLING_REPORT_SQL}) ORDER BY line_no"
+
+
 def current_sendings_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The billing report in which resent and corrected bills count once."""
     return billing.corrected_report(*load_tables(spark, sf_dir, "bills", "age_ranges"))

@@ -10,14 +10,14 @@ from tallyband.jobs.reports import run_report_from_files
 from tallyband.plans.billing import BILL_COLUMNS
 from tallyband.plans.file_audits import header_spellings
 from tallyband.plans.rentals import PAYMENT_TEXT
-from tallyband.sources.catalog import BILL_FIELDS, LEGACY_EXPORT, RENTAL_FIELDS, load_table, table_path
+from tallyband.sources.catalog import BILL_FIELDS, LEGACY_EXPORT, RENTAL_FIELDS, load_files, table_path
 from tallyband.sources.deliveries import read_deliveries
 from tallyband.sources.inference import infer_file_types
 from tallyband.storage import scratch_folder
 
 
 def _rental_records(spark: SparkSession, sf_dir: str, formats: Sequence[str] | None, *keep: str) -> DataFrame:
-    deliveries = read_deliveries(spark, load_table(spark, sf_dir, "rental_files"), RENTAL_FIELDS, formats=formats)
+    deliveries = read_deliveries(spark, load_files(spark, sf_dir, "rental_files"), RENTAL_FIELDS, formats=formats)
     return deliveries.records("file_name", *keep).withColumnRenamed(PAYMENT_TEXT, "payment_text")
 
 
@@ -38,49 +38,49 @@ def rental_file_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bill_workbook_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records on the first sheet of all accepted billing workbooks, with their row on the sheet."""
-    books = read_deliveries(spark, load_table(spark, sf_dir, "bill_files"), BILL_FIELDS, formats=["xlsx"])
+    books = read_deliveries(spark, load_files(spark, sf_dir, "bill_files"), BILL_FIELDS, formats=["xlsx"])
     records = books.records("file_name", "file_row").drop("stay_days")
     return records.withColumnsRenamed({"file_row": "sheet_row", "bill_amount": "amount"})
 
 
 def legacy_bill_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of the billing exports in `legacy/`, which need reader options of their own."""
-    files = load_table(spark, sf_dir, "bill_files").where(F.col("file_name").startswith("legacy/"))
+    files = load_files(spark, sf_dir, "bill_files").where(F.col("file_name").startswith("legacy/"))
     records = read_deliveries(spark, files, BILL_FIELDS, options=LEGACY_EXPORT).records("file_name")
     return records.select("file_name", *BILL_COLUMNS).withColumnRenamed("bill_amount", "amount")
 
 
 def bill_csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inferred type of each column of each accepted billing CSV file."""
-    files = load_table(spark, sf_dir, "bill_files")
+    files = load_files(spark, sf_dir, "bill_files")
     return infer_file_types(read_deliveries(spark, files, BILL_FIELDS, formats=["csv"]))
 
 
 def rental_header_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The header spellings found in rental files, their clean names, and how often those collide."""
-    return header_spellings(read_deliveries(spark, load_table(spark, sf_dir, "rental_files"), RENTAL_FIELDS))
+    return header_spellings(read_deliveries(spark, load_files(spark, sf_dir, "rental_files"), RENTAL_FIELDS))
 
 
 def rental_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The format, status and record count of every rental file, and the earlier file that it copies."""
-    files = load_table(spark, sf_dir, "rental_files")
+    files = load_files(spark, sf_dir, "rental_files")
     return audit_folder(spark, files, RENTAL_FIELDS, scratch_folder(spark)).drop("reason")
 
 
 def ingested_bills(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all accepted billing files, as read back from a table with a folder per month of arrival."""
-    stored = ingest_folder(spark, load_table(spark, sf_dir, "bill_files"), BILL_FIELDS, scratch_folder(spark))
+    stored = ingest_folder(spark, load_files(spark, sf_dir, "bill_files"), BILL_FIELDS, scratch_folder(spark))
     records = stored.select("file_name", "format", "arrival_month", *BILL_COLUMNS)
     return records.withColumnRenamed("bill_amount", "amount")
 
 
 def delivered_rentals_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rental report from the drop folder, as read back after publishing it with workbooks."""
-    files, lookup = load_table(spark, sf_dir, "rental_files"), table_path(sf_dir, "product_segments")
+    files, lookup = load_files(spark, sf_dir, "rental_files"), table_path(sf_dir, "product_segments")
     return run_report_from_files(spark, "rental", files, lookup, scratch_folder(spark))
 
 
 def delivered_bills_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The billing report from the drop folder, as read back after publishing it with workbooks."""
-    files, lookup = load_table(spark, sf_dir, "bill_files"), table_path(sf_dir, "age_ranges")
+    files, lookup = load_files(spark, sf_dir, "bill_files"), table_path(sf_dir, "age_ranges")
     return run_report_from_files(spark, "billing", files, lookup, scratch_folder(spark))

@@ -1,9 +1,12 @@
 """The rental report and the questions around it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.jobs.reports import run_report
 from tallyband.plans import rentals, sales
+from tallyband.plans.banded import LINE_NO
 from tallyband.queries import sql_parts as sql
 from tallyband.sources.catalog import load_table, load_tables, table_path
 from tallyband.storage import scratch_folder
@@ -20,6 +23,18 @@ PUBLISHED_RENTAL_REPORT_SQL = sql.report(
 )
 
 
+def rental_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rental report as a reader sees it: in order, without line numbers, each segment under its own name."""
+    layout = replace(rentals.RENTAL_LAYOUT, headings={segment: segment for segment in rentals.SEGMENTS})
+    tables = load_tables(spark, sf_dir, "rentals", "product_segments")
+    return rentals.rental_report(*tables, layout=layout).drop(LINE_NO)
+
+
+RENTAL_SHEET_SQL = f"""
+    SELECT MARKET_PLACE, Category, Seg_1_3 AS "Seg 1-3", Seg_4_6 AS "Seg 4-6", Grand_Total
+    FROM ({PUBLISHED_RENTAL_REPORT_SQL}) ORDER BY line_no"""
+
+
 def rental_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The money behind the rental report: monthly payments by marketplace, unit band and segment, with totals."""
     return rentals.revenue_report(*load_tables(spark, sf_dir, "rentals", "product_segments"))

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import is_before
-from tallyband.jobs.reports import run_reports
 from tallyband.operators import diff_tables, group_size, union_by_name
 from tallyband.plans.billing import reportable_bills, with_amount
-from tallyband.queries import billing_reports, rental_reports
 from tallyband.queries import sql_parts as sql
 from tallyband.sinks.publishing import Publisher
 from tallyband.sinks.workbooks import read_workbooks, write_workbooks
@@ -17,7 +15,7 @@ from tallyband.sources.catalog import load_table
 from tallyband.sources.inputs import read_inputs
 from tallyband.storage import scratch_folder
 
-_REPORT_INPUTS = {
+REPORT_INPUTS = {
     "rental": ["rentals.parquet", "product_segments.parquet"],
     "billing": ["bills.parquet", "age_ranges.parquet"],
 }
@@ -25,7 +23,7 @@ _REPORT_INPUTS = {
 
 def report_input_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The inputs of both reports in the order in which they are loaded, with their numbers of rows."""
-    tables = read_inputs(spark, [name for names in _REPORT_INPUTS.values() for name in names], sf_dir)
+    tables = read_inputs(spark, [name for names in REPORT_INPUTS.values() for name in names], sf_dir)
     sizes = (
         table.select(F.lit(number).alias("input_no"), F.lit(name).alias("input_name"), F.count("*").alias("row_count"))
         for number, (name, table) in enumerate(tables.items(), start=1)
@@ -40,25 +38,6 @@ REPORT_INPUT_SIZES_SQL = """
     UNION ALL SELECT 4, 'age_ranges.parquet', count(*) FROM age_ranges"""
 
 
-def resumed_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log of a run that ends after the rental report and is started again to finish both reports."""
-    output = scratch_folder(spark)
-    run_reports(spark, {"rental": _REPORT_INPUTS["rental"]}, output, "nightly", input_folder=sf_dir)
-    return run_reports(spark, _REPORT_INPUTS, output, "nightly", input_folder=sf_dir).drop("version")
-
-
-RESUMED_RUN_LOG_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS report, (SELECT count(*) FROM {facts}) AS input_rows,
-               (SELECT count(*) FROM {lookup}) AS lookup_rows, count(*) AS report_rows,
-               arg_max(Grand_Total, line_no) AS grand_total, 1::BIGINT AS versions
-        FROM ({report})"""
-    for name, facts, lookup, report in [
-        ("rental", "rentals", "product_segments", rental_reports.PUBLISHED_RENTAL_REPORT_SQL),
-        ("billing", "bills", "age_ranges", billing_reports.PUBLISHED_BILLING_REPORT_SQL),
-    ]
-)
-
-
 def year_end_bill_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bills received before 2025, then all bills, saved as two versions that bear the same time."""
     bills = load_table(spark, sf_dir, "bills")

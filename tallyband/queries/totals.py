@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyband.operators import hierarchy_order, number_rows, pivot_conditional, pivot_counts, rollup, row_total
+from tallyband.operators import pivot_conditional, pivot_counts, rollup, row_total, sort_hierarchy
 from tallyband.operators.rollups import LEVEL
 from tallyband.plans.billing import with_amount
 from tallyband.plans.rentals import with_payment
@@ -114,8 +114,8 @@ SITE_CONTRACT_MONTHS_SQL = f"""
 def rentals_in_report_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All rentals numbered so that leftover subtotal lines follow their marketplace and grand totals come last."""
     rentals = load_table(spark, sf_dir, "rentals").select("market_place", "product_code", "customer_site_id")
-    order = [*hierarchy_order(rentals, ["market_place", "product_code"]), F.asc_nulls_last("customer_site_id")]
-    return number_rows(rentals, order)
+    by_site = [F.asc_nulls_last("customer_site_id")]
+    return sort_hierarchy(rentals, ["market_place", "product_code"], then_by=by_site, number_as="line_no")
 
 
 RENTALS_IN_REPORT_ORDER_SQL = """

@@ -2,6 +2,7 @@
 
 A load rewrites only the files that hold one of its keys. It writes new files and then a small commit that
 lists the table's files and the loads applied. Until that commit exists, readers see the previous table.
+Rewritten files each hold one range of keys, so loads that keep to recent keys leave the older files alone.
 """
 
 import json
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyband.functions.names import col, cols
-from tallyband.storage import Location
+from tallyband.storage import Location, stage_table
 
 
 class MergedTable:
-    """`combine` reduces rows of the table's own shape to one row per key, such as by summing or keeping the newest."""
+    """`combine` reduces rows to one per key, such as by summing, and must accept its own results as rows."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
         self.spark = spark
@@ -44,15 +45,17 @@ class MergedTable:
         commit = self._last_commit()
         if load_name in commit["loads"]:
             return False
-        touched = []
+        merged, touched = self.combine(rows), []
         if commit["files"]:
             schema = StructType.fromJson(commit["schema"])
-            rows = rows.select(*(col(field.name).cast(field.dataType) for field in schema))
-            touched = self._files_sharing_a_key(self._scan(commit["files"], schema), rows)
+            merged = stage_table(merged.select(*(col(field.name).cast(field.dataType) for field in schema)))
+            touched = self._files_sharing_a_key(self._scan(commit["files"], schema), merged)
             if touched:
-                rows = rows.unionByName(self._scan(touched, schema))
+                # Each side has one row per key by now, so no key is hot.
+                both = merged.unionByName(self._scan(touched, schema))
+                merged = self.combine(both.repartitionByRange(*cols(self.keys)))
 
-        merged, attempt = self.combine(rows), uuid.uuid4().hex
+        attempt = uuid.uuid4().hex
         merged.write.parquet((self._data / attempt).path)
         written = [f"{attempt}/{name}" for name in (self._data / attempt).children() if name.endswith(".parquet")]
         loads = [*commit["loads"], load_name]
@@ -72,5 +75,5 @@ class MergedTable:
         """Compare hashes, to shuffle eight bytes per key. A false match costs only one needless rewrite."""
         key = F.xxhash64(*cols(self.keys)).alias("key")
         located = stored.select(key, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
-        files = located.join(rows.select(key).distinct(), "key", "semi").select("file").distinct()
+        files = located.join(rows.select(key), "key", "semi").select("file").distinct()
         return [unquote(name) for (name,) in files.collect()]

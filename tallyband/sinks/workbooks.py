@@ -4,6 +4,8 @@ The unit of work is one workbook, not one group: rows are numbered across the cl
 a third of the table is written by as many tasks as it has workbooks.
 """
 
+import hashlib
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyband.functions.names import clean_name, col, cols
 from tallyband.operators.joins import join
 from tallyband.operators.ordering import number_rows
-from tallyband.sinks.xlsx import workbook_bytes
+from tallyband.sinks.xlsx import sheet_xml, workbook_bytes
 from tallyband.sources.decoding import ReaderOptions
 from tallyband.sources.deliveries import Field, read_deliveries
 from tallyband.sources.folders import as_files
@@ -25,6 +27,8 @@ from tallyband.storage import Location
 MAX_RECORDS = 1_048_575
 MANIFEST = "manifest"
 
+_RECORDS_PER_PIECE = 10_000
+
 
 def _write_file(folder: str, name: str, content: bytes) -> None:
     """Write under a private name and rename, so that a repeated or speculative task leaves one whole file."""
@@ -39,14 +43,12 @@ def _write_file(folder: str, name: str, content: bytes) -> None:
     files.move(draft, f"{path}/{name}")
 
 
-def _file_name(stem: str, group_by: Sequence[str]) -> Column:
+def _file_name(stem: str, group: list, book_no: int) -> str:
     """A name that is safe on any file system. The digest keeps groups apart that read alike, such as 'a' and 'A '."""
-    parts = [F.lit(stem)]
-    if group_by:
-        label = F.concat_ws("_", *(key.cast("string") for key in cols(group_by)))
-        digest = F.sha2(F.to_json(F.struct(*cols(group_by))), 256)
-        parts += [F.substring(F.regexp_replace(label, "[^A-Za-z0-9]+", "_"), 1, 40), F.substring(digest, 1, 32)]
-    return F.concat_ws("-", *parts, F.format_string("%05d.xlsx", "book_no"))
+    if group:
+        label = re.sub("[^A-Za-z0-9]+", "_", " ".join(map(str, group)))
+        stem = f"{stem}-{label:.40}-{hashlib.sha256(repr(group).encode()).hexdigest():.32}"
+    return f"{stem}-{book_no:05d}.xlsx"
 
 
 def write_numbered(
@@ -64,24 +66,25 @@ def write_numbered(
     target = Location(df.sparkSession, folder)
     if target.children():
         raise FileExistsError(f"{target.path} is not empty")
-    uri, header = target.qualified(), [name for name in df.columns if name not in (position, *group_by)]
-
-    placed = df.withColumn("book_no", F.ceil(col(position) / records_per_book).cast("int"))
-    packed = placed.select(
-        _file_name(stem, group_by).alias("file_name"),
-        F.struct(*cols(group_by), "book_no").alias("book"),
-        col(position).alias("position"),
-        F.struct(*cols(header)).alias("cells"),
-    )
+    uri, fields = target.qualified(), [field for field in df.schema if field.name not in (position, *group_by)]
+    groups = {f"_group_{i}": key for i, key in enumerate(cols(group_by))}
+    book = {**groups, "_book_no": F.ceil(col(position) / records_per_book).cast("int")}
 
     def write_book(rows: pa.Table) -> pa.Table:
-        cells = rows.sort_by("position").select(["cells"]).flatten()
-        records = (row for part in cells.to_batches(10_000) for row in zip(*part.to_pydict().values()))
-        _write_file(uri, rows["file_name"][0].as_py(), workbook_bytes(header, records))
-        return rows.select(["file_name", "book"]).slice(0, 1).append_column("records", pa.array([len(rows)], "int32"))
-
-    schema = packed.select("file_name", "book", F.lit(0).alias("records")).schema
-    manifest = packed.groupBy("file_name").applyInArrow(write_book, schema).select("file_name", "book.*", "records")
+        key = rows.drop_columns(["record_no", "xml"]).slice(0, 1)
+        *group, book_no = key.to_pylist()[0].values()
+        name = _file_name(stem, group, book_no)
+        batches = rows.sort_by("record_no").to_batches(_RECORDS_PER_PIECE)
+        _write_file(uri, name, workbook_bytes("".join(batch["xml"].to_pylist()) for batch in batches))
+        return key.add_column(0, "file_name", [[name]]).append_column("records", pa.array([len(rows)], "int32"))
+
+    # The values are shuffled before they are rendered, as their XML is several times as large.
+    record_no = (col(position) - 1) % records_per_book + 1
+    gathered = df.withColumns(book).repartition(*book).sortWithinPartitions(*book)
+    rendered = gathered.select(*book, record_no.alias("record_no"), sheet_xml(fields, record_no).alias("xml"))
+    schema = gathered.select(F.lit("").alias("file_name"), *book, F.lit(0).alias("records")).schema
+    written = rendered.groupBy(*book).applyInArrow(write_book, schema)
+    manifest = written.toDF("file_name", *group_by, "book_no", "records")
     manifest.write.parquet((target / MANIFEST).path)
     return df.sparkSession.read.schema(manifest.schema).parquet((target / MANIFEST).path)
 
@@ -101,7 +104,9 @@ def write_workbooks(
     is written: one row per workbook with its `file_name`, group, `book_no` and number of `records`.
     """
     numbered = number_rows(df, order, "_position", within=group_by)
-    return write_numbered(numbered, folder, "_position", group_by=group_by, records_per_book=records_per_book, stem=stem)
+    return write_numbered(
+        numbered, folder, "_position", group_by=group_by, records_per_book=records_per_book, stem=stem
+    )
 
 
 def read_workbooks(spark: SparkSession, folder: str, types: Sequence[tuple[str, str]]) -> DataFrame:

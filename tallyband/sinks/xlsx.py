@@ -1,14 +1,15 @@
-"""The bytes of a one-sheet workbook with plain cells. Runs inside tasks."""
+"""One-sheet workbooks with plain cells. Spark expressions render the rows, and a task only zips them."""
 
 import io
-import math
 import re
 import zipfile
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
-from itertools import chain
-from typing import Any
-from xml.sax.saxutils import escape
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StructField
+
+from tallyband.functions.names import col
 
 # The fixed parts of an Office Open XML package that holds one worksheet.
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -40,7 +41,9 @@ _FIXED_PARTS = {
 }
 
 # Characters that XML forbids or would alter, and an underscore that would be taken for the start of an escape.
+# The markup has none of them, so they are escaped in whole rows.
 _NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 # Spreadsheet programs keep this many digits of a number.
 _EXACT_DIGITS = 15
@@ -54,36 +57,56 @@ def _column_letters(number: int) -> str:
     return letters
 
 
-def _fits_a_number_cell(value: Any) -> bool:
-    if isinstance(value, float):
-        return math.isfinite(value)
-    if isinstance(value, int):
-        return abs(value) < 10**_EXACT_DIGITS
-    return isinstance(value, Decimal) and len(value.as_tuple().digits) <= _EXACT_DIGITS
+def _joined(*parts: str | Column) -> Column:
+    return F.concat(*map(F.lit, parts))
+
+
+def _text_content(text: Column) -> Column:
+    for character, entity in _ENTITIES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return _joined(' t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
+
+
+def _content(value: Column, kind: DataType) -> Column:
+    """What follows a cell's address, or null for a missing value.
+
+    What a number cell would change, such as a long id or an infinity, is written as text, and so are dates.
+    """
+    if isinstance(kind, BooleanType):
+        return _joined(' t="b"><v>', value.cast("int"), "</v></c>")
+    text = value.cast("string")
+    if not isinstance(kind, NumericType):
+        return _text_content(text)
+    is_float = isinstance(kind, (DoubleType, FloatType))
+    limit = float("inf") if is_float else 10.0 ** (_EXACT_DIGITS - getattr(kind, "scale", 0))
+    size = F.abs(value.cast("double"))
+    return F.when(size < limit, _joined("><v>", text, "</v></c>")).when(~F.isnan(size), _text_content(text))
+
+
+def _row(number: Column, contents: Iterable[Column]) -> Column:
+    number = number.cast("string")
+    parts = ['<row r="', number, '">']
+    for place, content in enumerate(contents, start=1):
+        parts += [f'<c r="{_column_letters(place)}', number, '"', F.coalesce(content, F.lit("/>"))]
+    return _joined(*parts, "</row>")
 
 
-def _cell(address: str, value: Any) -> str:
-    """A cell's XML. What a number cell would change, such as a long id or an infinity, is written as text."""
-    if value is None or value != value:
-        return f'<c r="{address}"/>'
-    if isinstance(value, bool):
-        return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
-    if _fits_a_number_cell(value):
-        return f'<c r="{address}"><v>{value}</v></c>'
-    text = escape(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", str(value)))
-    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+def sheet_xml(fields: Sequence[StructField], record_no: Column) -> Column:
+    """The XML of the record with this number on its sheet, counted from 1. The first brings the header along."""
+    header = _row(F.lit(1), (_text_content(F.lit(field.name)) for field in fields))
+    record = _row(record_no + 1, (_content(col(field.name), field.dataType) for field in fields))
+    return F.concat(F.when(record_no == 1, header).otherwise(""), record)
 
 
-def workbook_bytes(header: Sequence[str], records: Iterable[Sequence[Any]]) -> bytes:
-    letters = [_column_letters(number) for number in range(1, len(header) + 1)]
+def workbook_bytes(pieces: Iterable[str]) -> bytes:
+    """The workbook whose sheet consists of these pieces of `sheet_xml`, in order."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book:
         for path, xml in _FIXED_PARTS.items():
             book.writestr(path, _DECLARATION + xml)
         with io.TextIOWrapper(book.open(_SHEET_PATH, "w"), "utf-8", newline="") as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_SPREADSHEET}"><sheetData>')
-            for number, values in enumerate(chain([header], records), start=1):
-                cells = "".join(_cell(f"{column}{number}", value) for column, value in zip(letters, values))
-                sheet.write(f'<row r="{number}">{cells}</row>')
+            for piece in pieces:
+                sheet.write(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", piece))
             sheet.write("</sheetData></worksheet>")
     return content.getvalue()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.sources.decoding import ReaderOptions
 from tallyband.sources.deliveries import Field
+from tallyband.sources.folders import spread_files
 
 _FILES = "file_name string, arrived_at timestamp_ntz, content binary"
 
@@ -52,9 +53,11 @@ BILL_FIELDS = (
 
 # How the previous billing system wrote its exports: two title lines, then cells such as 1.234,50 or a dash.
 LEGACY_EXPORT = ReaderOptions(
+    format="csv",
     separator=";",
     encoding="latin-1",
     title_lines=2,
+    header=("PatientID", "Province", "Hospital", "AgeRangeID", "BillAmount"),
     missing=("", "-"),
     thousands=".",
     decimal_mark=",",
@@ -74,3 +77,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, data_dir, name) for name in names]
+
+
+def load_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that holds a drop folder's files, ready to be decoded in parallel."""
+    return spread_files(load_table(spark, data_dir, name))

@@ -40,11 +40,17 @@ _DECODED = [
 
 @dataclass(frozen=True)
 class ReaderOptions:
-    """How to read exports. The separator and encoding concern CSV only; Parquet is always read as stored."""
+    """How to read exports. The separator and encoding concern CSV only; Parquet is always read as stored.
 
+    With `format`, every file is read in that format whatever its name. With `header`, a file that has any other
+    header is unreadable.
+    """
+
+    format: str | None = None
     separator: str = ","
     encoding: str = "utf-8-sig"
     title_lines: int = 0
+    header: Sequence[str] | None = None
     missing: Sequence[str] = MISSING_MARKERS
     thousands: str = ","
     decimal_mark: str = "."
@@ -53,6 +59,8 @@ class ReaderOptions:
     def __post_init__(self):
         # Checked here, because inside a task a bad option would pass for a fault of every file.
         "".encode(self.encoding)
+        if self.format not in (None, *FORMATS):
+            raise ValueError(f"Unknown format {self.format!r}; use one of {', '.join(FORMATS)}")
         if len(self.separator) != 1 or self.title_lines < 0 or self.thousands == self.decimal_mark:
             raise ValueError(f"Unusable reader options: {self}")
 
@@ -89,11 +97,11 @@ def _read_csv(content: bytes, options: ReaderOptions) -> _File:
     csv.field_size_limit(2**31 - 1)
     text = io.TextIOWrapper(io.BytesIO(content), options.encoding, newline="")
     lines = csv.reader(islice(text, options.title_lines, None), delimiter=options.separator, strict=True)
-    rows = enumerate(filter(None, lines), start=1)
-    _, header = next(rows, (0, None))
+    filled = filter(None, lines)
+    header = next(lines if options.title_lines else filled, None)
     if not header:
         raise ValueError("no header")
-    return _from_rows(header, rows, options)
+    return _from_rows(header, enumerate(filled, start=2), options)
 
 
 def _read_xlsx(content: bytes, options: ReaderOptions) -> _File:
@@ -105,7 +113,8 @@ def _read_xlsx(content: bytes, options: ReaderOptions) -> _File:
 
 
 def _as_text(values: pa.Array) -> pa.Array:
-    if pa.types.is_float64(values.type):
+    if pa.types.is_floating(values.type):
+        values = values.cast(pa.float64())
         # Tools store an id column that has gaps as doubles, which must not come out as 3.0000027468e+10.
         is_whole = pc.and_(pc.equal(pc.trunc(values), values), pc.less(pc.abs(values), 2.0**63))
         return pc.if_else(is_whole, values.cast(pa.int64(), safe=False).cast(pa.string()), values.cast(pa.string()))
@@ -130,12 +139,15 @@ def _read(file_format: str | None, content: bytes, options: ReaderOptions) -> _F
     if file_format is None:
         return _File(None, [], f"the name ends in none of {', '.join(readers)}")
     try:
-        return readers[file_format](content, options)
+        file = readers[file_format](content, options)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as zip, XML, Unicode, Arrow, key and index errors. Each condemns one file only.
         return _File(None, [], f"{type(error).__name__}: {error}")
+    if options.header is not None and file.header != list(options.header):
+        return _File(None, [], f"the header is not {', '.join(options.header)}")
+    return file
 
 
 def _to_batch(sources: pa.RecordBatch, files: list[tuple[int, _File]]) -> pa.RecordBatch:
@@ -180,11 +192,10 @@ def format_of(file_name: Column) -> Column:
 
 
 def decode_files(files: DataFrame, options: ReaderOptions) -> DataFrame:
-    """Turn rows of (`file_name`, `content`, ...) into one row per chunk of records; other columns are kept.
+    """Turn rows of (`format`, `content`, ...) into one row per chunk of records; other columns are kept.
 
     `columns` holds the chunk's cells column by column, in header order; trailing columns without any cell are
     absent. A file is checked to its end before any of it is emitted, so a faulty one has a `fault` and no cells.
     """
-    files = files.withColumn("format", format_of(F.col("file_name")))
     schema = StructType([field for field in files.schema if field.name != "content"] + _DECODED)
     return files.mapInArrow(lambda batches: _decode(batches, options), schema)

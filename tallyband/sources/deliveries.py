@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.missing import without_markers
 from tallyband.functions.names import clean_header, cols
-from tallyband.functions.parsing import parse_as, parse_number
+from tallyband.functions.parsing import FRACTIONAL_TYPES, parse_as, parse_number
 from tallyband.sources.decoding import ReaderOptions, decode_files, format_of
 from tallyband.sources.folders import files_from
 
@@ -113,13 +113,11 @@ class Deliveries:
 
     def cells(self) -> DataFrame:
         """One row per cell of the accepted files, and at least one per column, with null for a missing `value`."""
-        columns = self._accepted().select(
-            "file_name", "format", "record_count", F.posexplode(F.arrays_zip("names", "columns")).alias("place", "column")
-        )
+        file = ("file_name", "format", "record_count")
+        named = F.posexplode(F.arrays_zip("names", "columns")).alias("place", "column")
+        columns = self._accepted().select(*file, named)
         cells = columns.select(
-            "file_name",
-            "format",
-            "record_count",
+            *file,
             (F.col("place") + 1).alias("column_no"),
             F.col("column.names").alias("column_name"),
             F.explode_outer("column.columns").alias("value"),
@@ -145,7 +143,8 @@ class Deliveries:
             *(located(field).alias(slot) for field, slot in zip(self.fields, slots)),
         )
         rows = picked.select(*cols(carried), F.inline(F.arrays_zip("file_row", *slots)))
-        typed = (self._typed(F.col(slot), field).alias(field.name) for field, slot in zip(self.fields, slots))
+        rows = rows.withColumns({slot: self._present(F.col(slot)) for slot in slots})
+        typed = (self._typed(F.col(slot), field.type).alias(field.name) for field, slot in zip(self.fields, slots))
         return rows.select(*cols(keep), *typed)
 
     def _accepted(self) -> DataFrame:
@@ -154,16 +153,15 @@ class Deliveries:
     def _present(self, text: Column) -> Column:
         return F.when(F.col("format") == "parquet", text).otherwise(without_markers(text, self.options.missing))
 
-    def _typed(self, cell: Column, field: Field) -> Column:
-        text, file_format = self._present(cell), F.col("format")
-        if field.type == "string":
-            return text
-        value = parse_as(text, field.type)
-        if field.type.startswith(("date", "timestamp")):
-            return F.coalesce(F.when(file_format == "xlsx", _workbook_moment(text).cast(field.type)), value)
-        # Workbooks and Parquet files store numbers as numbers, which no local notation applies to.
-        local = parse_as(text, field.type, thousands=self.options.thousands, decimal_mark=self.options.decimal_mark)
-        return F.when(file_format == "csv", local).otherwise(value)
+    def _typed(self, text: Column, to: str) -> Column:
+        value = parse_as(text, to)
+        if to.startswith(("date", "timestamp")):
+            return F.coalesce(F.when(F.col("format") == "xlsx", _workbook_moment(text).cast(to)), value)
+        if to.startswith(FRACTIONAL_TYPES):
+            # Workbooks and Parquet files store numbers as numbers, which no local notation applies to.
+            local = parse_number(text, to, thousands=self.options.thousands, decimal_mark=self.options.decimal_mark)
+            return F.when(F.col("format") == "csv", local).otherwise(value)
+        return value
 
 
 def read_deliveries(
@@ -179,7 +177,8 @@ def read_deliveries(
     Each file's reader is chosen by its suffix. With `formats`, other files are not even opened.
     A bad file never stops the job: it gets a status and gives no records.
     """
-    files = files_from(spark, source)
+    file_format = F.lit(options.format) if options.format else format_of(F.col("file_name"))
+    files = files_from(spark, source).withColumn("format", file_format)
     if formats is not None:
-        files = files.where(format_of(F.col("file_name")).isin(*formats))
+        files = files.where(F.col("format").isin(*formats))
     return Deliveries(_judged(decode_files(files, options), fields), fields, options)

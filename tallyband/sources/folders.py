@@ -11,6 +11,8 @@ from tallyband.storage import Location
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+ENOUGH_TASKS_PER_CORE = 4
+
 
 def as_files(binary_files: DataFrame, folder: str) -> DataFrame:
     """Name the rows of Spark's binaryFile source by their path below the folder."""
@@ -38,6 +40,16 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return as_files(scanned.unionByName(empty, allowMissingColumns=True), folder)
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal a table of files out to all cores, unless its scan has tasks enough already.
+
+    Decoding a file costs far more than moving it, and one Parquet row group can hold many thousands of files.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_narrow = files.rdd.getNumPartitions() < ENOUGH_TASKS_PER_CORE * cores
+    return files.repartition(cores, "file_name") if is_narrow else files
+
+
 def files_from(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Let a job take either a folder or a table in which a folder's files are already collected."""
     return source if isinstance(source, DataFrame) else read_folder(spark, str(source))

@@ -50,7 +50,8 @@ def read_xlsx(spark: SparkSession, path: str, types: Mapping[str, str] | None =
     same_columns = F.array_sort("names") == F.array_sort(F.lit(first.names).cast("array<string>"))
     odd = chunks.where((F.col("status") != ACCEPTED) | ~same_columns).select("file_name", "reason").first()
     if odd is not None:
-        raise ValueError(f"Cannot read {odd.file_name}: {odd.reason or f'its columns are not those of {first.file_name}'}")
+        reason = odd.reason or f"its columns are not those of {first.file_name}"
+        raise ValueError(f"Cannot read {odd.file_name}: {reason}")
     fields = [Field(clean_name(name), name) for name in first.header]
     return _typed(replace(books, chunks=chunks, fields=fields).records(), types)
 

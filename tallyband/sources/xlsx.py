@@ -6,9 +6,11 @@ import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _LAST_COLUMN = 16_384
+_FEED_BYTES = 2**16
 
 
 def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -21,50 +23,77 @@ def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one kind, emptying each after use so that a large sheet is never held as XML."""
+def _children(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+    """Stream the children of a part's element `tag`, dropping finished ones so that no sheet is held as XML."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
-
-
-def _text(item: ElementTree.Element, namespace: str) -> str:
-    """Plain text, or the runs of formatted text joined. Phonetic hints are left out."""
-    text = item.findtext(f"{namespace}t")
-    if text is None:
-        text = "".join(run.findtext(f"{namespace}t", "") for run in item.findall(f"{namespace}r"))
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
-
-
-def _cell_text(cell: ElementTree.Element, namespace: str, shared: list[str]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        item = cell.find(f"{namespace}is")
-        return None if item is None else _text(item, namespace)
-    value = cell.findtext(f"{namespace}v")
-    if not value or kind == "e":
-        return None
-    if kind == "s":
-        return shared[int(value)]
-    if kind == "b":
-        return str(value in ("1", "true"))
-    if kind == "n" and not value.lstrip("-").isdigit() and float(value).is_integer():
-        # Workbooks have one kind of number, so an id may be stored as 118.0 or 1.18E2.
-        return f"{float(value):.0f}"
-    return value
-
-
-def _column_number(address: str) -> int:
+        while data := stream.read(_FEED_BYTES):
+            parser.feed(data)
+            parent = next(document.iter(tag), [])
+            yield from parent[:-1]
+            del parent[:-1]
+    parser.close()
+    yield from next(document.iter(tag), [])
+
+
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= _LAST_COLUMN:
-        raise ValueError(f"{address!r} is no cell address")
+        raise ValueError(f"{letters!r} names no column")
     return number
 
 
+class _CellReader:
+    """Turns one workbook's cells into text."""
+
+    def __init__(self, namespace: str):
+        self.shared_texts: list[str] = []
+        self._cell, self._value, self._inline, self._run, self._text = (
+            namespace + tag for tag in ("c", "v", "is", "r", "t")
+        )
+        self._columns: dict[str, int] = {}
+
+    def item_text(self, item: Element) -> str:
+        """Plain text, or the runs of formatted text joined. Phonetic hints are left out."""
+        text = item.findtext(self._text)
+        if text is None:
+            text = "".join(run.findtext(self._text, "") for run in item.findall(self._run))
+        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+
+    def cell_text(self, cell: Element) -> str | None:
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            item = cell.find(self._inline)
+            return None if item is None else self.item_text(item)
+        value = cell.findtext(self._value)
+        if not value or kind == "e":
+            return None
+        if kind == "n":
+            # Workbooks have one kind of number, so an id may be stored as 118.0 or 1.18E2.
+            is_disguised = not value.lstrip("-").isdigit() and float(value).is_integer()
+            return f"{float(value):.0f}" if is_disguised else value
+        if kind == "s":
+            return self.shared_texts[int(value)]
+        return str(value in ("1", "true")) if kind == "b" else value
+
+    def row_texts(self, row: Element) -> list[str | None] | None:
+        """The row's texts up to its last value, with None for skipped cells. None if it has no cell at all."""
+        texts, column = [], 0
+        for cell in row.findall(self._cell):
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters and letters not in self._columns:
+                self._columns[letters] = _column_number(letters)
+            column = self._columns[letters] if letters else column + 1
+            text = self.cell_text(cell)
+            if text is not None:
+                texts += [None] * (column - len(texts))
+                texts[column - 1] = text
+        return texts if column else None
+
+
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """Yield the number and the cell texts of each row that has cells, on the first sheet in tab order."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
@@ -74,20 +103,12 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
         parts = _related_parts(book, workbook_path)
         first_tab = workbook.find(f"{namespace}sheets")[0]
         (sheet_path,) = (parts[value] for name, value in first_tab.items() if name.endswith("}id"))
-        shared = []
-        if "sharedStrings" in parts:
-            shared = [_text(item, namespace) for item in _elements(book, parts["sharedStrings"], f"{namespace}si")]
 
+        cells = _CellReader(namespace)
+        if "sharedStrings" in parts:
+            cells.shared_texts += map(cells.item_text, _children(book, parts["sharedStrings"], f"{namespace}sst"))
         row_number = 0
-        for row in _elements(book, sheet_path, f"{namespace}row"):
+        for row in _children(book, sheet_path, f"{namespace}sheetData"):
             row_number = int(row.get("r", row_number + 1))
-            texts, column = [], 0
-            for cell in row.findall(f"{namespace}c"):
-                address = cell.get("r")
-                column = _column_number(address) if address else column + 1
-                text = _cell_text(cell, namespace, shared)
-                if text is not None:
-                    texts += [None] * (column - len(texts))
-                    texts[column - 1] = text
-            if column:
+            if (texts := cells.row_texts(row)) is not None:
                 yield row_number, texts

@@ -5,21 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyband.operators import join
 from tallyband.plans.file_audits import first_arrivals, with_digest
 from tallyband.sinks.tables import replace_partition
 from tallyband.sources.deliveries import ACCEPTED, Deliveries, Field, read_deliveries
+from tallyband.sources.folders import spread_files
 from tallyband.streaming.runner import await_all, no_rows, read_appended, start_batches
 
 COPY = "copy"
 
+_LOG_COLUMNS = "digest string, status string, batch_no bigint"
+
 
 def _log_of(deliveries: Deliveries, output: str, batch_no: int) -> DataFrame:
     """The batch's files with their status, which is 'copy' for an accepted file whose bytes were taken before."""
     statuses, is_accepted = deliveries.statuses("arrived_at", "digest"), F.col("status") == ACCEPTED
     new = first_arrivals(statuses.where(is_accepted))
     if batch_no:
-        log = statuses.sparkSession.read.schema("digest string, status string, batch_no bigint").parquet(f"{output}/file_log")
-        new = new.join(log.where(is_accepted & (F.col("batch_no") < batch_no)), "digest", "anti")
+        log = statuses.sparkSession.read.schema(_LOG_COLUMNS).parquet(f"{output}/file_log")
+        history = log.where(is_accepted & (F.col("batch_no") < batch_no)).select("digest")
+        # The batch's digests are looked for in the history, so that a small batch does not shuffle all of it.
+        new = new.join(join(history, new.select("digest"), "digest"), "digest", "anti")
     is_copy = is_accepted & F.col("is_new").isNull()
     return (
         statuses.join(new.select("file_name", F.lit(True).alias("is_new")), "file_name", "left")
@@ -37,10 +43,11 @@ def take_in_files(files: DataFrame, fields: Sequence[Field], output: str, *, eve
     """
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        with read_deliveries(batch.sparkSession, with_digest(batch), fields).cached() as deliveries:
+        with read_deliveries(batch.sparkSession, with_digest(spread_files(batch)), fields).cached() as deliveries:
             log = replace_partition(_log_of(deliveries, output, batch_no), output, "file_log", "batch_no", batch_no)
             taken = deliveries.only(log.where(F.col("status") == ACCEPTED))
             replace_partition(taken.records("file_name"), output, "records", "batch_no", batch_no)
 
     await_all(start_batches(files, "append", take, output, "file_intake", every))
-    return read_appended(read_deliveries(files.sparkSession, no_rows(files), fields).records("file_name"), output, "records")
+    no_records = read_deliveries(files.sparkSession, no_rows(files), fields).records("file_name")
+    return read_appended(no_records, output, "records")

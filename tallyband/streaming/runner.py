@@ -18,6 +18,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -84,5 +85,7 @@ def no_rows(stream: DataFrame) -> DataFrame:
 
 def read_appended(stream: DataFrame, output: str, name: str) -> DataFrame:
     """What has been stored so far of a stream that is written to one partition per batch."""
-    spark, table = stream.sparkSession, Location(stream.sparkSession, output) / name
-    return spark.read.schema(stream.schema).parquet(table.path).select(stream.columns) if table.exists() else no_rows(stream)
+    table = Location(stream.sparkSession, output) / name
+    if not table.exists():
+        return no_rows(stream)
+    return stream.sparkSession.read.schema(stream.schema).parquet(table.path).select(stream.columns)

@@ -34,7 +34,8 @@ def rental_files(folder):
 
 @pytest.fixture(scope="module")
 def bill_files(folder):
-    return read_plainly(folder / "bill_files.parquet", ["PatientID", "Province", "Hospital", "AgeRangeID", "BillAmount"])
+    needed = ["PatientID", "Province", "Hospital", "AgeRangeID", "BillAmount"]
+    return read_plainly(folder / "bill_files.parquet", needed)
 
 
 def records(delivered, file_format=None):
@@ -66,7 +67,7 @@ def test_rental_parquet_records(run, rental_files):
 
 
 def test_rental_file_records(run, rental_files):
-    result = run(files.rental_file_records).select("file_name", "format", "market_place", "customer_site_id", "product_code")
+    result = run(files.rental_file_records).drop("payment_text", "auto_renew", "start_date", "remark")
     assert_rows(result, [(file.name, file.format, *unit(cell)) for file, _, cell in records(rental_files)])
 
 
@@ -135,12 +136,14 @@ def test_rental_file_audit(run, rental_files):
 
 def test_streamed_rental_records(run, rental_files):
     taken = {file.content: file for file in rental_files if file.status == "accepted"}.values()
-    assert_rows(run(streamed.streamed_rental_records), [(*unit(cell), amount(cell(PAYMENT))) for *_, cell in records(taken)])
+    expected = [(*unit(cell), amount(cell(PAYMENT))) for *_, cell in records(taken)]
+    assert_rows(run(streamed.streamed_rental_records), expected)
 
 
 def test_delivered_rentals_report(run, rental_files, folder, tmp_path):
     schema = "market_place string, customer_site_id bigint, product_code string, equipment_rental_payment_month string"
-    write_parquet(tmp_path / "rentals.parquet", schema, [(*unit(cell), cell(PAYMENT)) for *_, cell in records(rental_files)])
+    rentals = [(*unit(cell), cell(PAYMENT)) for *_, cell in records(rental_files)]
+    write_parquet(tmp_path / "rentals.parquet", schema, rentals)
     shutil.copy(folder / "product_segments.parquet", tmp_path)
     assert_matches_sql(run(files.delivered_rentals_report), rental_reports.PUBLISHED_RENTAL_REPORT_SQL, tmp_path)
 

@@ -103,9 +103,20 @@ def test_a_table_of_few_but_huge_rows_is_not_small(spark):
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     rows = 600_000
-    facts = spark.range(0, rows, 1, 16).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50_000).alias("k"))
+    key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50_000)
+    facts = spark.range(0, rows, 1, 16).select(key.alias("k"))
     joined = join(facts, spark.range(50_000).select(F.col("id").alias("k"), F.col("id").alias("v")), "k")
     per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert "Broadcast" not in plan_of(joined)
     assert sum(per_task) == rows
     assert max(per_task) < rows / 3
+
+
+def test_hot_keys_get_pieces_in_proportion_to_their_rows(spark, configure):
+    partitions = 200
+    configure("spark.sql.shuffle.partitions", str(partitions))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
+    hot = balance.hot_keys(spark.range(6_000_000), key)
+    assert sum(map(len, hot.values())) == 101
+    assert hot[max(hot)] == [-1] and max(hot) >= partitions
+    assert sum(pieces * len(keys) for pieces, keys in hot.items()) <= 12 * partitions

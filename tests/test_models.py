@@ -68,7 +68,8 @@ def test_tiers_are_settled_and_tighter_than_the_unit_bands(spark, sample_dir):
 
 
 def test_equal_sites_share_a_tier(table):
-    rentals = table(SCHEMAS["rentals"], rental(1), rental(2), rental(None), rental(3, equipment_rental_payment_month="inf"))
+    unusable = rental(None), rental(3, equipment_rental_payment_month="inf")
+    rentals = table(SCHEMAS["rentals"], rental(1), rental(2), *unusable)
     assert_rows(site_tiers(rentals), [(1, 1, 30.0, 1), (2, 1, 30.0, 1)])
 
 
@@ -89,18 +90,24 @@ def test_predicted_amounts_beat_a_line_on_the_stay(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("training", "expected"),
-    [([], 1.0), ([bill(1), bill(2)], 1500.0), ([bill(1, bill_amount="10"), bill(2, hospital="H2", bill_amount="1000")], 100.0)],
+    [
+        ([], 1.0),
+        ([bill(1), bill(2)], 1500.0),
+        ([bill(1, bill_amount="10"), bill(2, hospital="H2", bill_amount="1000")], 100.0),
+    ],
 )
 def test_amounts_are_estimated_from_hardly_any_training(table, training, expected):
     unseen = bill(9, bill_amount="?", province=None, hospital="new", age_range_id=None, stay_days=-3)
-    result = estimate_amounts(table(SCHEMAS["bills"], *training, unseen, bill(8, bill_amount="-5", received_at=LATE)), CUT)
+    refund = bill(8, bill_amount="-5", received_at=LATE)
+    result = estimate_amounts(table(SCHEMAS["bills"], *training, unseen, refund), CUT)
     ((row_no, role, _, predicted),) = result.collect()
     assert (row_no, role, predicted) == (9, "estimate", pytest.approx(expected))
 
 
 def test_proposed_segments_hold_up_against_the_nearest_mean(spark, sample_dir):
     rentals = with_finite_value(sample_dir / "rentals.parquet", "equipment_rental_payment_month").query("value > 0")
-    lookup = pd.read_parquet(sample_dir / "product_segments.parquet").dropna().query("segment in ('Seg 1-3', 'Seg 4-6')")
+    lookup = pd.read_parquet(sample_dir / "product_segments.parquet").dropna()
+    lookup = lookup.query("segment in ('Seg 1-3', 'Seg 4-6')")
     settled = lookup.drop_duplicates().drop_duplicates("product_code", keep=False).set_index("product_code")["segment"]
     rentals = rentals.assign(known=rentals["product_code"].map(settled), log=np.log(rentals["value"]))
     trains = rentals["known"].notna() & (rentals["loaded_at"] < CUT)
@@ -124,7 +131,8 @@ def test_models_work_in_a_session_that_has_observed_metrics(spark, data_dir):
 
 
 def test_with_one_segment_in_training_that_one_is_proposed(table, segments):
-    rentals = table(SCHEMAS["rentals"], rental(1, product_code="Q1", loaded_at=EARLY), *[rental(2, product_code=None)] * 2)
+    unsettled = rental(2, product_code=None)
+    rentals = table(SCHEMAS["rentals"], rental(1, product_code="Q1", loaded_at=EARLY), unsettled, unsettled)
     assert_rows(propose_segments(rentals, segments, CUT), [(None, "30", None, 2, None, "Seg 4-6")])
 
 

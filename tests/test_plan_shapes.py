@@ -18,7 +18,8 @@ def steps(plan, name):
 
 
 def test_the_rental_cells_take_one_narrow_scan_and_parse_each_payment_once(spark, data_dir):
-    plan = plan_of(RENTAL_LAYOUT.cells(site_units(counted_units(*load_tables(spark, data_dir, "rentals", "product_segments")))))
+    units = counted_units(*load_tables(spark, data_dir, "rentals", "product_segments"))
+    plan = plan_of(RENTAL_LAYOUT.cells(site_units(units)))
     assert (steps(plan, "Scan parquet"), steps(plan, "BroadcastHashJoin"), steps(plan, "Exchange")) == (2, 1, 2)
     assert plan.count("RLIKE") == 1
     assert "remark" not in plan and "Python" not in plan

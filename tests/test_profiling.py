@@ -34,10 +34,10 @@ def test_every_status_of_a_lookup_key(table):
 
 
 def test_variants_differ_only_in_outer_spaces_case_and_unicode_form(table):
-    labels = ["Öst", "Öst", "Öst", " öst ", "\tÖst", "b", "B", "", " ", "alone", None]
+    labels = ["Öst", "Öst", "O\u0308st", " öst ", "\tÖst", "b", "B", "", " ", "alone", None]
     expected = [
         ("Öst", 2, "Öst"),
-        ("Öst", 1, "Öst"),
+        ("O\u0308st", 1, "Öst"),
         (" öst ", 1, "Öst"),
         ("b", 1, "B"),
         ("B", 1, "B"),

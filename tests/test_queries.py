@@ -31,9 +31,10 @@ ORDER_SCHEMAS = {
 }
 
 # Made-up values that sit on the rules' edges. A column's first value fills a third of its rows.
-_LABELS = ["East", "east", " East", "", "N/A", "Total", "Grand Total", "Öst", "Öst", "￮", "😀", None]
+_LABELS = ["East", "east", " East", "", "N/A", "Total", "Grand Total", "Öst", "O\u0308st", "\uffee", "😀", None]
 _IDS = [7, *range(40), -(2**63), 2**63 - 1, None]
-_AMOUNTS = ["1,000", "25", "24.99", "5000", "5000.5", "5001", "9999.5", "1e4", " 30 ", "-0.00", "-4", "inf", "-INF", "NaN", "", None]
+_AMOUNTS = ["1,000", "25", "24.99", "5000", "5000.5", "5001", "9999.5", "1e4", " 30 "]
+_AMOUNTS += ["-0.00", "-4", "inf", "-INF", "NaN", "", None]
 _SHARES = [0.9, 0.98, 0.0, -0.0, 1.0, 0.5, 99.5, -0.1, math.nan, math.inf, None]
 _MOMENTS = [datetime(2025, 1, 1), datetime(2025, 1, 8), datetime(2025, 7, 1), datetime(2024, 3, 31, 2, 30), None]
 _MOMENTS += [datetime(2024, 12, 31, 23, 59, 59, 999_999), datetime(1969, 12, 31, 23)]
@@ -138,5 +139,6 @@ def test_all_dominant_site_products_are_found(spark, data_dir):
     true = pq.read_table(data_dir / "rentals.parquet", columns=columns).drop_null().to_pandas().value_counts()
     found = grouped.dominant_site_products(spark, str(data_dir)).toPandas().set_index(columns)
     assert (found["total_units"] == true.sum()).all()
-    assert set(true.index[true >= 0.002 * true.sum()]) <= set(found.index) <= set(true.index[true >= 0.001 * true.sum()])
+    shares = true / true.sum()
+    assert set(true.index[shares >= 0.002]) <= set(found.index) <= set(true.index[shares >= 0.001])
     assert (found["approx_units"] - true[found.index]).abs().max() <= 0.0005 * true.sum()

@@ -12,6 +12,8 @@ from tallyband.jobs.reports import report_publisher, run_report, run_report_from
 from tallyband.plans.billing import BILLING_LAYOUT, billing_report
 from tallyband.plans.billing_audits import reconciliation
 from tallyband.plans.rentals import rental_report
+from tallyband.queries.billing_reports import billing_sheet
+from tallyband.queries.rental_reports import rental_sheet
 from tallyband.sinks.publishing import Publisher
 from tallyband.sources.catalog import BILL_FIELDS, SCHEMAS, load_tables
 from tests import examples
@@ -75,7 +77,7 @@ def test_a_marketplace_named_like_a_total_is_an_ordinary_one(table, segments, as
 
 def test_repeated_and_missing_lookup_keys_count(table):
     rentals = table(SCHEMAS["rentals"], rental(1, product_code=None), rental(1, product_code=None))
-    lookup = table(SCHEMAS["product_segments"], (None, "Seg 1-3"), (None, "Seg 1-3"), (None, "Seg 4-6"), (None, "Other"))
+    lookup = table(SCHEMAS["product_segments"], *((None, name) for name in ["Seg 1-3", "Seg 1-3", "Seg 4-6", "Other"]))
     assert rows_of(rental_report(rentals, lookup))[:2] == [(1, "East", "1-2", 0, 1, 1), (2, "East", "3-5", 1, 0, 1)]
 
 
@@ -87,6 +89,14 @@ def test_threshold_bands_and_columns_are_arguments(table, age_ranges):
     assert rows_of(report)[:2] == [(1, "Coast", "large", 1, 1), (2, "Coast", "small", 1, 1)]
 
 
+def test_sheets_are_the_reports_in_order_under_plain_headings(spark, data_dir):
+    rentals, lookup, bills, ages = load_tables(spark, data_dir, "rentals", "product_segments", "bills", "age_ranges")
+    sheet = rental_sheet(spark, data_dir)
+    assert sheet.columns == ["MARKET_PLACE", "Category", "Seg 1-3", "Seg 4-6", "Grand_Total"]
+    assert examples.numbered(rows_of(sheet)) == rows_of(rental_report(rentals, lookup))
+    assert examples.numbered(rows_of(billing_sheet(spark, data_dir))) == rows_of(billing_report(bills, ages))
+
+
 def test_the_reconciliation_explains_each_subtotal(spark, data_dir):
     tables = load_tables(spark, data_dir, "bills", "age_ranges")
     lines = billing_report(*tables).collect()[:-1]
@@ -146,7 +156,8 @@ def test_ingesting_again_leaves_the_same_rows(spark, tmp_path):
     assert_rows(ingest_folder(spark, folder, BILL_FIELDS, tmp_path), first)
     assert len(list((tmp_path / "records").glob("arrival_month=*-01"))) == 1
     (rejected,) = spark.read.parquet(str(tmp_path / "rejected_files")).collect()
-    assert (rejected.file_name, rejected.reason) == ("b.csv", "lacks PatientID, Province, Hospital, AgeRangeID, BillAmount")
+    assert rejected.file_name == "b.csv"
+    assert rejected.reason == "lacks PatientID, Province, Hospital, AgeRangeID, BillAmount"
 
 
 def test_valid_rentals_alone_give_the_same_report(spark, data_dir, tmp_path):
@@ -159,7 +170,8 @@ def test_valid_rentals_alone_give_the_same_report(spark, data_dir, tmp_path):
 
 def test_rewriting_a_month_leaves_the_others_alone(spark, table, age_ranges, tmp_path):
     def bills_in(*months):
-        return table(SCHEMAS["bills"], *(bill(n, billed_at=datetime(2024, month, 28)) for n, month in enumerate(months)))
+        rows = (bill(number, billed_at=datetime(2024, month, 28)) for number, month in enumerate(months))
+        return table(SCHEMAS["bills"], *rows)
 
     def grand_totals():
         stored = spark.read.parquet(str(tmp_path / "monthly_billing")).where("Province = 'Grand Total'")

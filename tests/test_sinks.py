@@ -29,13 +29,15 @@ def publisher(spark, tmp_path):
 
 def test_saves_in_one_second_are_separate_versions(spark, publisher):
     names = [publisher.publish(spark.range(size)) for size in (3, 0, 1)]
-    assert names == publisher.versions() == ["v_20260101_120000", "v_20260101_120000_000001", "v_20260101_120000_000002"]
+    assert names == ["v_20260101_120000", "v_20260101_120000_000001", "v_20260101_120000_000002"]
+    assert publisher.versions() == names
     assert [publisher.read_version(name).count() for name in names] == [3, 0, 1]
     assert rows_of(publisher.read_latest()) == rows_of(spark.read.parquet(publisher.latest_folder.path)) == [(0,)]
 
 
 def test_versions_stay_in_order_when_the_clock_steps_back(spark, tmp_path):
-    moments = iter([NOON, NOON - timedelta(hours=1), NOON.astimezone(timezone(timedelta(hours=2))) + timedelta(seconds=1)])
+    in_another_zone = NOON.astimezone(timezone(timedelta(hours=2)))
+    moments = iter([NOON, NOON - timedelta(hours=1), in_another_zone + timedelta(seconds=1)])
     publisher = Publisher(spark, tmp_path, clock=lambda: next(moments))
     names = [publisher.save_version(spark.range(1)) for _ in range(3)]
     assert names == publisher.versions() == ["v_20260101_120000", "v_20260101_120000_000001", "v_20260101_120001"]
@@ -130,6 +132,21 @@ def test_a_load_rewrites_only_the_files_that_hold_its_keys(table, sums):
     assert untouched <= current and not replaced & current
 
 
+def test_a_load_of_recent_keys_leaves_the_files_of_old_keys_alone(spark, sums, as_if_large):
+    def keys(start, end):
+        return spark.range(start, end).repartition(3).select(F.col("id").alias("k"), F.lit(1).alias("n"))
+
+    def files_of_old_keys():
+        return set(rows_of(sums.read().where("k < 700").select("_metadata.file_path")))
+
+    sums.merge("one", keys(0, 1_000))
+    sums.merge("two", keys(900, 1_100))
+    before = files_of_old_keys()
+    sums.merge("three", keys(1_050, 1_200))
+    assert files_of_old_keys() == before
+    assert_rows(sums.read().groupBy("n").count(), [(1, 1_050), (2, 150)])
+
+
 def test_a_stop_before_the_commit_leaves_the_previous_table(table, sums, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -154,16 +171,37 @@ def test_of_two_loads_at_once_the_second_to_commit_fails(spark, table, sums, tmp
 
 
 def test_workbook_cells_come_back_unchanged(spark, table, tmp_path):
-    texts = ["", " padded ", "N/A", "<&>\"'", "a\r\nb\tc", "\x00\x1f￿", "_x0041_", "_x0041\x01", "=1+1", "澄😀", None]
+    texts = ["", " padded ", "N/A", "<&>\"'", "a\r\nb\tc", "\x00\x1f\uffff"]
+    texts += ["_x0041_", "_x0041\x01", "=1+1", "澄😀", None]
     rows = [(2**62 + n, text, None, None, None, None) for n, text in enumerate(texts)]
-    rows += [(1, None, 0.1 + 0.2, True, date(2024, 2, 29), Decimal("12.50")), (2, None, 1e300, False, None, Decimal("3.00"))]
-    rows += [(3, None, -math.inf, None, None, Decimal("1234567890123456.78")), (4, None, 5e-324, None, None, None), (None,) * 6]
+    rows += [
+        (1, None, 0.1 + 0.2, True, date(2024, 2, 29), Decimal("12.50")),
+        (2, None, 1e300, False, None, Decimal("3.00")),
+        (3, None, -math.inf, None, None, Decimal("1234567890123456.78")),
+        (4, None, 5e-324, None, None, None),
+        (-(2**63), None, None, None, None, None),
+        (None, None, None, None, None, None),
+    ]
     df = table("id bigint, `my text.1` string, x double, flag boolean, day date, money decimal(18,2)", *rows)
     folder = str(tmp_path / "my export")
     write_workbooks(df, folder, [F.asc("id")])
     assert_rows(read_workbooks(spark, folder, df.dtypes).drop("book_no", "sheet_row"), rows)
 
 
+def test_cells_are_typed_unless_a_spreadsheet_would_round_them(table, tmp_path):
+    df = table("a bigint, b bigint, c double, d double, e boolean", (10**15 - 1, 10**15, 0.5, math.nan, True))
+    write_workbooks(df, str(tmp_path), [F.asc("a")])
+    with zipfile.ZipFile(tmp_path / "export-00001.xlsx") as book:
+        _, record = ElementTree.fromstring(book.read("xl/worksheets/sheet1.xml"))[0]
+    assert [(cell.get("r"), cell.get("t"), "".join(cell.itertext())) for cell in record] == [
+        ("A2", None, "999999999999999"),
+        ("B2", "inlineStr", "1000000000000000"),
+        ("C2", None, "0.5"),
+        ("D2", None, ""),
+        ("E2", "b", "1"),
+    ]
+
+
 def test_groups_continue_in_further_workbooks_with_safe_names(spark, table, tmp_path, as_if_large):
     groups = ["a", "A", "a ", "", None, "../..", "é" * 500]
     df = table("g string, n int", *((group, n) for n in (5, 3, 1, 4, 2) for group in groups))

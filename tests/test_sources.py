@@ -1,19 +1,21 @@
 """All files here are made up for the tests, the damaged ones included."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyband.plans.file_audits import header_spellings, intake_audit
 from tallyband.sources.catalog import LEGACY_EXPORT, SCHEMAS
 from tallyband.sources.decoding import CHUNK_RECORDS, ReaderOptions
 from tallyband.sources.deliveries import Field, read_deliveries
-from tallyband.sources.folders import read_folder
+from tallyband.sources.folders import read_folder, spread_files
 from tallyband.sources.inference import infer_file_types
 from tallyband.sources.inputs import read_inputs, read_table
 from tests.building import handmade_workbook, parquet_bytes, text_cell, text_row, write_files
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 
 FIELDS = (Field("Site_ID", "site", "bigint"), Field("Note", "note"), Field("Paid_Y_N", "paid", "boolean", needed=False))
 
@@ -29,7 +31,7 @@ def deliver(spark, table):
 def test_each_csv_file_is_read_by_its_own_header(deliver):
     files = {
         "a.csv": b'Site ID,Note\n1,"x ""y"", z"\n\n2,"two\r\nlines"\n3\nx, padded \n',
-        "b.CSV": '﻿"Paid Y/N",Note,Extra,Site_ID\r\nTrue,"N/A",e,4\r\nmaybe,é,e,99999999999999999999'.encode(),
+        "b.CSV": '\ufeff"Paid Y/N",Note,Extra,Site_ID\r\nTrue,"N/A",e,4\r\nmaybe,é,e,99999999999999999999'.encode(),
     }
     expected = [
         ("a.csv", 2, 1, 'x "y", z', None),
@@ -64,7 +66,8 @@ def test_a_workbook_is_read_from_its_first_tab(deliver):
 
 
 def test_declared_dates_come_from_day_numbers_or_text(deliver):
-    rows = text_row(1, "Day", "At") + '<row><c><v>45292</v></c><c><v>45292.75</v></c></row>' + text_row(3, "2024-02-29", "soon")
+    day_numbers = "<row><c><v>45292</v></c><c><v>45292.75</v></c></row>"
+    rows = text_row(1, "Day", "At") + day_numbers + text_row(3, "2024-02-29", "soon")
     fields = [Field("Day", "day", "date"), Field("At", "at", "timestamp_ntz")]
     records = deliver({"dates.xlsx": handmade_workbook(rows)}, fields).records()
     assert_rows(records, [(date(2024, 1, 1), datetime(2024, 1, 1, 18)), (date(2024, 2, 29), None)])
@@ -73,7 +76,9 @@ def test_declared_dates_come_from_day_numbers_or_text(deliver):
 def test_parquet_values_stay_as_stored(deliver):
     files = {
         "a.parquet": parquet_bytes({"Note": ["", "N/A", None], "Site ID": [1, 2**62, None], "Tags": [["x"], [], None]}),
-        "b.parquet": parquet_bytes({"Site_ID": [30000027468.0, math.nan], "Note": ["n", "m"], "Paid Y/N": [True, None]}),
+        "b.parquet": parquet_bytes(
+            {"Site_ID": [30000027468.0, math.nan], "Note": ["n", "m"], "Paid Y/N": [True, None]}
+        ),
     }
     expected = [(1, "", None), (2**62, "N/A", None), (None, None, None), (30000027468, "n", True), (None, "m", None)]
     assert_rows(deliver(files).records(), expected)
@@ -100,7 +105,8 @@ def test_every_faulty_file_gets_a_status_and_gives_no_records(deliver):
         "accepted": {"header only.csv": b"Site ID,Note\n"},
     }
     deliveries = deliver({name: content for files in statuses.values() for name, content in files.items()})
-    found = {row.file_name: (row.status, row.reason is None, row.record_count) for row in deliveries.statuses().collect()}
+    judged = deliveries.statuses().collect()
+    found = {row.file_name: (row.status, row.reason is None, row.record_count) for row in judged}
     assert found == {
         name: (status, True, 0) if status == "accepted" else (status, False, None)
         for status, files in statuses.items()
@@ -117,17 +123,23 @@ def test_long_files_and_long_cells_come_back_whole(deliver):
 
 
 def test_reader_options_describe_a_legacy_export(deliver):
-    title = 'Billing "export\r\nRecords: 4\r\n'
-    files = {
-        "a.csv": (title + 'Id;Name;Sum\r\n1;"É;x";1.234,50\r\n\r\n-;N/A; -2,5e1 \r\n1.000;-\r\n2;;1,2,3;more\r\n').encode("latin-1"),
-        "title only.csv": title.encode("latin-1"),
+    bodies = {
+        "a.csv": 'Id;Name;Sum\r\n1;"É;x";1.234,50\r\n\r\n-;N/A; -2,5e1 \r\n1.000;-\r\n2;;1,2,3;more\r\n',
+        "any name.txt": "Id;Name;Sum\r\n3;b;4\r\n",
+        "title only.csv": "",
+        "other order.csv": "Name;Id;Sum\r\nb;3;4\r\n",
+        "late header.csv": "\r\nId;Name;Sum\r\n3;b;4\r\n",
     }
+    files = {name: f'Billing "export\r\nRecords: 4\r\n{body}'.encode("latin-1") for name, body in bodies.items()}
     fields = [Field("Id", "id", "bigint"), Field("Name", "name"), Field("Sum", "sum", "double")]
-    expected = [(1, "É;x", 1234.5), (None, "N/A", -25.0), (None, None, None), (2, None, None)]
-    assert_rows(deliver(files, fields, options=LEGACY_EXPORT).records(), expected)
+    expected = [(1, "É;x", 1234.5), (None, "N/A", -25.0), (None, None, None), (2, None, None), (3, "b", 4.0)]
+    options = replace(LEGACY_EXPORT, header=("Id", "Name", "Sum"))
+    assert_rows(deliver(files, fields, options=options).records(), expected)
 
 
-@pytest.mark.parametrize("options", [{"encoding": "no such"}, {"separator": ";;"}, {"decimal_mark": ","}])
+@pytest.mark.parametrize(
+    "options", [{"encoding": "no such"}, {"separator": ";;"}, {"decimal_mark": ","}, {"format": "xls"}]
+)
 def test_unusable_reader_options_are_refused_at_once(options):
     with pytest.raises((LookupError, ValueError)):
         ReaderOptions(**options)
@@ -173,6 +185,16 @@ def test_a_folder_gives_all_its_files_even_empty_ones(spark, tmp_path):
     assert_rows(read_folder(spark, folder).select("file_name", "content"), files.items())
 
 
+def test_only_a_table_of_files_with_few_tasks_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def files_in(tasks):
+        return spark.range(0, 1_000, 1, tasks).select(F.format_string("%d.csv", "id").alias("file_name"))
+
+    assert spread_files(files_in(1)).select(F.spark_partition_id()).distinct().count() == cores
+    assert "Exchange" not in plan_of(spread_files(files_in(10 * cores)))
+
+
 def test_named_csv_input_follows_spreadsheet_conventions(spark, tmp_path):
     write_files(tmp_path, {"in.CSV": b'\xef\xbb\xbfid,a.b,day,share\n1,"x ""y"",\nz",2024-01-01,NA\n2,NULL,,0.5\n'})
     df = read_table(spark, tmp_path / "in.CSV")
@@ -182,7 +204,8 @@ def test_named_csv_input_follows_spreadsheet_conventions(spark, tmp_path):
 
 def test_named_inputs_take_types_and_reader_options(spark, tmp_path):
     write_files(tmp_path, {"in.csv": "id;name;day\n007;é;2024-01-01\n".encode("latin-1")})
-    df = read_table(spark, tmp_path / "in.csv", {"day": "date", "id": "string", "name": "string"}, sep=";", encoding="iso-8859-1")
+    types = {"day": "date", "id": "string", "name": "string"}
+    df = read_table(spark, tmp_path / "in.csv", types, sep=";", encoding="iso-8859-1")
     assert rows_of(df) == [(date(2024, 1, 1), "007", "é")]
 
 

@@ -114,7 +114,8 @@ def test_resendings_are_dropped_across_batches_and_corrections_pass(spark, tmp_p
         billing.drop_resendings(feed.stream(), output)
     feed.deliver(bill(1, bill_amount="1500"), blank, bill(9, bill_id=None))
     feed.deliver(bill(1), bill(1, bill_amount="1500"))
-    assert_rows(billing.drop_resendings(feed.stream(), output), [(1, billed, "1,500"), (1, billed, "1500"), (2, None, None)])
+    expected = [(1, billed, "1,500"), (1, billed, "1500"), (2, None, None)]
+    assert_rows(billing.drop_resendings(feed.stream(), output), expected)
     assert_rows(spark.read.parquet(f"{output}/bills_without_id").select("row_no"), [(8,), (9,)])
 
 

@@ -48,7 +48,7 @@ def test_a_pivot_needs_usable_column_names(choices, values):
 def test_a_missing_key_counts_in_the_grand_total_but_gets_no_subtotal(table):
     df = table("g1 string, g2 int, flag boolean, n int, x double", ("a", 7, True, 1, math.nan), (None, 8, True, 2, 0.5))
     totals = rollup(df, KEYS, detail=False, total_label="Sum", grand_total_label="All")
-    assert totals.dtypes == [("total_level", "int"), ("g1", "string"), ("g2", "string"), ("n", "bigint"), ("x", "double")]
+    assert totals.schema.simpleString() == "struct<total_level:int,g1:string,g2:string,n:bigint,x:double>"
     assert_rows(totals, [(1, "a", "Sum", 1, 0.0), (2, "All", "Sum", 3, 0.5)])
 
 
@@ -79,6 +79,13 @@ def test_totals_sort_after_values_and_missing_values(table, as_if_large):
     assert rows_of(sort_hierarchy(table("g1 string, g2 string", *reversed(ordered)), KEYS)) == ordered
 
 
+def test_sorted_lines_take_other_labels_a_tie_break_and_numbers(table, as_if_large):
+    ordered = [("b", "Total", 2), ("b", "Total", 1), ("b", None, 0), ("b", "Sum", 3), ("All", "Sum", 3)]
+    df = table("g1 string, g2 string, n int", *reversed(ordered))
+    lines = sort_hierarchy(df, KEYS, then_by=[F.desc("n")], number_as="no", total_label="Sum", grand_total_label="All")
+    assert rows_of(lines) == [(number, *line) for number, line in enumerate(ordered, start=1)]
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Half of the rows are identical."""
@@ -139,6 +146,9 @@ def test_rule_tables_band_like_a_search_by_hand(table, monkeypatch, as_if_large,
         (60, "b", 2e15, math.nan, "huge"),
         (70, "b", 5.0, 5.0, "unbanded"),
         (80, "c", 2.0, 1.0, "never"),
+        (81, "c", math.inf, None, "infinite"),
+        (82, "c", None, -math.inf, "bottomless"),
+        (83, "c", -0.0, -0.0, "zero"),
     ]
     chance = random.Random(3)
     values = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 5.0, 700.0, 800.0, 2_500.0, 2_500.01, 1e15, 3e15, -1.0]
