@@ -1,5 +1,6 @@
 """Banded business reports from CSV, xlsx and Parquet data, on Spark."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -157,6 +158,8 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyband").setLevel(logging.INFO)
     result = args.handler(build_session(), args)
     if args.show:
         result.show(args.show, truncate=40)

@@ -4,6 +4,7 @@ Each report is published in a folder of its own name inside the output folder.
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -23,6 +24,8 @@ from tallyband.sources.deliveries import Field, read_deliveries
 from tallyband.sources.inputs import read_inputs, read_table
 from tallyband.storage import Location
 
+logger = logging.getLogger(__name__)
+
 # Spark's Parquet reader passes over a folder whose name starts with an underscore.
 WORKBOOKS = "_workbooks"
 
@@ -101,6 +104,22 @@ def run_report_from_files(
     return publisher.read_latest().orderBy(LINE_NO)
 
 
+def _publish_once(report: Report, tables: Sequence[DataFrame], publisher: Publisher, run_name: str) -> dict:
+    """Publish the report unless this run has done so before, and return the figures for the run log."""
+    (facts, lookup), tag = tables, f"run {run_name}"
+    version = publisher.tagged_version(tag) or publisher.save_version(report.build(facts, lookup), tag=tag)
+    publisher.recover()
+    lines, grand_total = publisher.read_version(version).agg(F.count("*"), F.max_by(ROW_TOTAL, LINE_NO)).first()
+    return {
+        "version": version,
+        "input_rows": facts.count(),
+        "lookup_rows": lookup.count(),
+        "report_rows": lines,
+        "grand_total": grand_total,
+        "versions": len(publisher.versions()),
+    }
+
+
 def run_reports(
     spark: SparkSession,
     inputs: Mapping[str, Sequence[str]],
@@ -123,19 +142,9 @@ def run_reports(
     for name, report in reports.items():
         entry = log / f"{name}.json"
         if entry.exists():
+            logger.info("Skipping the %s report, which run %r has finished before", name, run_name)
             continue
-        facts, lookup = _facts_and_lookup(spark, inputs[name], input_folder)
+        tables = _facts_and_lookup(spark, inputs[name], input_folder)
         publisher = report_publisher(spark, name, output, workbooks=workbooks, clock=clock)
-        tag = f"run {run_name}"
-        version = publisher.tagged_version(tag) or publisher.save_version(report.build(facts, lookup), tag=tag)
-        publisher.recover()
-        lines, grand_total = publisher.read_version(version).agg(F.count("*"), F.max_by(ROW_TOTAL, LINE_NO)).first()
-        counts = {
-            "input_rows": facts.count(),
-            "lookup_rows": lookup.count(),
-            "report_rows": lines,
-            "grand_total": grand_total,
-            "versions": len(publisher.versions()),
-        }
-        entry.create_text(json.dumps({"report": name, "version": version, **counts}))
+        entry.create_text(json.dumps({"report": name, **_publish_once(report, tables, publisher, run_name)}))
     return spark.read.schema(RUN_LOG_SCHEMA).option("pathGlobFilter", "*.json").json(log.path)

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,10 @@ from tallyband.operators import aggregate, group_size
 from tallyband.plans.rentals import MIN_PAYMENT, UNIT_BANDS, with_payment
 from tallyband.storage import stage_table
 
+Centres = Mapping[int, Sequence[float]]
 
-def nearest_centre(point: Sequence[Column], centres: Mapping[int, Sequence[float]]) -> Column:
+
+def nearest_centre(point: Sequence[Column], centres: Centres) -> Column:
     """The number of the centre nearest to the point, ties going to the lowest number."""
     numbers = sorted(centres)
     distances = [reduce(add, ((x - c) * (x - c) for x, c in zip(point, centres[number]))) for number in numbers]
@@ -36,27 +37,33 @@ def refit_bands(df: DataFrame, column: str, start: Sequence[float], passes: int
     """
     if passes < 1:
         raise ValueError("Refitting takes at least one pass")
-    value, copies = col(column), F.col("_copies")
+    value, log, copies = col(column), F.col("_log"), F.col("_copies")
     values = stage_table(group_size(df, column, "_copies").withColumn("_log", F.log(value)))
-    centres = {number: [math.log(amount)] for number, amount in enumerate(start, start=1)}
-    for _ in range(passes):
-        summary = values.groupBy(nearest_centre([F.col("_log")], centres)).agg(
-            F.sum(F.col("_log") * copies) / F.sum(copies), F.sum(copies), F.min(value), F.max(value)
+
+    def assigned_to(centres: Centres) -> DataFrame:
+        return values.groupBy(nearest_centre([log], centres).alias("band_no")).agg(
+            (F.sum(log * copies) / F.sum(copies)).alias("mean_log"),
+            F.sum(copies).alias("rows"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
         )
-        bands = {number: figures for number, *figures in summary.collect()}
-        moved = centres | {number: [mean] for number, (mean, *_) in bands.items()}
+
+    centres = {number: [math.log(amount)] for number, amount in enumerate(start, start=1)}
+    for _ in range(passes - 1):
+        moved = centres | {band.band_no: [band.mean_log] for band in assigned_to(centres).collect()}
         if moved == centres:
             break
         centres = moved
 
-    schema = pa.schema(
-        {"band_no": pa.int32(), "centre": pa.float64(), "rows": pa.int64(), "low": pa.float64(), "high": pa.float64()}
+    listed = F.array(*(F.struct(F.lit(number), F.lit(centre)) for number, (centre,) in centres.items()))
+    every_band = df.sparkSession.tvf.inline(listed).toDF("band_no", "old_log")
+    return every_band.join(assigned_to(centres), "band_no", "left").select(
+        "band_no",
+        F.exp(F.coalesce("mean_log", "old_log")).alias("centre"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        "low",
+        "high",
     )
-    lines = [
-        dict(zip(schema.names, (number, math.exp(centre), *bands.get(number, (None, 0, None, None))[1:])))
-        for number, (centre,) in centres.items()
-    ]
-    return df.sparkSession.createDataFrame(pa.Table.from_pylist(lines, schema))
 
 
 def settle_tiers(points: DataFrame, point: Sequence[Column], tier: Column, *, tolerance: float = 0.01) -> Column:
@@ -64,16 +71,22 @@ def settle_tiers(points: DataFrame, point: Sequence[Column], tier: Column, *, to
 
     Every pass lowers the sum of squared distances to the tier means, so the passes come to an end.
     """
-    previous = None
-    while True:
-        moved = F.lit(True) if previous is None else tier != previous
-        summary = points.groupBy(tier).agg(F.count("*"), F.count_if(moved), *map(F.avg, point)).collect()
-        if not summary:
-            return tier
-        _, sizes, movers, *_ = zip(*summary)
-        if previous is not None and sum(movers) <= tolerance * sum(sizes):
-            return previous
-        previous, tier = tier, nearest_centre(point, {number: centre for number, _, _, *centre in summary})
+
+    def measure(new: Column, old: Column) -> tuple[Centres, bool]:
+        """The means of the new tiers, and whether those differ from the old ones in few enough points."""
+        figures = F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("size")
+        tiers = points.groupBy(new.alias("number")).agg(*figures, F.count_if(new != old).alias("moved")).collect()
+        few_moved = sum(row.moved for row in tiers) <= tolerance * sum(row.size for row in tiers)
+        return {row.number: row.mean for row in tiers}, few_moved
+
+    centres, _ = measure(tier, tier)
+    while centres:
+        nearest = nearest_centre(point, centres)
+        centres, is_settled = measure(nearest, tier)
+        if is_settled:
+            break
+        tier = nearest
+    return tier
 
 
 def site_tiers(rentals: DataFrame) -> DataFrame:

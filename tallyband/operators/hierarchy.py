@@ -1,70 +1,77 @@
 """Following parent links to the head of each chain, loops included.
 
 Every node starts a walk up its chain. In each pass a walk appends the walk of the node it would visit next,
-so walks double in length and a chain of n nodes takes about log2(n) passes. Ended walks leave the work.
+so walks at least double in length and a chain of n nodes takes about log2(n) passes. Ended walks leave the work.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.names import col
-from tallyband.operators.columns import union_by_name
 from tallyband.operators.joins import join
 from tallyband.storage import stage_table
 
 # A walk is a handful of numbers, so this many stay within about 10 MB.
 BROADCAST_WALKS = 200_000
 
+# Appending a broadcast walk takes no shuffle, so a pass does it this often.
+BROADCAST_HOPS = 3
+
+
+class _Outcome(NamedTuple):
+    ended: DataFrame
+    endless: DataFrame
+    endless_count: int
+
 
 def _first_steps(links: DataFrame) -> DataFrame:
     """`head` is the last node a walk reached, `next` that node's parent and `lowest` the least parent met."""
-    return links.select(
-        "node",
-        "parent",
-        F.col("node").alias("head"),
-        F.col("parent").alias("next"),
-        F.lit(0).cast("bigint").alias("depth"),
-        F.col("parent").alias("lowest"),
-    )
+    return links.selectExpr("node", "parent", "node AS head", "parent AS next", "0L AS depth", "parent AS lowest")
 
 
-def _extend(going: DataFrame, walks: DataFrame, few: bool) -> DataFrame:
-    """Append to each walk in `going` the walk of its next node. A next node that is not listed ends the walk."""
-    appended = (F.col(name).alias(f"then_{name}") for name in ("head", "next", "depth", "lowest"))
-    onward = walks.select(F.col("node").alias("next"), *appended)
-    if few:
-        needed = onward.join(F.broadcast(going.select("next")), "next", "semi")
-        paired = going.join(F.broadcast(needed), "next", "left")
-    else:
-        paired = join(going, onward, "next", "left", match_missing=False)
-    return paired.select(
+def _appended(paired: DataFrame) -> DataFrame:
+    """Append to each walk the `rest` paired with it. A walk without one has met an unlisted node, and ends."""
+    return paired.selectExpr(
         "node",
         "parent",
-        F.coalesce("then_head", "head").alias("head"),
-        F.col("then_next").alias("next"),
-        F.coalesce(F.col("depth") + F.col("then_depth") + 1, "depth").alias("depth"),
-        F.least("lowest", "then_lowest").alias("lowest"),
-        (F.col("then_next").isNull() | (F.col("then_lowest") < F.col("lowest"))).alias("changed"),
+        "coalesce(rest.head, head) AS head",
+        "rest.next AS next",
+        "coalesce(depth + 1 + rest.depth, depth) AS depth",
+        "least(lowest, rest.lowest) AS lowest",
+        "changed OR rest.next IS NULL OR rest.lowest < lowest AS changed",
     )
 
 
-def _walk(links: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame, int]:
-    """Run the walks of up to `at_most` links. Returns those that end, those that never do, and the latter's number.
+def _extend(going: DataFrame, ended: DataFrame, going_count: int) -> DataFrame:
+    """One pass over the walks still going. A walk has `changed` if it ended or met a lower node."""
+    onward = going.unionByName(ended).selectExpr("node AS next", "struct(head, next, depth, lowest) AS rest")
+    walks = going.withColumn("changed", F.lit(False))
+    if going_count > BROADCAST_WALKS:
+        return _appended(join(walks, onward, "next", "left", match_missing=False))
+    needed = F.broadcast(onward.join(F.broadcast(going.select("next")), "next", "semi"))
+    for _ in range(BROADCAST_HOPS):
+        walks = _appended(walks.join(needed, "next", "left"))
+    return walks
+
+
+def _walk(links: DataFrame, at_most: int) -> _Outcome:
+    """Run the walks of up to `at_most` links, and tell those that end from those that never do.
 
-    Once a pass ends no walk and lowers no `lowest`, only walks into loops are left, and each has seen its
-    loop's smallest node.
+    Once a pass changes no walk, only walks into loops are left, and each has seen its loop's smallest node.
     """
     has_ended = F.col("next").isNull()
     walks = _first_steps(links)
-    ended, going, going_count = [walks.where(has_ended)], walks.where(~has_ended), at_most
+    ended, going, going_count = walks.where(has_ended), walks.where(~has_ended), at_most
     while going_count:
-        extended = stage_table(_extend(going, union_by_name(going, *ended), few=going_count <= BROADCAST_WALKS))
+        extended = stage_table(_extend(going, ended, going_count))
         going_count, changed_count = extended.agg(F.count("next"), F.count_if("changed")).first()
         walks = extended.drop("changed")
-        ended, going = [*ended, walks.where(has_ended)], walks.where(~has_ended)
+        ended, going = ended.unionByName(walks.where(has_ended)), walks.where(~has_ended)
         if not changed_count:
             break
-    return union_by_name(*ended), going, going_count
+    return _Outcome(ended, going, going_count)
 
 
 def resolve_heads(df: DataFrame, node: str, parent: str) -> DataFrame:
@@ -79,5 +86,5 @@ def resolve_heads(df: DataFrame, node: str, parent: str) -> DataFrame:
     if endless_count:
         # Only the smallest node of a loop is the least of its own ancestors. Cutting its link opens the loop.
         opened = endless.select("node", F.when(F.col("lowest") != F.col("node"), F.col("parent")).alias("parent"))
-        resolved = resolved.unionByName(_walk(opened, endless_count)[0].withColumn("looped", F.lit(True)))
+        resolved = resolved.unionByName(_walk(opened, endless_count).ended.withColumn("looped", F.lit(True)))
     return resolved.select(F.col("node").alias(node), "head", "depth", "looped")

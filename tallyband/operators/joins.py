@@ -37,10 +37,10 @@ def _result_names(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> lis
     """For each side, the name in the result of every column that is not a key."""
     key_names = {key.lower() for key in keys}
     shared = {name.lower() for name in left.columns} & {name.lower() for name in right.columns}
-    sides = [
-        {name: name + suffix * (name.lower() in shared) for name in df.columns if name.lower() not in key_names}
-        for df, suffix in zip((left, right), SUFFIXES)
-    ]
+    sides = []
+    for df, suffix in zip((left, right), SUFFIXES):
+        others = [name for name in df.columns if name.lower() not in key_names]
+        sides.append({name: name + suffix if name.lower() in shared else name for name in others})
     require_distinct([*keys, *sides[0].values(), *sides[1].values()])
     return sides
 

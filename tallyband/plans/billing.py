@@ -21,6 +21,7 @@ from tallyband.operators.rollups import LEVEL, with_blank_row
 from tallyband.plans.banded import BandedReport
 
 BILL_COLUMNS = ("patient_id", "province", "hospital", "age_range_id", "bill_amount")
+COUNTED_COLUMNS = ("province", "age_range_id", "bill_amount")
 AGE_RANGE_COLUMNS = ("age_range_id", "age_range_label")
 
 # Of the sendings of one bill, the last in this order is current.
@@ -52,7 +53,7 @@ def counted_bills(
     bills: DataFrame, age_ranges: DataFrame, *, min_amount: float = MIN_AMOUNT, layout: BandedReport = BILLING_LAYOUT
 ) -> DataFrame:
     """The bills that count, with `amount` and `age_range_label`. One counts once per lookup row of its age range."""
-    placed = drop_missing(bind_columns(bills, BILL_COLUMNS), ["province"])
+    placed = drop_missing(bind_columns(bills, COUNTED_COLUMNS), ["province"])
     large = with_amount(placed.drop("age_range_label")).where(F.col("amount") >= min_amount)
     labels = bind_columns(age_ranges, AGE_RANGE_COLUMNS).select(*AGE_RANGE_COLUMNS)
     return join(large, filter_in(labels, "age_range_label", layout.headings), "age_range_id")
@@ -62,14 +63,16 @@ def billing_report(
     bills: DataFrame, age_ranges: DataFrame, *, min_amount: float = MIN_AMOUNT, layout: BandedReport = BILLING_LAYOUT
 ) -> DataFrame:
     """Count bills per province, amount band and age group. Every row is a bill, even if it was sent before."""
+    bills = bind_columns(bills, BILL_COLUMNS)
     return layout.build(counted_bills(bills, age_ranges, min_amount=min_amount, layout=layout))
 
 
 def corrected_report(bills: DataFrame, age_ranges: DataFrame) -> DataFrame:
     """The billing report from each bill's current sending. A row without a `bill_id` is a bill of its own."""
     own_row = F.when(F.col("bill_id").isNull(), F.col("row_no")).alias("own_row")
-    sendings = bills.select("bill_id", own_row, *SENDING_ORDER, *BILL_COLUMNS)
-    return billing_report(latest_per_key(sendings, ["bill_id", "own_row"], SENDING_ORDER), age_ranges)
+    sendings = bills.select("bill_id", own_row, *SENDING_ORDER, *COUNTED_COLUMNS)
+    current = latest_per_key(sendings, ["bill_id", "own_row"], SENDING_ORDER)
+    return BILLING_LAYOUT.build(counted_bills(current, age_ranges))
 
 
 def reportable_bills(bills: DataFrame) -> DataFrame:

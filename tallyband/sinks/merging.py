@@ -6,6 +6,7 @@ Rewritten files each hold one range of keys, so loads that keep to recent keys l
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from tallyband.functions.names import col, cols
 from tallyband.storage import Location, stage_table
 
+logger = logging.getLogger(__name__)
+
 
 class MergedTable:
     """`combine` reduces rows to one per key, such as by summing, and must accept its own results as rows."""
@@ -44,6 +47,7 @@ class MergedTable:
         """
         commit = self._last_commit()
         if load_name in commit["loads"]:
+            logger.info("Skipping load %r, which was applied before", load_name)
             return False
         merged, touched = self.combine(rows), []
         if commit["files"]:
@@ -62,6 +66,7 @@ class MergedTable:
         files = sorted({*commit["files"], *written}.difference(touched))
         content = json.dumps({"loads": loads, "files": files, "schema": merged.schema.jsonValue()})
         (self._commits / f"{len(loads):010d}.json").create_text(content)
+        logger.info("Applied load %r, rewriting %d of %d files", load_name, len(touched), len(commit["files"]))
         return True
 
     def _last_commit(self) -> dict:

@@ -8,6 +8,7 @@ A copy counts only once its `_COMPLETE` marker exists, which is written after ev
 
 import hashlib
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from tallyband.sinks.tables import replace_table
 from tallyband.storage import Location
 
+logger = logging.getLogger(__name__)
+
 COMPLETE = "_COMPLETE"
 STARTED = "_STARTED"
 
@@ -128,6 +131,7 @@ class Publisher:
         if self.attach:
             self.attach(self.spark.read.schema(schema).parquet(folder.path), folder.path)
         (folder / COMPLETE).create_text(json.dumps({"version": version, "schema": schema.jsonValue()}))
+        logger.info("Published %s", folder.path)
 
     def _marker(self, folder: Location) -> dict:
         marker = folder / COMPLETE

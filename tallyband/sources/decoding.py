@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallyband.functions.missing import MISSING_MARKERS
-from tallyband.sources.xlsx import first_sheet_rows
+from tallyband.sources.xlsx import sheet_rows
 
 FORMATS = ("csv", "xlsx", "parquet")
 
@@ -43,12 +43,13 @@ class ReaderOptions:
     """How to read exports. The separator and encoding concern CSV only; Parquet is always read as stored.
 
     With `format`, every file is read in that format whatever its name. With `header`, a file that has any other
-    header is unreadable.
+    header is unreadable. `sheet` picks a workbook's sheet by name, or by its place in tab order from 0.
     """
 
     format: str | None = None
     separator: str = ","
     encoding: str = "utf-8-sig"
+    sheet: int | str = 0
     title_lines: int = 0
     header: Sequence[str] | None = None
     missing: Sequence[str] = MISSING_MARKERS
@@ -105,7 +106,7 @@ def _read_csv(content: bytes, options: ReaderOptions) -> _File:
 
 
 def _read_xlsx(content: bytes, options: ReaderOptions) -> _File:
-    rows = (row for row in first_sheet_rows(content) if row[0] > options.title_lines)
+    rows = (row for row in sheet_rows(content, options.sheet) if row[0] > options.title_lines)
     number, header = next(rows, (0, None))
     if not header or number != options.title_lines + 1:
         raise ValueError("no header")

@@ -1,4 +1,4 @@
-"""The cell values on a workbook's first sheet. Runs inside tasks; styles and formulas are not interpreted."""
+"""The cell values on one sheet of a workbook. Runs inside tasks; styles and formulas are not interpreted."""
 
 import io
 import posixpath
@@ -94,15 +94,16 @@ class _CellReader:
         return texts if column else None
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Yield the number and the cell texts of each row that has cells, on the first sheet in tab order."""
+def sheet_rows(content: bytes, sheet: int | str) -> Iterator[tuple[int, list[str | None]]]:
+    """Yield the number and the cell texts of each row that has cells. `sheet` is a name or a place in tab order."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         workbook_path = _related_parts(book, "")["officeDocument"]
         workbook = ElementTree.fromstring(book.read(workbook_path))
         namespace = workbook.tag.removesuffix("workbook")
         parts = _related_parts(book, workbook_path)
-        first_tab = workbook.find(f"{namespace}sheets")[0]
-        (sheet_path,) = (parts[value] for name, value in first_tab.items() if name.endswith("}id"))
+        tabs = workbook.find(f"{namespace}sheets")
+        chosen = tabs[sheet] if isinstance(sheet, int) else {tab.get("name"): tab for tab in tabs}[sheet]
+        (sheet_path,) = (parts[value] for name, value in chosen.items() if name.endswith("}id"))
 
         cells = _CellReader(namespace)
         if "sharedStrings" in parts:

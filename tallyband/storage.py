@@ -9,6 +9,8 @@ from functools import cached_property
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyband.session import is_single_machine
+
 
 class Location:
     """A file or folder on any file system that the session can reach (HDFS, an object store, a mount)."""
@@ -79,7 +81,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyband-"))
     return Location(spark, configured or context.getCheckpointDir())

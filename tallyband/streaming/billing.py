@@ -13,14 +13,13 @@ from tallyband.operators import drop_missing
 from tallyband.plans.banded import LINE_NO
 from tallyband.plans.billing import BILLING_LAYOUT, counted_bills, with_amount
 from tallyband.sinks.publishing import Publisher
-from tallyband.sinks.tables import replace_partition
 from tallyband.streaming.runner import (
     await_all,
     no_rows,
     read_appended,
     start_appending,
     start_batches,
-    state_on_disk,
+    start_storing_updates,
 )
 
 SENDING = ("bill_id", "billed_at", "bill_amount")
@@ -83,11 +82,8 @@ def drop_resendings(bills: DataFrame, output: str, *, every: str | None = None)
     Rows without a `bill_id` go to the table `bills_without_id`.
     """
     sendings = first_sendings(bills)
-
-    def append(batch: DataFrame, batch_no: int) -> None:
-        replace_partition(batch, output, "sendings", "batch_no", batch_no)
-
-    with state_on_disk(bills.sparkSession):
-        query = start_batches(sendings, "update", append, output, "sendings", every)
-    await_all(query, start_appending(bills.where(F.col("bill_id").isNull()), output, "bills_without_id", every))
+    await_all(
+        start_storing_updates(sendings, output, "sendings", every),
+        start_appending(bills.where(F.col("bill_id").isNull()), output, "bills_without_id", every),
+    )
     return read_appended(sendings, output, "sendings")

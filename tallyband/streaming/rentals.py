@@ -13,7 +13,7 @@ from tallyband.plans.banded import LINE_NO
 from tallyband.plans.rentals import RENTAL_LAYOUT, SITE_KEYS, UNIT_BANDS, counted_units, site_units
 from tallyband.sinks.publishing import Publisher
 from tallyband.sinks.tables import replace_partition
-from tallyband.streaming.runner import await_all, no_rows, read_appended, start_batches, state_on_disk
+from tallyband.streaming.runner import await_all, no_rows, read_appended, start_batches, start_storing_updates
 
 
 def band_entries(rentals: DataFrame, segments: DataFrame, *, first_band: bool = True) -> DataFrame:
@@ -40,13 +40,7 @@ def band_entries(rentals: DataFrame, segments: DataFrame, *, first_band: bool =
 def raise_band_alerts(rentals: DataFrame, segments: DataFrame, output: str, *, every: str | None = None) -> DataFrame:
     """Append a row to the table `band_alerts` whenever a site's running unit count carries it into a higher band."""
     alerts = band_entries(rentals, segments, first_band=False).drop("old_band")
-
-    def append(batch: DataFrame, batch_no: int) -> None:
-        replace_partition(batch, output, "band_alerts", "batch_no", batch_no)
-
-    with state_on_disk(rentals.sparkSession):
-        query = start_batches(alerts, "update", append, output, "band_alerts", every)
-    await_all(query)
+    await_all(start_storing_updates(alerts, output, "band_alerts", every))
     return read_appended(alerts, output, "band_alerts")
 
 
@@ -71,8 +65,7 @@ def keep_rental_report(rentals: DataFrame, segments: DataFrame, output: str, *,
     A batch adds its sites' moves to the cell counts that the batch before stored, so its cost follows its own
     size and not the number of sites seen so far.
     """
-    spark, entries = rentals.sparkSession, band_entries(rentals, segments)
-    publisher = Publisher(spark, output)
+    entries, publisher = band_entries(rentals, segments), Publisher(rentals.sparkSession, output)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
         moves = _site_moves(batch)
@@ -83,9 +76,7 @@ def keep_rental_report(rentals: DataFrame, segments: DataFrame, output: str, *,
         stored = replace_partition(counts.where(F.col("sites") > 0), output, "site_counts", "batch_no", batch_no)
         publisher.save_latest(_report(stored))
 
-    with state_on_disk(spark):
-        query = start_batches(entries, "update", refresh, output, "rental_report", every)
-    await_all(query)
+    await_all(start_batches(entries, "update", refresh, output, "rental_report", every))
     if not publisher.has_latest():
         publisher.save_latest(_report(_site_moves(no_rows(entries))))
     return publisher.read_latest().orderBy(LINE_NO)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyband.session import is_single_machine
+from tallyband.sinks.tables import replace_partition
 from tallyband.sources.folders import BINARY_FILE_SCHEMA, as_files
 from tallyband.storage import Location
 
@@ -39,8 +41,14 @@ def stream_folder(spark: SparkSession, folder: str, *, batch_bytes: int = BATCH_
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, unless the session has chosen otherwise."""
-    unset = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    """Queries started inside keep their state in RocksDB. Whatever the session has set itself is left alone.
+
+    A query keeps one store per shuffle partition for good, so a single machine gets one per core and not 200.
+    """
+    settings = dict(STATE_ON_DISK)
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:
@@ -64,7 +72,17 @@ def start_batches(
     rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], object], output: str, name: str, every: str | None
 ) -> StreamingQuery:
     """Give each batch and its number to `handle`. After a stop the last batch comes again, under the same number."""
-    return _start(rows.writeStream.outputMode(mode).foreachBatch(handle), output, name, every)
+    with state_on_disk(rows.sparkSession):
+        return _start(rows.writeStream.outputMode(mode).foreachBatch(handle), output, name, every)
+
+
+def start_storing_updates(rows: DataFrame, output: str, name: str, every: str | None) -> StreamingQuery:
+    """Append a stream in update mode to the table `name`, exactly once, as one partition per `batch_no`."""
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        replace_partition(batch, output, name, "batch_no", batch_no)
+
+    return start_batches(rows, "update", store, output, name, every)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -65,6 +65,20 @@ def test_a_workbook_is_read_from_its_first_tab(deliver):
     assert_rows(deliver({"book.xlsx": handmade_workbook(rows, shared)}).records("file_row"), expected)
 
 
+@pytest.mark.parametrize(("sheet", "header"), [(0, ["data"]), (1, ["decoy"]), ("Notes", ["decoy"]), ("Other", [])])
+def test_a_sheet_is_picked_by_place_or_name(deliver, sheet, header):
+    books = deliver({"book.xlsx": handmade_workbook(text_row(1, "data"))}, options=ReaderOptions(sheet=sheet))
+    assert [row.raw_name for row in books.headers().collect()] == header
+
+
+def test_a_large_sheet_is_streamed_without_losing_a_row(deliver):
+    numbers = range(2, 9_000)
+    shared = "".join(f"<si><t>note {number}</t></si>" for number in range(numbers.stop))
+    rows = "".join(f'<row><c><v>{number}</v></c><c t="s"><v>{number}</v></c></row>' for number in numbers)
+    books = deliver({"book.xlsx": handmade_workbook(text_row(1, "Site ID", "Note") + rows, shared)})
+    assert_rows(books.records("file_row"), [(number, number, f"note {number}", None) for number in numbers])
+
+
 def test_declared_dates_come_from_day_numbers_or_text(deliver):
     day_numbers = "<row><c><v>45292</v></c><c><v>45292.75</v></c></row>"
     rows = text_row(1, "Day", "At") + day_numbers + text_row(3, "2024-02-29", "soon")

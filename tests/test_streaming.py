@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyband.plans.billing import billing_report
 from tallyband.plans.rentals import rental_report
@@ -34,16 +35,18 @@ class Feed:
 
 
 @contextmanager
-def stopped_before_commit(module):
-    def start(rows, mode, handle, *others):
+def stopped_before_commit():
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def for_one_batch(writer, handle):
         def handle_and_stop(batch, batch_no):
             handle(batch, batch_no)
             raise InterruptedError("stopped")
 
-        return runner.start_batches(rows, mode, handle_and_stop, *others)
+        return for_each_batch(writer, handle_and_stop)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(module, "start_batches", start)
+        patch.setattr(DataStreamWriter, "foreachBatch", for_one_batch)
         yield
 
 
@@ -62,7 +65,7 @@ def test_sites_move_between_the_bands_of_the_streamed_report(spark, segments, tm
     feed.deliver(rental(1), rental(1), rental(2, market_place="West", product_code="Q1"))
     assert run() == rows_of(rental_report(feed.so_far(), segments))
     feed.deliver(rental(1), *[rental(3)] * 7)
-    with stopped_before_commit(rentals):
+    with stopped_before_commit():
         run()
     feed.deliver(rental(None))
     feed.deliver(rental(1), rental(3))
@@ -74,7 +77,7 @@ def test_sites_move_between_the_bands_of_the_streamed_report(spark, segments, tm
 def test_each_alert_is_raised_once_in_the_batch_that_causes_it(spark, segments, tmp_path, output):
     feed = Feed(spark, tmp_path, "rentals")
     feed.deliver(*[rental(1)] * 2, *[rental(2)] * 3)
-    with stopped_before_commit(rentals):
+    with stopped_before_commit():
         rentals.raise_band_alerts(feed.stream(), segments, output)
     feed.deliver(*[rental(1)] * 5, rental(2), rental(3))
     feed.deliver(rental(1), *[rental(2)] * 2)
@@ -86,7 +89,7 @@ def test_each_alert_is_raised_once_in_the_batch_that_causes_it(spark, segments,
 def test_each_batch_of_bills_publishes_exactly_one_version(spark, age_ranges, tmp_path, output):
     feed = Feed(spark, tmp_path, "bills")
     feed.deliver(bill(1), bill(2, bill_amount="7000"))
-    with stopped_before_commit(billing):
+    with stopped_before_commit():
         billing.keep_billing_report(feed.stream(), age_ranges, output)
     feed.deliver(bill(1), bill(3, province="Uplands", billed_at=datetime(2001, 1, 1)))
     report = billing.keep_billing_report(feed.stream(), age_ranges, output)
@@ -98,7 +101,7 @@ def test_each_batch_of_bills_publishes_exactly_one_version(spark, age_ranges, tm
 def test_a_bill_is_late_by_its_own_times(spark, tmp_path, output):
     feed, deadline = Feed(spark, tmp_path, "bills"), datetime(2024, 3, 8)
     feed.deliver(bill(1, billed_at=datetime(2025, 1, 1)), bill(2, received_at=deadline + timedelta(microseconds=1)))
-    with stopped_before_commit(billing):
+    with stopped_before_commit():
         billing.keep_daily_totals(feed.stream(), output)
     feed.deliver(bill(3, received_at=deadline), bill(4, bill_amount="inf"), bill(5, received_at=None))
     expected = [(date(2024, 3, 1), "Coast", 2, 1500.0, 1), (date(2025, 1, 1), "Coast", 1, 1500.0, 0)]
@@ -110,7 +113,7 @@ def test_resendings_are_dropped_across_batches_and_corrections_pass(spark, tmp_p
     feed, billed = Feed(spark, tmp_path, "bills"), datetime(2024, 3, 1)
     blank = bill(2, billed_at=None, bill_amount=None)
     feed.deliver(bill(1), bill(1), blank, bill(8, bill_id=None))
-    with stopped_before_commit(billing):
+    with stopped_before_commit():
         billing.drop_resendings(feed.stream(), output)
     feed.deliver(bill(1, bill_amount="1500"), blank, bill(9, bill_id=None))
     feed.deliver(bill(1), bill(1, bill_amount="1500"))
@@ -128,7 +131,7 @@ def test_a_watched_folder_takes_each_content_once(spark, tmp_path, output):
     write_files(tmp_path / "drop", {"a.csv": first, "a copy.csv": first, "b.txt": second})
     assert run().count() == 2
     write_files(tmp_path / "drop", {"a again.csv": first, "b.csv": second, "c.csv": b"other\n"})
-    with stopped_before_commit(intake):
+    with stopped_before_commit():
         run()
     assert_rows(run().select("market_place", "customer_site_id"), [("East", 1), ("East", 1), ("West", 2)])
     log = spark.read.parquet(f"{output}/file_log").groupBy("status").count()
@@ -139,3 +142,14 @@ def test_starting_a_job_leaves_the_session_settings_as_they_were(spark):
     with runner.state_on_disk(spark):
         assert all(spark.conf.get(key) == value for key, value in runner.STATE_ON_DISK.items())
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_ON_DISK)
+
+
+def test_a_single_machine_keeps_one_store_per_core_unless_told_otherwise(spark):
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(partitions)
+    with runner.state_on_disk(session):
+        assert int(session.conf.get(partitions)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(partitions, None) is None
+    session.conf.set(partitions, "77")
+    with runner.state_on_disk(session):
+        assert session.conf.get(partitions) == "77"
