@@ -1,7 +1,11 @@
 """Following parent links to the head of each chain, loops included.
 
 Every node starts a walk up its chain. In each pass a walk appends the walk of the node it would visit next,
-so walks at least double in length and a chain of n nodes takes about log2(n) passes. Ended walks leave the work.
+so walks double in length and a chain of n nodes takes about log2(n) passes. A pass reads only the table that
+the pass before it wrote, so the work shrinks as walks end.
+
+A walk's `head` is the last node it reached, `next` that node's parent (null once it has ended), `depth` its
+number of steps, and `lowest` the least parent it met.
 """
 
 from typing import NamedTuple
@@ -16,8 +20,7 @@ from tallyband.storage import stage_table
 # A walk is a handful of numbers, so this many stay within about 10 MB.
 BROADCAST_WALKS = 200_000
 
-# Appending a broadcast walk takes no shuffle, so a pass does it this often.
-BROADCAST_HOPS = 3
+_WALK = ("head", "next", "depth", "lowest")
 
 
 class _Outcome(NamedTuple):
@@ -26,52 +29,49 @@ class _Outcome(NamedTuple):
     endless_count: int
 
 
-def _first_steps(links: DataFrame) -> DataFrame:
-    """`head` is the last node a walk reached, `next` that node's parent and `lowest` the least parent met."""
-    return links.selectExpr("node", "parent", "node AS head", "parent AS next", "0L AS depth", "parent AS lowest")
+def _as_rests(walks: DataFrame) -> DataFrame:
+    """Each walk as the rest of the way for those that come `via` its node."""
+    return walks.selectExpr("node AS via", *(f"{name} AS rest_{name}" for name in _WALK))
 
 
-def _appended(paired: DataFrame) -> DataFrame:
-    """Append to each walk the `rest` paired with it. A walk without one has met an unlisted node, and ends."""
+def _extend(going: DataFrame, rests: DataFrame, few_rests: bool) -> DataFrame:
+    """Append to each walk its rest. Without one, it has met an unlisted node and ends."""
+    steps = going.withColumnRenamed("next", "via")
+    if few_rests:
+        paired = steps.join(F.broadcast(rests), "via", "left")
+    else:
+        paired = join(steps, rests, "via", "left", match_missing=False)
     return paired.selectExpr(
         "node",
         "parent",
-        "coalesce(rest.head, head) AS head",
-        "rest.next AS next",
-        "coalesce(depth + 1 + rest.depth, depth) AS depth",
-        "least(lowest, rest.lowest) AS lowest",
-        "changed OR rest.next IS NULL OR rest.lowest < lowest AS changed",
+        "coalesce(rest_head, head) AS head",
+        "rest_next AS next",
+        "depth + coalesce(rest_depth + 1, 0) AS depth",
+        "least(lowest, rest_lowest) AS lowest",
+        "rest_next IS NULL OR rest_lowest < lowest AS changed",
+        *rests.columns,
     )
 
 
-def _extend(going: DataFrame, ended: DataFrame, going_count: int) -> DataFrame:
-    """One pass over the walks still going. A walk has `changed` if it ended or met a lower node."""
-    onward = going.unionByName(ended).selectExpr("node AS next", "struct(head, next, depth, lowest) AS rest")
-    walks = going.withColumn("changed", F.lit(False))
-    if going_count > BROADCAST_WALKS:
-        return _appended(join(walks, onward, "next", "left", match_missing=False))
-    needed = F.broadcast(onward.join(F.broadcast(going.select("next")), "next", "semi"))
-    for _ in range(BROADCAST_HOPS):
-        walks = _appended(walks.join(needed, "next", "left"))
-    return walks
-
-
-def _walk(links: DataFrame, at_most: int) -> _Outcome:
-    """Run the walks of up to `at_most` links, and tell those that end from those that never do.
+def _run_walks(links: DataFrame, link_count: int) -> _Outcome:
+    """Tell the walks that end from those that never do.
 
-    Once a pass changes no walk, only walks into loops are left, and each has seen its loop's smallest node.
+    Once a pass ends no walk and lowers no `lowest`, only walks into loops are left, and each has seen its
+    loop's smallest node.
     """
     has_ended = F.col("next").isNull()
-    walks = _first_steps(links)
-    ended, going, going_count = walks.where(has_ended), walks.where(~has_ended), at_most
-    while going_count:
-        extended = stage_table(_extend(going, ended, going_count))
-        going_count, changed_count = extended.agg(F.count("next"), F.count_if("changed")).first()
-        walks = extended.drop("changed")
-        ended, going = ended.unionByName(walks.where(has_ended)), walks.where(~has_ended)
-        if not changed_count:
-            break
-    return _Outcome(ended, going, going_count)
+    walks = links.selectExpr("node", "parent", "node AS head", "parent AS next", "0L AS depth", "parent AS lowest")
+    ended, rests, most_rests = walks.where(has_ended), _as_rests(walks), link_count
+    while True:
+        extended = stage_table(_extend(walks.where(~has_ended), rests, most_rests <= BROADCAST_WALKS))
+        size, going, changed = extended.agg(F.count("*"), F.count("next"), F.count_if("changed")).first()
+        walks = extended.select(walks.columns)
+        ended = ended.unionByName(walks.where(has_ended))
+        if not going or not changed:
+            return _Outcome(ended, walks.where(~has_ended), going)
+        # Of the walks that ended earlier, the next pass can only meet those that this one appended.
+        appended = extended.where("rest_head IS NOT NULL AND rest_next IS NULL").select(rests.columns)
+        rests, most_rests = _as_rests(walks).unionByName(appended.distinct()), 2 * size
 
 
 def resolve_heads(df: DataFrame, node: str, parent: str) -> DataFrame:
@@ -81,10 +81,10 @@ def resolve_heads(df: DataFrame, node: str, parent: str) -> DataFrame:
     node on the loop. `depth` counts the steps until the walk first reaches the head.
     """
     links = df.select(col(node).alias("node"), col(parent).alias("parent"))
-    ended, endless, endless_count = _walk(links, links.where(F.col("parent").isNotNull()).count())
+    ended, endless, endless_count = _run_walks(links, links.count())
     resolved = ended.withColumn("looped", F.lit(False))
     if endless_count:
         # Only the smallest node of a loop is the least of its own ancestors. Cutting its link opens the loop.
         opened = endless.select("node", F.when(F.col("lowest") != F.col("node"), F.col("parent")).alias("parent"))
-        resolved = resolved.unionByName(_walk(opened, endless_count).ended.withColumn("looped", F.lit(True)))
+        resolved = resolved.unionByName(_run_walks(opened, endless_count).ended.withColumn("looped", F.lit(True)))
     return resolved.select(F.col("node").alias(node), "head", "depth", "looped")
