@@ -1,7 +1,7 @@
 """Banded business reports from CSV, xlsx and Parquet data, on Spark."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -17,6 +17,8 @@ from tallyband.streaming.intake import take_in_files
 from tallyband.streaming.rentals import keep_rental_report, raise_band_alerts
 from tallyband.streaming.runner import stream_folder, stream_parquet
 
+Handler = Callable[[SparkSession, Namespace], DataFrame]
+
 # For each streaming job: its function, the table whose schema the stream has, and whether it needs a lookup.
 STREAMS = {
     "rental-report": (keep_rental_report, "rentals", True),
@@ -111,11 +113,15 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in sorted(named_queries().items()))
+
+
 def build_parser() -> ArgumentParser:
     arguments = {
         "report": {"choices": list(reports.REPORTS)},
         "job": {"choices": list(STREAMS)},
-        "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "one of: %(choices)s"},
+        "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "one of the queries listed below"},
         "inputs": {"nargs": "+", "help": "the facts, then the lookup, each as .csv, .xlsx or .parquet"},
         "--report": {
             "dest": "reports",
@@ -134,8 +140,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyband", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, handler: Callable[[SparkSession, Namespace], DataFrame], *names: str) -> None:
-        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+    def command(name: str, handler: Handler, *names: str, epilog: str | None = None) -> None:
+        texts = {"help": handler.__doc__, "description": handler.__doc__, "epilog": epilog}
+        subparser = commands.add_parser(name, formatter_class=RawDescriptionHelpFormatter, **texts)
         subparser.set_defaults(handler=handler)
         for argument in (*names, "--output", "--show"):
             subparser.add_argument(argument, **arguments.get(argument, {}))
@@ -152,7 +159,7 @@ def build_parser() -> ArgumentParser:
     command("load-bills", _load_bills, "bills", "--load-no")
     command("stream", _stream, "job", "folder", "--lookup", "--every")
     command("watch", _watch, "report", "folder", "--every")
-    command("query", _query, "query", "folder")
+    command("query", _query, "query", "folder", epilog=_query_list())
     return parser
 
 
