@@ -25,4 +25,4 @@ def rewrite_month(bills: DataFrame, age_ranges: DataFrame, output: str, month: d
     end = (start + timedelta(days=31)).replace(day=1)
     billed_at = F.col("billed_at")
     own_bills = bills.where(~is_before(billed_at, start.isoformat()) & is_before(billed_at, end.isoformat()))
-    return replace_partition(monthly_reports(own_bills, age_ranges), output, TABLE, MONTH, start.isoformat())
+    return replace_partition(monthly_reports(own_bills, age_ranges), output, TABLE, MONTH, start)

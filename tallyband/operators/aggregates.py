@@ -5,8 +5,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from tallyband.functions.missing import value_of
+from tallyband.functions.missing import type_of, value_of
 from tallyband.functions.names import col, cols, name_list, require_distinct
 from tallyband.operators.group_rules import GroupRule, reduce_groups
 from tallyband.operators.grouping import group_by, keyed_rows
@@ -65,7 +66,7 @@ def _built_in(df: DataFrame, column: str, reducer: str, order_by: str | None) ->
         if order_by is None:
             raise ValueError(f"Tables have no row order of their own, so {reducer!r} needs order_by")
         return ORDERED_REDUCERS[reducer](value, col(order_by))
-    if reducer in _ARITHMETIC and dict(df.dtypes).get(column) == "boolean":
+    if reducer in _ARITHMETIC and type_of(df, column) == BooleanType():
         value = value.cast("int")
     return PLAIN_REDUCERS[reducer](value)
 

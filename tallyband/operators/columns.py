@@ -63,8 +63,8 @@ def to_numeric(
 
 def case_ranges(df: DataFrame, column: str, bands: Bands, into: str, *, keep: Sequence[str] | None = None) -> DataFrame:
     """Keep the listed columns, by default all, and add the label of the band that holds `column`."""
-    kept = df.columns if keep is None else keep
-    return df.select(*cols(name for name in kept if name != into), bands.label(col(column)).alias(into))
+    kept = [name for name in (df.columns if keep is None else keep) if name.lower() != into.lower()]
+    return df.select(*cols(kept), bands.label(col(column)).alias(into))
 
 
 def row_total(df: DataFrame, columns: Sequence[str], into: str) -> DataFrame:

@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tallyband.functions.bands import Bands
-from tallyband.functions.names import col, cols
-from tallyband.operators import case_ranges, label_totals, number_rows, pivot_counts, sum_levels
+from tallyband.functions.names import col, cols, require_distinct
+from tallyband.operators import label_totals, number_rows, pivot_counts, sum_levels
 from tallyband.operators.pivots import ROW_TOTAL
 
 LINE_NO = "line_no"
@@ -29,6 +29,10 @@ class BandedReport:
     group_heading: str
     band_heading: str
 
+    def __post_init__(self):
+        require_distinct([self.category, *self.keys])
+        require_distinct([LINE_NO, *self.keys, *self.measures])
+
     @property
     def keys(self) -> list[str]:
         return [self.group_heading, self.band_heading]
@@ -43,8 +47,8 @@ class BandedReport:
 
     def banded(self, rows: DataFrame) -> DataFrame:
         """The rows with the report's two keys."""
-        labelled = case_ranges(rows, self.value, self.bands, self.band_heading)
-        return labelled.withColumn(self.group_heading, col(self.group))
+        band = self.bands.label(col(self.value))
+        return rows.withColumns({self.group_heading: col(self.group), self.band_heading: band})
 
     def cells(self, rows: DataFrame, *, weight: str | None = None, within: Sequence[str] = ()) -> DataFrame:
         """The detail lines alone, in no order. This works on a stream too."""

@@ -49,7 +49,6 @@ class Publisher:
         clock: Clock = utc_now,
         attach: Callable[[DataFrame, str], None] | None = None,
     ):
-        self.spark = spark
         self.clock = clock
         self.attach = attach
         self.output = Location(spark, output)
@@ -129,7 +128,7 @@ class Publisher:
 
     def _complete(self, folder: Location, schema: StructType, version: str | None) -> None:
         if self.attach:
-            self.attach(self.spark.read.schema(schema).parquet(folder.path), folder.path)
+            self.attach(folder.read_parquet(schema), folder.path)
         (folder / COMPLETE).create_text(json.dumps({"version": version, "schema": schema.jsonValue()}))
         logger.info("Published %s", folder.path)
 
@@ -141,4 +140,4 @@ class Publisher:
         marker = self._marker(folder)
         if not marker:
             raise FileNotFoundError(f"{folder.path} holds no complete copy")
-        return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(folder.path)
+        return folder.read_parquet(StructType.fromJson(marker["schema"]))

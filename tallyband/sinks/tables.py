@@ -1,49 +1,78 @@
-"""Parquet tables that a rerun replaces. Every overwrite in the library goes through this module."""
+"""Parquet tables that a rerun replaces. Every replacement in the library goes through this module.
 
+A run overwrites only what it wrote itself. What an earlier run wrote is kept in `_replaced` in the output folder.
+"""
+
+import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyband.storage import Location
 
-OWNED = "_tables"
+REGISTER = "_tables"
+REPLACED = "_replaced"
 
 
-def _own(output: Location, name: str) -> Location:
-    """Register the table on first use, and refuse a folder of that name that something else has filled."""
+def _register(output: Location, name: str) -> None:
+    """Note the table on first use, and refuse a folder of that name that something else has filled."""
     if not name.isidentifier():
         raise ValueError(f"A table is named by letters, digits and underscores, not by {name!r}")
-    table, mark = output / name, output / OWNED / name
+    table, mark = output / name, output / REGISTER / name
     if not mark.exists():
         if table.children():
             raise FileExistsError(f"{table.path} holds data that this library did not write")
         mark.claim()
-    return table
 
 
-def _read_back(df: DataFrame, table: Location) -> DataFrame:
-    return df.sparkSession.read.schema(df.schema).parquet(table.path)
+def _partition_path(name: str, column: str, value: int | date) -> str:
+    if not str(value).replace("-", "").isdigit():
+        raise ValueError(f"A partition is named by a whole number or a date, not by {value!r}")
+    return f"{name}/{column}={value}"
+
+
+def _set_aside(output: Location, path: str) -> None:
+    if (output / path).exists():
+        (output / path).move_to(output / REPLACED / path / uuid.uuid4().hex)
+
+
+def _replace(df: DataFrame, output: Location, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    folder = output / path
+    this_run = folder / f"_RUN_{df.sparkSession.sparkContext.applicationId}"
+    if not this_run.exists():
+        _set_aside(output, path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(folder.path)
+    this_run.claim()
+    return folder.read_parquet(df.schema)
 
 
 def replace_table(df: DataFrame, output: str, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` as the whole of the table `name` in the output folder, and return the stored rows."""
-    table = _own(Location(df.sparkSession, output), name)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(table.path)
-    return _read_back(df, table)
+    root = Location(df.sparkSession, output)
+    _register(root, name)
+    return _replace(df, root, name, partition_by)
 
 
-def replace_partitions(df: DataFrame, output: str, name: str, column: str) -> DataFrame:
-    """Replace the partitions for which `df` has rows, leave the others, and return the whole stored table."""
-    table = _own(Location(df.sparkSession, output), name)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table.path)
-    return _read_back(df, table)
+def replace_partition(df: DataFrame, output: str, name: str, column: str, value: int | date) -> DataFrame:
+    """Make `df`, even if it is empty, the one partition `column=value`, and return that partition's rows."""
+    root, path = Location(df.sparkSession, output), _partition_path(name, column, value)
+    _register(root, name)
+    return _replace(df.drop(column), root, path)
 
 
-def replace_partition(df: DataFrame, output: str, name: str, column: str, value: int | str) -> DataFrame:
-    """Make `df`, even if it is empty, the one partition `column=value`, and return that partition's rows."""
-    if not str(value).replace("-", "").isdigit():
-        raise ValueError(f"A partition is named by a whole number or an ISO date, not by {value!r}")
-    partition = _own(Location(df.sparkSession, output), name) / f"{column}={value}"
-    rows = df.drop(column)
-    rows.write.mode("overwrite").parquet(partition.path)
-    return _read_back(rows, partition)
+def replace_partitions(df: DataFrame, output: str, name: str, column: str) -> DataFrame:
+    """Replace the partitions for which `df` has rows, leave the others, and return the whole stored table.
+
+    All new partitions are written before the first takes its place, so a failed write changes nothing.
+    """
+    root = Location(df.sparkSession, output)
+    _register(root, name)
+    table, draft = (root / name).make_folder(), root.make_temporary_folder()
+    df.write.mode("append").partitionBy(column).parquet(draft.path)
+    for partition in draft.children():
+        if partition.startswith(f"{column}="):
+            _set_aside(root, f"{name}/{partition}")
+            (draft / partition).move_to(table / partition)
+    return table.read_parquet(df.schema)

@@ -86,7 +86,7 @@ def write_numbered(
     written = rendered.groupBy(*book).applyInArrow(write_book, schema)
     manifest = written.toDF("file_name", *group_by, "book_no", "records")
     manifest.write.parquet((target / MANIFEST).path)
-    return df.sparkSession.read.schema(manifest.schema).parquet((target / MANIFEST).path)
+    return (target / MANIFEST).read_parquet(manifest.schema)
 
 
 def write_workbooks(
@@ -117,6 +117,8 @@ def read_workbooks(spark: SparkSession, folder: str, types: Sequence[tuple[str,
     manifest = spark.read.parquet((Location(spark, folder) / MANIFEST).path).drop("records")
     files = as_files(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder), folder)
     fields = [Field(clean_name(name), name, to) for name, to in types]
-    listed = join(files, manifest, "file_name", "right")
+    places = manifest.select("file_name", F.struct(*cols(manifest.columns[1:])).alias("_book"))
+    listed = join(files, places, "file_name", "right")
     books = read_deliveries(spark, listed, fields, options=ReaderOptions(missing=())).strict()
-    return books.records(*manifest.columns[1:], "file_row").withColumnRenamed("file_row", "sheet_row")
+    records = books.records("_book", "file_row")
+    return records.select("_book.*", F.col("file_row").alias("sheet_row"), *cols(name for name, _ in types))

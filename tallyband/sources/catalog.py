@@ -28,6 +28,12 @@ SCHEMAS = {
     "band_rules": "rule_no bigint, scheme string, low_value double, high_value double, band_label string",
     "rental_files": _FILES,
     "bill_files": _FILES,
+    # Of the order tables, only the columns that the reports use.
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double, l_returnflag string",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double",
+    "customer": "c_custkey bigint, c_nationkey int",
+    "nation": "n_nationkey int, n_name string",
+    "part": "p_partkey bigint, p_size int",
 }
 
 RENTAL_FIELDS = (
@@ -71,8 +77,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. A declared schema spares Spark the job that would look it up."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -8,6 +8,7 @@ from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyband.session import is_single_machine
 
@@ -46,6 +47,22 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def make_folder(self) -> Location:
+        self._file_system.mkdirs(self._hadoop_path)
+        return self
+
+    def make_temporary_folder(self) -> Location:
+        """Make a new, empty folder inside this one. It is removed when the application ends."""
+        folder = (self / f"tallyband-{uuid.uuid4().hex}").make_folder()
+        self._file_system.deleteOnExit(folder._hadoop_path)
+        return folder
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. An existing target is an error."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"Cannot move {self.path} to {target.path}")
+
     def claim(self) -> bool:
         """Create this file, empty. False means that somebody else created it first."""
         try:
@@ -57,16 +74,13 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file so that readers see all of it or nothing. An existing file is an error."""
-        if self.exists():
-            raise FileExistsError(self.path)
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
@@ -75,6 +89,10 @@ class Location:
         finally:
             stream.close()
 
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
+        """The table in this folder. Knowing the schema spares Spark a job, and works for an empty table too."""
+        return self.spark.read.schema(schema).parquet(self.path)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
@@ -89,10 +107,7 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder inside the shared one. It is removed when the application ends."""
-    folder = shared_folder(spark) / f"tallyband-{uuid.uuid4().hex}"
-    folder._file_system.mkdirs(folder._hadoop_path)
-    folder._file_system.deleteOnExit(folder._hadoop_path)
-    return folder.path
+    return shared_folder(spark).make_temporary_folder().path
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -106,6 +121,6 @@ def stage_table(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a known size and can be read column by column, which suits loops.
     """
-    path = f"{scratch_folder(df.sparkSession)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = shared_folder(df.sparkSession).make_temporary_folder()
+    df.write.mode("append").parquet(folder.path)
+    return folder.read_parquet(df.schema)

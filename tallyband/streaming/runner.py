@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallyband.session import is_single_machine
 from tallyband.sinks.tables import replace_partition
@@ -14,6 +14,9 @@ from tallyband.storage import Location
 
 BATCH_BYTES = 64 * 2**30
 
+# By default Spark skips a new file that is dated over a week before the newest one, as a late delivery may be.
+ANY_FILE_AGE = "36500d"
+
 # State that grows with the data belongs on the executors' disks rather than on their heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,19 +27,23 @@ STATE_ON_DISK = {
 }
 
 
+def _file_reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, *, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Watch a Parquet table for new files. A backlog is worked off in batches of about `batch_bytes`."""
     path = str(path)
     if Location(spark, path).is_file():
         # Spark watches folders and patterns only, so a single file is given as a pattern that matches just it.
         path = re.sub(r"([^/]+)\Z", r"{\1}", path)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return _file_reader(spark, schema, batch_bytes).parquet(path)
 
 
 def stream_folder(spark: SparkSession, folder: str, *, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Watch a drop folder: a row of `file_name`, `arrived_at` and `content` per new file that is not empty."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return as_files(reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(folder), folder)
+    reader = _file_reader(spark, BINARY_FILE_SCHEMA, batch_bytes).option("recursiveFileLookup", True)
+    return as_files(reader.format("binaryFile").load(folder), folder)
 
 
 @contextmanager
@@ -104,6 +111,4 @@ def no_rows(stream: DataFrame) -> DataFrame:
 def read_appended(stream: DataFrame, output: str, name: str) -> DataFrame:
     """What has been stored so far of a stream that is written to one partition per batch."""
     table = Location(stream.sparkSession, output) / name
-    if not table.exists():
-        return no_rows(stream)
-    return stream.sparkSession.read.schema(stream.schema).parquet(table.path).select(stream.columns)
+    return table.read_parquet(stream.schema).select(stream.columns) if table.exists() else no_rows(stream)

@@ -22,13 +22,6 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
-ORDER_SCHEMAS = {
-    "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double, l_returnflag string",
-    "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double",
-    "customer": "c_custkey bigint, c_nationkey int",
-    "nation": "n_nationkey int, n_name string",
-    "part": "p_partkey bigint, p_size int",
-}
 
 # Made-up values that sit on the rules' edges. A column's first value fills a third of its rows.
 _LABELS = ["East", "east", " East", "", "N/A", "Total", "Grand Total", "Öst", "O\u0308st", "\uffee", "😀", None]
@@ -74,7 +67,7 @@ def awkward_dir(spark, tmp_path_factory):
     def pick(column):
         return pools[column][0] if chance.random() < 1 / 3 else chance.choice(pools[column])
 
-    for name, schema in (SCHEMAS | ORDER_SCHEMAS).items():
+    for name, schema in SCHEMAS.items():
         if not name.endswith("_files"):
             first, *others = arrow_table(schema, []).column_names
             numbers = range(ROW_COUNTS.get(name, 30))
@@ -86,7 +79,7 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name, schema in (SCHEMAS | ORDER_SCHEMAS).items():
+    for name, schema in SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", schema, [])
     return folder
 

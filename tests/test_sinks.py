@@ -5,11 +5,12 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tallyband.sinks.merging import MergedTable
 from tallyband.sinks.publishing import Publisher
-from tallyband.sinks.tables import replace_partition, replace_table
+from tallyband.sinks.tables import REPLACED, replace_partition, replace_partitions, replace_table
 from tallyband.sinks.workbooks import MAX_RECORDS, read_workbooks, write_workbooks
 from tallyband.storage import Location, scratch_folder
 from tests.compare import assert_rows, rows_of
@@ -98,6 +99,23 @@ def test_a_folder_that_holds_other_data_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "records" / "notes.txt").read_text() == "keep"
 
 
+def test_a_run_overwrites_its_own_table_and_keeps_that_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(SparkContext, "applicationId", "earlier")
+        replace_table(spark.range(1), tmp_path, "records")
+    replace_table(spark.range(2), tmp_path, "records")
+    assert replace_table(spark.range(3), tmp_path, "records").count() == 3
+    (kept,) = (tmp_path / REPLACED / "records").iterdir()
+    assert spark.read.parquet(str(kept)).count() == 1
+
+
+def test_a_failed_write_of_partitions_changes_none(spark, table, tmp_path):
+    replace_partitions(table("n int, part int", (1, 1), (2, 2)), tmp_path, "parts", "part")
+    with pytest.raises(Exception, match="stopped"):
+        replace_partitions(failing(table("n int, part int", (9, 1))), tmp_path, "parts", "part")
+    assert_rows(replace_partitions(table("n int, part int", (7, 2)), tmp_path, "parts", "part"), [(1, 1), (7, 2)])
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second

@@ -1,5 +1,6 @@
 """Each job gets its input in several batches, and is stopped once after writing a batch but before committing it."""
 
+import os
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import count
@@ -138,6 +139,16 @@ def test_a_watched_folder_takes_each_content_once(spark, tmp_path, output):
     assert_rows(log, [("accepted", 2), ("copy", 2), ("unsupported", 1), ("missing_column", 1)])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, tmp_path, output):
+    feed = Feed(spark, tmp_path, "bills")
+    feed.deliver(bill(1))
+    billing.drop_resendings(feed.stream(), output)
+    feed.deliver(bill(2))
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(feed.folder / "1.parquet", (long_ago, long_ago))
+    assert_rows(billing.drop_resendings(feed.stream(), output).select("bill_id"), [(1,), (2,)])
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark):
     with runner.state_on_disk(spark):
         assert all(spark.conf.get(key) == value for key, value in runner.STATE_ON_DISK.items())
