@@ -52,6 +52,11 @@ def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
     return publisher.read_latest()
 
 
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the lines in which a report's two newest versions differ."""
+    return reports.latest_changes(spark, args.report, args.output)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check every file of a drop folder."""
     return intake.audit_folder(spark, args.folder, reports.REPORTS[args.report].file_fields, args.output)
@@ -134,7 +139,7 @@ def build_parser() -> ArgumentParser:
         "--month": {"type": _month, "metavar": "YYYY-MM"},
         "--load-no": {"type": int, "required": True, "help": "a load with a number seen before is skipped"},
         "--every": {"help": "keep running, with a batch this often, such as '1 minute'"},
-        "--output": {"required": True, "help": "the folder to write to"},
+        "--output": {"required": True, "help": "the output folder"},
         "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how many result rows to print"},
     }
     parser = ArgumentParser(prog="tallyband", description=__doc__)
@@ -151,6 +156,7 @@ def build_parser() -> ArgumentParser:
     command("report-from-files", _report_from_files, "report", "folder", "lookup")
     command("run", _run, "run_name", "--report", "--workbooks")
     command("recover", _recover, "report", "--workbooks")
+    command("changes", _changes, "report")
     command("audit", _audit, "report", "folder")
     command("ingest", _ingest, "report", "folder")
     command("validate", _validate, "rentals", "lookup")

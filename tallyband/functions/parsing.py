@@ -43,7 +43,7 @@ def parse_as(text: Column, to: str) -> Column:
         return parse_number(text, to)
     if to == "boolean":
         return parse_boolean(text)
-    return text.try_cast(to)
+    return F.lit(None) if to == "void" else text.try_cast(to)
 
 
 def finite(number: Column) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyband.operators.pivots import ROW_TOTAL
-from tallyband.plans.banded import LINE_NO
-from tallyband.plans.billing import billing_report
-from tallyband.plans.rentals import rental_report
+from tallyband.plans.banded import LINE_NO, BandedReport
+from tallyband.plans.billing import BILLING_LAYOUT, billing_report
+from tallyband.plans.rentals import RENTAL_LAYOUT, rental_report
 from tallyband.sinks.publishing import Clock, Publisher, utc_now
 from tallyband.sinks.tables import replace_table
 from tallyband.sinks.workbooks import write_numbered
@@ -37,11 +37,17 @@ RUN_LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class Report:
+    """How a report is built from its facts and lookup, how it is laid out, and what its delivered files hold."""
+
     build: Callable[[DataFrame, DataFrame], DataFrame]
+    layout: BandedReport
     file_fields: Sequence[Field]
 
 
-REPORTS = {"rental": Report(rental_report, RENTAL_FIELDS), "billing": Report(billing_report, BILL_FIELDS)}
+REPORTS = {
+    "rental": Report(rental_report, RENTAL_LAYOUT, RENTAL_FIELDS),
+    "billing": Report(billing_report, BILLING_LAYOUT, BILL_FIELDS),
+}
 
 
 def report_named(name: str) -> Report:
@@ -104,6 +110,15 @@ def run_report_from_files(
     return publisher.read_latest().orderBy(LINE_NO)
 
 
+def latest_changes(spark: SparkSession, name: str, output: str) -> DataFrame:
+    """The lines in which a report's newest version differs from the one before it."""
+    layout, publisher = report_named(name).layout, report_publisher(spark, name, output)
+    versions = publisher.versions()[-2:]
+    if len(versions) < 2:
+        raise FileNotFoundError(f"{publisher.output.path} holds fewer than two complete versions")
+    return layout.changes(*map(publisher.read_version, versions))
+
+
 def _publish_once(report: Report, tables: Sequence[DataFrame], publisher: Publisher, run_name: str) -> dict:
     """Publish the report unless this run has done so before, and return the figures for the run log."""
     (facts, lookup), tag = tables, f"run {run_name}"

@@ -18,7 +18,7 @@ from tallyband.operators.hierarchy import resolve_heads
 from tallyband.operators.joins import join, join_balanced
 from tallyband.operators.ordering import number_rows, sort_hierarchy, top_per_group
 from tallyband.operators.pivots import pivot_conditional, pivot_counts
-from tallyband.operators.profiling import lookup_coverage, profile_columns, spelling_variants
+from tallyband.operators.profiling import lookup_coverage, profile_columns, spelling_variants, unify_spellings
 from tallyband.operators.ranks import aggregate_ranked
 from tallyband.operators.rollups import label_totals, rollup, sum_levels
 from tallyband.operators.rule_bands import count_by_rules
@@ -60,5 +60,6 @@ __all__ = [
     "sum_levels",
     "to_numeric",
     "top_per_group",
+    "unify_spellings",
     "union_by_name",
 ]

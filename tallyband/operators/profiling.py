@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from tallyband.functions.missing import may_hold_nan, type_of, value_of
 from tallyband.functions.names import col
 from tallyband.operators.aggregates import aggregate, group_size
-from tallyband.operators.joins import join_balanced
+from tallyband.operators.joins import join, join_balanced
+from tallyband.storage import stage_table
 
 
 def _as_text(df: DataFrame, name: str) -> Column:
@@ -85,3 +86,9 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
         }
     )
     return judged.where(F.col("_spellings") > 1).select(col(column), "rows", "usual_spelling")
+
+
+def unify_spellings(df: DataFrame, column: str) -> DataFrame:
+    """Replace each label that has variants by its usual spelling. No row is lost or multiplied."""
+    usual = stage_table(spelling_variants(df, column).select(col(column), F.col("usual_spelling").alias("_usual")))
+    return join(df, usual, column, "left").withColumn(column, F.coalesce("_usual", col(column))).drop("_usual")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from tallyband.functions.bands import Bands
 from tallyband.functions.names import col, cols, require_distinct
-from tallyband.operators import label_totals, number_rows, pivot_counts, sum_levels
+from tallyband.operators import diff_tables, label_totals, number_rows, pivot_counts, sum_levels
 from tallyband.operators.pivots import ROW_TOTAL
+from tallyband.operators.rollups import TOTAL
 
 LINE_NO = "line_no"
 
@@ -65,3 +66,8 @@ class BandedReport:
         """
         lines = number_rows(levels, [key.asc_nulls_last() for key in cols(self.keys)], LINE_NO, within=within)
         return label_totals(lines, self.keys).select(cols([*within, LINE_NO, *self.keys, *self.measures]))
+
+    def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The detail lines that were added, removed or changed between two finished reports, with both figures."""
+        is_detail = col(self.band_heading) != TOTAL
+        return diff_tables(old.where(is_detail), new.where(is_detail), self.keys, self.measures)

@@ -1,9 +1,11 @@
 """The billing report and its variants."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyband.functions.dates import is_before
 from tallyband.jobs.backfill import backfill_months
-from tallyband.jobs.reports import run_report
+from tallyband.jobs.reports import latest_changes, report_publisher, run_report
 from tallyband.plans import billing, sales
 from tallyband.plans.banded import LINE_NO
 from tallyband.queries import sql_parts as sql
@@ -30,6 +32,28 @@ def billing_sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
 BILLING_SHEET_SQL = f"SELECT * EXCLUDE (line_no) FROM ({PUBLISHED_BILLING_REPORT_SQL}) ORDER BY line_no"
 
 
+def billing_line_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines of the billing report that changed since mid-2025, found by comparing two published versions."""
+    (bills, age_ranges), output = load_tables(spark, sf_dir, "bills", "age_ranges"), scratch_folder(spark)
+    publisher = report_publisher(spark, "billing", output)
+    for received in (bills.where(is_before(F.col("received_at"), "2025-07-01")), bills):
+        publisher.publish(billing.billing_report(received, age_ranges))
+    return latest_changes(spark, "billing", output)
+
+
+_OLD_AND_NEW = ", ".join(
+    f"earlier.{name} AS old_{name}, later.{name} AS new_{name}" for name in ("Adult", "Child", "Elderly", "Grand_Total")
+)
+
+BILLING_LINE_CHANGES_SQL = f"""
+    WITH counted AS {sql.counted_bills()},
+    earlier AS (SELECT province, band, {sql.AGE_COUNTS} FROM counted WHERE received_at < '2025-07-01' GROUP BY 1, 2),
+    later AS (SELECT province, band, {sql.AGE_COUNTS} FROM counted GROUP BY 1, 2)
+    SELECT province AS Province, band AS Bill_Amt_Cat,
+           CASE WHEN earlier.Grand_Total IS NULL THEN 'added' ELSE 'changed' END AS change_kind, {_OLD_AND_NEW}
+    FROM later LEFT JOIN earlier USING (province, band) WHERE earlier.Grand_Total IS DISTINCT FROM later.Grand_Total"""
+
+
 def current_sendings_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The billing report in which resent and corrected bills count once."""
     return billing.corrected_report(*load_tables(spark, sf_dir, "bills", "age_ranges"))

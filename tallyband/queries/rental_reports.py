@@ -5,9 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.jobs.reports import run_report
+from tallyband.operators import unify_spellings
 from tallyband.plans import rentals, sales
 from tallyband.plans.banded import LINE_NO
 from tallyband.queries import sql_parts as sql
+from tallyband.queries.audits import MARKETPLACE_SPELLINGS_SQL
 from tallyband.sources.catalog import load_table, load_tables, table_path
 from tallyband.storage import scratch_folder
 
@@ -35,6 +37,20 @@ RENTAL_SHEET_SQL = f"""
     FROM ({PUBLISHED_RENTAL_REPORT_SQL}) ORDER BY line_no"""
 
 
+def unified_markets_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rental report with each marketplace under its usual spelling, so that typing does not split its sites."""
+    typed, segments = load_tables(spark, sf_dir, "rentals", "product_segments")
+    return rentals.rental_report(unify_spellings(typed, "market_place"), segments)
+
+
+UNIFIED_MARKETS_REPORT_SQL = f"""
+    WITH unified AS (
+        SELECT r.* REPLACE (coalesce(usual_spelling, r.market_place) AS market_place)
+        FROM rentals r LEFT JOIN ({MARKETPLACE_SPELLINGS_SQL}) s ON r.market_place = s.market_place
+    )
+    FROM (WITH rentals AS (FROM unified) {PUBLISHED_RENTAL_REPORT_SQL})"""
+
+
 def rental_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The money behind the rental report: monthly payments by marketplace, unit band and segment, with totals."""
     return rentals.revenue_report(*load_tables(spark, sf_dir, "rentals", "product_segments"))

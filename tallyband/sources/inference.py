@@ -35,8 +35,9 @@ def inferred_type(text: Column) -> Column:
 
 
 def infer_types(texts: DataFrame) -> dict[str, str]:
-    """The type of each column of a table of text."""
-    return dict(zip(texts.columns, texts.agg(*(inferred_type(col(name)) for name in texts.columns)).first()))
+    """The type of each column of a table of text. Without any record it is 'void', which joins to any type."""
+    records, *types = texts.agg(F.count("*"), *(inferred_type(col(name)) for name in texts.columns)).first()
+    return dict(zip(texts.columns, types)) if records else dict.fromkeys(texts.columns, "void")
 
 
 def infer_file_types(deliveries: Deliveries) -> DataFrame:

@@ -50,6 +50,7 @@ USES = {
     "profile": lambda df, g, h, x, n, out: op.profile_columns(df).drop("column_name"),
     "coverage": lambda df, g, h, x, n, out: op.lookup_coverage(df, df, g, h),
     "variants": lambda df, g, h, x, n, out: op.spelling_variants(df, g),
+    "unify": lambda df, g, h, x, n, out: op.unify_spellings(df, g),
     "rules": lambda df, g, h, x, n, out: op.count_by_rules(df, [g, h], x, rules_of(df), out),
     "distinct": lambda df, g, h, x, n, out: op.approx_distinct_rollup(df, [g], n),
     "percentiles": lambda df, g, h, x, n, out: op.approx_percentiles(df, [g], x, [50]),

@@ -47,6 +47,12 @@ def test_recovering_a_sound_report_shows_it(run):
     assert "Grand Total" in run("recover billing")
 
 
+def test_changes_between_two_runs_are_shown(run):
+    run("report billing @bills.csv @ages.csv --show 0")
+    run("report billing @bills.parquet @ages.csv --show 0")
+    assert "removed" in run("changes billing")
+
+
 @pytest.mark.parametrize("line", ["report payroll @a.csv @b.csv", "stream band-alerts @rentals.parquet"])
 def test_unusable_commands_are_refused(run, line):
     with pytest.raises(SystemExit):

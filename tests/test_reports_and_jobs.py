@@ -8,7 +8,7 @@ from tallyband.functions.bands import Bands
 from tallyband.jobs.backfill import backfill_months, rewrite_month
 from tallyband.jobs.intake import ingest_folder, validate_rentals
 from tallyband.jobs.loads import bill_ledger, merge_rental_load, site_units_table, upsert_bill_load
-from tallyband.jobs.reports import report_publisher, run_report, run_report_from_files, run_reports
+from tallyband.jobs.reports import latest_changes, report_publisher, run_report, run_report_from_files, run_reports
 from tallyband.plans.billing import BILLING_LAYOUT, billing_report
 from tallyband.plans.billing_audits import reconciliation
 from tallyband.plans.rentals import rental_report
@@ -68,6 +68,28 @@ def test_a_refused_run_writes_nothing(spark, inputs, tmp_path, name, names, mess
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("name", examples.REPORTS)
+def test_an_export_without_records_gives_a_grand_total_of_zero(spark, inputs, tmp_path, name):
+    facts, lookup = examples.INPUTS[name]
+    write_files(tmp_path, {"header.csv": examples.FILES[facts].splitlines()[0]})
+    ((*labels, total),) = run_report(spark, name, [tmp_path / "header.csv", f"{inputs}/{lookup}"], tmp_path).collect()
+    assert (*labels[:3], total) == (1, "Grand Total", "Total", 0)
+
+
+def test_changes_are_those_between_the_two_newest_versions(spark, table, segments, tmp_path):
+    def publish(*markets):
+        rentals = table(SCHEMAS["rentals"], *(rental(site, market_place=name) for site, name in enumerate(markets)))
+        report_publisher(spark, "rental", tmp_path).save_version(rental_report(rentals, segments))
+
+    publish("oldest")
+    with pytest.raises(FileNotFoundError, match="fewer than two"):
+        latest_changes(spark, "rental", tmp_path)
+    publish("same", "gone", "Grand Total")
+    publish("same", "new", "Grand Total", "Grand Total")
+    changes = latest_changes(spark, "rental", tmp_path).select("MARKET_PLACE", "change_kind", "new_Grand_Total")
+    assert_rows(changes, [("gone", "removed", None), ("new", "added", 1), ("Grand Total", "changed", 2)])
+
+
 def test_a_marketplace_named_like_a_total_is_an_ordinary_one(table, segments, as_if_large):
     rentals = table(SCHEMAS["rentals"], *(rental(1, market_place=name) for name in ["a", "Grand Total", "", "Z"]))
     lines = rows_of(rental_report(rentals, segments).select("line_no", "MARKET_PLACE", "Grand_Total"))
