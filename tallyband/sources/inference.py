@@ -4,6 +4,8 @@ Each cell gives the set of types it fits, as bits, and a column's set is their i
 ordinary aggregate, so inference takes one pass and shuffles one number per column. Dates stay text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tallyband.functions.names import col
 from tallyband.functions.parsing import NUMBER, parse_boolean, parse_whole_number
 from tallyband.sources.deliveries import Deliveries
 
+FIRST_LOOK_RECORDS = 1_000
+
 _BOOLEAN, _BIGINT, _DOUBLE = 1, 2, 4
 
 
@@ -34,10 +38,19 @@ def inferred_type(text: Column) -> Column:
     )
 
 
+def _types_of(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    records, *types = texts.agg(F.count("*"), *(inferred_type(col(name)) for name in names)).first()
+    return dict(zip(names, types)) if records else dict.fromkeys(names, "void")
+
+
 def infer_types(texts: DataFrame) -> dict[str, str]:
-    """The type of each column of a table of text. Without any record it is 'void', which joins to any type."""
-    records, *types = texts.agg(F.count("*"), *(inferred_type(col(name)) for name in texts.columns)).first()
-    return dict(zip(texts.columns, types)) if records else dict.fromkeys(texts.columns, "void")
+    """The type of each column of a table of text. Without any record it is 'void', which joins to any type.
+
+    One cell of plain text settles a column, so those settled by a first look are left out of the full pass.
+    """
+    types = _types_of(texts.limit(FIRST_LOOK_RECORDS), texts.columns)
+    unsettled = [name for name, to in types.items() if to != "string"]
+    return types | _types_of(texts, unsettled) if unsettled else types
 
 
 def infer_file_types(deliveries: Deliveries) -> DataFrame:

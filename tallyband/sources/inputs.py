@@ -5,7 +5,7 @@ CSV and Parquet go through Spark's own readers. For folders of unlike or faulty
 """
 
 import posixpath
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
@@ -28,9 +28,19 @@ def _typed(texts: DataFrame, types: Mapping[str, str] | None) -> DataFrame:
     return texts.select(*(parse_as(col(name), to).alias(name) for name, to in (types or infer_types(texts)).items()))
 
 
+def _were_renamed(names: Sequence[str]) -> bool:
+    """Whether Spark has named a blank header after its place, as `_c2`, or repeated ones, as `a0` and `a1`."""
+    stems = [name.removesuffix(str(place)).lower() for place, name in enumerate(names) if name.endswith(str(place))]
+    return "_c" in stems or len(set(stems)) < len(stems)
+
+
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, **options: Any) -> DataFrame:
     """Read CSV with Spark's reader options. Pass `multiLine=False` to let several tasks share one huge file."""
-    cells = spark.read.options(**{**CSV_OPTIONS, **options}).csv(path)
+    reader = spark.read.options(**{**CSV_OPTIONS, **options})
+    cells = reader.csv(path)
+    if _were_renamed(cells.columns):
+        # No file's header would equal these names, so the columns are taken by place.
+        cells = reader.csv(path, schema=cells.schema, enforceSchema=True)
     return _typed(cells.select(*(without_markers(col(name)).alias(name) for name in cells.columns)), types)
 
 

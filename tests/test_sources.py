@@ -12,7 +12,7 @@ from tallyband.sources.catalog import LEGACY_EXPORT, SCHEMAS
 from tallyband.sources.decoding import CHUNK_RECORDS, ReaderOptions
 from tallyband.sources.deliveries import Field, read_deliveries
 from tallyband.sources.folders import read_folder, spread_files
-from tallyband.sources.inference import infer_file_types
+from tallyband.sources.inference import FIRST_LOOK_RECORDS, infer_file_types
 from tallyband.sources.inputs import read_inputs, read_table
 from tests.building import handmade_workbook, parquet_bytes, text_cell, text_row, write_files
 from tests.compare import assert_rows, plan_of, rows_of
@@ -216,6 +216,26 @@ def test_named_csv_input_follows_spreadsheet_conventions(spark, tmp_path):
     assert_rows(df, [(1, 'x "y",\nz', "2024-01-01", None), (2, None, None, 0.5)])
 
 
+def test_the_last_record_of_a_named_input_counts_for_its_types(spark, tmp_path):
+    write_files(tmp_path, {"in.csv": b"a,b,c,d,e\n" + b"1,1,,x,1\n" * 3 * FIRST_LOOK_RECORDS + b"x,0.5,true,1,1\n"})
+    types = [to for _, to in read_table(spark, tmp_path / "in.csv").dtypes]
+    assert types == ["string", "double", "boolean", "string", "bigint"]
+
+
+def test_named_inputs_may_have_blank_and_repeated_headers(spark, tmp_path):
+    book = handmade_workbook(f'<row r="1">{text_cell("B1", "a")}</row>' + text_row(2, "0", "x"))
+    write_files(tmp_path, {"blank.csv": b",a\n0,x\n", "twice.csv": b"a,A\n0,x\n", "blank.xlsx": book})
+    for name, columns in {"blank.csv": ["_c0", "a"], "twice.csv": ["a0", "A1"], "blank.xlsx": ["", "a"]}.items():
+        df = read_table(spark, tmp_path / name)
+        assert (df.columns, rows_of(df)) == (columns, [(0, "x")])
+
+
+def test_the_csv_files_of_one_named_input_must_have_one_header(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": b"x,y\n1,2\n", "b.csv": b"y,x\n2,1\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        read_table(spark, tmp_path / "*.csv").collect()
+
+
 def test_named_inputs_take_types_and_reader_options(spark, tmp_path):
     write_files(tmp_path, {"in.csv": "id;name;day\n007;é;2024-01-01\n".encode("latin-1")})
     types = {"day": "date", "id": "string", "name": "string"}
