@@ -15,6 +15,8 @@ from tallyband.sources.folders import files_from
 
 
 class Validated(NamedTuple):
+    """The two stored tables, which together hold every input row once."""
+
     valid: DataFrame
     quarantined: DataFrame
 
@@ -43,9 +45,9 @@ def validate_rentals(rentals: DataFrame, segments: DataFrame, output: str) -> Va
 
     Quarantined are the rows that the rental report would silently drop; each keeps its columns and gets a `reason`.
     """
-    judged, is_valid = with_drop_reason(rentals, segments), F.col("reason").isNull()
-    valid = replace_table(judged.where(is_valid).drop("reason"), output, "valid_rentals")
-    quarantined = replace_table(judged.where(~is_valid), output, "quarantined_rentals")
+    checked, is_valid = with_drop_reason(rentals, segments), F.col("reason").isNull()
+    valid = replace_table(checked.where(is_valid).drop("reason"), output, "valid_rentals")
+    quarantined = replace_table(checked.where(~is_valid), output, "quarantined_rentals")
     read, stored = rentals.count(), valid.select().union(quarantined.select()).count()
     if read != stored:
         raise RuntimeError(f"Read {read} rentals but stored {stored}; did the input change during the run?")

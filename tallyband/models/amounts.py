@@ -32,6 +32,8 @@ def _log_stay() -> Column:
 
 @dataclass(frozen=True)
 class AmountModel:
+    """A line in the logarithm of the stay, and the effects that are added to it."""
+
     intercept: float
     slope: float
     effects: tuple[Effects, ...] = ()

@@ -47,9 +47,9 @@ def is_small(df: DataFrame) -> bool:
 def hot_keys(df: DataFrame, key_hash: Column) -> dict[int, list[int]]:
     """The hashes of the hot keys, listed under the number of pieces to cut each of them into.
 
-    A key is hot if, judged by a sample, it would fill over half a shuffle partition alone. Its pieces are in
+    A key is hot if, going by a sample, it would fill over half a shuffle partition alone. Its pieces are in
     proportion to its rows, so the number of partitions bounds both the keys and the sum of their pieces.
-    They only steer where rows go: a key that the sample misjudges never changes a result.
+    They only steer where rows go: a key that the sample gets wrong never changes a result.
     """
     most = 2 * shuffle_partitions(df.sparkSession)
     sample = df.select(key_hash.alias("key")).sample(SAMPLE_SHARE, seed=0)

@@ -20,4 +20,5 @@ def keyed_rows(df: DataFrame, keys: Sequence[str], *, keep_missing_keys: bool =
 
 
 def group_by(df: DataFrame, keys: Sequence[str], *, keep_missing_keys: bool = False) -> GroupedData:
+    """`DataFrame.groupBy` under this module's rules."""
     return keyed_rows(df, keys, keep_missing_keys=keep_missing_keys).groupBy(*cols(keys))

@@ -79,13 +79,13 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
     """
     spellings = group_size(df, column, "rows").withColumn("_folded", F.pandas_udf(_fold, "string")(col(column)))
     alike = Window.partitionBy("_folded")
-    judged = spellings.withColumns(
+    compared = spellings.withColumns(
         {
             "usual_spelling": F.min_by(col(column), F.struct(-F.col("rows"), col(column))).over(alike),
             "_spellings": F.count("*").over(alike),
         }
     )
-    return judged.where(F.col("_spellings") > 1).select(col(column), "rows", "usual_spelling")
+    return compared.where(F.col("_spellings") > 1).select(col(column), "rows", "usual_spelling")
 
 
 def unify_spellings(df: DataFrame, column: str) -> DataFrame:

@@ -32,9 +32,11 @@ class MergedTable:
         self._commits = Location(spark, path) / "commits"
 
     def applied_loads(self) -> list[str]:
+        """The names of the committed loads, in the order in which they were applied."""
         return self._last_commit()["loads"]
 
     def read(self) -> DataFrame:
+        """The table as of its last commit."""
         commit = self._last_commit()
         if not commit["loads"]:
             raise FileNotFoundError(f"No load has been committed in {self._commits.path}")

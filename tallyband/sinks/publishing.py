@@ -75,6 +75,7 @@ class Publisher:
         return next(name for name in names if (self.versions_folder / name / STARTED).claim())
 
     def save_version(self, df: DataFrame, *, tag: str | None = None) -> str:
+        """Write `df` as a new version, leaving latest and all earlier versions alone, and return its name."""
         name = self.begin_version()
         if tag:
             (self._attempts(tag) / name).claim()
@@ -104,9 +105,11 @@ class Publisher:
         return next(self._complete_among(self._reserved_names()[::-1]), None)
 
     def tagged_version(self, tag: str) -> str | None:
+        """The complete version that was saved under this tag, if there is one."""
         return next(self._complete_among(self._attempts(tag).children()), None)
 
     def read_version(self, name: str) -> DataFrame:
+        """A version's rows. An incomplete version is an error."""
         return self._read(self.versions_folder / name)
 
     def has_latest(self) -> bool:

@@ -1,7 +1,7 @@
 """Splitting files into header and cells, on the executors.
 
 Spark's own readers take one header for all files and have no xlsx format. A drop folder needs each file read
-by its own header and judged on its own, so tasks turn bytes into text cells here. They do nothing else: naming,
+by its own header and checked on its own, so tasks turn bytes into text cells here. They do nothing else: naming,
 checking and typing the cells are Spark expressions in `deliveries`.
 """
 

@@ -39,7 +39,7 @@ def _clashing(names: Column) -> Column:
     return F.array_distinct(F.array_compact(F.zip_with(ordered, following, lambda a, b: F.when(a == b, a))))
 
 
-def _judged(chunks: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def _with_status(chunks: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add the clean `names`, the `clashes` among them, and the file's `status` with its `reason`."""
     needed = F.lit([field.header for field in fields if field.needed]).cast("array<string>")
     absent = F.array_except(needed, "names")
@@ -79,6 +79,7 @@ class Deliveries:
 
     @contextmanager
     def cached(self) -> Iterator[Deliveries]:
+        """Keep the decoded files on the executors inside this block. Any that are lost are decoded again."""
         self.chunks.persist()
         try:
             yield self
@@ -102,6 +103,7 @@ class Deliveries:
         return files.select("file_name", *cols(keep), "format", "status", "reason", record_count)
 
     def rejected(self) -> DataFrame:
+        """The files that are not accepted, each with its status and reason."""
         return self.statuses().where(F.col("status") != ACCEPTED).drop("record_count")
 
     def headers(self) -> DataFrame:
@@ -181,4 +183,4 @@ def read_deliveries(
     files = files_from(spark, source).withColumn("format", file_format)
     if formats is not None:
         files = files.where(F.col("format").isin(*formats))
-    return Deliveries(_judged(decode_files(files, options), fields), fields, options)
+    return Deliveries(_with_status(decode_files(files, options), fields), fields, options)

@@ -74,7 +74,7 @@ def _rows(file):
     return dict(enumerate(lines, start=1))
 
 
-def _judge(file, needed):
+def _status_of(file, needed):
     try:
         rows = _rows(file)
         header = rows.pop(1)
@@ -98,5 +98,5 @@ def read_plainly(table: Path, needed: list[str]) -> list[PlainFile]:
     for file in files:
         if file.name.lower().endswith((".csv", ".xlsx", ".parquet")):
             file.format = file.name.lower().rpartition(".")[2]
-            file.status = _judge(file, needed)
+            file.status = _status_of(file, needed)
     return files

@@ -119,8 +119,8 @@ def test_every_faulty_file_gets_a_status_and_gives_no_records(deliver):
         "accepted": {"header only.csv": b"Site ID,Note\n"},
     }
     deliveries = deliver({name: content for files in statuses.values() for name, content in files.items()})
-    judged = deliveries.statuses().collect()
-    found = {row.file_name: (row.status, row.reason is None, row.record_count) for row in judged}
+    checked = deliveries.statuses().collect()
+    found = {row.file_name: (row.status, row.reason is None, row.record_count) for row in checked}
     assert found == {
         name: (status, True, 0) if status == "accepted" else (status, False, None)
         for status, files in statuses.items()

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -48,6 +49,7 @@ def stopped_before_commit():
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(DataStreamWriter, "foreachBatch", for_one_batch)
+        patch.setattr(SparkContext, "applicationId", "stopped-run")
         yield
 
 
