@@ -7,9 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyband.functions.names import cols
 from tallyband.jobs import backfill, intake, loads, reports
 from tallyband.queries import named_queries
 from tallyband.session import build_session
+from tallyband.sinks.workbooks import MAX_RECORDS, write_workbooks
 from tallyband.sources.catalog import SCHEMAS
 from tallyband.sources.inputs import read_table
 from tallyband.streaming.billing import drop_resendings, keep_billing_report, keep_daily_totals
@@ -93,6 +95,12 @@ def _load_bills(spark: SparkSession, args: Namespace) -> DataFrame:
     return loads.bill_ledger(spark, args.output).read()
 
 
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write any table as ordered xlsx workbooks, continuing in a further one when one is full."""
+    table, order = read_table(spark, args.table), [key.asc_nulls_last() for key in cols(args.order_by)]
+    return write_workbooks(table, args.output, order, group_by=args.group_by, records_per_book=args.records_per_book)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep output current as Parquet files are added to a folder."""
     job, table, needs_lookup = STREAMS[args.job]
@@ -138,6 +146,9 @@ def build_parser() -> ArgumentParser:
         "--workbooks": {"action": "store_true", "help": "deliver each copy as xlsx too"},
         "--month": {"type": _month, "metavar": "YYYY-MM"},
         "--load-no": {"type": int, "required": True, "help": "a load with a number seen before is skipped"},
+        "--order-by": {"nargs": "+", "required": True, "metavar": "COLUMN"},
+        "--group-by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "give each group its own workbooks"},
+        "--records-per-book": {"type": int, "default": MAX_RECORDS},
         "--every": {"help": "keep running, with a batch this often, such as '1 minute'"},
         "--output": {"required": True, "help": "the output folder"},
         "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how many result rows to print"},
@@ -163,6 +174,7 @@ def build_parser() -> ArgumentParser:
     command("backfill", _backfill, "bills", "lookup", "--month")
     command("load-rentals", _load_rentals, "rentals", "lookup", "--load-no")
     command("load-bills", _load_bills, "bills", "--load-no")
+    command("export", _export, "table", "--order-by", "--group-by", "--records-per-book")
     command("stream", _stream, "job", "folder", "--lookup", "--every")
     command("watch", _watch, "report", "folder", "--every")
     command("query", _query, "query", "folder", epilog=_query_list())

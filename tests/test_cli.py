@@ -32,6 +32,7 @@ def run(spark, tmp_path, capsys):
         ("backfill @bills.parquet @ages.csv --month 2024-03", "Coast", "monthly_billing/billing_month=2024-03-01"),
         ("load-rentals @rentals.csv @segments.csv --load-no 1", "3-5", "site_units"),
         ("load-bills @bills.parquet --load-no 1", "times_sent", "ledger"),
+        ("export @bills.csv --order-by PatientID --records-per-book 5", "book_no", "export-00003.xlsx"),
         ("stream band-alerts @rentals.parquet --lookup @segments.csv", "3-5", "band_alerts"),
         ("watch billing @drop", "Uplands", "file_log"),
         ("query refunds @", "-12.0", ""),
