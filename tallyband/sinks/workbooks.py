@@ -7,8 +7,10 @@ a third of the table is written by as many tasks as it has workbooks.
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +29,6 @@ from tallyband.storage import Location
 MAX_RECORDS = 1_048_575
 MANIFEST = "manifest"
 
-_RECORDS_PER_PIECE = 10_000
-
 
 def _write_file(folder: str, name: str, content: bytes) -> None:
     """Write under a private name and rename, so that a repeated or speculative task leaves one whole file."""
@@ -51,6 +51,25 @@ def _file_name(stem: str, group: list, book_no: int) -> str:
     return f"{stem}-{book_no:05d}.xlsx"
 
 
+def _write_book(folder: str, stem: str, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """Zip one workbook's rendered rows as they stream in, store the file, and return its row of the manifest."""
+    first, records = next(batches), 0
+
+    def pieces() -> Iterator[str]:
+        nonlocal records
+        for batch in chain([first], batches):
+            if not np.array_equal(batch["record_no"], records + 1 + np.arange(len(batch))):
+                raise ValueError("The positions of a group must count from 1 without gaps or repeats")
+            records += len(batch)
+            yield "".join(batch["xml"].to_pylist())
+
+    key = first.drop_columns(["record_no", "xml"]).slice(0, 1)
+    *group, book_no = key.to_pylist()[0].values()
+    name = _file_name(stem, group, book_no)
+    _write_file(folder, name, workbook_bytes(pieces()))
+    return key.add_column(0, "file_name", [name]).append_column("records", pa.array([records], "int32"))
+
+
 def write_numbered(
     df: DataFrame,
     folder: str,
@@ -70,17 +89,12 @@ def write_numbered(
     groups = {f"_group_{i}": key for i, key in enumerate(cols(group_by))}
     book = {**groups, "_book_no": F.ceil(col(position) / records_per_book).cast("int")}
 
-    def write_book(rows: pa.Table) -> pa.Table:
-        key = rows.drop_columns(["record_no", "xml"]).slice(0, 1)
-        *group, book_no = key.to_pylist()[0].values()
-        name = _file_name(stem, group, book_no)
-        batches = rows.sort_by("record_no").to_batches(_RECORDS_PER_PIECE)
-        _write_file(uri, name, workbook_bytes("".join(batch["xml"].to_pylist()) for batch in batches))
-        return key.add_column(0, "file_name", [[name]]).append_column("records", pa.array([len(rows)], "int32"))
+    def write_book(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _write_book(uri, stem, batches)
 
     # The values are shuffled before they are rendered, as their XML is several times as large.
     record_no = (col(position) - 1) % records_per_book + 1
-    gathered = df.withColumns(book).repartition(*book).sortWithinPartitions(*book)
+    gathered = df.withColumns(book).repartition(*book).sortWithinPartitions(*book, col(position))
     rendered = gathered.select(*book, record_no.alias("record_no"), sheet_xml(fields, record_no).alias("xml"))
     schema = gathered.select(F.lit("").alias("file_name"), *book, F.lit(0).alias("records")).schema
     written = rendered.groupBy(*book).applyInArrow(write_book, schema)

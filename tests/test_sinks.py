@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyband.sinks.merging import MergedTable
 from tallyband.sinks.publishing import Publisher
 from tallyband.sinks.tables import REPLACED, replace_partition, replace_partitions, replace_table
-from tallyband.sinks.workbooks import MAX_RECORDS, read_workbooks, write_workbooks
+from tallyband.sinks.workbooks import MAX_RECORDS, read_workbooks, write_numbered, write_workbooks
 from tallyband.storage import Location, scratch_folder
 from tests.compare import assert_rows, rows_of
+from tests.plain_files import sheet_rows
 
 NOON = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
 
@@ -235,6 +236,18 @@ def test_groups_continue_in_further_workbooks_with_safe_names(spark, table, tmp_
     assert_rows(read_workbooks(spark, str(tmp_path), [("n", "int")]), [(g, *place) for g in groups for place in places])
 
 
+def test_a_workbook_that_comes_in_many_batches_is_in_order(spark, tmp_path, configure, as_if_large):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    write_workbooks(spark.range(500), str(tmp_path), [F.desc("id")])
+    header, *records = sheet_rows((tmp_path / "export-00001.xlsx").read_bytes()).values()
+    assert (header, records) == (["id"], [[str(number)] for number in reversed(range(500))])
+
+
+def test_positions_with_a_gap_are_refused(table, tmp_path):
+    with pytest.raises(Exception, match="without gaps"):
+        write_numbered(table("place int, v int", (1, 1), (3, 1)), str(tmp_path), "place")
+
+
 def test_a_damaged_workbook_in_an_export_is_an_error(spark, tmp_path):
     write_workbooks(spark.range(3), str(tmp_path), [F.asc("id")], records_per_book=2)
     # The damage is made up for the test.
