@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # Spark's casts also accept '30d', '0x1p5' and 'NaN', so these patterns guard them.
 # The quantifiers are possessive, which keeps matching linear in the length of the text.
 NUMBER = r"(?i)\A\s*+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?+[0-9]++)?+|inf(?:inity)?+)\s*+\z"
-WHOLE_NUMBER = r"\A\s*+[+-]?+[0-9]++\s*+\z"
+WHOLE_NUMBER = r"\A\s*+[+-]?+[0-9]++(?:\.0)?+\s*+\z"
 
 WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 FRACTIONAL_TYPES = ("float", "double", "decimal")
@@ -26,8 +26,13 @@ def parse_number(value: Column, to: str = "double", *, thousands: str = ",", dec
 
 
 def parse_whole_number(text: Column, to: str = "bigint") -> Column:
-    """Read an optionally signed run of digits that fits the type."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(to))
+    """Read an optionally signed run of digits that fits the type. Tools write ids as 118.0 if a column has gaps."""
+    return F.when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(to))
+
+
+def plain_id(text: Column) -> Column:
+    """An id as text, in which all spellings of a whole number are one. Any other text stays as it is."""
+    return F.coalesce(parse_whole_number(text).cast("string"), text)
 
 
 def parse_boolean(text: Column) -> Column:

@@ -5,6 +5,7 @@ from tallyband.operators.changes import diff_tables, latest_per_key
 from tallyband.operators.columns import (
     bind_columns,
     case_ranges,
+    conform,
     normalize_columns,
     numeric_columns,
     row_total,
@@ -13,7 +14,7 @@ from tallyband.operators.columns import (
     union_by_name,
 )
 from tallyband.operators.filters import drop_missing, filter_between, filter_in, filter_rows
-from tallyband.operators.group_rules import GroupRule
+from tallyband.operators.group_rules import GroupRule, MergeRule, SeriesRule, SortedRule
 from tallyband.operators.hierarchy import resolve_heads
 from tallyband.operators.joins import join, join_balanced
 from tallyband.operators.ordering import number_rows, sort_hierarchy, top_per_group
@@ -26,12 +27,16 @@ from tallyband.operators.sketches import approx_distinct_rollup, approx_percenti
 
 __all__ = [
     "GroupRule",
+    "MergeRule",
+    "SeriesRule",
+    "SortedRule",
     "aggregate",
     "aggregate_ranked",
     "approx_distinct_rollup",
     "approx_percentiles",
     "bind_columns",
     "case_ranges",
+    "conform",
     "count_by_rules",
     "diff_tables",
     "drop_missing",

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType
 
 from tallyband.functions.missing import type_of, value_of
 from tallyband.functions.names import col, cols, name_list, require_distinct
-from tallyband.operators.group_rules import GroupRule, reduce_groups
+from tallyband.operators.group_rules import GroupRule
 from tallyband.operators.grouping import group_by, keyed_rows
 from tallyband.operators.joins import join_balanced
 from tallyband.operators.ranks import RankRule, aggregate_ranked, median
@@ -98,7 +98,7 @@ def aggregate(
     parts, single_pass = [], []
     for name, (column, reducer) in measures.items():
         if isinstance(reducer, GroupRule):
-            parts.append(reduce_groups(rows, keys, column, reducer, name, order_by=order_by))
+            parts.append(reducer.reduce(rows, keys, column, name, order_by))
         elif reducer in RANKED_REDUCERS:
             parts.append(aggregate_ranked(rows, keys, column, {name: RANKED_REDUCERS[reducer]}, keep_missing_keys=True))
         else:

@@ -1,17 +1,17 @@
 """Naming, choosing and deriving columns. Nothing here shuffles or starts a job."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, IntegralType, NumericType, StringType
 
 from tallyband.functions.bands import Bands
-from tallyband.functions.missing import value_of
+from tallyband.functions.missing import is_present, type_of, value_of
 from tallyband.functions.names import clean_name, col, cols, require_distinct
-from tallyband.functions.parsing import finite, parse_number
+from tallyband.functions.parsing import finite, parse_as, parse_number
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -40,6 +40,18 @@ def bind_columns(df: DataFrame, needed: Sequence[str]) -> DataFrame:
     return df.toDF(*names) if wanted else df
 
 
+def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Bind the named columns and give them these SQL types. A value that does not fit its type fails the job."""
+    df = bind_columns(df, list(types))
+
+    def typed(name: str, to: str) -> Column:
+        value = parse_as(col(name), to) if type_of(df, name) == StringType() else value_of(df, name).try_cast(to)
+        misfit = F.format_string("%s holds %s, which is no %s", F.lit(name), col(name).cast("string"), F.lit(to))
+        return F.coalesce(value, F.when(is_present(df, name), F.raise_error(misfit)))
+
+    return df.withColumns({name: typed(name, to) for name, to in types.items() if dict(df.dtypes)[name] != to})
+
+
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the listed columns in the listed order. Rows that become equal all stay."""
     return df.select(cols(names))
@@ -51,13 +63,27 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def to_numeric(
-    df: DataFrame, column: str, into: str | None = None, *, to: str = "double", finite_only: bool = False
+    df: DataFrame,
+    column: str,
+    into: str | None = None,
+    *,
+    to: str = "double",
+    finite_only: bool = False,
+    nan_as_null: bool = False,
 ) -> DataFrame:
-    """Parse amounts such as '1,200.50' in place or into a new column; anything unparsable becomes null."""
+    """Parse amounts such as '1,200.50' in place or into a new column; anything unparsable becomes null.
+
+    Whole numbers and doubles are only cast, so that a later filter can reach the scan. For the same reason a double's
+    NaN, which every operator here takes for missing, stays as it is unless `nan_as_null` is set.
+    """
     into = into or column
-    # Spark copies a plain expression into every later filter on it, and so parses each text several times.
-    # It leaves a generator alone, and a one-element array generates exactly one row.
-    parsed = df.withColumn(into, F.explode(F.array(parse_number(col(column), to))))
+    if isinstance(type_of(df, column), (IntegralType, DoubleType)):
+        number = value_of(df, column) if nan_as_null else col(column)
+        parsed = df.withColumn(into, number.cast(to) if to == "double" else number.try_cast(to))
+    else:
+        # Spark copies a plain expression into every later filter on it, and so parses each text several times.
+        # It leaves a generator alone, and a one-element array generates exactly one row.
+        parsed = df.withColumn(into, F.explode(F.array(parse_number(col(column), to))))
     return parsed.withColumn(into, finite(col(into))) if finite_only else parsed
 
 

@@ -1,66 +1,105 @@
-"""Reducing groups with a function that the caller writes."""
+"""Reducing groups with a rule that the caller writes. The form of the rule decides how it runs, never a group's size.
 
-from collections.abc import Callable, Sequence
+Each rule gives one value of the SQL type `returns` per group. A `SortedRule` and a `MergeRule` spread every group
+over the cluster. A `SeriesRule` is the explicit choice to hold each group in one task.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.names import col, cols
-from tallyband.operators.joins import join
 from tallyband.operators.ranks import RankRule, aggregate_ranked
-from tallyband.storage import checkpoint
+
+
+class GroupRule(ABC):
+    @abstractmethod
+    def reduce(self, df: DataFrame, keys: Sequence[str], column: str, into: str, order_by: str | None) -> DataFrame:
+        """One row per group, a missing key included, with the rule's value for `column` as `into`."""
+
+
+@dataclass(frozen=True)
+class SortedRule(GroupRule):
+    """A rule over a group's values in sorted order: `function` builds an aggregate from a `Ranked` value."""
+
+    function: RankRule
+    returns: str
+
+    def reduce(self, df: DataFrame, keys: Sequence[str], column: str, into: str, order_by: str | None) -> DataFrame:
+        ranked = aggregate_ranked(df, keys, column, {into: self.function}, keep_missing_keys=True)
+        return ranked.withColumn(into, col(into).cast(self.returns))
+
+
+@dataclass(frozen=True)
+class MergeRule(GroupRule):
+    """A rule in three Python functions, of which the first two run before the shuffle.
+
+    `partial` turns some of a group's values, as a Series that includes the missing ones, into a state. `merge` makes
+    one state of two, in any order. `finish` turns the state of the whole group into its value.
+    """
+
+    partial: Callable[[pd.Series], Any]
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], Any]
+    returns: str
+
+    def _states(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One state per group and task. Rows come sorted by group, so only a batch's last group can go on."""
+        open_label, open_state, open_row = None, None, None
+        for batch in batches:
+            runs = batch["value"].to_pandas().groupby(batch["label"].to_pandas(), sort=False)
+            labels, firsts, states = map(list, zip(*((label, run.index[0], self.partial(run)) for label, run in runs)))
+            if labels[0] == open_label:
+                states[0] = self.merge(open_state, states[0])
+            elif open_row is not None:
+                yield open_row
+            rows = pa.record_batch({"key": batch["key"].take(firsts), "state": list(map(cloudpickle.dumps, states))})
+            open_label, open_state, open_row = labels[-1], states[-1], rows[-1:]
+            yield rows[:-1]
+        if open_row is not None:
+            yield open_row
+
+    def reduce(self, df: DataFrame, keys: Sequence[str], column: str, into: str, order_by: str | None) -> DataFrame:
+        def finished(states: pd.Series) -> Any:
+            return self.finish(reduce(self.merge, map(cloudpickle.loads, states)))
+
+        # Python compares keys of any type by this text. The hash tells apart keys that only read alike.
+        key = F.struct(*cols(keys))
+        label = F.concat(F.xxhash64(*cols(keys)).cast("string"), key.cast("string"))
+        rows = df.select(key.alias("key"), label.alias("label"), col(column).alias("value"))
+        schema = rows.select("key", F.lit(None).cast("binary").alias("state")).schema
+        states = rows.sortWithinPartitions("label").mapInArrow(self._states, schema)
+        values = states.groupBy("key").agg(F.pandas_udf(finished, self.returns)("state").alias("value"))
+        return values.select("key.*", F.col("value").alias(into))
 
 
 @dataclass(frozen=True)
-class GroupRule:
-    """A function from a group's values, as a Series that includes the missing ones, to one value of type `returns`.
+class SeriesRule(GroupRule):
+    """Any Python function of a group's values, as a Series that includes the missing ones.
 
-    The function needs the whole group in one task, so it only ever sees groups of up to `max_rows` rows.
-    `by_rank` states the same rule over ranks; it reduces the larger groups exactly, spread over the cluster.
-    Without it, a larger group is an error. No group is ever cut short or sampled.
+    Each group must fit the memory of one task. With `order_by`, the Series is indexed and sorted by that column.
     """
 
     function: Callable[[pd.Series], Any]
     returns: str
-    by_rank: RankRule | None = None
-    max_rows: int = 250_000
-
-
-def _in_tasks(rows: DataFrame, keys: Sequence[str], rule: GroupRule, into: str) -> DataFrame:
-    function = rule.function
-
-    def in_any_order(values: pd.Series) -> Any:
-        return function(values)
-
-    def in_row_order(values: pd.Series, order: pd.Series) -> Any:
-        return function(values.set_axis(order).sort_index())
-
-    if "_order" in rows.columns:
-        reduced = F.pandas_udf(in_row_order, rule.returns)("_value", "_order")
-    else:
-        reduced = F.pandas_udf(in_any_order, rule.returns)("_value")
-    return rows.groupBy(*cols(keys)).agg(reduced.alias(into))
-
-
-def reduce_groups(
-    df: DataFrame, keys: Sequence[str], column: str, rule: GroupRule, into: str, *, order_by: str | None = None
-) -> DataFrame:
-    """Apply the rule to each group. With `order_by`, the Series is indexed and sorted by that column."""
-    rows = df.select(*cols(keys), col(column).alias("_value"), *([col(order_by).alias("_order")] if order_by else []))
-    sizes = rows.groupBy(*cols(keys)).agg(F.count("*").alias("_rows"))
-    large = checkpoint(sizes.where(F.col("_rows") > rule.max_rows))
-    example = large.first()
-    if example is None:
-        return _in_tasks(rows, keys, rule, into)
-    if rule.by_rank is None:
-        raise ValueError(
-            f"Group {tuple(example)[:-1]} has {example['_rows']} rows, more than one task should hold; "
-            "give the rule a by_rank form or raise its max_rows"
-        )
-    marked, is_large = join(rows, large, keys, "left"), F.col("_rows").isNotNull()
-    spread = aggregate_ranked(marked.where(is_large), keys, "_value", {into: rule.by_rank}, keep_missing_keys=True)
-    spread = spread.withColumn(into, col(into).cast(rule.returns))
-    return _in_tasks(marked.where(~is_large), keys, rule, into).unionByName(spread)
+
+    def reduce(self, df: DataFrame, keys: Sequence[str], column: str, into: str, order_by: str | None) -> DataFrame:
+        def in_any_order(values: pd.Series) -> Any:
+            return self.function(values)
+
+        def in_row_order(values: pd.Series, order: pd.Series) -> Any:
+            return self.function(values.set_axis(order).sort_index())
+
+        if order_by:
+            reduced = F.pandas_udf(in_row_order, self.returns)(col(column), col(order_by))
+        else:
+            reduced = F.pandas_udf(in_any_order, self.returns)(col(column))
+        return df.groupBy(*cols(keys)).agg(reduced.alias(into))

@@ -5,7 +5,6 @@ a large group spans many tasks, and a value's rank is its rank in the block plus
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +29,11 @@ class Ranked(NamedTuple):
         """The aggregate that picks the group's value at a place."""
         return F.max(F.when((self.start <= place) & (place < self.end), self.value))
 
+    def copies_between(self, start: Column, end: Column) -> Column:
+        """How many of its copies take places `start` to `end - 1`; null if none does."""
+        copies = F.least(self.end, end) - F.greatest(self.start, start)
+        return F.when(copies > 0, copies)
+
 
 RankRule = Callable[[Ranked], Column]
 
@@ -56,20 +60,6 @@ def quantile(share: float) -> RankRule:
 median = quantile(0.5)
 
 
-def trimmed_mean(share: Fraction) -> RankRule:
-    """The mean after dropping this share of the values, rounded down, from each end."""
-    if not 0 <= share < Fraction(1, 2):
-        raise ValueError("Trim less than half from each end")
-
-    def rule(ranked: Ranked) -> Column:
-        dropped = F.floor(ranked.size * share.numerator / share.denominator)
-        copies = F.least(ranked.end, ranked.size - dropped) - F.greatest(ranked.start, dropped)
-        kept = F.when(copies > 0, copies)
-        return F.sum(ranked.value.cast("double") * kept) / F.sum(kept)
-
-    return rule
-
-
 def aggregate_ranked(
     df: DataFrame, keys: Sequence[str], column: str, rules: Mapping[str, RankRule], *, keep_missing_keys: bool = False
 ) -> DataFrame:

@@ -46,7 +46,7 @@ BILLING_LAYOUT = BandedReport(
 
 def with_amount(bills: DataFrame, *, finite_only: bool = False) -> DataFrame:
     """Add `amount`, the bill's amount as a number. Sums and means want it finite."""
-    return to_numeric(bills, "bill_amount", "amount", finite_only=finite_only)
+    return to_numeric(bills, "bill_amount", "amount", finite_only=finite_only, nan_as_null=True)
 
 
 def counted_bills(
@@ -63,7 +63,6 @@ def billing_report(
     bills: DataFrame, age_ranges: DataFrame, *, min_amount: float = MIN_AMOUNT, layout: BandedReport = BILLING_LAYOUT
 ) -> DataFrame:
     """Count bills per province, amount band and age group. Every row is a bill, even if it was sent before."""
-    bills = bind_columns(bills, BILL_COLUMNS)
     return layout.build(counted_bills(bills, age_ranges, min_amount=min_amount, layout=layout))
 
 

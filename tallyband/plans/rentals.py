@@ -44,7 +44,7 @@ RENTAL_LAYOUT = BandedReport(
 
 def with_payment(rentals: DataFrame, *, finite_only: bool = False) -> DataFrame:
     """Add `payment`, the monthly payment as a number. Sums and means want it finite."""
-    return to_numeric(rentals, PAYMENT_TEXT, "payment", finite_only=finite_only)
+    return to_numeric(rentals, PAYMENT_TEXT, "payment", finite_only=finite_only, nan_as_null=True)
 
 
 def counted_units(
@@ -157,5 +157,5 @@ def with_drop_reason(rentals: DataFrame, segments: DataFrame, *, min_payment: fl
         .when(F.col("market_place").isNull() | F.col("customer_site_id").isNull(), "missing_key")
         .when(~F.col("_reported"), "other_segment")
     )
-    matched = join(to_numeric(rentals, PAYMENT_TEXT, "_payment"), products, "product_code", "left")
+    matched = join(to_numeric(rentals, PAYMENT_TEXT, "_payment", nan_as_null=True), products, "product_code", "left")
     return matched.withColumn("reason", reason).drop("_payment", "_reported")

@@ -1,15 +1,12 @@
 """Queries that reduce each site, patient, hospital or marketplace to a few figures."""
 
-from fractions import Fraction
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import month_of
 from tallyband.functions.parsing import finite
 from tallyband.operators import (
-    GroupRule,
+    SortedRule,
     aggregate,
     aggregate_ranked,
     approx_distinct_rollup,
@@ -18,7 +15,7 @@ from tallyband.operators import (
     heavy_hitters,
     number_rows,
 )
-from tallyband.operators.ranks import median, trimmed_mean, value_count
+from tallyband.operators.ranks import Ranked, median, value_count
 from tallyband.plans.billing import MIN_AMOUNT, with_amount
 from tallyband.plans.rentals import with_payment
 from tallyband.queries import sql_parts as sql
@@ -217,15 +214,15 @@ PATIENT_EXTREME_BILLS_SQL = f"""
     FROM {sql.bills()} {_PER_PATIENT}"""
 
 
-def _mean_without_outer_tenths(values: pd.Series) -> float:
-    ordered = values.dropna().sort_values()
-    dropped = len(ordered) // 10
-    return ordered.iloc[dropped : len(ordered) - dropped].mean()
+def _mean_without_outer_tenths(amount: Ranked) -> Column:
+    dropped = F.floor(amount.size / 10)
+    kept = amount.copies_between(dropped, amount.size - dropped)
+    return F.sum(amount.value * kept) / F.sum(kept)
 
 
 def hospital_trimmed_means(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each hospital's mean amount without its lowest and highest tenth, by a rule written in Python."""
-    rule = GroupRule(_mean_without_outer_tenths, "double", by_rank=trimmed_mean(Fraction(1, 10)))
+    """Each hospital's mean amount without its lowest and highest tenth, by a rule of the caller's own."""
+    rule = SortedRule(_mean_without_outer_tenths, "double")
     return aggregate(_finite_bills(spark, sf_dir), _HOSPITAL, {"trimmed_mean": ("amount", rule)})
 
 

@@ -24,7 +24,7 @@ def inferred_type(text: Column) -> Column:
     A column without any value is a double.
     """
     fits = (
-        F.when(parse_whole_number(text).isNotNull(), _BIGINT | _DOUBLE)
+        F.when(parse_whole_number(text).isNotNull() & ~text.contains("."), _BIGINT | _DOUBLE)
         .when(text.rlike(NUMBER), _DOUBLE)
         .when(parse_boolean(text).isNotNull(), _BOOLEAN)
         .when(text.isNotNull(), 0)

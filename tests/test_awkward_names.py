@@ -28,7 +28,7 @@ def exported(df, g, h, x, n, out):
 
 
 def aggregated(df, g, h, x, n, out):
-    measures = {out: (x, "median"), f"{out}2": (x, "last"), f"{out}3": (x, op.GroupRule(len, "int"))}
+    measures = {out: (x, "median"), f"{out}2": (x, "last"), f"{out}3": (x, op.SeriesRule(len, "int"))}
     return op.aggregate(df, [g, h], measures, order_by=n, sort=True)
 
 
