@@ -20,6 +20,11 @@ def name_list(names: str | Iterable[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def unused_prefix(names: Iterable[str]) -> str:
+    """A run of underscores that begins none of the names, so that working columns named with it cannot clash."""
+    return "_" * (1 + max((len(name) - len(name.lstrip("_")) for name in names), default=0))
+
+
 def clean_name(name: str) -> str:
     """Replace each space and slash with an underscore. Nothing is trimmed and case stays."""
     return name.replace(" ", "_").replace("/", "_")

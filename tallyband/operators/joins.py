@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tallyband.functions.missing import type_of, value_of
-from tallyband.functions.names import col, cols, name_list, require_distinct
+from tallyband.functions.names import col, cols, name_list, require_distinct, unused_prefix
 from tallyband.operators.balance import hot_keys, is_small, pieces_of
 
 JOIN_KINDS = ("inner", "left", "right", "outer")
@@ -53,9 +53,11 @@ class _Sides:
         if types != [type_of(right, key) for key in keys]:
             types = [field.dataType for field in left.select(cols(keys)).union(right.select(cols(keys))).schema]
 
+        self.prefix = unused_prefix([*left.columns, *right.columns])
+
         def renamed(df: DataFrame, side: str, names: dict[str, str]) -> DataFrame:
             return df.select(
-                *(value_of(df, key).cast(types[i]).alias(f"_{side}_key_{i}") for i, key in enumerate(keys)),
+                *(value_of(df, key).cast(types[i]).alias(f"{self.prefix}{side}_{i}") for i, key in enumerate(keys)),
                 *(col(name).alias(new_name) for name, new_name in names.items()),
             )
 
@@ -64,8 +66,8 @@ class _Sides:
         self._key_number = {key.lower(): i for i, key in enumerate(keys)}
         self.left = renamed(left, "left", self._left_names)
         self.right = renamed(right, "right", self._right_names)
-        self.left_keys = [F.col(f"_left_key_{i}") for i in range(len(keys))]
-        self.right_keys = [F.col(f"_right_key_{i}") for i in range(len(keys))]
+        self.left_keys = [F.col(f"{self.prefix}left_{i}") for i in range(len(keys))]
+        self.right_keys = [F.col(f"{self.prefix}right_{i}") for i in range(len(keys))]
         self.equal_keys = reduce(
             and_, (a.eqNullSafe(b) if match_missing else a == b for a, b in zip(self.left_keys, self.right_keys))
         )
@@ -81,27 +83,54 @@ class _Sides:
         return joined.select(*map(left_column, self._left_columns), *cols(self._right_names.values()))
 
 
+def _own_piece(key_hash: Column, hot: dict[int, list[int]]) -> Column:
+    """Unlike a random number, a row's input partition stays the same when a lost task runs again."""
+    return F.spark_partition_id() % pieces_of(key_hash, hot)
+
+
+def _every_piece(key_hash: Column, hot: dict[int, list[int]]) -> Column:
+    return F.explode(F.sequence(F.lit(0), pieces_of(key_hash, hot) - 1))
+
+
 def _salted_join(sides: _Sides, how: str) -> DataFrame:
-    """Join by shuffling, with each hot key's left rows cut into pieces and its right rows copied to every piece."""
-    left_hash, right_hash = F.xxhash64(*sides.left_keys), F.xxhash64(*sides.right_keys)
-    hot = {} if sides.left.isStreaming else hot_keys(sides.left, left_hash)
-    if not hot:
+    """Join by shuffling. Where a key is hot, that side's rows are cut into pieces and the other side's are copied."""
+    if sides.left.isStreaming:
         return sides.left.join(sides.right, sides.equal_keys, how)
-    # Unlike a random number, a row's input partition stays the same when a lost task runs again.
-    left = sides.left.withColumn("_left_salt", F.spark_partition_id() % pieces_of(left_hash, hot))
-    right = sides.right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), pieces_of(right_hash, hot) - 1)))
-    return left.join(right, sides.equal_keys & (F.col("_left_salt") == F.col("_right_salt")), how)
+    left_hash, right_hash = F.xxhash64(*sides.left_keys), F.xxhash64(*sides.right_keys)
+    hot_left, hot_right = hot_keys(sides.left, left_hash), hot_keys(sides.right, right_hash)
+    left, right, condition = sides.left, sides.right, sides.equal_keys
+    left_piece, right_piece = f"{sides.prefix}left_piece", f"{sides.prefix}right_piece"
+    if hot_left:
+        left = left.withColumn(left_piece, _own_piece(left_hash, hot_left))
+        right = right.withColumn(f"{left_piece}_met", _every_piece(right_hash, hot_left))
+        condition &= F.col(left_piece) == F.col(f"{left_piece}_met")
+    if hot_right:
+        right = right.withColumn(right_piece, _own_piece(right_hash, hot_right))
+        left = left.withColumn(f"{right_piece}_met", _every_piece(left_hash, hot_right))
+        condition &= F.col(right_piece) == F.col(f"{right_piece}_met")
+    joined = left.join(right, condition, how)
+    if how == "left" and hot_right:
+        # No copy of a left row can tell whether another copy found a match, so these rows are found apart.
+        is_copied = pieces_of(left_hash, hot_right) > 1
+        cut_keys = sides.right.where(pieces_of(right_hash, hot_right) > 1).select(sides.right_keys).distinct()
+        unmatched = sides.left.where(is_copied).join(F.broadcast(cut_keys), sides.equal_keys, "anti")
+        matched = joined.where(~is_copied | F.col(right_piece).isNotNull())
+        return matched.unionByName(unmatched, allowMissingColumns=True)
+    return joined
 
 
 def _grid(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every left row with every right row, made by unfolding the small side in place, without a shuffle."""
+    """Every left row with every right row, without a shuffle.
+
+    A side that is measured small is unfolded in place. Otherwise each pair of partitions is a task of its own.
+    """
     left_names, right_names = _result_names(left, right, [])
     left, right = left.toDF(*left_names.values()), right.toDF(*right_names.values())
     for large, small in ((left, right), (right, left)):
         if is_small(small):
             small_rows = small.agg(F.collect_list(F.struct(*cols(small.columns)))).scalar()
             return large.select("*", F.inline(small_rows)).select(cols(left.columns + right.columns))
-    raise ValueError("A grid needs one small table; pairing every row of two large tables is refused")
+    return left.crossJoin(right.hint("shuffle_replicate_nl"))
 
 
 def join(
@@ -112,10 +141,10 @@ def join(
     *,
     match_missing: bool = True,
 ) -> DataFrame:
-    """Join facts (`left`), where one key may hold much of the table, to a lookup of any size (`right`).
+    """Join two tables of any size, in either of which one key may hold much of the rows.
 
     `how` is inner, left, right, outer or cross. Without `on`, the key is every column name the tables share.
-    The right table is measured first: a small one is broadcast, and otherwise hot keys are salted.
+    The right table is measured first: a small one is broadcast, and otherwise hot keys on both sides are salted.
     """
     if how == "cross":
         if on is not None:

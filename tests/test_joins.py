@@ -87,11 +87,13 @@ def test_a_grid_has_every_combination(table):
     assert join(left, table("w int"), how="cross").isEmpty()
 
 
-def test_a_grid_needs_one_small_side(spark, table):
-    large = spark.range(balance.BROADCAST_ROWS + 1)
-    assert join(table("v int", (1,), (2,)), large, how="cross").count() == 2 * large.count()
-    with pytest.raises(ValueError, match="one small table"):
-        join(large, large, how="cross")
+def test_a_grid_takes_sides_of_any_size(spark, table):
+    rows = balance.BROADCAST_ROWS + 1
+    large = spark.range(0, rows, 1, 3)
+    assert join(table("v int", (1,), (2,)), large, how="cross").count() == 2 * rows
+    grid = join(large, large, how="cross")
+    assert "Broadcast" not in plan_of(grid)
+    assert tuple(grid.agg(F.count("*"), F.count_if(F.col("id_x") == F.col("id_y"))).first()) == (rows**2, rows)
 
 
 def test_a_table_of_few_but_huge_rows_is_not_small(spark):
@@ -101,17 +103,28 @@ def test_a_table_of_few_but_huge_rows_is_not_small(spark):
     assert not balance.is_small(spark.range(9).select(F.array(huge).alias("texts")))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("facts_first", [True, False])
+def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, facts_first, how):
     rows = 600_000
-    key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 50_000)
+    key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.floor(F.col("id") / 2) % 50_000)
     facts = spark.range(0, rows, 1, 16).select(key.alias("k"))
-    joined = join(facts, spark.range(50_000).select(F.col("id").alias("k"), F.col("id").alias("v")), "k")
+    lookup = spark.range(50_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    joined = join(facts, lookup, "k", how) if facts_first else join(lookup, facts, "k", how)
     per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined)
     assert sum(per_task) == rows
     assert max(per_task) < rows / 3
 
 
+@pytest.mark.parametrize("match_missing", [True, False])
+def test_a_left_row_stays_once_if_its_key_only_hashes_like_a_hot_one(table, any_join, match_missing):
+    left = table("a string, b string", ("p", None), (None, "p"))
+    right = table("a string, b string, y int", *(("p", None, number) for number in range(3)))
+    matched = [("p", None, number) for number in range(3)] if match_missing else [("p", None, None)]
+    assert_rows(any_join(left, right, ["a", "b"], "left", match_missing=match_missing), [*matched, (None, "p", None)])
+
+
 def test_hot_keys_get_pieces_in_proportion_to_their_rows(spark, configure):
     partitions = 200
     configure("spark.sql.shuffle.partitions", str(partitions))
