@@ -9,18 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyband.functions.names import cols
 from tallyband.jobs import backfill, intake, loads, reports
+from tallyband.jobs.release import ReleaseLimits, release_billing_report
+from tallyband.plans.banded import LINE_NO
 from tallyband.queries import named_queries
 from tallyband.session import build_session
+from tallyband.sinks.merging import ROWS_PER_FILE
 from tallyband.sinks.workbooks import MAX_RECORDS, write_workbooks
 from tallyband.sources.catalog import SCHEMAS
-from tallyband.sources.inputs import read_table
+from tallyband.sources.inputs import Input, suffix_of
 from tallyband.streaming.billing import drop_resendings, keep_billing_report, keep_daily_totals
-from tallyband.streaming.intake import take_in_files
+from tallyband.streaming.intake import watch_folder
 from tallyband.streaming.rentals import keep_rental_report, raise_band_alerts
-from tallyband.streaming.runner import stream_folder, stream_parquet
+from tallyband.streaming.runner import stream_parquet
+
+logger = logging.getLogger(__name__)
 
 Handler = Callable[[SparkSession, Namespace], DataFrame]
 
+MERGED_TABLES = {"ledger": loads.bill_ledger, "site-units": loads.site_units_table}
+
+# The arguments that name input tables. A command with one of them takes the CSV options too.
+TABLE_ARGUMENTS = {"inputs", "--report", "rentals", "bills", "table", "lookup", "--lookup"}
+
 # For each streaming job: its function, the table whose schema the stream has, and whether it needs a lookup.
 STREAMS = {
     "rental-report": (keep_rental_report, "rentals", True),
@@ -31,25 +41,36 @@ STREAMS = {
 }
 
 
+def _input(path: str, args: Namespace) -> Input:
+    """A path with the CSV options of the command line, if it is CSV."""
+    options = dict(args.csv_option) | ({"multiLine": False} if args.split_csv else {})
+    return Input(path, options=options if suffix_of(path) == ".csv" else {})
+
+
+def _tables(spark: SparkSession, args: Namespace, *paths: str) -> list[DataFrame]:
+    return [_input(path, args).read(spark) for path in paths]
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build one report from its facts and lookup, and publish it."""
-    return reports.run_report(spark, args.report, args.inputs, args.output, workbooks=args.workbooks)
+    inputs = [_input(path, args) for path in args.inputs]
+    return reports.run_report(spark, args.report, inputs, args.output, workbooks=args.workbooks)
 
 
 def _report_from_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build one report from a drop folder, and publish it with workbooks."""
-    return reports.run_report_from_files(spark, args.report, args.folder, args.lookup, args.output)
+    return reports.run_report_from_files(spark, args.report, args.folder, _input(args.lookup, args), args.output)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run several reports under one name; repeat the command to resume after a stop."""
-    inputs = {name: paths for name, *paths in args.reports}
+    inputs = {name: [_input(path, args) for path in paths] for name, *paths in args.reports}
     return reports.run_reports(spark, inputs, args.output, args.run_name, workbooks=args.workbooks)
 
 
 def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring a report's latest copy back in step with its newest complete version."""
-    publisher = reports.report_publisher(spark, args.report, args.output, workbooks=args.workbooks)
+    publisher = reports.report_publisher(spark, args.report, args.output)
     publisher.recover()
     return publisher.read_latest()
 
@@ -71,13 +92,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split rentals into valid and quarantined ones."""
-    rentals, segments = read_table(spark, args.rentals), read_table(spark, args.lookup)
+    rentals, segments = _tables(spark, args, args.rentals, args.lookup)
     return intake.validate_rentals(rentals, segments, args.output).quarantined
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write one billing report per month, or rewrite a single month."""
-    bills, age_ranges = read_table(spark, args.bills), read_table(spark, args.lookup)
+    bills, age_ranges = _tables(spark, args, args.bills, args.lookup)
     if args.month:
         return backfill.rewrite_month(bills, age_ranges, args.output, args.month)
     return backfill.backfill_months(bills, age_ranges, args.output)
@@ -85,19 +106,34 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_rentals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a load of rentals into the stored unit counts."""
-    loads.merge_rental_load(read_table(spark, args.rentals), read_table(spark, args.lookup), args.load_no, args.output)
+    loads.merge_rental_load(*_tables(spark, args, args.rentals, args.lookup), args.load_no, args.output)
     return loads.site_units_table(spark, args.output).read()
 
 
 def _load_bills(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert a load of bills into the stored ledger."""
-    loads.upsert_bill_load(read_table(spark, args.bills), args.load_no, args.output)
+    loads.upsert_bill_load(*_tables(spark, args, args.bills), args.load_no, args.output)
     return loads.bill_ledger(spark, args.output).read()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the stored ledger or unit counts as files of key ranges, so that reading them is a plain scan."""
+    table = MERGED_TABLES[args.merged](spark, args.output)
+    for path in table.compact(args.rows_per_file):
+        logger.info("No longer used, and safe to remove once nobody reads it: %s", path)
+    return table.read()
+
+
+def _release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the billing report only if it is plausible beside its input and the last published one."""
+    inputs = [_input(path, args) for path in (args.bills, args.lookup)]
+    tables = reports.read_report_inputs(spark, reports.REPORTS["billing"], inputs)
+    return release_billing_report(*tables, args.output, ReleaseLimits(args.max_bad_percent, args.min_kept_percent))
+
+
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write any table as ordered xlsx workbooks, continuing in a further one when one is full."""
-    table, order = read_table(spark, args.table), [key.asc_nulls_last() for key in cols(args.order_by)]
+    (table,), order = _tables(spark, args, args.table), [key.asc_nulls_last() for key in cols(args.order_by)]
     return write_workbooks(table, args.output, order, group_by=args.group_by, records_per_book=args.records_per_book)
 
 
@@ -106,14 +142,14 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job, table, needs_lookup = STREAMS[args.job]
     if needs_lookup != bool(args.lookup):
         raise SystemExit(f"{args.job} {'needs' if needs_lookup else 'takes no'} --lookup")
-    lookups = [read_table(spark, args.lookup)] if needs_lookup else []
+    lookups = _tables(spark, args, args.lookup) if needs_lookup else []
     return job(stream_parquet(spark, args.folder, SCHEMAS[table]), *lookups, args.output, every=args.every)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the records of a drop folder's new files to a table."""
     fields = reports.REPORTS[args.report].file_fields
-    return take_in_files(stream_folder(spark, args.folder), fields, args.output, every=args.every)
+    return watch_folder(spark, args.folder, fields, args.output, every=args.every)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -144,6 +180,18 @@ def build_parser() -> ArgumentParser:
             "metavar": ("NAME", "FACTS", "LOOKUP"),
         },
         "--workbooks": {"action": "store_true", "help": "deliver each copy as xlsx too"},
+        "--split-csv": {"action": "store_true", "help": "let many tasks share a CSV file without line breaks in cells"},
+        "--csv-option": {
+            "nargs": 2,
+            "action": "append",
+            "default": [],
+            "metavar": ("NAME", "VALUE"),
+            "help": "one of Spark's CSV options, such as sep or encoding",
+        },
+        "merged": {"choices": list(MERGED_TABLES)},
+        "--rows-per-file": {"type": int, "default": ROWS_PER_FILE},
+        "--max-bad-percent": {"type": int, "default": ReleaseLimits.max_bad_percent},
+        "--min-kept-percent": {"type": int, "default": ReleaseLimits.min_kept_percent},
         "--month": {"type": _month, "metavar": "YYYY-MM"},
         "--load-no": {"type": int, "required": True, "help": "a load with a number seen before is skipped"},
         "--order-by": {"nargs": "+", "required": True, "metavar": "COLUMN"},
@@ -160,13 +208,15 @@ def build_parser() -> ArgumentParser:
         texts = {"help": handler.__doc__, "description": handler.__doc__, "epilog": epilog}
         subparser = commands.add_parser(name, formatter_class=RawDescriptionHelpFormatter, **texts)
         subparser.set_defaults(handler=handler)
-        for argument in (*names, "--output", "--show"):
+        csv_options = ("--split-csv", "--csv-option") if TABLE_ARGUMENTS & set(names) else ()
+        for argument in (*names, *csv_options, "--output", "--show"):
             subparser.add_argument(argument, **arguments.get(argument, {}))
 
     command("report", _report, "report", "inputs", "--workbooks")
     command("report-from-files", _report_from_files, "report", "folder", "lookup")
     command("run", _run, "run_name", "--report", "--workbooks")
-    command("recover", _recover, "report", "--workbooks")
+    command("release", _release, "bills", "lookup", "--max-bad-percent", "--min-kept-percent")
+    command("recover", _recover, "report")
     command("changes", _changes, "report")
     command("audit", _audit, "report", "folder")
     command("ingest", _ingest, "report", "folder")
@@ -174,6 +224,7 @@ def build_parser() -> ArgumentParser:
     command("backfill", _backfill, "bills", "lookup", "--month")
     command("load-rentals", _load_rentals, "rentals", "lookup", "--load-no")
     command("load-bills", _load_bills, "bills", "--load-no")
+    command("compact", _compact, "merged", "--rows-per-file")
     command("export", _export, "table", "--order-by", "--group-by", "--records-per-book")
     command("stream", _stream, "job", "folder", "--lookup", "--every")
     command("watch", _watch, "report", "folder", "--every")
@@ -188,4 +239,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyband").setLevel(logging.INFO)
     result = args.handler(build_session(), args)
     if args.show:
-        result.show(args.show, truncate=40)
+        (result.orderBy(LINE_NO) if result.columns[0] == LINE_NO else result).show(args.show, truncate=40)

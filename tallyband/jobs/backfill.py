@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.dates import is_before
+from tallyband.operators import conform
 from tallyband.plans.billing import monthly_reports
 from tallyband.sinks.tables import replace_partition, replace_partitions
 
 TABLE = "monthly_billing"
 MONTH = "billing_month"
 
+_TIMES = {"billed_at": "timestamp_ntz"}
+
 
 def backfill_months(bills: DataFrame, age_ranges: DataFrame, output: str) -> DataFrame:
     """Write the report of every month found in `bills`, leave other stored months alone, and return the table."""
-    reports = monthly_reports(bills, age_ranges)
+    reports = monthly_reports(conform(bills, _TIMES), age_ranges)
     return replace_partitions(reports, output, TABLE, MONTH).select(reports.columns)
 
 
@@ -23,6 +26,6 @@ def rewrite_month(bills: DataFrame, age_ranges: DataFrame, output: str, month: d
     """Replace one month's report, emptying it if none of its bills count any more, and return its lines."""
     start = month.replace(day=1)
     end = (start + timedelta(days=31)).replace(day=1)
-    billed_at = F.col("billed_at")
+    bills, billed_at = conform(bills, _TIMES), F.col("billed_at")
     own_bills = bills.where(~is_before(billed_at, start.isoformat()) & is_before(billed_at, end.isoformat()))
     return replace_partition(monthly_reports(own_bills, age_ranges), output, TABLE, MONTH, start)

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from tallyband.functions.dates import month_of
 from tallyband.plans.file_audits import intake_audit
 from tallyband.plans.rentals import with_drop_reason
-from tallyband.sinks.tables import replace_table
-from tallyband.sources.deliveries import Field, read_deliveries
+from tallyband.sinks.tables import replace_table, replacing, split_off
+from tallyband.sources.decoding import format_of
+from tallyband.sources.deliveries import ACCEPTED, Field, read_deliveries
 from tallyband.sources.folders import files_from
+from tallyband.storage import Location
+
+_FILE_COLUMNS = ("file_name", "format", "arrived_at")
 
 
 class Validated(NamedTuple):
@@ -31,13 +35,21 @@ def ingest_folder(spark: SparkSession, folder: str | DataFrame, fields: Sequence
 
     Files that are not accepted are listed, with reasons, in `rejected_files`. A rerun replaces both tables.
     """
-    with read_deliveries(spark, folder, fields).cached() as deliveries:
-        replace_table(deliveries.rejected(), output, "rejected_files")
-        records = deliveries.records("file_name", "format", "arrived_at")
-        monthly = records.withColumn("arrival_month", month_of(F.col("arrived_at")))
+    rows = read_deliveries(spark, folder, fields).records(*_FILE_COLUMNS, "status", "reason", with_rejected=True)
+    rows = rows.withColumn("arrival_month", F.when(F.col("status") == ACCEPTED, month_of(F.col("arrived_at"))))
+    records, root = rows.drop("status", "reason"), Location(spark, output)
+    # One write sorts the rows by status, so no file is decoded twice or cached. A rejected file's format follows from
+    # its name, so that column carries the reason and the records need none for it.
+    both = rows.withColumn("format", F.coalesce("reason", "format")).drop("reason")
+    with root.workspace() as written, replacing(root, "records") as draft:
         # Rebalancing merges the many small inputs of a month into few files, and splits a month that is too large.
-        balanced = monthly.hint("rebalance", "arrival_month")
-        return replace_table(balanced, output, "records", partition_by=["arrival_month"])
+        balanced = both.hint("rebalance", "status", "arrival_month")
+        balanced.write.mode("append").partitionBy("status", "arrival_month").parquet(written.path)
+        split_off(written, f"status={ACCEPTED}", draft, like=records)
+        file_format, reason = format_of(F.col("file_name")).alias("format"), F.col("format").alias("reason")
+        rejected = written.read_parquet(both.schema).select("file_name", file_format, "status", reason)
+        replace_table(rejected, output, "rejected_files")
+    return (root / "records").read_parquet(records.schema)
 
 
 def validate_rentals(rentals: DataFrame, segments: DataFrame, output: str) -> Validated:
@@ -45,10 +57,17 @@ def validate_rentals(rentals: DataFrame, segments: DataFrame, output: str) -> Va
 
     Quarantined are the rows that the rental report would silently drop; each keeps its columns and gets a `reason`.
     """
-    checked, is_valid = with_drop_reason(rentals, segments), F.col("reason").isNull()
-    valid = replace_table(checked.where(is_valid).drop("reason"), output, "valid_rentals")
-    quarantined = replace_table(checked.where(~is_valid), output, "quarantined_rentals")
-    read, stored = rentals.count(), valid.select().union(quarantined.select()).count()
-    if read != stored:
-        raise RuntimeError(f"Read {read} rentals but stored {stored}; did the input change during the run?")
-    return Validated(valid, quarantined)
+    checked, root = with_drop_reason(rentals, segments), Location(rentals.sparkSession, output)
+    passed = checked.drop("reason")
+    with replacing(root, "valid_rentals") as valid, replacing(root, "quarantined_rentals") as quarantined:
+        checked.fillna({"reason": "none"}).write.partitionBy("reason").parquet(quarantined.path)
+        read, stored = rentals.count(), quarantined.read_parquet(checked.schema).count()
+        if read != stored:
+            raise RuntimeError(f"Read {read} rentals but stored {stored}; did the input change during the run?")
+        split_off(quarantined, "reason=none", valid, like=passed)
+        if not any(name.startswith("reason=") for name in quarantined.children()):
+            quarantined.store(checked.limit(0))
+    return Validated(
+        (root / "valid_rentals").read_parquet(passed.schema),
+        (root / "quarantined_rentals").read_parquet(checked.schema),
+    )

@@ -3,12 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyband.operators import latest_per_key
+from tallyband.operators import conform, latest_per_key
 from tallyband.plans.billing import SENDING_ORDER, with_amount
 from tallyband.plans.rentals import SITE_KEYS, UNIT_BANDS, counted_units
 from tallyband.sinks.merging import MergedTable
 from tallyband.sinks.tables import replace_partition
 
+SITE_UNITS_SCHEMA = (
+    "market_place string, customer_site_id bigint, segment string, unit_count bigint, category string, last_load int"
+)
+LEDGER_SCHEMA = (
+    "bill_id bigint, row_no bigint, patient_id bigint, province string, amount double, received_at timestamp_ntz, "
+    "times_sent bigint"
+)
+
+_SITE_TYPES = {"market_place": "string", "customer_site_id": "bigint"}
+_SENDING_TYPES = {
+    "bill_id": "bigint",
+    "row_no": "bigint",
+    "patient_id": "bigint",
+    "province": "string",
+    "bill_amount": "string",
+    "received_at": "timestamp_ntz",
+}
+
 
 def _add_units(rows: DataFrame) -> DataFrame:
     units = F.sum("unit_count")
@@ -19,12 +37,13 @@ def _add_units(rows: DataFrame) -> DataFrame:
 
 def site_units_table(spark: SparkSession, output: str) -> MergedTable:
     """The unit count and band of each site behind the rental report, with the last load that added to it."""
-    return MergedTable(spark, f"{output}/site_units", SITE_KEYS, _add_units)
+    return MergedTable(spark, f"{output}/site_units", SITE_UNITS_SCHEMA, SITE_KEYS, _add_units)
 
 
 def merge_rental_load(rentals: DataFrame, segments: DataFrame, load_no: int, output: str) -> bool:
     """Add a load of rentals to the stored unit counts. A replayed load changes nothing and gives False."""
-    units = counted_units(rentals, segments).withColumns({"unit_count": F.lit(1), "last_load": F.lit(load_no)})
+    units = counted_units(conform(rentals, _SITE_TYPES), segments)
+    units = units.withColumns({"unit_count": F.lit(1), "last_load": F.lit(load_no)})
     return site_units_table(rentals.sparkSession, output).merge(str(load_no), units)
 
 
@@ -34,18 +53,19 @@ def _keep_current_sending(rows: DataFrame) -> DataFrame:
 
 def bill_ledger(spark: SparkSession, output: str) -> MergedTable:
     """The current sending of each bill, and how often the bill was sent. The order of loads does not matter."""
-    return MergedTable(spark, f"{output}/ledger", ["bill_id"], _keep_current_sending)
+    return MergedTable(spark, f"{output}/ledger", LEDGER_SCHEMA, ["bill_id"], _keep_current_sending)
 
 
 def upsert_bill_load(bills: DataFrame, load_no: int, output: str) -> bool:
     """Upsert a load of bills into the ledger. A replayed load changes nothing and gives False.
 
-    Rows without a `bill_id` go to the load's own partition of the table `bills_without_id`.
+    Rows without a `bill_id` go to the load's own partition of the table `bills_without_id`. An id or a time that
+    cannot be read fails the load, as it would decide wrongly which sending is current.
     """
     ledger = bill_ledger(bills.sparkSession, output)
     if str(load_no) in ledger.applied_loads():
         return False
-    has_id = F.col("bill_id").isNotNull()
+    bills, has_id = conform(bills, _SENDING_TYPES), F.col("bill_id").isNotNull()
     replace_partition(bills.where(~has_id), output, "bills_without_id", "load_no", load_no)
     sendings = with_amount(bills.where(has_id)).select(
         "bill_id", "row_no", "patient_id", "province", "amount", "received_at", F.lit(1).alias("times_sent")

@@ -6,22 +6,26 @@ Each report is published in a folder of its own name inside the output folder.
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tallyband.functions.missing import type_of, value_of
+from tallyband.functions.parsing import plain_id
+from tallyband.operators import bind_columns
 from tallyband.operators.pivots import ROW_TOTAL
 from tallyband.plans.banded import LINE_NO, BandedReport
-from tallyband.plans.billing import BILLING_LAYOUT, billing_report
-from tallyband.plans.rentals import RENTAL_LAYOUT, rental_report
+from tallyband.plans.billing import BILLING_LAYOUT, COUNTED_COLUMNS, billing_report
+from tallyband.plans.rentals import RENTAL_COLUMNS, RENTAL_LAYOUT, rental_report
 from tallyband.sinks.publishing import Clock, Publisher, utc_now
 from tallyband.sinks.tables import replace_table
 from tallyband.sinks.workbooks import write_numbered
 from tallyband.sources.catalog import BILL_FIELDS, RENTAL_FIELDS
 from tallyband.sources.deliveries import Field, read_deliveries
-from tallyband.sources.inputs import read_inputs, read_table
+from tallyband.sources.inputs import Input, distinct_inputs, read_inputs, suffix_of
 from tallyband.storage import Location
 
 logger = logging.getLogger(__name__)
@@ -37,16 +41,25 @@ RUN_LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is built from its facts and lookup, how it is laid out, and what its delivered files hold."""
+    """How a report is built from its facts and lookup, how it is laid out, and what its delivered files hold.
+
+    It reads the `used` columns of its facts, and joins them to the lookup by `lookup_key`.
+    """
 
     build: Callable[[DataFrame, DataFrame], DataFrame]
     layout: BandedReport
     file_fields: Sequence[Field]
+    used: Sequence[str]
+    lookup_key: str
+
+    @property
+    def needed(self) -> list[Field]:
+        return [field for field in self.file_fields if field.needed]
 
 
 REPORTS = {
-    "rental": Report(rental_report, RENTAL_LAYOUT, RENTAL_FIELDS),
-    "billing": Report(billing_report, BILLING_LAYOUT, BILL_FIELDS),
+    "rental": Report(rental_report, RENTAL_LAYOUT, RENTAL_FIELDS, RENTAL_COLUMNS, "product_code"),
+    "billing": Report(billing_report, BILLING_LAYOUT, BILL_FIELDS, COUNTED_COLUMNS, "age_range_id"),
 }
 
 
@@ -67,17 +80,35 @@ def report_publisher(
     return Publisher(spark, f"{output}/{name}", clock=clock, attach=_attach_workbooks if workbooks else None)
 
 
-def _facts_and_lookup(spark: SparkSession, inputs: Sequence[str], folder: str) -> list[DataFrame]:
-    tables = list(read_inputs(spark, inputs, folder).values())
-    if len(tables) < 2:
+def read_report_inputs(
+    spark: SparkSession, report: Report, inputs: Sequence[str | Input], folder: str = ""
+) -> tuple[DataFrame, DataFrame]:
+    """A report's facts and its lookup. Facts that lack a needed column are refused.
+
+    Facts in CSV or xlsx without declared types are read as text, so no pass is spent on inference. Their ids compare
+    as whole numbers where they are such, and so does their lookup key if the lookup holds it as a number.
+    """
+    given = distinct_inputs(inputs)
+    if len(given) < 2:
         raise ValueError("A report needs two different inputs: its facts, then its lookup")
-    return tables[:2]
+    names, key = [field.name for field in report.needed], report.lookup_key
+    is_text = not given[0].types and suffix_of(given[0].path) != ".parquet"
+    facts = (replace(given[0], types=dict.fromkeys(names, "string")) if is_text else given[0]).read(spark, folder)
+    facts, lookup = bind_columns(facts, names), bind_columns(given[1].read(spark, folder), [key])
+    if not is_text:
+        return facts, lookup
+    ids = {field.name for field in report.needed if field.type == "bigint"} - {key}
+    if type_of(lookup, key) != StringType():
+        number, whole = value_of(lookup, key), value_of(lookup, key).try_cast("bigint")
+        as_text = F.when(whole == number, whole.cast("string")).otherwise(number.cast("string"))
+        lookup, ids = lookup.withColumn(key, as_text), ids | {key}
+    return facts.withColumns({name: plain_id(F.col(name)) for name in ids}), lookup
 
 
 def run_report(
     spark: SparkSession,
     name: str,
-    inputs: Sequence[str],
+    inputs: Sequence[str | Input],
     output: str,
     *,
     input_folder: str = "",
@@ -86,28 +117,29 @@ def run_report(
 ) -> DataFrame:
     """Build a report from CSV, xlsx or Parquet inputs, facts first and lookup second, and publish it.
 
-    Returns the lines of the latest copy in order.
+    Returns the lines of the latest copy, whose order is that of their `line_no`.
     """
-    report = report_named(name).build(*_facts_and_lookup(spark, inputs, input_folder))
+    report = report_named(name)
+    lines = report.build(*read_report_inputs(spark, report, inputs, input_folder))
     publisher = report_publisher(spark, name, output, workbooks=workbooks, clock=clock)
-    publisher.publish(report)
-    return publisher.read_latest().orderBy(LINE_NO)
+    publisher.publish(lines)
+    return publisher.read_latest()
 
 
 def run_report_from_files(
-    spark: SparkSession, name: str, folder: str | DataFrame, lookup: str, output: str, *, clock: Clock = utc_now
+    spark: SparkSession, name: str, folder: str | DataFrame, lookup: str | Input, output: str, *, clock: Clock = utc_now
 ) -> DataFrame:
     """Build a report from all accepted files of a drop folder, and publish it as tables and as workbooks.
 
     The other files are listed, with reasons, in the table `rejected_files` beside the report's copies.
-    Returns the lines of the latest copy in order.
+    Returns the lines of the latest copy, whose order is that of their `line_no`.
     """
-    report = report_named(name)
+    report, (labels,) = report_named(name), read_inputs(spark, [lookup]).values()
     publisher = report_publisher(spark, name, output, workbooks=True, clock=clock)
-    with read_deliveries(spark, folder, report.file_fields).cached() as deliveries:
+    with read_deliveries(spark, folder, report.file_fields).select(report.used).cached() as deliveries:
         replace_table(deliveries.rejected(), publisher.output.path, "rejected_files")
-        publisher.publish(report.build(deliveries.records(), read_table(spark, lookup)))
-    return publisher.read_latest().orderBy(LINE_NO)
+        publisher.publish(report.build(deliveries.records(), labels))
+    return publisher.read_latest()
 
 
 def latest_changes(spark: SparkSession, name: str, output: str) -> DataFrame:
@@ -137,7 +169,7 @@ def _publish_once(report: Report, tables: Sequence[DataFrame], publisher: Publis
 
 def run_reports(
     spark: SparkSession,
-    inputs: Mapping[str, Sequence[str]],
+    inputs: Mapping[str, Sequence[str | Input]],
     output: str,
     run_name: str,
     *,
@@ -159,7 +191,7 @@ def run_reports(
         if entry.exists():
             logger.info("Skipping the %s report, which run %r has finished before", name, run_name)
             continue
-        tables = _facts_and_lookup(spark, inputs[name], input_folder)
+        tables = read_report_inputs(spark, report, inputs[name], input_folder)
         publisher = report_publisher(spark, name, output, workbooks=workbooks, clock=clock)
         entry.create_text(json.dumps({"report": name, **_publish_once(report, tables, publisher, run_name)}))
     return spark.read.schema(RUN_LOG_SCHEMA).option("pathGlobFilter", "*.json").json(log.path)

@@ -8,14 +8,15 @@ A walk's `head` is the last node it reached, `next` that node's parent (null onc
 number of steps, and `lowest` the least parent it met.
 """
 
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyband.functions.names import col
 from tallyband.operators.joins import join
-from tallyband.storage import stage_table
+from tallyband.storage import Passes, stage_table
 
 # A walk is a handful of numbers, so this many stay within about 10 MB.
 BROADCAST_WALKS = 200_000
@@ -62,11 +63,15 @@ def _run_walks(links: DataFrame, link_count: int) -> _Outcome:
     has_ended = F.col("next").isNull()
     walks = links.selectExpr("node", "parent", "node AS head", "parent AS next", "0L AS depth", "parent AS lowest")
     ended, rests, most_rests = walks.where(has_ended), _as_rests(walks), link_count
+    passes = Passes(links.sparkSession)
     while True:
-        extended = stage_table(_extend(walks.where(~has_ended), rests, most_rests <= BROADCAST_WALKS))
-        size, going, changed = extended.agg(F.count("*"), F.count("next"), F.count_if("changed")).first()
+        longer, progress = _extend(walks.where(~has_ended), rests, most_rests <= BROADCAST_WALKS), Observation()
+        figures = F.count("*").alias("size"), F.count("next").alias("going"), F.count_if("changed").alias("changed")
+        extended = passes.stage(longer.observe(progress, *figures))
+        size, going, changed = itemgetter("size", "going", "changed")(progress.get)
         walks = extended.select(walks.columns)
-        ended = ended.unionByName(walks.where(has_ended))
+        if going < size:
+            ended = ended.unionByName(stage_table(walks.where(has_ended)))
         if not going or not changed:
             return _Outcome(ended, walks.where(~has_ended), going)
         # Of the walks that ended earlier, the next pass can only meet those that this one appended.

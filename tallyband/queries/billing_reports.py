@@ -9,7 +9,7 @@ from tallyband.jobs.reports import latest_changes, report_publisher, run_report
 from tallyband.plans import billing, sales
 from tallyband.plans.banded import LINE_NO
 from tallyband.queries import sql_parts as sql
-from tallyband.sources.catalog import load_tables, table_path
+from tallyband.sources.catalog import load_tables, table_inputs
 from tallyband.storage import scratch_folder
 
 _HEADINGS = ("Province", "Bill_Amt_Cat")
@@ -17,7 +17,7 @@ _HEADINGS = ("Province", "Bill_Amt_Cat")
 
 def published_billing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bills by province, amount band and age group, with totals, as read back after publishing."""
-    inputs = [table_path(sf_dir, "bills"), table_path(sf_dir, "age_ranges")]
+    inputs = table_inputs(sf_dir, "bills", "age_ranges")
     return run_report(spark, "billing", inputs, scratch_folder(spark))
 
 

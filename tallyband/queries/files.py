@@ -1,6 +1,7 @@
 """Queries over the two drop folders, whose files the data folder holds as tables of names and bytes."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,44 +11,45 @@ from tallyband.jobs.reports import run_report_from_files
 from tallyband.plans.billing import BILL_COLUMNS
 from tallyband.plans.file_audits import header_spellings
 from tallyband.plans.rentals import PAYMENT_TEXT
-from tallyband.sources.catalog import BILL_FIELDS, LEGACY_EXPORT, RENTAL_FIELDS, load_files, table_path
-from tallyband.sources.deliveries import read_deliveries
+from tallyband.sources.catalog import BILL_FIELDS, LEGACY_EXPORT, RENTAL_FIELDS, load_files, table_inputs
+from tallyband.sources.deliveries import Deliveries, read_deliveries
 from tallyband.sources.inference import infer_file_types
 from tallyband.storage import scratch_folder
 
 
-def _rental_records(spark: SparkSession, sf_dir: str, formats: Sequence[str] | None, *keep: str) -> DataFrame:
-    deliveries = read_deliveries(spark, load_files(spark, sf_dir, "rental_files"), RENTAL_FIELDS, formats=formats)
-    return deliveries.records("file_name", *keep).withColumnRenamed(PAYMENT_TEXT, "payment_text")
+def _rental_files(spark: SparkSession, sf_dir: str, formats: Sequence[str] | None = None) -> Deliveries:
+    fields = [replace(field, name="payment_text") if field.name == PAYMENT_TEXT else field for field in RENTAL_FIELDS]
+    return read_deliveries(spark, load_files(spark, sf_dir, "rental_files"), fields, formats=formats)
 
 
 def rental_csv_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all accepted rental CSV files, each file read by its own header."""
-    return _rental_records(spark, sf_dir, ["csv"])
+    return _rental_files(spark, sf_dir, ["csv"]).records("file_name")
 
 
 def rental_parquet_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all accepted rental Parquet files, of which only some state `auto_renew`."""
-    return _rental_records(spark, sf_dir, ["parquet"]).drop("start_date", "remark")
+    wanted = ["market_place", "customer_site_id", "product_code", "payment_text", "auto_renew"]
+    return _rental_files(spark, sf_dir, ["parquet"]).select(wanted).records("file_name")
 
 
 def rental_file_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all accepted rental files in any format, each read by the reader for its suffix."""
-    return _rental_records(spark, sf_dir, None, "format")
+    return _rental_files(spark, sf_dir).records("file_name", "format")
 
 
 def bill_workbook_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records on the first sheet of all accepted billing workbooks, with their row on the sheet."""
     books = read_deliveries(spark, load_files(spark, sf_dir, "bill_files"), BILL_FIELDS, formats=["xlsx"])
-    records = books.records("file_name", "file_row").drop("stay_days")
+    records = books.select([*BILL_COLUMNS, "insured", "ward_note"]).records("file_name", "file_row")
     return records.withColumnsRenamed({"file_row": "sheet_row", "bill_amount": "amount"})
 
 
 def legacy_bill_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of the billing exports in `legacy/`, which need reader options of their own."""
     files = load_files(spark, sf_dir, "bill_files").where(F.col("file_name").startswith("legacy/"))
-    records = read_deliveries(spark, files, BILL_FIELDS, options=LEGACY_EXPORT).records("file_name")
-    return records.select("file_name", *BILL_COLUMNS).withColumnRenamed("bill_amount", "amount")
+    exports = read_deliveries(spark, files, BILL_FIELDS, options=LEGACY_EXPORT).select(BILL_COLUMNS)
+    return exports.records("file_name").withColumnRenamed("bill_amount", "amount")
 
 
 def bill_csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,11 +78,11 @@ def ingested_bills(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delivered_rentals_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rental report from the drop folder, as read back after publishing it with workbooks."""
-    files, lookup = load_files(spark, sf_dir, "rental_files"), table_path(sf_dir, "product_segments")
+    files, (lookup,) = load_files(spark, sf_dir, "rental_files"), table_inputs(sf_dir, "product_segments")
     return run_report_from_files(spark, "rental", files, lookup, scratch_folder(spark))
 
 
 def delivered_bills_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The billing report from the drop folder, as read back after publishing it with workbooks."""
-    files, lookup = load_files(spark, sf_dir, "bill_files"), table_path(sf_dir, "age_ranges")
+    files, (lookup,) = load_files(spark, sf_dir, "bill_files"), table_inputs(sf_dir, "age_ranges")
     return run_report_from_files(spark, "billing", files, lookup, scratch_folder(spark))

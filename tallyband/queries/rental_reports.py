@@ -10,13 +10,13 @@ from tallyband.plans import rentals, sales
 from tallyband.plans.banded import LINE_NO
 from tallyband.queries import sql_parts as sql
 from tallyband.queries.audits import MARKETPLACE_SPELLINGS_SQL
-from tallyband.sources.catalog import load_table, load_tables, table_path
+from tallyband.sources.catalog import load_table, load_tables, table_inputs
 from tallyband.storage import scratch_folder
 
 
 def published_rental_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sites by marketplace, unit band and product segment, with totals, as read back after publishing."""
-    inputs = [table_path(sf_dir, "rentals"), table_path(sf_dir, "product_segments")]
+    inputs = table_inputs(sf_dir, "rentals", "product_segments")
     return run_report(spark, "rental", inputs, scratch_folder(spark))
 
 

@@ -1,31 +1,42 @@
 """A keyed Parquet table that takes named loads, each exactly once.
 
-A load rewrites only the files that hold one of its keys. It writes new files and then a small commit that
-lists the table's files and the loads applied. Until that commit exists, readers see the previous table.
-Rewritten files each hold one range of keys, so loads that keep to recent keys leave the older files alone.
+A load is reduced to one row per key and stored as a part of its own, so it costs what the load costs, however large
+the table is. Readers combine the parts, and `compact` makes one of them again. Each step writes its data and then a
+small commit that names the parts and the loads applied. Until that commit exists, readers see the previous table.
 """
 
 import json
 import logging
-import uuid
+import math
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyband.functions.names import col, cols
-from tallyband.storage import Location, stage_table
+from tallyband.storage import Location, remove_own_folder, stage_table, staging_scope
 
 logger = logging.getLogger(__name__)
 
+ROWS_PER_FILE = 5_000_000
 
-class MergedTable:
-    """`combine` reduces rows to one per key, such as by summing, and must accept its own results as rows."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
+class MergedTable:
+    """`combine` reduces rows to one per key, such as by summing, and must accept its own results as rows.
+
+    Whatever a load's column types are, its combined rows are stored with those of `schema`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ):
         self.spark = spark
+        self.schema = StructType.fromDDL(schema)
         self.keys = keys
         self.combine = combine
         self._data = Location(spark, path) / "data"
@@ -37,50 +48,54 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
-        commit = self._last_commit()
-        if not commit["loads"]:
-            raise FileNotFoundError(f"No load has been committed in {self._commits.path}")
-        return self._scan(commit["files"], StructType.fromJson(commit["schema"]))
+        return self._rows(self._last_commit())
 
     def merge(self, load_name: str, rows: DataFrame) -> bool:
         """Update known keys and insert new ones. A load that was applied before changes nothing and gives False.
 
-        Of two loads that run at the same time, the one that commits second fails and can be run again.
+        Of two steps that run at the same time, the one that commits second fails and can be run again.
         """
         commit = self._last_commit()
         if load_name in commit["loads"]:
             logger.info("Skipping load %r, which was applied before", load_name)
             return False
-        merged, touched = self.combine(rows), []
-        if commit["files"]:
-            schema = StructType.fromJson(commit["schema"])
-            merged = stage_table(merged.select(*(col(field.name).cast(field.dataType) for field in schema)))
-            touched = self._files_sharing_a_key(self._scan(commit["files"], schema), merged)
-            if touched:
-                # Each side has one row per key by now, so no key is hot.
-                both = merged.unionByName(self._scan(touched, schema))
-                merged = self.combine(both.repartitionByRange(*cols(self.keys)))
-
-        attempt = uuid.uuid4().hex
-        merged.write.parquet((self._data / attempt).path)
-        written = [f"{attempt}/{name}" for name in (self._data / attempt).children() if name.endswith(".parquet")]
-        loads = [*commit["loads"], load_name]
-        files = sorted({*commit["files"], *written}.difference(touched))
-        content = json.dumps({"loads": loads, "files": files, "schema": merged.schema.jsonValue()})
-        (self._commits / f"{len(loads):010d}.json").create_text(content)
-        logger.info("Applied load %r, rewriting %d of %d files", load_name, len(touched), len(commit["files"]))
+        part = self._data.make_own_folder()
+        self._combined(rows).write.mode("append").parquet(part.path)
+        self._commit_after(commit, loads=[*commit["loads"], load_name], parts=[*commit["parts"], part.name])
+        logger.info("Applied load %r as part %d", load_name, len(commit["parts"]) + 1)
         return True
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+        """Rewrite the table as one part, whose files each hold one range of keys. No row changes.
+
+        Superseded parts that this run wrote are removed. The paths of those from other runs are returned, for their
+        owner to remove once nobody reads them any more.
+        """
+        if rows_per_file < 1:
+            raise ValueError("A file must hold at least one row")
+        commit = self._last_commit()
+        with staging_scope():
+            rows = stage_table(self._rows(commit))
+            part, files = self._data.make_own_folder(), math.ceil(rows.count() / rows_per_file)
+            if files:
+                ranges = rows.repartitionByRange(files, *cols(self.keys)).sortWithinPartitions(*cols(self.keys))
+                ranges.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(part.path)
+        self._commit_after(commit, parts=[part.name])
+        return [(self._data / name).path for name in commit["parts"] if not remove_own_folder(name, self._data)]
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows).select(*(col(field.name).cast(field.dataType) for field in self.schema))
+
+    def _rows(self, commit: dict) -> DataFrame:
+        if not commit["parts"]:
+            raise FileNotFoundError(f"No load has been committed in {self._commits.path}")
+        stored = self.spark.read.schema(self.schema).parquet(*((self._data / name).path for name in commit["parts"]))
+        return self._combined(stored) if len(commit["parts"]) > 1 else stored
+
     def _last_commit(self) -> dict:
         names = [name for name in self._commits.children() if name.endswith(".json")]
-        return json.loads((self._commits / names[-1]).read_text()) if names else {"loads": [], "files": []}
-
-    def _scan(self, files: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*((self._data / name).path for name in files))
+        return json.loads((self._commits / names[-1]).read_text()) if names else {"number": 0, "loads": [], "parts": []}
 
-    def _files_sharing_a_key(self, stored: DataFrame, rows: DataFrame) -> list[str]:
-        """Compare hashes, to shuffle eight bytes per key. A false match costs only one needless rewrite."""
-        key = F.xxhash64(*cols(self.keys)).alias("key")
-        located = stored.select(key, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
-        files = located.join(rows.select(key), "key", "semi").select("file").distinct()
-        return [unquote(name) for (name,) in files.collect()]
+    def _commit_after(self, commit: dict, **changes: list[str]) -> None:
+        number = commit["number"] + 1
+        (self._commits / f"{number:010d}.json").create_text(json.dumps({**commit, **changes, "number": number}))

@@ -3,7 +3,8 @@
     <output>/versions/v_20260101_000000/    one Parquet table per save, never changed again
     <output>/latest/                        replaced on every save
 
-A copy counts only once its `_COMPLETE` marker exists, which is written after everything else in it.
+A copy counts only once its `_COMPLETE` marker exists, which is written after everything else in it. A new
+latest copy is completed before it takes the old one's place.
 """
 
 import hashlib
@@ -14,11 +15,13 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from itertools import count
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyband.sinks.tables import replace_table
-from tallyband.storage import Location
+from tallyband.sinks.tables import replacing
+from tallyband.storage import Location, open_file_system, write_file
 
 logger = logging.getLogger(__name__)
 
@@ -34,11 +37,28 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def _copy_folder(source: Location, target: Location) -> None:
+    """Have the executors copy a folder that no longer changes, each task its share of the files."""
+    tasks = min(source.count_files(), source.spark.sparkContext.defaultParallelism) or 1
+    origin, destination = source.qualified(), target.qualified()
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = open_file_system(origin)
+        paths = sorted(entry.path for entry in files.get_file_info(FileSelector(top, recursive=True)) if entry.is_file)
+        for shares in batches:
+            for path in paths[shares["id"][0].as_py() :: tasks]:
+                with files.open_input_stream(path, compression=None) as stream:
+                    write_file(destination, path[len(top) + 1 :], stream.readall())
+            yield shares
+
+    source.spark.range(tasks, numPartitions=tasks).mapInArrow(copy, "id bigint").collect()
+
+
 class Publisher:
     """The published copies of one result.
 
     `attach`, if given, is called with the rows and the folder of each new copy before the copy is marked
-    complete, to put other renderings such as workbooks beside the table.
+    complete, to put folders with other renderings, such as workbooks, beside the table.
     """
 
     def __init__(
@@ -80,17 +100,27 @@ class Publisher:
         if tag:
             (self._attempts(tag) / name).claim()
         folder = self.versions_folder / name
-        df.write.mode("append").parquet(folder.path)
-        self._complete(folder, df.schema, name)
+        self._complete(folder, df.schema, version=name, attached=self._render(folder.store(df), folder))
+        logger.info("Published %s", folder.path)
         return name
 
     def save_latest(self, df: DataFrame, *, version: str | None = None) -> None:
-        """Replace the whole latest copy, noting which version, if any, it equals."""
-        replace_table(df, self.output.path, "latest")
-        self._complete(self.latest_folder, df.schema, version)
+        """Replace the whole latest copy, which `df` may be derived from.
+
+        If it equals a `version`, that is noted, and what is attached to the version is copied and not rendered again.
+        """
+        with replacing(self.output, self.latest_folder.name) as draft:
+            stored = draft.store(df)
+            if version:
+                for name in self._marker(self.versions_folder / version).get("attached", []):
+                    _copy_folder(self.versions_folder / version / name, draft / name)
+            else:
+                self._render(stored, draft)
+            self._complete(draft, df.schema, version=version)
+        logger.info("Published %s", self.latest_folder.path)
 
     def recover(self) -> bool:
-        """Rebuild latest from the newest complete version unless it already equals it. Tells whether it did."""
+        """Rebuild latest from all that the newest complete version holds, unless it equals it. Tells whether it did."""
         newest = self.newest_version()
         if newest is None or self._marker(self.latest_folder).get("version") == newest:
             return False
@@ -116,7 +146,7 @@ class Publisher:
         return (self.latest_folder / COMPLETE).exists()
 
     def read_latest(self) -> DataFrame:
-        """The latest copy or, if that is half written, the newest complete version."""
+        """The latest copy or, if a stop during the swap has left none, the newest complete version."""
         stand_in = None if self.has_latest() else self.newest_version()
         return self.read_version(stand_in) if stand_in else self._read(self.latest_folder)
 
@@ -129,11 +159,16 @@ class Publisher:
     def _attempts(self, tag: str) -> Location:
         return self.output / "_tags" / hashlib.sha256(tag.encode()).hexdigest()
 
-    def _complete(self, folder: Location, schema: StructType, version: str | None) -> None:
-        if self.attach:
-            self.attach(folder.read_parquet(schema), folder.path)
-        (folder / COMPLETE).create_text(json.dumps({"version": version, "schema": schema.jsonValue()}))
-        logger.info("Published %s", folder.path)
+    def _render(self, rows: DataFrame, folder: Location) -> list[str]:
+        """Attach the other renderings, and return the names that they take in the folder."""
+        if not self.attach:
+            return []
+        before = set(folder.children())
+        self.attach(rows, folder.path)
+        return sorted(set(folder.children()) - before)
+
+    def _complete(self, folder: Location, schema: StructType, **facts: object) -> None:
+        (folder / COMPLETE).create_text(json.dumps({**facts, "schema": schema.jsonValue()}))
 
     def _marker(self, folder: Location) -> dict:
         marker = folder / COMPLETE

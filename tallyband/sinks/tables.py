@@ -1,24 +1,31 @@
 """Parquet tables that a rerun replaces. Every replacement in the library goes through this module.
 
-A run overwrites only what it wrote itself. What an earlier run wrote is kept in `_replaced` in the output folder.
+The new table is written in full beside the old one and then swapped in, so the old one stays readable meanwhile and a
+failed write changes nothing. A run discards only what it wrote itself. What an earlier run wrote is kept in `_replaced`
+in the output folder.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyband.storage import Location
+from tallyband.storage import Location, remove_own_folder
 
 REGISTER = "_tables"
 REPLACED = "_replaced"
 
 
-def _register(output: Location, name: str) -> None:
-    """Note the table on first use, and refuse a folder of that name that something else has filled."""
+def _checked(name: str) -> str:
     if not name.isidentifier():
         raise ValueError(f"A table is named by letters, digits and underscores, not by {name!r}")
+    return name
+
+
+def _register(output: Location, name: str) -> None:
+    """Note the table on first use, and refuse a folder of that name that something else has filled."""
     table, mark = output / name, output / REGISTER / name
     if not mark.exists():
         if table.children():
@@ -29,50 +36,72 @@ def _register(output: Location, name: str) -> None:
 def _partition_path(name: str, column: str, value: int | date) -> str:
     if not str(value).replace("-", "").isdigit():
         raise ValueError(f"A partition is named by a whole number or a date, not by {value!r}")
-    return f"{name}/{column}={value}"
-
-
-def _set_aside(output: Location, path: str) -> None:
-    if (output / path).exists():
-        (output / path).move_to(output / REPLACED / path / uuid.uuid4().hex)
-
-
-def _replace(df: DataFrame, output: Location, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    folder = output / path
-    this_run = folder / f"_RUN_{df.sparkSession.sparkContext.applicationId}"
-    if not this_run.exists():
-        _set_aside(output, path)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder.path)
-    this_run.claim()
-    return folder.read_parquet(df.schema)
+    return f"{_checked(name)}/{column}={value}"
+
+
+def _swap(draft: Location, output: Location, path: str) -> None:
+    """Put a finished draft in the place of `path`. If that fails, the old copy is put back."""
+    target, this_run = output / path, f"_RUN_{output.spark.sparkContext.applicationId}"
+    (draft / this_run).claim()
+    if not target.exists():
+        draft.move_to(target)
+        return
+    is_own = (target / this_run).exists()
+    holder = output.make_own_folder() if is_own else output / REPLACED / path
+    old = holder / uuid.uuid4().hex
+    target.move_to(old)
+    try:
+        draft.move_to(target)
+    except BaseException:
+        old.move_to(target)
+        raise
+    if is_own:
+        remove_own_folder(holder.name, output)
+
+
+@contextmanager
+def replacing(output: Location, path: str) -> Iterator[Location]:
+    """Give the place for a draft of a table or partition. If the block ends well, the draft replaces `path`."""
+    _register(output, path.partition("/")[0])
+    with output.workspace() as workspace:
+        yield workspace / "draft"
+        _swap(workspace / "draft", output, path)
 
 
 def replace_table(df: DataFrame, output: str, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` as the whole of the table `name` in the output folder, and return the stored rows."""
     root = Location(df.sparkSession, output)
-    _register(root, name)
-    return _replace(df, root, name, partition_by)
+    with replacing(root, _checked(name)) as draft:
+        df.write.partitionBy(*partition_by).parquet(draft.path)
+    return (root / name).read_parquet(df.schema)
 
 
 def replace_partition(df: DataFrame, output: str, name: str, column: str, value: int | date) -> DataFrame:
     """Make `df`, even if it is empty, the one partition `column=value`, and return that partition's rows."""
-    root, path = Location(df.sparkSession, output), _partition_path(name, column, value)
-    _register(root, name)
-    return _replace(df.drop(column), root, path)
+    root, path, rows = Location(df.sparkSession, output), _partition_path(name, column, value), df.drop(column)
+    with replacing(root, path) as draft:
+        rows.write.parquet(draft.path)
+    return (root / path).read_parquet(rows.schema)
 
 
 def replace_partitions(df: DataFrame, output: str, name: str, column: str) -> DataFrame:
-    """Replace the partitions for which `df` has rows, leave the others, and return the whole stored table.
+    """Replace the partitions for which `df` has rows, leave the others, and return the whole stored table."""
+    root = Location(df.sparkSession, output)
+    _register(root, _checked(name))
+    with root.workspace() as draft:
+        df.write.mode("append").partitionBy(column).parquet(draft.path)
+        for partition in draft.children():
+            if partition.startswith(f"{column}="):
+                _swap(draft / partition, root, f"{name}/{partition}")
+    return (root / name).make_folder().read_parquet(df.schema)
 
-    All new partitions are written before the first takes its place, so a failed write changes nothing.
+
+def split_off(written: Location, partition: str, draft: Location, like: DataFrame) -> None:
+    """Make one partition of a freshly written table a draft of its own, so that one write can fill two tables.
+
+    Without any row in that partition, the draft is an empty table with the columns of `like`.
     """
-    root = Location(df.sparkSession, output)
-    _register(root, name)
-    table, draft = (root / name).make_folder(), root.make_temporary_folder()
-    df.write.mode("append").partitionBy(column).parquet(draft.path)
-    for partition in draft.children():
-        if partition.startswith(f"{column}="):
-            _set_aside(root, f"{name}/{partition}")
-            (draft / partition).move_to(table / partition)
-    return table.read_parquet(df.schema)
+    if (written / partition).exists():
+        (written / partition).move_to(draft)
+    else:
+        draft.store(like.limit(0))

@@ -6,13 +6,11 @@ a third of the table is written by as many tasks as it has workbooks.
 
 import hashlib
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,27 +20,13 @@ from tallyband.operators.ordering import number_rows
 from tallyband.sinks.xlsx import sheet_xml, workbook_bytes
 from tallyband.sources.decoding import ReaderOptions
 from tallyband.sources.deliveries import Field, read_deliveries
-from tallyband.sources.folders import as_files
-from tallyband.storage import Location
+from tallyband.storage import Location, write_file
 
 # A sheet has 1,048,576 rows, one of which is the header.
 MAX_RECORDS = 1_048_575
 MANIFEST = "manifest"
 
 
-def _write_file(folder: str, name: str, content: bytes) -> None:
-    """Write under a private name and rename, so that a repeated or speculative task leaves one whole file."""
-    if folder.startswith("file:"):
-        files, path = LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        files, path = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    files.create_dir(path)
-    draft = f"{path}/.{uuid.uuid4().hex}.draft"
-    with files.open_output_stream(draft) as stream:
-        stream.write(content)
-    files.move(draft, f"{path}/{name}")
-
-
 def _file_name(stem: str, group: list, book_no: int) -> str:
     """A name that is safe on any file system. The digest keeps groups apart that read alike, such as 'a' and 'A '."""
     if group:
@@ -66,7 +50,7 @@ def _write_book(folder: str, stem: str, batches: Iterator[pa.RecordBatch]) -> pa
     key = first.drop_columns(["record_no", "xml"]).slice(0, 1)
     *group, book_no = key.to_pylist()[0].values()
     name = _file_name(stem, group, book_no)
-    _write_file(folder, name, workbook_bytes(pieces()))
+    write_file(folder, name, workbook_bytes(pieces()))
     return key.add_column(0, "file_name", [name]).append_column("records", pa.array([records], "int32"))
 
 
@@ -129,7 +113,8 @@ def read_workbooks(spark: SparkSession, folder: str, types: Sequence[tuple[str,
     A workbook that the manifest lists but that is lost or damaged is an error.
     """
     manifest = spark.read.parquet((Location(spark, folder) / MANIFEST).path).drop("records")
-    files = as_files(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder), folder)
+    scanned = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    files = scanned.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
     fields = [Field(clean_name(name), name, to) for name, to in types]
     places = manifest.select("file_name", F.struct(*cols(manifest.columns[1:])).alias("_book"))
     listed = join(files, places, "file_name", "right")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyband.sources.decoding import ReaderOptions
 from tallyband.sources.deliveries import Field
 from tallyband.sources.folders import spread_files
+from tallyband.sources.inputs import Input
 
 _FILES = "file_name string, arrived_at timestamp_ntz, content binary"
 
@@ -75,6 +76,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_inputs(data_dir: str, *names: str) -> list[Input]:
+    """Tables as the named inputs of a job, with their declared schemas."""
+    return [Input(table_path(data_dir, name), options={"schema": SCHEMAS[name]}) for name in names]
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table. A declared schema spares Spark the job that would look it up."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -1,13 +1,13 @@
 """Splitting files into header and cells, on the executors.
 
 Spark's own readers take one header for all files and have no xlsx format. A drop folder needs each file read
-by its own header and checked on its own, so tasks turn bytes into text cells here. They do nothing else: naming,
-checking and typing the cells are Spark expressions in `deliveries`.
+by its own header and checked on its own, so tasks turn bytes into the cells of the wanted columns here. They do
+nothing else: naming, checking and typing the cells are Spark expressions in `deliveries`.
 """
 
 import csv
 import io
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, islice, zip_longest
 from typing import NamedTuple
@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallyband.functions.missing import MISSING_MARKERS
+from tallyband.functions.names import clean_name
 from tallyband.sources.xlsx import sheet_rows
 
 FORMATS = ("csv", "xlsx", "parquet")
@@ -35,8 +36,13 @@ _DECODED = [
     StructField("chunk_no", IntegerType()),
     StructField("file_rows", ArrayType(IntegerType())),
     StructField("columns", ArrayType(ArrayType(StringType()))),
+    StructField("integers", ArrayType(ArrayType(LongType()))),
+    StructField("doubles", ArrayType(ArrayType(DoubleType()))),
 ]
 
+# The clean names of the columns whose cells are wanted, each with whether it is wanted as a number. None means all.
+Wanted = Mapping[str, bool] | None
+
 
 @dataclass(frozen=True)
 class ReaderOptions:
@@ -67,13 +73,16 @@ class ReaderOptions:
 
 
 class _Chunk(NamedTuple):
-    file_rows: list[int]
+    file_rows: Sequence[int]
     columns: pa.ListArray
+    integers: pa.ListArray = pa.array([], pa.list_(pa.int64()))
+    doubles: pa.ListArray = pa.array([], pa.list_(pa.float64()))
 
 
 class _File(NamedTuple):
     header: list[str] | None
     chunks: list[_Chunk]
+    record_count: int = 0
     fault: str | None = None
 
 
@@ -82,35 +91,52 @@ def _nested(parts: list[pa.Array]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
 
 
-def _from_rows(header: list[str], records: Iterator[tuple[int, list]], options: ReaderOptions) -> _File:
-    chunks = []
+def _from_rows(header: list[str], records: Iterator[tuple[int, list]], options: ReaderOptions, wanted: Wanted) -> _File:
+    chunks, count, is_wanted = [], 0, [wanted is None or clean_name(name) in wanted for name in header]
     while some := list(islice(records, CHUNK_RECORDS)):
         numbers, cells = zip(*some)
-        columns = list(zip_longest(*cells))
-        if len(columns) > len(header) and not options.allow_extra_cells:
+        if max(map(len, cells)) > len(header) and not options.allow_extra_cells:
             number = next(number for number, record in some if len(record) > len(header))
             raise ValueError(f"row {number} has more cells than the header")
-        chunks.append(_Chunk(list(numbers), pa.array(columns[: len(header)], pa.list_(pa.string()))))
-    return _File(header, chunks)
+        count += len(some)
+        if wanted != {}:
+            columns = [column if keep else () for keep, column in zip(is_wanted, zip_longest(*cells))]
+            chunks.append(_Chunk(numbers, pa.array(columns, pa.list_(pa.string()))))
+    return _File(header, chunks, count)
+
 
+def _csv_records(lines: Iterator[str], separator: str) -> Iterator[list[str]]:
+    """Text after a closing quote joins its cell, as in spreadsheets. A quote that is never closed is an error."""
+    has_ended = False
+
+    def watched() -> Iterator[str]:
+        nonlocal has_ended
+        yield from lines
+        has_ended = True
 
-def _read_csv(content: bytes, options: ReaderOptions) -> _File:
     csv.field_size_limit(2**31 - 1)
+    for record in csv.reader(watched(), delimiter=separator):
+        if has_ended:
+            raise ValueError("a quoted cell is never closed")
+        yield record
+
+
+def _read_csv(content: bytes, options: ReaderOptions, wanted: Wanted) -> _File:
     text = io.TextIOWrapper(io.BytesIO(content), options.encoding, newline="")
-    lines = csv.reader(islice(text, options.title_lines, None), delimiter=options.separator, strict=True)
+    lines = _csv_records(islice(text, options.title_lines, None), options.separator)
     filled = filter(None, lines)
     header = next(lines if options.title_lines else filled, None)
     if not header:
         raise ValueError("no header")
-    return _from_rows(header, enumerate(filled, start=2), options)
+    return _from_rows(header, enumerate(filled, start=2), options, wanted)
 
 
-def _read_xlsx(content: bytes, options: ReaderOptions) -> _File:
+def _read_xlsx(content: bytes, options: ReaderOptions, wanted: Wanted) -> _File:
     rows = (row for row in sheet_rows(content, options.sheet) if row[0] > options.title_lines)
     number, header = next(rows, (0, None))
     if not header or number != options.title_lines + 1:
         raise ValueError("no header")
-    return _from_rows([name or "" for name in header], rows, options)
+    return _from_rows([name or "" for name in header], rows, options, wanted)
 
 
 def _as_text(values: pa.Array) -> pa.Array:
@@ -125,60 +151,72 @@ def _as_text(values: pa.Array) -> pa.Array:
         return pa.array([None if value is None else str(value) for value in values.to_pylist()], pa.string())
 
 
-def _read_parquet(content: bytes, options: ReaderOptions) -> _File:
-    stored = pq.ParquetFile(pa.BufferReader(content))
-    chunks, next_row = [], 2
+def _stored_chunk(batch: pa.RecordBatch, first_row: int, wanted: Wanted) -> _Chunk:
+    """Numbers that are wanted as numbers stay numbers. Each column is empty in all lists but at most one."""
+    kinds = {kind: [pa.array([], kind)] * batch.num_columns for kind in (pa.string(), pa.int64(), pa.float64())}
+    for place, (name, values) in enumerate(zip(map(clean_name, batch.schema.names), batch.columns)):
+        if wanted is None or name in wanted:
+            if wanted and wanted[name] and pa.types.is_signed_integer(values.type):
+                values = values.cast(pa.int64())
+            elif not (wanted and wanted[name] and pa.types.is_float64(values.type)):
+                values = _as_text(values)
+            kinds[values.type][place] = values
+    return _Chunk(range(first_row, first_row + len(batch)), *map(_nested, kinds.values()))
+
+
+def _read_parquet(content: bytes, options: ReaderOptions, wanted: Wanted) -> _File:
+    stored, chunks, count = pq.ParquetFile(pa.BufferReader(content)), [], 0
     for batch in stored.iter_batches(CHUNK_RECORDS, use_threads=False):
-        numbers = list(range(next_row, next_row + batch.num_rows))
-        chunks.append(_Chunk(numbers, _nested([_as_text(values) for values in batch.columns])))
-        next_row += batch.num_rows
-    return _File(stored.schema_arrow.names, chunks)
+        if wanted != {}:
+            chunks.append(_stored_chunk(batch, count + 2, wanted))
+        count += len(batch)
+    return _File(stored.schema_arrow.names, chunks, count)
 
 
-def _read(file_format: str | None, content: bytes, options: ReaderOptions) -> _File:
+def _read(file_format: str | None, content: bytes, options: ReaderOptions, wanted: Wanted) -> _File:
     readers = {"csv": _read_csv, "xlsx": _read_xlsx, "parquet": _read_parquet}
     if file_format is None:
-        return _File(None, [], f"the name ends in none of {', '.join(readers)}")
+        return _File(None, [], fault=f"the name ends in none of {', '.join(readers)}")
     try:
-        file = readers[file_format](content, options)
+        file = readers[file_format](content, options, wanted)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as zip, XML, Unicode, Arrow, key and index errors. Each condemns one file only.
-        return _File(None, [], f"{type(error).__name__}: {error}")
+        return _File(None, [], fault=f"{type(error).__name__}: {error}")
     if options.header is not None and file.header != list(options.header):
-        return _File(None, [], f"the header is not {', '.join(options.header)}")
+        return _File(None, [], fault=f"the header is not {', '.join(options.header)}")
     return file
 
 
 def _to_batch(sources: pa.RecordBatch, files: list[tuple[int, _File]]) -> pa.RecordBatch:
-    """One row per chunk, and one for a file without records, beside the other columns of the file's row."""
+    """One row per chunk, and one for a file without any, beside the other columns of the file's row."""
     no_records = [_Chunk([], pa.array([], pa.list_(pa.string())))]
-    rows = []
-    for place, file in files:
-        record_count = sum(len(chunk.file_rows) for chunk in file.chunks)
-        for chunk_no, chunk in enumerate(file.chunks or no_records):
-            rows.append((place, file.fault, file.header, record_count, chunk_no, *chunk))
-    places, faults, headers, record_counts, chunk_nos, file_rows, columns = zip(*rows)
+    rows = [
+        (place, file.fault, file.header, file.record_count, chunk_no, *chunk)
+        for place, file in files
+        for chunk_no, chunk in enumerate(file.chunks or no_records)
+    ]
+    places, faults, headers, record_counts, chunk_nos, file_rows, *cells = zip(*rows)
     decoded = [
         pa.array(faults, pa.string()),
         pa.array(headers, pa.list_(pa.string())),
         pa.array(record_counts, pa.int64()),
         pa.array(chunk_nos, pa.int32()),
         pa.array(file_rows, pa.list_(pa.int32())),
-        _nested(list(columns)),
+        *(_nested(list(kind)) for kind in cells),
     ]
     names = sources.schema.names + [field.name for field in _DECODED]
     return pa.RecordBatch.from_arrays(sources.take(pa.array(places)).columns + decoded, names)
 
 
-def _decode(batches: Iterable[pa.RecordBatch], options: ReaderOptions) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterable[pa.RecordBatch], options: ReaderOptions, wanted: Wanted) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sources, files, held_bytes = batch.drop_columns("content"), [], 0
         for place, (file_format, content) in enumerate(zip(batch["format"], batch["content"])):
-            file = _read(file_format.as_py(), content.as_py(), options)
+            file = _read(file_format.as_py(), content.as_py(), options, wanted)
             files.append((place, file))
-            held_bytes += sum(chunk.columns.nbytes for chunk in file.chunks)
+            held_bytes += sum(cells.get_total_buffer_size() for chunk in file.chunks for cells in chunk[1:])
             if held_bytes >= BATCH_BYTES:
                 yield _to_batch(sources, files)
                 files, held_bytes = [], 0
@@ -192,11 +230,12 @@ def format_of(file_name: Column) -> Column:
     return F.when(ending.isin(*FORMATS), ending)
 
 
-def decode_files(files: DataFrame, options: ReaderOptions) -> DataFrame:
+def decode_files(files: DataFrame, options: ReaderOptions, wanted: Wanted) -> DataFrame:
     """Turn rows of (`format`, `content`, ...) into one row per chunk of records; other columns are kept.
 
-    `columns` holds the chunk's cells column by column, in header order; trailing columns without any cell are
-    absent. A file is checked to its end before any of it is emitted, so a faulty one has a `fault` and no cells.
+    `columns` holds the chunk's cells as text, column by column in header order, and `integers` and `doubles` those that
+    Parquet files store as such. Columns that are not wanted are empty, and if none is, each file gives just one row.
+    A file is checked to its end before any of it is emitted, so a faulty one has a `fault` and no cells.
     """
     schema = StructType([field for field in files.schema if field.name != "content"] + _DECODED)
-    return files.mapInArrow(lambda batches: _decode(batches, options), schema)
+    return files.mapInArrow(lambda batches: _decode(batches, options, wanted), schema)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.missing import without_markers
 from tallyband.functions.names import clean_header, cols
-from tallyband.functions.parsing import FRACTIONAL_TYPES, parse_as, parse_number
-from tallyband.sources.decoding import ReaderOptions, decode_files, format_of
+from tallyband.functions.parsing import FRACTIONAL_TYPES, WHOLE_TYPES, parse_as, parse_number
+from tallyband.sources.decoding import ReaderOptions, Wanted, decode_files, format_of
 from tallyband.sources.folders import files_from
 
 ACCEPTED = "accepted"
@@ -31,6 +31,10 @@ class Field:
     type: str = "string"
     needed: bool = True
 
+    @property
+    def is_number(self) -> bool:
+        return self.type in WHOLE_TYPES or self.type.startswith(FRACTIONAL_TYPES)
+
 
 def _clashing(names: Column) -> Column:
     """The lower-cased names that occur more than once when case is ignored."""
@@ -71,35 +75,50 @@ def _workbook_moment(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Decoded files. Each method gives a lazy DataFrame; use `cached` to decode only once for several of them."""
+    """Files and their declared columns. Each method gives a lazy DataFrame, and decodes only the cells that it needs.
+
+    Use `cached` to decode only once for several of them.
+    """
 
-    chunks: DataFrame
+    files: DataFrame
     fields: Sequence[Field]
     options: ReaderOptions
+    selected: Sequence[Field]
+    decoded: DataFrame | None = None
+
+    def select(self, names: Sequence[str]) -> Deliveries:
+        """Narrow the records down to these declared columns. A file still needs all needed ones to be accepted."""
+        return replace(self, selected=[field for field in self.selected if field.name in names])
+
+    def chunks(self, wanted: Wanted) -> DataFrame:
+        """The rows of `decode_files` with each file's status."""
+        if self.decoded is not None:
+            return self.decoded
+        return _with_status(decode_files(self.files, self.options, wanted), self.fields)
 
     @contextmanager
     def cached(self) -> Iterator[Deliveries]:
-        """Keep the decoded files on the executors inside this block. Any that are lost are decoded again."""
-        self.chunks.persist()
+        """Keep the selected cells on the executors inside this block. Any that are lost are decoded again."""
+        chunks = self._selected_chunks().persist()
         try:
-            yield self
+            yield replace(self, decoded=chunks)
         finally:
-            self.chunks.unpersist()
+            chunks.unpersist()
 
     def only(self, files: DataFrame) -> Deliveries:
         """Narrow down to the files named in `files.file_name`."""
-        return replace(self, chunks=self.chunks.join(files.select("file_name"), "file_name", "semi"))
+        return replace(self, decoded=self._selected_chunks().join(files.select("file_name"), "file_name", "semi"))
 
     def strict(self) -> Deliveries:
         """Make a file that is not accepted an error, for reads in which every file must count."""
         refusal = F.raise_error(F.format_string("Cannot read %s: %s", "file_name", "reason"))
         status = F.when(F.col("status") == ACCEPTED, F.col("status")).otherwise(refusal)
-        return replace(self, chunks=self.chunks.withColumn("status", status))
+        return replace(self, decoded=self._selected_chunks().withColumn("status", status))
 
     def statuses(self, *keep: str) -> DataFrame:
         """One row per file: 'unsupported', 'unreadable', 'name_clash' or 'missing_column' and why, or 'accepted'."""
         record_count = F.when(F.col("status") == ACCEPTED, F.col("record_count")).alias("record_count")
-        files = self.chunks.where(F.col("chunk_no") == 0)
+        files = self.chunks({}).where(F.col("chunk_no") == 0)
         return files.select("file_name", *cols(keep), "format", "status", "reason", record_count)
 
     def rejected(self) -> DataFrame:
@@ -108,7 +127,7 @@ class Deliveries:
 
     def headers(self) -> DataFrame:
         """One row per readable file and distinct `raw_name`, with its `clean_name` and whether that `clashes`."""
-        files = self.chunks.where(F.col("chunk_no") == 0)
+        files = self.chunks({}).where(F.col("chunk_no") == 0)
         named = files.select("file_name", "clashes", F.explode(F.array_distinct("header")).alias("raw_name"))
         clean = clean_header(F.col("raw_name"))
         return named.withColumns({"clean_name": clean, "clashes": F.array_contains("clashes", F.lower(clean))})
@@ -117,7 +136,7 @@ class Deliveries:
         """One row per cell of the accepted files, and at least one per column, with null for a missing `value`."""
         file = ("file_name", "format", "record_count")
         named = F.posexplode(F.arrays_zip("names", "columns")).alias("place", "column")
-        columns = self._accepted().select(*file, named)
+        columns = self.chunks(None).where(F.col("status") == ACCEPTED).select(*file, named)
         cells = columns.select(
             *file,
             (F.col("place") + 1).alias("column_no"),
@@ -126,31 +145,43 @@ class Deliveries:
         )
         return cells.withColumn("value", self._present(F.col("value")))
 
-    def records(self, *keep: str) -> DataFrame:
-        """One row per record of the accepted files, with the declared columns after those named in `keep`.
+    def records(self, *keep: str, with_rejected: bool = False) -> DataFrame:
+        """One row per record of the accepted files, with the selected columns after those named in `keep`.
 
-        `keep` may name `file_name`, `format`, `file_row` (the header is row 1) or any column of the files table.
-        Columns are located once per chunk, and only the declared ones are unfolded into rows.
+        `keep` may name `file_name`, `format`, `file_row` (the header is row 1), `status`, `reason` or any column of
+        the files table. `with_rejected` adds one row without cells for each other file.
         """
+        is_accepted = F.col("status") == ACCEPTED
 
-        def located(field: Field) -> Column:
+        def located(cells: str, field: Field) -> Column:
             place = F.array_position("names", field.header).cast("int") - 1
-            return F.coalesce(F.get("columns", place), F.array())
+            return F.coalesce(F.when(is_accepted, F.get(cells, place)), F.array())
 
+        slots = {
+            f"_{cells}_{number}": located(cells, field)
+            for number, field in enumerate(self.selected)
+            for cells in (("columns", "integers", "doubles") if field.is_number else ("columns",))
+        }
         carried = [name for name in dict.fromkeys([*keep, "format"]) if name != "file_row"]
-        slots = [f"_cell_{i}" for i in range(len(self.fields))]
-        picked = self._accepted().select(
-            *cols(carried),
-            F.col("file_rows").alias("file_row"),
-            *(located(field).alias(slot) for field, slot in zip(self.fields, slots)),
-        )
+        chunks = self._selected_chunks().where(is_accepted | with_rejected)
+        file_rows = F.when(is_accepted, F.col("file_rows")).otherwise(F.array(F.lit(None))).alias("file_row")
+        picked = chunks.select(*cols(carried), file_rows, *(cells.alias(slot) for slot, cells in slots.items()))
         rows = picked.select(*cols(carried), F.inline(F.arrays_zip("file_row", *slots)))
-        rows = rows.withColumns({slot: self._present(F.col(slot)) for slot in slots})
-        typed = (self._typed(F.col(slot), field.type).alias(field.name) for field, slot in zip(self.fields, slots))
+        rows = rows.withColumns({slot: self._present(F.col(slot)) for slot in slots if slot.startswith("_columns")})
+
+        def value(number: int, field: Field) -> Column:
+            parsed = self._typed(F.col(f"_columns_{number}"), field.type)
+            if not field.is_number:
+                return parsed
+            integer, double = F.col(f"_integers_{number}"), F.col(f"_doubles_{number}")
+            fits = ~F.isnan(double) & ((F.rint(double) == double) | (field.type not in WHOLE_TYPES))
+            return F.coalesce(integer.try_cast(field.type), F.when(fits, double.try_cast(field.type)), parsed)
+
+        typed = (value(number, field).alias(field.name) for number, field in enumerate(self.selected))
         return rows.select(*cols(keep), *typed)
 
-    def _accepted(self) -> DataFrame:
-        return self.chunks.where(F.col("status") == ACCEPTED)
+    def _selected_chunks(self) -> DataFrame:
+        return self.chunks({field.header: field.is_number for field in self.selected})
 
     def _present(self, text: Column) -> Column:
         return F.when(F.col("format") == "parquet", text).otherwise(without_markers(text, self.options.missing))
@@ -183,4 +214,4 @@ def read_deliveries(
     files = files_from(spark, source).withColumn("format", file_format)
     if formats is not None:
         files = files.where(F.col("format").isin(*formats))
-    return Deliveries(_with_status(decode_files(files, options), fields), fields, options)
+    return Deliveries(files, fields, options, selected=fields)

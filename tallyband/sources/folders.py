@@ -1,53 +1,120 @@
-"""A folder as a table of files: one row of `file_name`, `arrived_at` and `content` each."""
+"""A folder as a table of files: one row of `file_name`, `arrived_at` and `content` each.
 
+Spark's own listing passes over empty files and over names that start with `_` or `.`. In a drop folder every file
+must be accounted for, so the executors list and read it themselves.
+"""
+
+import math
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
+from datetime import timezone
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyband.storage import Location
+from tallyband.storage import Location, open_file_system, stage_table
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A task reads about this many bytes of files, and passes them on in batches of about this many.
+TASK_BYTES = 128 * 2**20
+BATCH_BYTES = 16 * 2**20
 
-ENOUGH_TASKS_PER_CORE = 4
+_LISTING = "file_name string, arrived_at timestamp, size bigint"
 
 
-def as_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Name the rows of Spark's binaryFile source by their path below the folder."""
-    root = Location(binary_files.sparkSession, folder)
-    prefix = root.qualified()
-    pattern = re.search(r"[*?\[{]", prefix)
-    if pattern or root.is_file():
-        prefix = prefix[: prefix.rindex("/", 0, pattern.start() if pattern else None)]
-    return binary_files.select(
-        F.substr("path", F.lit(len(prefix) + 2)).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        "content",
-    )
+def _root_and_pattern(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The folder from which file names count, and what a file or a pattern adds to it."""
+    location = Location(spark, folder)
+    path = location.qualified()
+    if location.exists() and not location.is_file():
+        return path, ""
+    sign = None if location.exists() else re.search(r"[*?\[{]", path)
+    if not sign and not location.exists():
+        raise FileNotFoundError(f"There is no file or folder {path}")
+    cut = path.rindex("/", 0, sign.start() if sign else None)
+    return path[:cut], _as_regex(path[cut + 1 :]) if sign else re.escape(path[cut + 1 :])
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every file below a folder, or one file. As ever in Spark, names starting with `_` or `.` are hidden.
+def _as_regex(pattern: str) -> str:
+    def translated(piece: str) -> str:
+        if piece.startswith("[") and piece.endswith("]"):
+            return piece.replace("[!", "[^", 1)
+        if piece.startswith("{") and piece.endswith("}"):
+            return f"(?:{'|'.join(map(_as_regex, piece[1:-1].split(',')))})"
+        return {"*": "[^/]*", "?": "[^/]"}.get(piece) or re.escape(piece)
+
+    return "".join(map(translated, re.findall(r"\[.+?\]|\{.*?\}|.", pattern)))
+
+
+def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """Replace each folder, which is an entry without a size, by what it holds."""
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = open_file_system(root)
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for name in batch["file_name"].filter(batch["size"].is_null()).to_pylist():
+                found = files.get_file_info(FileSelector(f"{top}/{name}".rstrip("/"), recursive=recursive))
+                names = [entry.path[len(top) + 1 :] for entry in found]
+                times = [entry.mtime and entry.mtime.astimezone(timezone.utc) for entry in found]
+                sizes = [None if entry.type == FileType.Directory else entry.size or 0 for entry in found]
+                yield pa.record_batch([names, times, sizes], batch.schema)
+
+    return entries.mapInArrow(open_folders, _LISTING)
+
 
-    Spark lists empty files but scans none, so they are added from its listing, with an unknown time of arrival.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name`, `arrived_at` and `size` of every file below a folder, of one file, or of a pattern's files.
+
+    One task lists the folder itself, and its subfolders are dealt out to all cores.
     """
-    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scanned.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(scanned.select("path"), "path", "anti").withColumn("content", F.lit(b""))
-    return as_files(scanned.unionByName(empty, allowMissingColumns=True), folder)
+    root, pattern = _root_and_pattern(spark, folder)
+    top = "'' AS file_name", "timestamp(NULL) AS arrived_at", "bigint(NULL) AS size"
+    entries = _open_folders(spark.range(1, numPartitions=1).selectExpr(*top), root, recursive=False)
+    is_wanted = F.col("file_name").rlike(rf"\A{pattern}(?:/|\z)") if pattern else F.lit(True)
+    if "/" not in pattern.replace("[^/]", ""):
+        entries = entries.where(is_wanted)
+    below = _open_folders(entries.repartition(spark.sparkContext.defaultParallelism, "file_name"), root, recursive=True)
+    files = below.where(F.col("size").isNotNull() & is_wanted)
+    return files.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+
+
+def with_content(listed: DataFrame, folder: str) -> DataFrame:
+    """Read the files of a stored `list_files` table, in as many tasks as their sizes call for."""
+    spark = listed.sparkSession
+    root, _ = _root_and_pattern(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = open_file_system(root)
+        for batch in batches:
+            contents, held_bytes = [], 0
+            for done, name in enumerate(batch["file_name"].to_pylist(), start=1):
+                with files.open_input_stream(f"{top}/{name}", compression=None) as stream:
+                    contents.append(stream.readall())
+                held_bytes += len(contents[-1])
+                if held_bytes >= BATCH_BYTES or done == len(batch):
+                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                    contents, held_bytes = [], 0
+
+    count, size = listed.agg(F.count("*"), F.sum("size")).first()
+    tasks = max(math.ceil((size or 0) / TASK_BYTES), min(count, spark.sparkContext.defaultParallelism), 1)
+    dealt = listed.select("file_name", "arrived_at").repartition(tasks)
+    return dealt.mapInArrow(read, "file_name string, arrived_at timestamp_ntz, content binary")
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all of `list_files`. The listing is stored first, so files that arrive later change nothing."""
+    return with_content(stage_table(list_files(spark, folder)), folder)
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Deal a table of files out to all cores, unless its scan has tasks enough already.
+    """Deal a table of files out to all cores, unless its scan has more tasks than that already.
 
     Decoding a file costs far more than moving it, and one Parquet row group can hold many thousands of files.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    is_narrow = files.rdd.getNumPartitions() < ENOUGH_TASKS_PER_CORE * cores
-    return files.repartition(cores, "file_name") if is_narrow else files
+    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() <= cores else files
 
 
 def files_from(spark: SparkSession, source: str | DataFrame) -> DataFrame:

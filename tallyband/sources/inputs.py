@@ -5,8 +5,8 @@ CSV and Parquet go through Spark's own readers. For folders of unlike or faulty
 """
 
 import posixpath
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,45 +15,41 @@ from pyspark.sql import functions as F
 from tallyband.functions.missing import without_markers
 from tallyband.functions.names import clean_name, col
 from tallyband.functions.parsing import parse_as
+from tallyband.operators.columns import bind_columns
+from tallyband.sources.csv_files import read_cells
 from tallyband.sources.decoding import ReaderOptions
 from tallyband.sources.deliveries import ACCEPTED, Field, read_deliveries
 from tallyband.sources.inference import infer_types
 from tallyband.storage import stage_table
 
-# Doubled quotes and line breaks may occur in quoted cells, and files whose headers differ are an error.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+Types = Mapping[str, str] | None
 
 
-def _typed(texts: DataFrame, types: Mapping[str, str] | None) -> DataFrame:
+def _typed(texts: DataFrame, types: Types) -> DataFrame:
+    if types and not set(types) <= set(texts.columns):
+        texts = bind_columns(texts, list(types))
     return texts.select(*(parse_as(col(name), to).alias(name) for name, to in (types or infer_types(texts)).items()))
 
 
-def _were_renamed(names: Sequence[str]) -> bool:
-    """Whether Spark has named a blank header after its place, as `_c2`, or repeated ones, as `a0` and `a1`."""
-    stems = [name.removesuffix(str(place)).lower() for place, name in enumerate(names) if name.endswith(str(place))]
-    return "_c" in stems or len(set(stems)) < len(stems)
-
-
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, **options: Any) -> DataFrame:
-    """Read CSV with Spark's reader options. Pass `multiLine=False` to let several tasks share one huge file."""
-    reader = spark.read.options(**{**CSV_OPTIONS, **options})
-    cells = reader.csv(path)
-    if _were_renamed(cells.columns):
-        # No file's header would equal these names, so the columns are taken by place.
-        cells = reader.csv(path, schema=cells.schema, enforceSchema=True)
+def read_csv(spark: SparkSession, path: str, types: Types = None, **options: Any) -> DataFrame:
+    """Read CSV as `read_cells` does. Pass `multiLine=False` to let several tasks share one huge file."""
+    cells = read_cells(spark, path, **options)
     return _typed(cells.select(*(without_markers(col(name)).alias(name) for name in cells.columns)), types)
 
 
-def read_parquet(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, **options: Any) -> DataFrame:
-    """Read Parquet by its stored schema. Pass `mergeSchema=True` if only some files have a column."""
-    stored = spark.read.options(**options).parquet(path)
+def read_parquet(
+    spark: SparkSession, path: str, types: Types = None, *, schema: str | None = None, **options: Any
+) -> DataFrame:
+    """Read Parquet with every column that any of its files has. A known `schema` spares the job that looks."""
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    stored = reader.options(**options).parquet(path)
     return stored.select(*(col(name).try_cast(to).alias(name) for name, to in types.items())) if types else stored
 
 
-def read_xlsx(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, **options: Any) -> DataFrame:
+def read_xlsx(spark: SparkSession, path: str, types: Types = None, **options: Any) -> DataFrame:
     """Read the first sheet of workbooks that have the same columns. The options are those of `ReaderOptions`."""
     books = read_deliveries(spark, path, (), formats=["xlsx"], options=ReaderOptions(**options))
-    chunks = stage_table(books.chunks)
+    chunks = stage_table(books.chunks(None))
     first = chunks.select("file_name", "header", "names").orderBy("file_name").first()
     if first is None:
         raise ValueError(f"No workbook at {path}")
@@ -63,25 +59,46 @@ def read_xlsx(spark: SparkSession, path: str, types: Mapping[str, str] | None =
         reason = odd.reason or f"its columns are not those of {first.file_name}"
         raise ValueError(f"Cannot read {odd.file_name}: {reason}")
     fields = [Field(clean_name(name), name) for name in first.header]
-    return _typed(replace(books, chunks=chunks, fields=fields).records(), types)
+    return _typed(replace(books, decoded=chunks, selected=fields).records(), types)
 
 
 READERS = {".csv": read_csv, ".xlsx": read_xlsx, ".parquet": read_parquet}
 
 
-def read_table(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, **options: Any) -> DataFrame:
+def suffix_of(path: str) -> str:
+    """The last suffix of a path in lower case, if it is one that has a reader."""
+    suffix = posixpath.splitext(str(path).rstrip("/"))[1].lower()
+    if suffix not in READERS:
+        advice = "save it as .xlsx" if suffix == ".xls" else f"use one of {', '.join(READERS)}"
+        raise ValueError(f"Cannot read {str(path)!r}; {advice}")
+    return suffix
+
+
+def read_table(spark: SparkSession, path: str, types: Types = None, **options: Any) -> DataFrame:
     """Read a table with the reader that its last suffix, in any case, calls for.
 
     `types` maps the wanted columns to SQL types. Without it, CSV and xlsx types are inferred in an extra pass.
     """
-    path = str(path).rstrip("/")
-    suffix = posixpath.splitext(path)[1].lower()
-    if suffix not in READERS:
-        advice = "save it as .xlsx" if suffix == ".xls" else f"use one of {', '.join(READERS)}"
-        raise ValueError(f"Cannot read {path!r}; {advice}")
-    return READERS[suffix](spark, path, types, **options)
+    return READERS[suffix_of(path)](spark, str(path).rstrip("/"), types, **options)
+
+
+@dataclass(frozen=True)
+class Input:
+    """A path with the column `types` and reader `options` for it. Inputs with the same path are the same input."""
+
+    path: str
+    types: Types = field(default=None, compare=False)
+    options: Mapping[str, Any] = field(default_factory=dict, compare=False)
+
+    def read(self, spark: SparkSession, folder: str = "") -> DataFrame:
+        return read_table(spark, posixpath.join(folder, self.path), self.types, **self.options)
+
+
+def distinct_inputs(inputs: Iterable[str | Input]) -> list[Input]:
+    """The inputs in the order given, a repeated one once."""
+    return list(dict.fromkeys(given if isinstance(given, Input) else Input(str(given)) for given in inputs))
 
 
-def read_inputs(spark: SparkSession, names: Iterable[str], folder: str = "") -> dict[str, DataFrame]:
-    """Read several inputs, given as paths or as names in a folder, in the order given and a repeated one once."""
-    return {name: read_table(spark, posixpath.join(folder, name)) for name in dict.fromkeys(map(str, names))}
+def read_inputs(spark: SparkSession, inputs: Iterable[str | Input], folder: str = "") -> dict[str, DataFrame]:
+    """Read the `distinct_inputs`, which are given by their paths or by their names in a folder."""
+    return {given.path: given.read(spark, folder) for given in distinct_inputs(inputs)}

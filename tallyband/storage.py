@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyband.session import is_single_machine
 
+# The folders that this run has made, by their unique names. Nothing else is ever removed.
+_own_folders: dict[str, Location] = {}
+
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 class Location:
     """A file or folder on any file system that the session can reach (HDFS, an object store, a mount)."""
@@ -23,6 +32,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -51,12 +64,30 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
+    def count_files(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
+    def make_own_folder(self) -> Location:
+        """Make a new, empty folder inside this one, which `remove_own_folder` may remove later in the same run."""
+        folder = (self / f"tallyband-{uuid.uuid4().hex}").make_folder()
+        _own_folders[folder.name] = folder
+        return folder
+
     def make_temporary_folder(self) -> Location:
         """Make a new, empty folder inside this one. It is removed when the application ends."""
-        folder = (self / f"tallyband-{uuid.uuid4().hex}").make_folder()
+        folder = self.make_own_folder()
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def workspace(self) -> Iterator[Location]:
+        """A new, empty folder inside this one for the length of a block."""
+        folder = self.make_own_folder()
+        try:
+            yield folder
+        finally:
+            remove_own_folder(folder.name, self)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is an error."""
         self._file_system.mkdirs(target._hadoop_path.getParent())
@@ -93,6 +124,39 @@ class Location:
         """The table in this folder. Knowing the schema spares Spark a job, and works for an empty table too."""
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write `df` into this empty folder, and return the stored table."""
+        df.write.mode("append").parquet(self.path)
+        return self.read_parquet(df.schema)
+
+
+def remove_own_folder(name: str, parent: Location) -> bool:
+    """Remove a folder if this run made it, under this name and in this parent. Tells whether it did."""
+    folder = _own_folders.get(name)
+    if folder is None or folder.path != (parent / name).path:
+        return False
+    del _own_folders[name]
+    folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
+    return folder._file_system.delete(folder._hadoop_path, True)
+
+
+def open_file_system(qualified_path: str) -> tuple[FileSystem, str]:
+    """For use inside tasks: the file system of a `Location.qualified` path, and the path on it."""
+    if qualified_path.startswith("file:"):
+        return LocalFileSystem(), qualified_path.removeprefix("file:")
+    return FileSystem.from_uri(qualified_path.replace("s3a://", "s3://", 1))
+
+
+def write_file(qualified_folder: str, name: str, content: bytes) -> None:
+    """For use inside tasks: write under a private name and rename, so that a repeated task leaves one whole file."""
+    files, folder = open_file_system(qualified_folder)
+    parent = f"{folder}/{name}".rpartition("/")[0]
+    files.create_dir(parent)
+    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    with files.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    files.move(draft, f"{folder}/{name}")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
@@ -121,6 +185,28 @@ def stage_table(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a known size and can be read column by column, which suits loops.
     """
-    folder = shared_folder(df.sparkSession).make_temporary_folder()
-    df.write.mode("append").parquet(folder.path)
-    return folder.read_parquet(df.schema)
+    shared, scope = shared_folder(df.sparkSession), _scope.get()
+    return (scope.enter_context(shared.workspace()) if scope else shared.make_temporary_folder()).store(df)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """The tables that `stage_table` stores inside this block are removed after it, and not only when the run ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+class Passes:
+    """Stages the successive states of a loop, removing each as soon as the next one is stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._shared = shared_folder(spark)
+        self._last = ""
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        folder = self._shared.make_temporary_folder()
+        stored = folder.store(df)
+        remove_own_folder(self._last, self._shared)
+        self._last = folder.name
+        return stored

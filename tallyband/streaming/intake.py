@@ -1,31 +1,36 @@
 """Taking in a drop folder's files as they arrive."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyband.operators import join
 from tallyband.plans.file_audits import first_arrivals, with_digest
 from tallyband.sinks.tables import replace_partition
 from tallyband.sources.deliveries import ACCEPTED, Deliveries, Field, read_deliveries
-from tallyband.sources.folders import spread_files
-from tallyband.streaming.runner import await_all, no_rows, read_appended, start_batches
+from tallyband.sources.folders import list_files, spread_files, with_content
+from tallyband.storage import Location, stage_table, staging_scope
+from tallyband.streaming.runner import BATCH_BYTES, await_all, read_appended, start_batches, stream_ticks
 
 COPY = "copy"
 
-_LOG_COLUMNS = "digest string, status string, batch_no bigint"
+_LOG_COLUMNS = "file_name string, digest string, status string, batch_no bigint"
+
+
+def _log_before(spark: SparkSession, output: str, batch_no: int) -> DataFrame | None:
+    log = Location(spark, output) / "file_log"
+    return log.read_parquet(_LOG_COLUMNS).where(F.col("batch_no") < batch_no) if log.exists() else None
 
 
 def _log_of(deliveries: Deliveries, output: str, batch_no: int) -> DataFrame:
     """The batch's files with their status, which is 'copy' for an accepted file whose bytes were taken before."""
     statuses, is_accepted = deliveries.statuses("arrived_at", "digest"), F.col("status") == ACCEPTED
-    new = first_arrivals(statuses.where(is_accepted))
-    if batch_no:
-        log = statuses.sparkSession.read.schema(_LOG_COLUMNS).parquet(f"{output}/file_log")
-        history = log.where(is_accepted & (F.col("batch_no") < batch_no)).select("digest")
+    new, log = first_arrivals(statuses.where(is_accepted)), _log_before(statuses.sparkSession, output, batch_no)
+    if log is not None:
         # The batch's digests are looked for in the history, so that a small batch does not shuffle all of it.
-        new = new.join(join(history, new.select("digest"), "digest"), "digest", "anti")
+        new = new.join(join(log.where(is_accepted).select("digest"), new.select("digest"), "digest"), "digest", "anti")
     is_copy = is_accepted & F.col("is_new").isNull()
     return (
         statuses.join(new.select("file_name", F.lit(True).alias("is_new")), "file_name", "left")
@@ -35,19 +40,61 @@ def _log_of(deliveries: Deliveries, output: str, batch_no: int) -> DataFrame:
     )
 
 
+def _take(files: DataFrame, fields: Sequence[Field], output: str, batch_no: int) -> None:
+    with read_deliveries(files.sparkSession, with_digest(files), fields).cached() as deliveries:
+        log = replace_partition(_log_of(deliveries, output, batch_no), output, "file_log", "batch_no", batch_no)
+        taken = deliveries.only(log.where(F.col("status") == ACCEPTED))
+        replace_partition(taken.records("file_name"), output, "records", "batch_no", batch_no)
+
+
+def _stored_records(spark: SparkSession, fields: Sequence[Field], output: str) -> DataFrame:
+    no_files = spark.createDataFrame([], "file_name string, content binary")
+    return read_appended(read_deliveries(spark, no_files, fields).records("file_name"), output, "records")
+
+
 def take_in_files(files: DataFrame, fields: Sequence[Field], output: str, *, every: str | None = None) -> DataFrame:
-    """Append the records of each new accepted file to the table `records`, once however often its bytes arrive.
+    """Append the records of each accepted file of a stream to the table `records`, once however often its bytes come.
 
     Every file is entered in the table `file_log`, a skipped one with the reason. With `every`, such as
     '1 minute', the job runs until it is stopped. Without it, it works off what has arrived and returns the records.
     """
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        with read_deliveries(batch.sparkSession, with_digest(spread_files(batch)), fields).cached() as deliveries:
-            log = replace_partition(_log_of(deliveries, output, batch_no), output, "file_log", "batch_no", batch_no)
-            taken = deliveries.only(log.where(F.col("status") == ACCEPTED))
-            replace_partition(taken.records("file_name"), output, "records", "batch_no", batch_no)
+        _take(spread_files(batch), fields, output, batch_no)
 
     await_all(start_batches(files, "append", take, output, "file_intake", every))
-    no_records = read_deliveries(files.sparkSession, no_rows(files), fields).records("file_name")
-    return read_appended(no_records, output, "records")
+    return _stored_records(files.sparkSession, fields, output)
+
+
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    fields: Sequence[Field],
+    output: str,
+    *,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """`take_in_files` for a drop folder. A backlog is worked off in batches of about `batch_bytes`.
+
+    Spark's file source never shows empty files or hidden names. So each batch lists the folder on the executors, and
+    takes the files that no earlier batch has logged.
+    """
+    has_backlog = True
+
+    def look(tick: DataFrame, batch_no: int) -> None:
+        nonlocal has_backlog
+        listed, log = list_files(tick.sparkSession, folder), _log_before(tick.sparkSession, output, batch_no)
+        with staging_scope():
+            new = stage_table(listed if log is None else listed.join(log, "file_name", "anti"))
+            count, size = new.agg(F.count("*"), F.sum("size")).first()
+            shares = min(count, math.ceil((size or 1) / batch_bytes))
+            if shares:
+                share = F.pmod(F.xxhash64("file_name", F.lit(batch_no)), F.lit(shares))
+                _take(with_content(new.where(share == 0), folder), fields, output, batch_no)
+        has_backlog = shares > 1 and not every
+
+    while has_backlog:
+        has_backlog = False
+        await_all(start_batches(stream_ticks(spark), "append", look, output, "folder_watch", every))
+    return _stored_records(spark, fields, output)

@@ -5,11 +5,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyband.session import is_single_machine
 from tallyband.sinks.tables import replace_partition
-from tallyband.sources.folders import BINARY_FILE_SCHEMA, as_files
 from tallyband.storage import Location
 
 BATCH_BYTES = 64 * 2**30
@@ -27,23 +26,19 @@ STATE_ON_DISK = {
 }
 
 
-def _file_reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: str, *, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Watch a Parquet table for new files. A backlog is worked off in batches of about `batch_bytes`."""
     path = str(path)
     if Location(spark, path).is_file():
         # Spark watches folders and patterns only, so a single file is given as a pattern that matches just it.
         path = re.sub(r"([^/]+)\Z", r"{\1}", path)
-    return _file_reader(spark, schema, batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(path)
 
 
-def stream_folder(spark: SparkSession, folder: str, *, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Watch a drop folder: a row of `file_name`, `arrived_at` and `content` per new file that is not empty."""
-    reader = _file_reader(spark, BINARY_FILE_SCHEMA, batch_bytes).option("recursiveFileLookup", True)
-    return as_files(reader.format("binaryFile").load(folder), folder)
+def stream_ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for jobs that look for their own input."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyband.session import build_session
 from tallyband.sources.catalog import SCHEMAS
 from tests.building import make_table
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +75,18 @@ def as_if_large(configure: Callable[[str, str], None]) -> None:
     """Plan as for large tables: no shuffle shrinks to one task, and Spark broadcasts nothing of its own accord."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Collects the plan of each table that is checkpointed or written, which no later plan shows."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint, writer = frame_type.checkpoint, frame_type.write.fget
+
+    def noted(df: DataFrame) -> DataFrame:
+        plans.append(plan_of(df))
+        return df
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: checkpoint(noted(df)))
+    monkeypatch.setattr(frame_type, "write", property(lambda df: writer(noted(df))))
+    return plans

@@ -24,6 +24,8 @@ def run(spark, tmp_path, capsys):
     ("line", "printed", "written"),
     [
         ("report rental @rentals.csv @segments.csv --workbooks", "6 or more", "rental/latest/_workbooks"),
+        ("report billing @bills.csv @ages.csv --split-csv --csv-option encoding utf-8", "Uplands", "billing/latest"),
+        ("release @bills.csv @ages.csv --max-bad-percent 50", "published", "billing/release_log"),
         ("report-from-files billing @drop @ages.csv", "Uplands", "billing/versions"),
         ("run may --report billing @bills.csv @ages.csv", "grand_total", "run_log/run_name=may/billing.json"),
         ("audit billing @drop", "accepted", "file_audit"),
@@ -48,6 +50,11 @@ def test_recovering_a_sound_report_shows_it(run):
     assert "Grand Total" in run("recover billing")
 
 
+def test_a_loaded_table_can_be_compacted(run):
+    run("load-bills @bills.parquet --load-no 1 --show 0")
+    assert "-12.0" in run("compact ledger --rows-per-file 1")
+
+
 def test_changes_between_two_runs_are_shown(run):
     run("report billing @bills.csv @ages.csv --show 0")
     run("report billing @bills.parquet @ages.csv --show 0")

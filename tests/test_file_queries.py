@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tallyband.operators import to_numeric
 from tallyband.queries import billing_reports, files, rental_reports, streamed
 from tallyband.sources.catalog import SCHEMAS
 from tests.building import write_parquet
@@ -67,8 +68,17 @@ def test_rental_parquet_records(run, rental_files):
 
 
 def test_rental_file_records(run, rental_files):
-    result = run(files.rental_file_records).drop("payment_text", "auto_renew", "start_date", "remark")
-    assert_rows(result, [(file.name, file.format, *unit(cell)) for file, _, cell in records(rental_files)])
+    """The payment is compared as a number, since workbooks and Parquet files may store it as one."""
+
+    def optional(cell):
+        renews, start = cell("Auto_Renew"), cell("Start_Date")
+        return flag(None if renews is None else str(renews)), None if start is None else str(start), cell("Remark")
+
+    expected = [
+        (file.name, file.format, *unit(cell), amount(cell(PAYMENT)), *optional(cell))
+        for file, _, cell in records(rental_files)
+    ]
+    assert_rows(to_numeric(run(files.rental_file_records), "payment_text"), expected)
 
 
 def test_bill_workbook_records(run, bill_files):

@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from tallyband.functions.names import clean_name
+from tallyband.operators import filter_rows, to_numeric
 from tallyband.plans.billing import BILLING_LAYOUT, counted_bills
 from tallyband.plans.rentals import RENTAL_LAYOUT, counted_units, site_units
-from tallyband.queries import grouped, joined, rows, totals
-from tallyband.sources.catalog import load_tables
+from tallyband.queries import files, grouped, joined, rental_reports, rows, totals
+from tallyband.sources import deliveries
+from tallyband.sources.catalog import RENTAL_FIELDS, load_tables
+from tallyband.sources.decoding import decode_files
 from tests.compare import plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -53,3 +57,35 @@ def test_pivots_rollups_and_aggregates_take_one_scan_and_one_shuffle(spark, data
 @pytest.mark.parametrize("query", [joined.rentals_with_segments, joined.bills_with_hospitals])
 def test_facts_are_not_shuffled_to_meet_a_small_lookup(spark, data_dir, query):
     assert steps(plan_of(query(spark, str(data_dir))), "Exchange") == 0
+
+
+def test_a_report_scans_its_facts_once_and_numbers_its_lines_without_a_window(spark, data_dir, stored_plans):
+    rental_reports.published_rental_report(spark, str(data_dir))
+    assert sum(plan.count("rentals.parquet") for plan in stored_plans) == 1
+    assert not any(steps(plan, "Window") for plan in stored_plans)
+
+
+@pytest.mark.parametrize(("column", "pushed"), [("covered_share", "covered_share,1.0"), ("stay_days", "stay_days,1")])
+def test_a_filter_on_a_number_that_needs_no_parsing_reaches_the_scan(spark, data_dir, column, pushed):
+    (bills,) = load_tables(spark, data_dir, "bills")
+    assert f"GreaterThanOrEqual({pushed})" in plan_of(filter_rows(to_numeric(bills, column), column, ">=", 1))
+
+
+def test_tasks_emit_only_the_cells_that_a_job_needs(spark, data_dir, monkeypatch):
+    def noted(*arguments):
+        decoded.append(decode_files(*arguments))
+        return decoded[-1]
+
+    def headers_with_cells(query):
+        decoded.clear()
+        query(spark, str(data_dir))
+        (chunks,) = decoded
+        columns = chunks.selectExpr("inline(arrays_zip(header, columns, integers, doubles))")
+        filled = columns.where("size(columns) > 0 OR size(integers) > 0 OR size(doubles) > 0")
+        return {clean_name(header) for (header,) in filled.select("header").distinct().collect()}
+
+    decoded = []
+    monkeypatch.setattr(deliveries, "decode_files", noted)
+    needed = {field.header for field in RENTAL_FIELDS if field.needed}
+    assert headers_with_cells(files.delivered_rentals_report) == needed and "Remark" not in needed
+    assert headers_with_cells(files.rental_file_audit) == headers_with_cells(files.rental_header_spellings) == set()

@@ -85,9 +85,10 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_dir, name):
+def test_on_sample_data(spark, data_dir, stored_plans, name):
     result = QUERIES[name](spark, str(data_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    for plan in (*stored_plans, plan_of(result)):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 

@@ -8,6 +8,7 @@ from tallyband.functions.bands import Bands
 from tallyband.jobs.backfill import backfill_months, rewrite_month
 from tallyband.jobs.intake import ingest_folder, validate_rentals
 from tallyband.jobs.loads import bill_ledger, merge_rental_load, site_units_table, upsert_bill_load
+from tallyband.jobs.release import release_billing_report
 from tallyband.jobs.reports import latest_changes, report_publisher, run_report, run_report_from_files, run_reports
 from tallyband.plans.billing import BILLING_LAYOUT, billing_report
 from tallyband.plans.billing_audits import reconciliation
@@ -15,7 +16,9 @@ from tallyband.plans.rentals import rental_report
 from tallyband.queries.billing_reports import billing_sheet
 from tallyband.queries.rental_reports import rental_sheet
 from tallyband.sinks.publishing import Publisher
+from tallyband.sources import inputs as named_inputs
 from tallyband.sources.catalog import BILL_FIELDS, SCHEMAS, load_tables
+from tallyband.sources.inputs import read_table
 from tests import examples
 from tests.building import bill, rental, write_files
 from tests.compare import assert_rows, rows_of
@@ -32,7 +35,7 @@ def test_reports_match_those_worked_out_by_hand(spark, inputs, tmp_path, name):
     header, lines = examples.REPORTS[name]
     report = run_report(spark, name, examples.INPUTS[name], tmp_path, input_folder=inputs)
     assert report.columns == ["line_no", *header]
-    assert rows_of(report) == examples.numbered(lines)
+    assert_rows(report, examples.numbered(lines))
     publisher = report_publisher(spark, name, tmp_path)
     assert_rows(publisher.read_version(*publisher.versions()), examples.numbered(lines))
 
@@ -42,7 +45,7 @@ def test_reports_from_a_drop_folder_come_with_workbooks(spark, inputs, tmp_path,
     (header, lines), (facts, lookup) = examples.REPORTS[name], examples.INPUTS[name]
     folder = write_files(tmp_path / "drop", {"may/a.csv": examples.FILES[facts], "a.txt": b"notes", "empty.csv": b""})
     report = run_report_from_files(spark, name, folder, f"{inputs}/{lookup}", tmp_path)
-    assert rows_of(report) == examples.numbered(lines)
+    assert_rows(report, examples.numbered(lines))
 
     rejected = spark.read.parquet(str(tmp_path / name / "rejected_files")).select("file_name", "status")
     assert_rows(rejected, [("a.txt", "unsupported"), ("empty.csv", "unreadable")])
@@ -76,6 +79,40 @@ def test_an_export_without_records_gives_a_grand_total_of_zero(spark, inputs, tm
     assert (*labels[:3], total) == (1, "Grand Total", "Total", 0)
 
 
+def test_a_report_publishes_nothing_from_an_export_with_an_overlong_record(spark, inputs, tmp_path):
+    write_files(tmp_path, {"long.csv": b"PatientID,Province,Hospital,AgeRangeID,BillAmount\n2,ON,H,1,7,500\n"})
+    with pytest.raises(Exception, match="long.csv: a record has more cells than the header"):
+        run_report(spark, "billing", [tmp_path / "long.csv", f"{inputs}/ages.csv"], tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_report_reads_csv_facts_in_one_pass_whatever_its_ids_look_like(spark, tmp_path, monkeypatch):
+    header = b"MARKET PLACE,Customer Site ID,Product Code,Equipment Rental Payment/Month\r\n"
+    rentals = header + b"East,118,1,30\nEast,118.0,01,30\r\nEast, 118,1.0,30\nEast,S-1,1,30\r\nEast,S-1,x,30\n"
+    write_files(tmp_path, {"facts.csv": rentals, "codes.csv": b"Product Code,Segment\n1,Seg 1-3\n,Seg 4-6\n"})
+    inferred, infer_types = [], named_inputs.infer_types
+    monkeypatch.setattr(named_inputs, "infer_types", lambda texts: inferred.append(texts.columns) or infer_types(texts))
+    report = run_report(spark, "rental", ["facts.csv", "codes.csv"], tmp_path, input_folder=str(tmp_path))
+    assert_rows(report.where("line_no < 3"), [(1, "East", "1-2", 1, 0, 1), (2, "East", "3-5", 1, 0, 1)])
+    assert inferred == [["Product Code", "Segment"]]
+
+
+def test_implausible_drafts_are_held_back(spark, table, age_ranges, tmp_path):
+    def release(good, bad):
+        rows = [*map(bill, range(good)), *(bill(-1, bill_amount="pending") for _ in range(bad))]
+        return release_billing_report(table(SCHEMAS["bills"], *rows), age_ranges, tmp_path)
+
+    *_, log = (release(*counts) for counts in [(0, 1), (10, 0), (17, 2), (8, 0), (9, 1)])
+    expected = [
+        (1, 1, 1, 0, "empty", 0, None),
+        (2, 10, 0, 10, "published", 1, 10),
+        (3, 19, 2, 17, "unparsable", 1, 10),
+        (4, 8, 0, 8, "shrunk", 1, 10),
+        (5, 10, 1, 9, "published", 2, 9),
+    ]
+    assert_rows(log, expected)
+
+
 def test_changes_are_those_between_the_two_newest_versions(spark, table, segments, tmp_path):
     def publish(*markets):
         rentals = table(SCHEMAS["rentals"], *(rental(site, market_place=name) for site, name in enumerate(markets)))
@@ -171,6 +208,27 @@ def test_the_ledger_is_the_same_in_any_order_of_loads(spark, table, tmp_path, or
     assert_rows(spark.read.parquet(str(tmp_path / "bills_without_id")).select("row_no", "load_no"), [(2, 1), (4, 2)])
 
 
+def test_the_ledger_has_its_declared_types_whatever_a_csv_load_looks_like(spark, tmp_path):
+    header = b"Bill ID,Row No,PatientID,Province,BillAmount,Received At\n"
+    loads = [b"", b"7,1,5,ON,2000,2024-03-01 10:00:00", b'7,2,5,ON,"1,000",2024-03-01 9:00:00', b"7,3,5,ON,1,soon"]
+
+    def load(number):
+        write_files(tmp_path, {f"{number}.csv": header + loads[number]})
+        upsert_bill_load(read_table(spark, tmp_path / f"{number}.csv"), number, tmp_path)
+
+    for number in range(3):
+        load(number)
+    with pytest.raises(Exception, match="received_at holds soon"):
+        load(3)
+    assert_rows(bill_ledger(spark, tmp_path).read(), [(7, 1, 5, "ON", 2000.0, datetime(2024, 3, 1, 10), 2)])
+
+
+def test_months_are_found_in_times_that_come_as_text(table, age_ranges, tmp_path):
+    bills = table(SCHEMAS["bills"], bill(1)).withColumn("billed_at", F.lit("2024-3-9 9:00:00"))
+    assert backfill_months(bills, age_ranges, tmp_path).first().billing_month == date(2024, 3, 1)
+    assert rewrite_month(bills, age_ranges, tmp_path, date(2024, 3, 1)).count() == 3
+
+
 def test_ingesting_again_leaves_the_same_rows(spark, tmp_path):
     folder = write_files(tmp_path / "drop", {"a.csv": examples.BILLS_CSV, "b.csv": examples.RENTALS_CSV})
     first = rows_of(ingest_folder(spark, folder, BILL_FIELDS, tmp_path))

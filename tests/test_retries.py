@@ -44,14 +44,14 @@ def test_a_published_copy_holds_each_row_once(spark, unreliable, tmp_path):
 
 
 def test_a_workbook_that_is_written_twice_counts_once(spark, tmp_path, monkeypatch):
-    write_file = workbooks._write_file
+    write_file = workbooks.write_file
 
     def write_and_die_once(*arguments):
         write_file(*arguments)
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("made up for the test")
 
-    monkeypatch.setattr(workbooks, "_write_file", write_and_die_once)
+    monkeypatch.setattr(workbooks, "write_file", write_and_die_once)
     workbooks.write_workbooks(spark.range(ROWS), str(tmp_path), [F.asc("id")], records_per_book=500)
     records = workbooks.read_workbooks(spark, str(tmp_path), [("id", "bigint")])
     assert_rows(records, [(n // 500 + 1, n % 500 + 2, n) for n in range(ROWS)])

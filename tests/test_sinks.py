@@ -2,18 +2,21 @@ import math
 import zipfile
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from tallyband import storage
 from tallyband.sinks.merging import MergedTable
 from tallyband.sinks.publishing import Publisher
 from tallyband.sinks.tables import REPLACED, replace_partition, replace_partitions, replace_table
 from tallyband.sinks.workbooks import MAX_RECORDS, read_workbooks, write_numbered, write_workbooks
 from tallyband.storage import Location, scratch_folder
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.plain_files import sheet_rows
 
 NOON = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
@@ -64,15 +67,63 @@ def test_recovery_brings_latest_up_to_the_newest_version(spark, publisher):
     assert publisher.read_latest().count() == 3
 
 
-def test_a_version_stands_in_for_a_half_written_latest(spark, publisher):
-    publisher.publish(spark.range(2))
+@pytest.mark.parametrize("saved_by", ["this run", "an earlier run"])
+def test_a_failed_save_leaves_latest_as_it_was(spark, publisher, tmp_path, monkeypatch, saved_by):
+    with monkeypatch.context() as patch:
+        if saved_by == "an earlier run":
+            patch.setattr(SparkContext, "applicationId", "earlier")
+        publisher.save_latest(spark.range(2))
+    before = set(tmp_path.rglob("*"))
     with pytest.raises(Exception, match="stopped"):
         publisher.save_latest(failing(spark.range(5)))
+    assert before <= set(tmp_path.rglob("*"))
+    assert_rows(Publisher(spark, tmp_path).read_latest(), [(0,), (1,)])
+
+
+def test_a_failed_swap_puts_latest_back(spark, publisher, monkeypatch):
+    def move_all_but_drafts(source, target):
+        if source.name == "draft":
+            raise InterruptedError
+        move(source, target)
+
+    move = Location.move_to
+    publisher.save_latest(spark.range(2))
+    monkeypatch.setattr(Location, "move_to", move_all_but_drafts)
+    with pytest.raises(InterruptedError):
+        publisher.save_latest(spark.range(5))
+    assert publisher.read_latest().count() == 2
+
+
+def test_latest_stays_readable_until_its_successor_is_complete(spark, tmp_path):
+    seen = []
+    Publisher(spark, tmp_path).save_latest(spark.range(5))
+    publisher = Publisher(spark, tmp_path, attach=lambda *_: seen.append(publisher.read_latest().count()))
+    publisher.save_latest(publisher.read_latest().where("id < 2"))
+    assert (seen, publisher.read_latest().count()) == ([5], 2)
+    assert {path.name for path in tmp_path.iterdir()} == {"latest", "_tables"}
+
+
+def test_a_version_stands_in_for_a_missing_latest(spark, publisher):
+    publisher.save_version(spark.range(2))
     assert publisher.read_latest().count() == 2
     publisher.recover()
     assert spark.read.parquet(publisher.latest_folder.path).count() == 2
 
 
+def test_recovery_keeps_what_is_attached_to_the_version(spark, tmp_path):
+    def attach(rows, folder):
+        write_workbooks(rows, f"{folder}/_books", [F.asc("id")], records_per_book=1)
+
+    name = Publisher(spark, tmp_path, attach=attach).save_version(spark.range(3))
+    assert Publisher(spark, tmp_path).recover()
+    original, copied = (
+        {book.name: book.read_bytes() for book in (copy / "_books").glob("*.xlsx")}
+        for copy in (tmp_path / "versions" / name, tmp_path / "latest")
+    )
+    assert len(original) == 3 and copied == original
+    assert read_workbooks(spark, str(tmp_path / "latest" / "_books"), [("id", "bigint")]).count() == 3
+
+
 def test_a_tag_gets_one_version_however_often_it_is_published(spark, publisher):
     with pytest.raises(Exception, match="stopped"):
         publisher.publish(failing(spark.range(5)), tag="a/b")
@@ -129,7 +180,7 @@ def add_up(rows):
 
 @pytest.fixture
 def sums(spark, tmp_path):
-    return MergedTable(spark, tmp_path / "my sums", ["k"], add_up)
+    return MergedTable(spark, tmp_path / "my sums", "k string, n bigint", ["k"], add_up)
 
 
 def test_loads_update_and_insert_once(table, sums):
@@ -141,29 +192,40 @@ def test_loads_update_and_insert_once(table, sums):
     assert_rows(sums.read(), [("a", 12), ("b", 10), (None, 15)])
 
 
-def test_a_load_rewrites_only_the_files_that_hold_its_keys(table, sums):
-    sums.merge("one", table("k string, n int", ("a", 1)))
-    untouched = set(sums.read().inputFiles())
-    sums.merge("two", table("k string, n int", ("b", 1)))
-    replaced = set(sums.read().inputFiles()) - untouched
-    sums.merge("three", table("k string, n int", ("b", 1)))
-    current = set(sums.read().inputFiles())
-    assert untouched <= current and not replaced & current
+def keys_in_steps(spark, step):
+    return spark.range(0, 100_000, step).select(F.format_string("%06d", "id").alias("k"), F.lit(1).alias("n"))
+
 
+def test_a_small_load_with_keys_all_over_the_table_writes_only_itself(spark, sums, tmp_path):
+    sums.merge("large", keys_in_steps(spark, 1))
+    before = set(tmp_path.rglob("*.parquet"))
+    sums.merge("small", keys_in_steps(spark, 1_000))
+    after = set(tmp_path.rglob("*.parquet"))
+    assert before <= after and spark.read.parquet(*map(str, after - before)).count() == 100
+    assert_rows(sums.read().groupBy("n").count(), [(1, 99_900), (2, 100)])
 
-def test_a_load_of_recent_keys_leaves_the_files_of_old_keys_alone(spark, sums, as_if_large):
-    def keys(start, end):
-        return spark.range(start, end).repartition(3).select(F.col("id").alias("k"), F.lit(1).alias("n"))
 
-    def files_of_old_keys():
-        return set(rows_of(sums.read().where("k < 700").select("_metadata.file_path")))
+def test_compacting_leaves_ranges_of_keys_and_the_record_of_loads(spark, sums, tmp_path):
+    sums.merge("one", keys_in_steps(spark, 10))
+    sums.merge("two", keys_in_steps(spark, 25))
+    rows = rows_of(sums.read())
+    assert sums.compact(rows_per_file=5_000) == []
+    assert not sums.merge("two", keys_in_steps(spark, 25))
+    assert_rows(sums.read(), rows)
+    assert "Exchange" not in plan_of(sums.read())
+    files = sorted(pq.read_table(file)["k"].to_pylist() for file in tmp_path.rglob("*.parquet"))
+    assert 3 <= len(files) <= 6 and all(0 < len(keys) <= 5_000 for keys in files)
+    assert [key for keys in files for key in keys] == sorted(key for key, _ in rows)
 
-    sums.merge("one", keys(0, 1_000))
-    sums.merge("two", keys(900, 1_100))
-    before = files_of_old_keys()
-    sums.merge("three", keys(1_050, 1_200))
-    assert files_of_old_keys() == before
-    assert_rows(sums.read().groupBy("n").count(), [(1, 1_050), (2, 150)])
+
+def test_compacting_names_but_keeps_the_parts_of_other_runs(table, sums, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "_own_folders", {})
+        sums.merge("one", table("k string, n int", ("a", 1)))
+    sums.merge("two", table("k string, n int", ("a", 1)))
+    (kept,) = sums.compact()
+    assert any(Path(kept).glob("*.parquet"))
+    assert_rows(sums.read(), [("a", 2)])
 
 
 def test_a_stop_before_the_commit_leaves_the_previous_table(table, sums, monkeypatch):
@@ -174,6 +236,9 @@ def test_a_stop_before_the_commit_leaves_the_previous_table(table, sums, monkeyp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Location, "create_text", stop)
         sums.merge("two", table("k string, n int", ("a", 1)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "create_text", stop)
+        sums.compact()
     assert_rows(sums.read(), [("a", 1)])
     assert sums.merge("two", table("k string, n int", ("a", 1)))
     assert_rows(sums.read(), [("a", 2)])
@@ -184,8 +249,9 @@ def test_of_two_loads_at_once_the_second_to_commit_fails(spark, table, sums, tmp
         sums.merge("fast", table("k string, n int", ("a", 1)))
         return add_up(rows)
 
+    slow = MergedTable(spark, tmp_path / "my sums", "k string, n bigint", ["k"], overtaken)
     with pytest.raises(FileExistsError):
-        MergedTable(spark, tmp_path / "my sums", ["k"], overtaken).merge("slow", table("k string, n int", ("b", 1)))
+        slow.merge("slow", table("k string, n int", ("b", 1)))
     assert sums.applied_loads() == ["fast"]
 
 
@@ -272,3 +338,16 @@ def test_an_empty_table_exports_no_workbook(spark, tmp_path):
 def test_impossible_workbook_sizes_are_refused(spark, tmp_path, records):
     with pytest.raises(ValueError, match="between 1 and 1048575"):
         write_workbooks(spark.range(1), str(tmp_path), [F.asc("id")], records_per_book=records)
+
+
+def test_staged_tables_are_removed_with_their_scope_or_by_the_next_pass(spark):
+    def folder_of(stored):
+        return Location(spark, stored.inputFiles()[0].rpartition("/")[0])
+
+    passes = storage.Passes(spark)
+    with storage.staging_scope():
+        inner = storage.stage_table(spark.range(2))
+        first = passes.stage(inner)
+        inner_folder, first_folder = folder_of(inner), folder_of(first)
+    assert not inner_folder.exists() and first_folder.exists()
+    assert passes.stage(first).count() == 2 and not first_folder.exists()

@@ -1,6 +1,9 @@
 """All files here are made up for the tests, the damaged ones included."""
 
+import csv
+import io
 import math
+import random
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -129,6 +132,22 @@ def test_every_faulty_file_gets_a_status_and_gives_no_records(deliver):
     assert deliveries.records().isEmpty()
 
 
+def test_text_after_a_closing_quote_and_ids_with_a_point_are_read(deliver):
+    content = b'Site ID,Note\n118.0,"St. Anne" West\n118.5,5" disk'
+    assert_rows(deliver({"a.csv": content}).records(), [(118, "St. Anne West", None), (None, '5" disk', None)])
+
+
+def test_stored_numbers_do_not_pass_through_text(deliver):
+    fields = [Field("Id", "id", "int"), Field("Sum", "sum", "double")]
+    files = {
+        "a.parquet": parquet_bytes({"Id": [7, 2**40], "Sum": [0.1 + 0.2, math.nan]}),
+        "b.parquet": parquet_bytes({"Id": [8.0, 8.5], "Sum": [3, None]}),
+    }
+    with deliver(files, fields).cached() as deliveries:
+        assert_rows(deliveries.records(), [(7, 0.1 + 0.2), (None, None), (8, 3.0), (None, None)])
+        assert deliveries.decoded.where(F.size(F.flatten("columns")) > 0).isEmpty()
+
+
 def test_long_files_and_long_cells_come_back_whole(deliver):
     count, note = 2 * CHUNK_RECORDS + 1, "n" * 300_000
     content = "Site ID,Note\n" + "".join(f"{number},\n" for number in range(count)) + f"-1,{note}\n"
@@ -193,12 +212,28 @@ def test_copies_point_to_the_first_arrival_whatever_their_status(table):
     assert_rows(audit, [("a.csv", 1, "b.txt"), ("c.csv", 1, "b.txt"), ("b.txt", None, None), ("d.csv", None, None)])
 
 
-def test_a_folder_gives_all_its_files_even_empty_ones(spark, tmp_path):
-    files = {"a.csv": b"x", "sub folder/b 100% é+#.csv": b"y", "sub folder/empty %20 é+.csv": b""}
-    folder = write_files(tmp_path / "drop folder", files)
+def test_a_folder_gives_all_its_files_even_empty_and_hidden_ones(spark, tmp_path):
+    files = {"a.csv": b"x", "sub folder/b 100% é+#.csv": b"y", "sub folder/empty %20 é+.csv": b"", "a.csv.gz": b"z"}
+    files |= {"_b.csv": b"b", ".c.csv": b"c", "_late/d.csv": b"d", "sub folder/.old/_e.csv": b"e"}
+    folder = write_files(tmp_path / "drop [1] folder", files)
     assert_rows(read_folder(spark, folder).select("file_name", "content"), files.items())
 
 
+@pytest.mark.parametrize(
+    ("pattern", "names"),
+    [("a.csv", ["a.csv"]), ("*.csv", ["a.csv", "_b.csv"]), ("{m,n}?/*", ["m1/c.csv", "m1/x/d.txt"]), ("[!a]*.txt", [])],
+)
+def test_a_file_or_a_pattern_serves_as_a_folder(spark, tmp_path, pattern, names):
+    write_files(tmp_path, dict.fromkeys(["a.csv", "_b.csv", "a.txt", "m1/c.csv", "m1/x/d.txt", "o1/e.csv"], b"x"))
+    assert_rows(read_folder(spark, f"{tmp_path}/{pattern}").select("file_name"), [(name,) for name in names])
+
+
+def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
+    assert read_folder(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_folder(spark, str(tmp_path / "absent"))
+
+
 def test_only_a_table_of_files_with_few_tasks_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
 
@@ -206,7 +241,7 @@ def test_only_a_table_of_files_with_few_tasks_is_spread(spark):
         return spark.range(0, 1_000, 1, tasks).select(F.format_string("%d.csv", "id").alias("file_name"))
 
     assert spread_files(files_in(1)).select(F.spark_partition_id()).distinct().count() == cores
-    assert "Exchange" not in plan_of(spread_files(files_in(10 * cores)))
+    assert "Exchange" not in plan_of(spread_files(files_in(cores + 1)))
 
 
 def test_named_csv_input_follows_spreadsheet_conventions(spark, tmp_path):
@@ -216,6 +251,48 @@ def test_named_csv_input_follows_spreadsheet_conventions(spark, tmp_path):
     assert_rows(df, [(1, 'x "y",\nz', "2024-01-01", None), (2, None, None, 0.5)])
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_named_csv_input_reads_what_the_standard_library_wrote_with_any_line_endings(spark, tmp_path, multi_line):
+    chance, pieces = random.Random(3), ["a", "é", " ", ",", '"', "#", "\\", *(["\n", "\r\n", "\r"] * multi_line)]
+    records = [
+        [f"r{number}", *("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(chance.randrange(4)))]
+        for number in range(3_000)
+    ]
+    for name, part in {"a.csv": records[::2], "b.csv": records[1::2]}.items():
+        lines = ["w,x,y,z\n" if name == "a.csv" else "w,x,y,z\r\n"]
+        for record in part:
+            csv.writer(line := io.StringIO()).writerow(record)
+            lines.append(line.getvalue()[:-2] + chance.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]))
+        write_files(tmp_path, {name: "".join(lines).encode()})
+    expected = [[cell or None for cell in record] + [None] * (4 - len(record)) for record in records]
+    assert_rows(read_table(spark, tmp_path / "*.csv", dict.fromkeys("wxyz", "string"), multiLine=multi_line), expected)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize(
+    ("record", "message"),
+    [*((record, "more cells") for record in (b"2,7,500\n", b"2,7,\r\n", b"2,7,,x")), (b'2,"7\n3,8\n', "open quote")],
+)
+def test_a_faulty_record_fails_a_named_input_with_its_name(spark, tmp_path, record, message, multi_line):
+    write_files(tmp_path, {"bills.csv": b"id,amount\n1,30\n" + record})
+    with pytest.raises(Exception, match=f"bills.csv: .*{message}"):
+        read_table(spark, tmp_path / "bills.csv", {"id": "int"}, multiLine=multi_line).where("id = 1").count()
+
+
+def test_one_large_csv_file_can_be_shared_by_several_tasks(spark, tmp_path, configure):
+    write_files(tmp_path, {"in.csv": b"id,note\n" + b"".join(b'%d,"a, b"\r\n' % number for number in range(50_000))})
+    configure("spark.sql.files.maxPartitionBytes", "100000")
+    df = read_table(spark, tmp_path / "in.csv", {"id": "bigint"}, multiLine=False)
+    placed = df.withColumn("task", F.spark_partition_id())
+    tasks, rows, total = placed.agg(F.count_distinct("task"), F.count("*"), F.sum("id")).first()
+    assert tasks > 4 and (rows, total) == (50_000, sum(range(50_000)))
+
+
+def test_a_named_parquet_folder_has_the_columns_of_all_its_files(spark, tmp_path):
+    files = {"1.parquet": parquet_bytes({"a": [1]}), "2.parquet": parquet_bytes({"a": [2], "b": [3]})}
+    assert_rows(read_table(spark, write_files(tmp_path / "in.parquet", files)), [(1, None), (2, 3)])
+
+
 def test_the_last_record_of_a_named_input_counts_for_its_types(spark, tmp_path):
     write_files(tmp_path, {"in.csv": b"a,b,c,d,e\n" + b"1,1,,x,1\n" * 3 * FIRST_LOOK_RECORDS + b"x,0.5,true,1,1\n"})
     types = [to for _, to in read_table(spark, tmp_path / "in.csv").dtypes]

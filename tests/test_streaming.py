@@ -10,6 +10,7 @@ from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyband.jobs.intake import audit_folder, ingest_folder
 from tallyband.plans.billing import billing_report
 from tallyband.plans.rentals import rental_report
 from tallyband.sinks.publishing import Publisher
@@ -127,7 +128,7 @@ def test_resendings_are_dropped_across_batches_and_corrections_pass(spark, tmp_p
 
 def test_a_watched_folder_takes_each_content_once(spark, tmp_path, output):
     def run():
-        return intake.take_in_files(runner.stream_folder(spark, str(tmp_path / "drop")), RENTAL_FIELDS, output)
+        return intake.watch_folder(spark, str(tmp_path / "drop"), RENTAL_FIELDS, output)
 
     header = b"MARKET PLACE,Customer Site ID,Product Code,Equipment Rental Payment/Month\n"
     first, second = header + b"East,1,P1,30\n" * 2, header + b"West,2,P1,30\n"
@@ -141,6 +142,21 @@ def test_a_watched_folder_takes_each_content_once(spark, tmp_path, output):
     assert_rows(log, [("accepted", 2), ("copy", 2), ("unsupported", 1), ("missing_column", 1)])
 
 
+def test_batch_and_stream_give_every_delivered_file_one_status(spark, tmp_path, output):
+    header = b"MARKET PLACE,Customer Site ID,Product Code,Equipment Rental Payment/Month\n"
+    names = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv"]
+    files = {name: header + b"East,%d,P1,30\n" % site for site, name in enumerate(names)}
+    folder = write_files(tmp_path / "drop", {**files, "empty.csv": b""})
+    statuses = [*((name, "accepted") for name in names), ("empty.csv", "unreadable")]
+    sites = [(site,) for site in range(len(names))]
+
+    watched = intake.watch_folder(spark, folder, RENTAL_FIELDS, output, batch_bytes=3 * len(files["a.csv"]))
+    assert_rows(watched.select("customer_site_id"), sites)
+    assert_rows(spark.read.parquet(f"{output}/file_log").select("file_name", "status"), statuses)
+    assert_rows(ingest_folder(spark, folder, RENTAL_FIELDS, tmp_path / "batch").select("customer_site_id"), sites)
+    assert_rows(audit_folder(spark, folder, RENTAL_FIELDS, tmp_path / "batch").select("file_name", "status"), statuses)
+
+
 def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, tmp_path, output):
     feed = Feed(spark, tmp_path, "bills")
     feed.deliver(bill(1))
