@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyband.llm.corpus import load_corpus_table
+from tallyband.llm.corpus import load_corpus_table, load_documents
 from tallyband.llm.decontamination import drop_contaminated
 from tallyband.llm.frames import with_same_columns
 from tallyband.llm.mixing import mix_sources
@@ -19,7 +19,7 @@ from tallyband.llm.sharding import SHARDS, assign_shards, gather_shards
 from tallyband.llm.simhash import drop_near_duplicates
 from tallyband.llm.vocabularies import fertility_vocabularies
 from tallyband.session import build_session
-from tallyband.storage import stage_table
+from tallyband.storage import Passes, staging_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Between two stages, the rows are stored as Parquet in the shared folder."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, stage_table(docs) if number else docs, sf_dir)
-    return docs
+    """Apply the stages to `documents`.
+
+    Between two stages, the rows are stored as Parquet in the shared folder, and all that was stored before is removed.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
+    docs, passes = load_documents(spark, sf_dir), Passes(spark)
+    for stage in earlier:
+        with staging_scope():
+            docs = passes.stage(stage(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
