@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyband.functions.missing import type_of
 from tallyband.functions.names import col
 from tallyband.llm.compression import Compressor, Windows
-from tallyband.llm.frames import annotate, excerpt, sample_by_label
+from tallyband.llm.frames import TextFunction, annotate, excerpt, sample_by_label
 from tallyband.llm.words import NOT_ALPHANUMERIC, Words, owners_of
 
 THRESHOLD = 0.7
@@ -26,17 +26,19 @@ SAMPLE_TEXTS = 2000
 DICTIONARY_BYTES = 2**14
 
 WINDOW_BYTES = 128
-GRAM_BYTES = 6
+GRAM_BYTES = 5
 
 # A text is as toxic as its worst passage of this many windows. Training excerpts are one passage long.
 PASSAGE_WINDOWS = 32
 
+# A window is flagged once for each of these numbers of bytes that the toxic dictionary saves over the ordinary one.
+GAINS = (1, 3, 5)
+
 _FOLDS = 4
-_GAINS = (1, 2, 3, 4, 6)
 
 # A gram is typical of a class if it is this many times as frequent there, with this log likelihood ratio over chance.
-_MIN_RATIO = 20.0
-_MIN_EVIDENCE = 7.0
+_MIN_RATIO = 8.0
+_MIN_EVIDENCE = 8.0
 
 # Only whole grams match, and other bytes are not entropy coded, so a size tells how much the dictionary explains.
 _SEARCH = {"strategy": zstandard.STRATEGY_FAST, "min_match": GRAM_BYTES, "target_length": 1}
@@ -44,14 +46,10 @@ _SEARCH = {"strategy": zstandard.STRATEGY_FAST, "min_match": GRAM_BYTES, "target
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A window is flagged if the `toxic` dictionary saves `min_gain` bytes more on it than the `ordinary` one.
-
-    `weights` turn a passage's flagged windows and length into log odds.
-    """
+    """The two dictionaries, and the calibrated `weights` that turn a passage's flags into log odds."""
 
     toxic: bytes = field(repr=False)
     ordinary: bytes = field(repr=False)
-    min_gain: int
     weights: Sequence[float]
 
 
@@ -96,29 +94,29 @@ class _Comparison:
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.toxic, self.ordinary = Compressor(toxic, **_SEARCH), Compressor(ordinary, **_SEARCH)
 
-    def worst_passages(self, texts: pa.Array, min_gains: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    def worst_passages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each gain and text, the most flagged windows in any one passage; and each text's number of windows."""
         windows = Windows.over(_words(texts), WINDOW_BYTES, GRAM_BYTES)
         gains, counts = self.ordinary.sizes(windows) - self.toxic.sizes(windows), np.diff(windows.bounds)
-        so_far = np.cumulative_sum(gains >= np.array(min_gains)[:, None], axis=1, include_initial=True)
+        so_far = np.cumulative_sum(gains >= np.array(GAINS)[:, None], axis=1, include_initial=True)
         ends = np.minimum(np.arange(len(gains)) + PASSAGE_WINDOWS, windows.bounds[1:][owners_of(counts)])
         return np.maximum.reduceat(so_far[:, ends] - so_far[:, :-1], windows.bounds[:-1], axis=1), counts
 
 
 def _features(flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
     share = flagged / (np.minimum(windows, PASSAGE_WINDOWS) + 1)
-    return np.stack([np.ones(len(flagged)), np.log1p(flagged), 4 * np.sqrt(share)], axis=1)
+    return np.vstack([np.ones(len(windows)), np.log1p(flagged), 4 * np.sqrt(share)]).T
 
 
-def _calibrate(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and weights of a ridge logistic regression in which both classes weigh the same."""
+def _calibrate(features: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The weights of a ridge logistic regression in which both classes weigh the same."""
     balance = len(is_toxic) / 2 / np.bincount(is_toxic, minlength=2)[is_toxic.astype(int)]
     weights, ridge = np.zeros(features.shape[1]), 0.3 * np.eye(features.shape[1])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-features @ weights))
         curvature = features.T * (balance * chance * (1 - chance)) @ features + ridge
         weights += np.linalg.solve(curvature, features.T @ (balance * (is_toxic - chance)) - ridge @ weights)
-    return balance @ np.logaddexp(0, np.where(is_toxic, -1, 1) * (features @ weights)), weights
+    return weights
 
 
 def labelled_sample(
@@ -145,40 +143,42 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from one excerpt each of at most `sample_texts` distinct texts with label 1, and as many with label 0.
 
-    The gain that flags a window and the weights are calibrated on folds whose texts the dictionaries have not seen.
+    The weights of the flags are calibrated on folds whose texts the dictionaries have not seen.
     Scores take a share `prior` of all texts to be toxic, so a higher one catches more and raises more false alarms.
     Rows with another label, or a null or empty text, are ignored. Unless both labels occur, every text scores 0.5.
     """
-    examples = labelled.select(col(label).cast("int").alias("label"), excerpt(text, PASSAGE_WINDOWS * WINDOW_BYTES).alias("text"))
+    passage = excerpt(text, PASSAGE_WINDOWS * WINDOW_BYTES).alias("text")
+    examples = labelled.select(col(label).cast("int").alias("label"), passage)
     sample = sample_by_label(examples.where("label IN (0, 1) AND text != ''"), sample_texts).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("place", "ascending")])
     texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(b"", b"", _GAINS[0], (0.0, 0.0, 0.0))
+        return ToxicityModel(b"", b"", (0.0,) * (1 + 2 * len(GAINS)))
 
     folds = sample["place"].to_numpy() % _FOLDS
-    flagged, windows = np.zeros((len(_GAINS), len(texts))), np.zeros(len(texts))
+    flagged, windows = np.zeros((len(GAINS), len(texts))), np.zeros(len(texts))
     for unseen in (folds == fold for fold in np.unique(folds)):
         comparison = _Comparison(*_dictionaries(texts.filter(~unseen), is_toxic[~unseen], dictionary_bytes))
-        flagged[:, unseen], windows[unseen] = comparison.worst_passages(texts.filter(unseen), _GAINS)
-    fits = {gain: _calibrate(_features(found, windows), is_toxic) for gain, found in zip(_GAINS, flagged)}
-    min_gain = min(fits, key=lambda gain: fits[gain][0])
-    weights = fits[min_gain][1] + [np.log(prior / (1 - prior)), 0, 0]
-    return ToxicityModel(*_dictionaries(texts, is_toxic, dictionary_bytes), min_gain, tuple(weights.tolist()))
+        flagged[:, unseen], windows[unseen] = comparison.worst_passages(texts.filter(unseen))
+    weights = _calibrate(_features(flagged, windows), is_toxic)
+    weights[0] += np.log(prior / (1 - prior))
+    return ToxicityModel(*_dictionaries(texts, is_toxic, dictionary_bytes), tuple(weights.tolist()))
 
 
-def _scorer(model: ToxicityModel):
+def _scorer(model: ToxicityModel) -> TextFunction:
     comparison = _Comparison(model.toxic, model.ordinary)
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        (flagged,), windows = comparison.worst_passages(texts, [model.min_gain])
+        flagged, windows = comparison.worst_passages(texts)
         chance = 1 / (1 + np.exp(-(_features(flagged, windows) * model.weights).sum(axis=1)))
-        return {"n_windows": windows, "n_flagged": flagged, "score": chance}
+        return {"n_windows": windows, "n_flagged": flagged[0], "score": chance}
 
     return score
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Compress all windows of each text against both dictionaries. Nothing is shuffled.
 
     Adds `n_windows`; `n_flagged`, in the text's worst passage; `score`, the chance that it is toxic; and `predicted`,
