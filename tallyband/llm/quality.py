@@ -34,8 +34,8 @@ class QualityRules:
 
     A band reaches `deviations` robust standard deviations from the median. So that a uniform corpus does not reject
     harmless differences, it reaches at least as far as the shares `shorter_tokens`, `longer_tokens` and `lower_entropy`
-    of the median, and the amount `extra_fallback`. Measures of few words are noisy, so a text's bands widen by `noise`
-    over the square root of its word count. A band needs `min_documents` different texts.
+    of the median, and the amount `extra_fallback`. Measures of few words are noisy, so bands widen for short texts: at
+    `noisy_words`, chance varies them as much again as texts differ. A band needs `min_documents` different texts.
     """
 
     min_words: int = 10
@@ -45,7 +45,7 @@ class QualityRules:
     longer_tokens: float = 0.8
     lower_entropy: float = 0.06
     extra_fallback: float = 0.05
-    noise: float = 3.0
+    noisy_words: int = 120
     min_documents: int = 10
 
     def fails_base(self) -> Column:
@@ -73,7 +73,7 @@ class QualityRules:
 
     def reason(self, bands: Column) -> Column:
         """The first rule that a text breaks, or null."""
-        slack = 1 + self.noise / F.sqrt(F.greatest("n_words", F.lit(1)))
+        slack = F.sqrt(1 + self.noisy_words / F.greatest("n_words", F.lit(1)))
         length, fallback, entropy = ((F.col(name) - bands[name].median) / slack for name in BANDED)
         return (
             F.when(F.col("n_words") < self.min_words, "few_words")
