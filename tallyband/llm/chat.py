@@ -123,8 +123,8 @@ def read_back(chats: DataFrame, *, key: str = "conv_id") -> DataFrame:
     """
     turns = chats.withColumn("turns", parse_chat(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    trained = loss_text(F.col("formatted"), F.col("loss_spans"))
-    part = F.struct(F.col("part").isNull(), "part", F.array_join(lines, "").alias("transcript"), trained.alias("trained"))
+    trained = loss_text(F.col("formatted"), F.col("loss_spans")).alias("trained")
+    part = F.struct(F.col("part").isNull(), "part", F.array_join(lines, "").alias("transcript"), trained)
     whole = turns.groupBy(col(key)).agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(part)).alias("parts"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.operators.balance import shuffle_partitions
-from tallyband.storage import stage_table
+from tallyband.storage import Passes, stage_table
 
 LINKS_IN_MEMORY = 1_000_000
 
@@ -47,7 +47,7 @@ def _merged_in_tasks(links: DataFrame, in_memory: int) -> DataFrame:
         if held:
             yield _stars(np.hstack(held))
 
-    return stage_table(links.mapInArrow(merge, "node bigint, root bigint"))
+    return links.mapInArrow(merge, "node bigint, root bigint")
 
 
 def component_roots(links: DataFrame, *, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
@@ -58,8 +58,9 @@ def component_roots(links: DataFrame, *, links_in_memory: int = LINKS_IN_MEMORY)
     node, root = F.col("node"), F.col("root")
     salt = F.pmod(F.xxhash64(node), F.lit(4 * shuffle_partitions(links.sparkSession)))
     links = links.toDF("node", "root").dropna().select(node.cast("bigint"), root.cast("bigint"))
+    passes = Passes(links.sparkSession)
     while True:
-        links = _merged_in_tasks(links, links_in_memory)
+        links = passes.stage(_merged_in_tasks(links, links_in_memory))
         ends = links.unionByName(links.select(salt.alias("salt"), root.alias("node")), allowMissingColumns=True)
         nodes = ends.groupBy(node).agg(
             F.min(root).alias("next"), F.count(root).alias("targets"), F.collect_set("salt").alias("salts")

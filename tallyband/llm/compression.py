@@ -25,7 +25,8 @@ class Windows:
         starts = np.repeat(words.byte_bounds[:-1], counts) + ranges(0, counts) * step
         ends = np.minimum(starts + step + overlap, np.repeat(words.byte_bounds[1:], counts))
         stream = words.stream.tobytes()
-        return cls([stream[start:end] + _BALLAST for start, end in zip(starts.tolist(), ends.tolist())], bounds_of(counts))
+        pieces = [stream[start:end] + _BALLAST for start, end in zip(starts.tolist(), ends.tolist())]
+        return cls(pieces, bounds_of(counts))
 
 
 class Compressor:

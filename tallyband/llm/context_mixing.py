@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tallyband.llm.words import SPACE, Words, bounds_of, owners_of, ranges
+from tallyband.llm.words import SPACE, Words, bounds_of
 
 CHECK_BITS = 16
 
@@ -113,7 +113,8 @@ class ContextMixer:
         contexts, bits = bit_contexts(grams, order, self.settings.table_bits)
         checks, zeros, ones = np.moveaxis(self.table.take(contexts >> CHECK_BITS, axis=0), -1, 0)
         is_known, against = checks == contexts & 2**CHECK_BITS - 1, self.settings.prior_weight / (1 + odds)
-        odds = (np.where(bits, ones, zeros) * is_known + against * odds) / (np.where(bits, zeros, ones) * is_known + against)
+        same, other = np.where(bits, ones, zeros) * is_known, np.where(bits, zeros, ones) * is_known
+        odds = (same + against * odds) / (other + against)
         return np.concatenate([below, np.log(odds).clip(-12, 12)[:, None]], axis=1)
 
     def _inputs(self, grams: np.ndarray) -> np.ndarray:

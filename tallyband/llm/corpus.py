@@ -1,4 +1,10 @@
-"""The tables of a corpus folder, each stored as `<name>.parquet`."""
+"""The tables of a corpus folder, each stored as `<name>.parquet`. Any of them may have further columns.
+
+    documents      doc_id, text, lang, source
+    labels         doc_id, toxic
+    benchmark      item_id, text
+    conversations  conv_id, turn, role, text
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +12,10 @@ from tallyband.sources.catalog import table_path
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark` (item_id, text) or
-    `conversations` (conv_id, turn, role, text), with whatever other columns the table has."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A corpus so small that its scan leaves half the cores idle is dealt out to all of them."""
+    docs, cores = load_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if 2 * docs.rdd.getNumPartitions() <= cores else docs

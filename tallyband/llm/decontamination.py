@@ -31,7 +31,8 @@ def item_windows(benchmark: DataFrame, window_words: int, item_key: str, fields:
     field = F.explode(F.array(*map(text_or_empty, fields))).alias("field")
     texts = benchmark.select(col(item_key).cast("string").alias("item"), field)
     lowered = F.translate("field", string.ascii_uppercase, string.ascii_lowercase)
-    worded = texts.select("item", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")).where("size(words) > 0")
+    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    worded = texts.select("item", words).where("size(words) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
     return worded.select(F.explode(windows).alias("window"), "item").distinct()
@@ -76,7 +77,8 @@ class _Scanner:
 def _scan(docs: DataFrame, windows: DataFrame, text: str) -> DataFrame:
     grouped = windows.groupBy("window").agg(F.collect_list("item").alias("items"))
     shared = docs.sparkSession.sparkContext.broadcast(grouped.toArrow())
-    return annotate(docs, text, lambda: _Scanner(shared.value), f"n_words bigint, spans {_SPANS}, item_ids array<string>")
+    schema = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
+    return annotate(docs, text, lambda: _Scanner(shared.value), schema)
 
 
 def _united(spans: Column) -> Column:
@@ -127,7 +129,8 @@ def find_contamination(
         found = _scan(so_far, windows.where(share == number), text).withColumns(both).drop(spans, items)
 
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end_word - span.first_word)
-    return found.withColumns({"item_ids": F.sort_array("item_ids"), "n_hit": n_hit, "contaminated": F.size("spans") > 0})
+    summary = {"item_ids": F.sort_array("item_ids"), "n_hit": n_hit, "contaminated": F.size("spans") > 0}
+    return found.withColumns(summary)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", **options) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.names import col
 from tallyband.llm.compression import Compressor, Windows
-from tallyband.llm.frames import annotate, excerpt, sample_by_label
+from tallyband.llm.frames import TextFunction, annotate, excerpt, sample_by_label
 from tallyband.llm.words import Words
 from tallyband.storage import stage_table
 
@@ -43,15 +43,14 @@ def fit_dictionaries(
     """
     labelled = docs.where(col(lang).isNotNull() & col(text).rlike(r"\p{L}"))
     examples = labelled.select(col(lang).cast("string").alias("label"), excerpt(text, EXCERPT_CHARACTERS).alias("text"))
-    ordered = F.sort_array(F.collect_list(F.struct("place", "text")))
-    contents = sample_by_label(examples, sample_texts).groupBy("label").agg(F.array_join(ordered.text, " ").alias("text"))
-    contents = stage_table(contents)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text"))).text, " ").alias("text")
+    contents = stage_table(sample_by_label(examples, sample_texts).groupBy("label").agg(joined))
     size = min(dictionary_bytes, MODEL_BYTES // max(contents.count(), 1))
     rows = contents.select("label", F.left("text", F.lit(size))).collect()
     return {label: Words(pa.array([content]), lower=True).stream.tobytes()[:size] for label, content in sorted(rows)}
 
 
-def _classifier(dictionaries: Mapping[str, bytes]):
+def _classifier(dictionaries: Mapping[str, bytes]) -> TextFunction:
     names = np.array([*dictionaries, UNDETERMINED], object)
     compressors = [Compressor(content, **_SEARCH) for content in (*dictionaries.values(), b"", b"")]
     compressors = compressors[: max(len(dictionaries), 2)]

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyband.functions.missing import type_of
 from tallyband.functions.names import col
 from tallyband.llm.frames import spare_name
-from tallyband.operators.balance import shuffle_partitions
+from tallyband.operators.balance import hot_keys, shuffle_partitions
 from tallyband.operators.joins import join, join_balanced
 from tallyband.storage import stage_table
 
@@ -104,9 +104,13 @@ def mix_sources(
     """`replicate` at the `repetition_rates`, in ascending order of `position` across all partitions.
 
     Positions are uniform, so equal ranges of them are equally full, whatever the sizes of the sources. That spares
-    the extra pass over the corpus in which a sort would sample its ranges.
+    the extra pass over the corpus in which a sort would sample its ranges. Only if one key fills much of the table,
+    so that many rows may share a position, are the ranges sampled, and such rows dealt over several tasks.
     """
     rates = repetition_rates(docs, weights, temperature=temperature, epochs=epochs, source=source, text=text)
     repeated = replicate(docs, rates, seed=seed, key=key, source=source, text=text)
+    if hot_keys(docs, F.xxhash64(col(key))):
+        origin = spare_name(repeated, "origin")
+        return repeated.withColumn(origin, F.spark_partition_id()).orderBy("position", origin).drop(origin)
     parts = shuffle_partitions(docs.sparkSession)
     return repeated.repartitionById(parts, (F.col("position") * parts).cast("int")).sortWithinPartitions("position")

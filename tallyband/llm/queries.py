@@ -6,7 +6,7 @@ Where SQL can state some of a query's columns, a DuckDB statement stands beside
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyband.llm.corpus import load_corpus_table
+from tallyband.llm.corpus import load_corpus_table, load_documents
 from tallyband.llm.decontamination import find_contamination
 from tallyband.llm.language import fit_dictionaries, identify_languages
 from tallyband.llm.mixing import mix_sources
@@ -20,10 +20,6 @@ from tallyband.llm.vocabularies import PIECE_MODEL, Vocabulary, fertility_vocabu
 from tallyband.storage import scratch_folder
 
 
-def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load_corpus_table(spark, sf_dir, "documents")
-
-
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that a model must not learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
@@ -31,12 +27,33 @@ def _held_out(folds: int, fold: int) -> Column:
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its size."""
-    return mix_sources(_documents(spark, sf_dir))
+    return mix_sources(load_documents(spark, sf_dir))
+
+
+WORD_MODEL_SCORES_SQL = r"""
+WITH checked AS (
+    SELECT doc_id, text, list_reduce(
+        flatten([[(ascii(digit) >> place) & 1 FOR place IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+        lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295) AS inverted_crc32
+    FROM documents
+), tokens AS (
+    SELECT doc_id, xor(inverted_crc32, 4294967295) % 7 = 2 AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), chr(10))) AS token
+    FROM checked
+), counts AS (
+    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
+    (SELECT sum(seen) FROM counts)::BIGINT AS train_tokens,
+    sum(log10((coalesce(seen, 0) + 1) / (SELECT sum(seen + 1) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
 
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is under models learned from six sevenths of the corpus."""
-    docs, held_out = _documents(spark, sf_dir), _held_out(7, 2)
+    docs, held_out = load_documents(spark, sf_dir), _held_out(7, 2)
     scores = score_texts(docs, fit_language_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out, *scores.columns[1:])
 
@@ -66,7 +83,7 @@ FROM lined LEFT JOIN covered USING (doc_id)
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's word statistics and tokeniser fertility, and whether it is good enough to keep."""
-    docs = _documents(spark, sf_dir).select("doc_id", "lang", "text")
+    docs = load_documents(spark, sf_dir).select("doc_id", "lang", "text")
     assessed = assess_quality(docs, fertility_vocabularies(), keep_text=False)
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return assessed.select(*leading, *(name for name in assessed.columns if name not in leading))
@@ -74,27 +91,27 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the first document of its group of near copies."""
-    groups = near_duplicate_groups(_documents(spark, sf_dir))
+    groups = near_duplicate_groups(load_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from three quarters of the corpus, and whether it is `rejected`."""
-    docs, held_out = _documents(spark, sf_dir), _held_out(4, 2)
+    docs, held_out = load_documents(spark, sf_dir), _held_out(4, 2)
     identified = identify_languages(docs, fit_dictionaries(docs.where(~held_out)))
     return identified.select("doc_id", held_out, F.col("best_lang").alias("lang_pred"), "score", "margin", "rejected")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be toxic, learned from two thirds of the labels."""
-    docs, held_out = _documents(spark, sf_dir), _held_out(3, 1)
+    docs, held_out = load_documents(spark, sf_dir), _held_out(3, 1)
     model = fit_toxicity(labelled_sample(docs, load_corpus_table(spark, sf_dir, "labels").where(~held_out)))
     return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted", "n_windows", "n_flagged")
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of tokens in each document's best unigram segmentation into a public vocabulary's pieces."""
-    docs = _documents(spark, sf_dir).select("doc_id", "lang", "source", "text")
+    docs = load_documents(spark, sf_dir).select("doc_id", "lang", "source", "text")
     return count_tokens(docs, Vocabulary.load(PIECE_MODEL).piece_scores()).drop("text")
 
 
@@ -105,16 +122,19 @@ WITH worded AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)
 ), placed AS (
-    SELECT doc_id, item_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM worded
+    SELECT doc_id, item_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size
+    FROM worded
 ), runs AS (
-    SELECT *, list(word) OVER (PARTITION BY doc_id, item_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS run
+    SELECT *,
+        list(word) OVER (PARTITION BY doc_id, item_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS run
     FROM placed
 ), matches AS (
     SELECT d.doc_id, i.item_id, unnest(range(d.place, d.place + len(i.run))) AS place
     FROM runs AS d JOIN runs AS i ON d.word = i.word AND d.run[:len(i.run)] = i.run
     WHERE d.doc_id IS NOT NULL AND i.item_id IS NOT NULL AND len(i.run) = least(i.size, 10)
 ), hits AS (
-    SELECT doc_id, count(DISTINCT place) AS places, list_sort(list(DISTINCT item_id)) AS items FROM matches GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT place) AS places, list_sort(list(DISTINCT item_id)) AS items
+    FROM matches GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
@@ -124,7 +144,7 @@ FROM worded LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, which items those are, and where the passages lie."""
-    found = find_contamination(_documents(spark, sf_dir), load_corpus_table(spark, sf_dir, "benchmark"))
+    found = find_contamination(load_documents(spark, sf_dir), load_corpus_table(spark, sf_dir, "benchmark"))
     n_items = F.size("item_ids").cast("bigint").alias("n_items")
     digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "item_ids", "spans")
@@ -132,4 +152,4 @@ def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents written as shards to a scratch folder, and read back with their slots and shards."""
-    return write_shards(assign_shards(_documents(spark, sf_dir), SHARDS), f"{scratch_folder(spark)}/shards")
+    return write_shards(assign_shards(load_documents(spark, sf_dir), SHARDS), f"{scratch_folder(spark)}/shards")

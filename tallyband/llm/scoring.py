@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.names import col, cols
 from tallyband.llm.context_mixing import CHECK_BITS, ContextMixer, MixerSettings, bit_contexts, stretches
-from tallyband.llm.frames import annotate, slices, text_or_empty
+from tallyband.llm.frames import TextFunction, annotate, slices, text_or_empty
 from tallyband.llm.words import Words, bounds_of
 from tallyband.operators.joins import join
 from tallyband.storage import stage_table
@@ -83,7 +83,9 @@ def _count_contexts(grams: DataFrame, settings: MixerSettings) -> DataFrame:
     return winners.select("context", F.col("zeros").cast("float"), F.col("ones").cast("float"))
 
 
-def fit_language_model(docs: DataFrame, settings: MixerSettings = MixerSettings(), *, text: str = "text") -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, settings: MixerSettings = MixerSettings(), *, text: str = "text"
+) -> LanguageModel:
     """Count all texts. A null text counts as empty, and repeated rows count as often as they occur."""
     counts = stage_table(_count_tokens_and_grams(docs.select(text_or_empty(text).alias("text")), settings.orders[-1]))
     grams = counts.where("gram IS NOT NULL").select("gram", "count")
@@ -94,7 +96,10 @@ def _summarise(vocabulary: DataFrame, most: int) -> tuple[int, int, pa.Table]:
     """The numbers of all and of distinct tokens, and at most `most` of the commonest short tokens."""
     is_short = F.octet_length("token") <= COMMON_TOKEN_BYTES
     classes = vocabulary.groupBy(F.floor(8 * F.log2("count"))).agg(
-        F.min("count").alias("least"), F.sum("count").alias("all"), F.count("*").alias("distinct"), F.count_if(is_short).alias("short")
+        F.min("count").alias("least"),
+        F.sum("count").alias("all"),
+        F.count("*").alias("distinct"),
+        F.count_if(is_short).alias("short"),
     )
     classes = sorted(classes.collect(), key=lambda row: -row.least)
     fitting = [row.least for row, total in zip(classes, accumulate(row.short for row in classes)) if total <= most]
@@ -102,7 +107,8 @@ def _summarise(vocabulary: DataFrame, most: int) -> tuple[int, int, pa.Table]:
     return sum(row.all for row in classes), sum(row.distinct for row in classes), common.toArrow()
 
 
-def _scorer(common: pa.Table, mixer: ContextMixer):
+def _scorer(common: pa.Table, contexts: pa.Table, settings: MixerSettings) -> TextFunction:
+    mixer = ContextMixer(contexts, settings)
     common_tokens, log_counts = common["token"].combine_chunks(), np.append(np.log10(common["count"].to_numpy() + 1), 0)
 
     def score(texts: pa.Array) -> dict[str, object]:
@@ -140,9 +146,7 @@ def score_texts(
     shared, settings = docs.sparkSession.sparkContext.broadcast((common, model.contexts.toArrow())), model.settings
     packed = docs.select(F.struct(*cols(keep)).alias("kept"), col(text).alias("text"))
     schema = "n_tokens bigint, n_known bigint, log_counts double, rare array<string>, n_bytes bigint, bits double"
-    scored = annotate(
-        packed, "text", lambda: _scorer(shared.value[0], ContextMixer(shared.value[1], settings)), schema, _SCORING_BYTES
-    )
+    scored = annotate(packed, "text", lambda: _scorer(*shared.value, settings), schema, _SCORING_BYTES)
     scored = stage_table(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     rare = join(scored.select("row", F.explode("rare").alias("token")), model.vocabulary, "token", match_missing=False)

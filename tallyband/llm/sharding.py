@@ -44,7 +44,12 @@ def lookup_table(shards: int | Sequence[int], size: int = TABLE_SIZE) -> list[in
 
 
 def assign_shards(
-    docs: DataFrame, shards: int | Sequence[int], *, table_size: int = TABLE_SIZE, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    shards: int | Sequence[int],
+    *,
+    table_size: int = TABLE_SIZE,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Add each document's `slot` and `shard`, by one hash and one lookup. Nothing is shuffled.
 

@@ -33,6 +33,7 @@ VARIANTS_IN_MEMORY = 2**21
 
 _BITS = 64
 _BITS_PER_SPLIT = 8
+_BUNDLES_PER_TASK = 2**22
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -104,9 +105,13 @@ def _split(bundles: DataFrame, low: int, high: int, radius: int) -> DataFrame:
 
 def _bundles(prints: DataFrame, radius: int, in_memory: int) -> DataFrame:
     """All variants of the fingerprints, bundled so that no place gets more than `in_memory`, unless they are equal."""
-    variants = prints.count() * _ball_sizes(_BITS, radius)[-1]
-    low, high = 0, min(max((4 * variants // in_memory).bit_length(), _BITS_PER_SPLIT), _BITS)
-    bundles = prints.select(F.lit(0).cast("bigint").alias("place"), "fingerprint", F.lit(radius).alias("flips_left"))
+    count = prints.count()
+    places_needed = 4 * count * _ball_sizes(_BITS, radius)[-1] // in_memory
+    low, high = 0, min(max(places_needed.bit_length(), _BITS_PER_SPLIT), _BITS)
+    # A fingerprint takes eight bytes but makes up to hundreds of bundles, so the size of its file says little.
+    tasks = max(count * _ball_sizes(high, radius)[-1] // _BUNDLES_PER_TASK, 1)
+    dealt = prints.select("fingerprint").repartition(tasks, "fingerprint")
+    bundles = dealt.select(F.lit(0).cast("bigint").alias("place"), "fingerprint", F.lit(radius).alias("flips_left"))
     settled = []
     while True:
         bundles = _split(bundles, low, high, radius)
@@ -166,7 +171,8 @@ def _rooted(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct `fingerprint` with the smallest `id` that has it, as `first`, and the `root` of its component."""
     distinct = stage_table(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
     roots = component_roots(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    return distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicate_groups(
@@ -211,5 +217,6 @@ def drop_near_duplicates(
     heads = _rooted(prints, max_distance).groupBy("root").agg(F.min("first").alias(name)).select(name)
 
     # Spark applies the limit of one before the shuffle as well, so a row that is repeated very often travels rarely.
-    numbered = docs.withColumn(name, identity).withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+    copy_no = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    numbered = docs.withColumn(name, identity).withColumn(copy, copy_no)
     return numbered.where(col(copy) == 1).join(heads.hint("merge"), name, "semi").select(cols(docs.columns))
