@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.names import col
 from tallyband.llm.frames import text_or_empty
+from tallyband.operators.joins import join
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PART = 1024
@@ -119,22 +120,24 @@ def read_back(chats: DataFrame, *, key: str = "conv_id") -> DataFrame:
 
     `turns_sha256` digests the role, a line feed, the text and a line feed of each of the `n_turns`. `loss_chars` and
     `loss_sha256` measure and digest the text under the mask. `formatted_chars` is the length of the output. A digest
-    cannot be computed in pieces, so here, unlike in formatting, the parts of a conversation meet in one row.
+    cannot be computed in pieces, so the parts of a long conversation meet in one row here. No other text is shuffled.
     """
-    turns = chats.withColumn("turns", parse_chat(F.col("formatted")))
+    chats = chats.select(col(key).alias("key"), "part", "formatted", "loss_spans")
+    continued = chats.where(~F.col("part").eqNullSafe(0)).select("key", F.lit(True).alias("is_long")).distinct()
+    turns = join(chats, continued, "key", "left").withColumn("turns", parse_chat(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    trained = loss_text(F.col("formatted"), F.col("loss_spans")).alias("trained")
-    part = F.struct(F.col("part").isNull(), "part", F.array_join(lines, "").alias("transcript"), trained)
-    whole = turns.groupBy(col(key)).agg(
+    texts = {"transcript": F.array_join(lines, ""), "trained": loss_text(F.col("formatted"), F.col("loss_spans"))}
+
+    def digest(name: str) -> Column:
+        part = F.struct(F.col("part").isNull(), "part", F.col(name).alias("text"))
+        whole = F.array_join(F.sort_array(F.collect_list(F.when(F.col("is_long"), part))).text, "")
+        return F.coalesce(F.max(F.when(F.isnull("is_long"), F.sha2(name, 256))), F.sha2(whole, 256))
+
+    conversations = turns.withColumns(texts).groupBy(F.col("key").alias(key))
+    return conversations.agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+        digest("transcript").alias("turns_sha256"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        digest("trained").alias("loss_sha256"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
     )
-    return whole.withColumn("trained", F.array_join("parts.trained", "")).select(
-        col(key),
-        "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )

@@ -70,4 +70,5 @@ def component_roots(links: DataFrame, *, links_in_memory: int = LINKS_IN_MEMORY)
             return links
         shortcuts = unsettled.select(node.alias("root"), F.explode("salts").alias("salt"), "next")
         jumped = links.withColumn("salt", salt).join(shortcuts.hint("merge"), ["root", "salt"], "left")
-        links = jumped.select(node, F.coalesce("next", root).alias("root")).repartition(node).sortWithinPartitions(node)
+        targets = jumped.groupBy(node).agg(F.collect_set(F.coalesce("next", root)).alias("roots"))
+        links = targets.sortWithinPartitions(node).select(node, F.explode("roots").alias("root"))

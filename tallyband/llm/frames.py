@@ -20,7 +20,7 @@ SLICE_BYTES = 4 * 2**20
 # Even an empty text takes working memory.
 _ROW_BYTES = 128
 
-_SAMPLE_SHARES = 32
+_TEXTS_PER_SHARE = 10
 
 TextFunction = Callable[[pa.Array], Mapping[str, Any]]
 
@@ -87,27 +87,27 @@ def annotate(
 
 
 def sample_by_label(examples: DataFrame, count: int) -> DataFrame:
-    """Of a table of `label` and `text`, the `count` distinct texts of each label with the smallest hashes.
+    """Of a table of `label` and `text`, at most `count` distinct texts of each label, ordered by `place`.
 
-    The sample depends on nothing but the set of texts, so copies cannot crowd it. Each task keeps its own smallest,
-    and these are merged in two steps, first in shares and then by label. `place` numbers each label's texts.
+    A hash deals each label's texts into shares, and each share gives those with the smallest hashes. So the sample
+    depends on nothing but the set of texts, copies cannot crowd it, and no task gathers a whole label.
     """
+    shares = max(count // _TEXTS_PER_SHARE, 1)
+    quota = count // shares
 
     def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = []
         for batch in batches:
             seen = pd.concat([*kept, batch]).drop_duplicates(["label", "draw"])
-            kept = [seen.sort_values("draw").groupby("label").head(count)]
+            kept = [seen.sort_values("draw").groupby(["label", "share"]).head(quota)]
         yield from kept
 
-    def first_of(rows: DataFrame, *group: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        return rows.withColumn("place", place).where(F.col("place") <= count)
-
-    drawn = examples.select("label", "text", F.xxhash64("text").alias("draw"))
-    candidates = drawn.mapInPandas(smallest, drawn.schema).withColumn("share", F.pmod("draw", F.lit(_SAMPLE_SHARES)))
-    shares = first_of(candidates.repartition("label", "share").distinct(), F.col("label"), F.col("share"))
-    return first_of(shares, F.col("label")).select("label", "place", "text")
+    draw = F.xxhash64("text")
+    drawn = examples.select("label", "text", draw.alias("draw"), F.pmod(draw, F.lit(shares)).alias("share"))
+    candidates = drawn.mapInPandas(smallest, drawn.schema).repartition("label", "share").distinct()
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("label", "share").orderBy("draw")))
+    place = (F.col("rank") - 1) * shares + F.col("share")
+    return ranked.where(F.col("rank") <= quota).select("label", place.alias("place"), "text")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:

@@ -43,11 +43,11 @@ def fit_dictionaries(
     """
     labelled = docs.where(col(lang).isNotNull() & col(text).rlike(r"\p{L}"))
     examples = labelled.select(col(lang).cast("string").alias("label"), excerpt(text, EXCERPT_CHARACTERS).alias("text"))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text"))).text, " ").alias("text")
-    contents = stage_table(sample_by_label(examples, sample_texts).groupBy("label").agg(joined))
-    size = min(dictionary_bytes, MODEL_BYTES // max(contents.count(), 1))
-    rows = contents.select("label", F.left("text", F.lit(size))).collect()
-    return {label: Words(pa.array([content]), lower=True).stream.tobytes()[:size] for label, content in sorted(rows)}
+    sample = stage_table(sample_by_label(examples, sample_texts))
+    size = min(dictionary_bytes, MODEL_BYTES // max(sample.select("label").distinct().count(), 1))
+    excerpts = sample.where(F.col("place") < sample_texts * size / dictionary_bytes).toPandas().sort_values("place")
+    contents = excerpts.groupby("label")["text"].agg(" ".join)
+    return {label: Words(pa.array([text]), lower=True).stream.tobytes()[:size] for label, text in contents.items()}
 
 
 def _classifier(dictionaries: Mapping[str, bytes]) -> TextFunction:

@@ -59,7 +59,7 @@ def _in_repeated_window(ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """
     starts, classes = np.arange(len(ids)), owners
     for offset in range(REPEAT_WORDS):
-        keys = classes.astype(np.int64) * len(ids) + ids[starts + offset]
+        keys = classes.astype(np.int64) << 32 | ids[starts + offset]
         classes = pa.array(keys).dictionary_encode().indices.to_numpy()
         repeats = np.bincount(classes)[classes] > 1
         starts, classes = starts[repeats], classes[repeats]

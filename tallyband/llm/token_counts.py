@@ -26,6 +26,9 @@ UNKNOWN_PENALTY = 10.0
 # The more text shares a trie, the fewer nodes each text adds.
 _TRIE_TEXT_BYTES = 32 * 2**20
 
+# Deeper nodes are scored for each pre-token anew, so that two huge ones cannot fill the memory.
+_DEEPEST_NODE = 1_000
+
 # A piece that is under way at a node: its characters so far, and the score and token count before it.
 _OpenPiece = tuple[str, float, int]
 
@@ -60,7 +63,7 @@ class UnigramTrie:
         """The score and token count of the pre-token of each of the sorted words."""
         path, found = [self.child([("", 0.0, 0)], SPACE_MARK)], np.empty((len(words), 2))
         for row, (word, following) in enumerate(zip_longest(words, words[1:], fillvalue="")):
-            shared, node = len(commonprefix((word, following))), path[-1]
+            shared, node = len(commonprefix((word, following[:_DEEPEST_NODE]))), path[-1]
             for character in word[len(path) - 1 :]:
                 node = self.child(node, character)
                 if len(path) <= shared:

@@ -155,7 +155,7 @@ def fit_toxicity(
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(b"", b"", (0.0,) * (1 + 2 * len(GAINS)))
 
-    folds = sample["place"].to_numpy() % _FOLDS
+    folds = np.arange(len(texts)) % _FOLDS
     flagged, windows = np.zeros((len(GAINS), len(texts))), np.zeros(len(texts))
     for unseen in (folds == fold for fold in np.unique(folds)):
         comparison = _Comparison(*_dictionaries(texts.filter(~unseen), is_toxic[~unseen], dictionary_bytes))

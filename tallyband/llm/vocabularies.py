@@ -5,6 +5,7 @@ import math
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +18,23 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE rank files split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Tokenizers run out of stack on huge words, so a longer one is encoded as several of this many characters.
+LONGEST_WORD = 10_000
+
 
 @dataclass(frozen=True)
 class WordEncoder:
-    """`encode` gives the token ids of words that each begin with a space. `is_fallback` marks the ids of raw bytes."""
+    """Encodes words that each begin with a space. `is_fallback` marks the token ids that stand for raw bytes."""
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode_short: Callable[[list[str]], list[list[int]]]
     is_fallback: np.ndarray
 
+    def encode(self, words: list[str]) -> list[list[int]]:
+        if max(map(len, words)) <= LONGEST_WORD:
+            return self.encode_short(words)
+        cut = ([f" {word[at : at + LONGEST_WORD]}" for at in range(1, len(word), LONGEST_WORD)] for word in words)
+        return [list(chain.from_iterable(self.encode_short(parts))) for parts in cut]
+
 
 @dataclass(frozen=True)
 class Vocabulary:

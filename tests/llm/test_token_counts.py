@@ -56,6 +56,7 @@ def test_counts_match_an_independent_unigram_tokenizer(documents, scores):
     fallbacks = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
     tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *fallbacks, *scores.items()], 0, byte_fallback=True))
     tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="never")
-    texts = [*ODD_TEXTS, "The quick  brown fox.\nIt jumps ", *(prose(1, 500, lang) for lang in SYLLABLES)]
+    texts = [*ODD_TEXTS, "w" * 4_000 + "ord", "The quick  brown fox.\nIt jumps "]
+    texts += [prose(1, 500, lang) for lang in SYLLABLES]
     expected = [(number, len(tokenizer.encode(f" {text}")) if text else 0) for number, text in enumerate(texts)]
     assert_rows(count_tokens(documents(numbered(texts)), scores).select("doc_id", "n_tokens"), expected)
