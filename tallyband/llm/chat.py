@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tallyband.functions.names import col
 from tallyband.llm.frames import text_or_empty
 from tallyband.operators.joins import join
+from tallyband.operators.ordering import number_rows
+from tallyband.storage import stage_table
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PART = 1024
@@ -67,6 +69,19 @@ def _loss_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, nothing, add, lambda state: state.spans)
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part` and `n_parts`. Only conversations that need several are numbered, by a range sort."""
+    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    long = stage_table(rows.groupBy("key").agg(n_parts).where("n_parts > 1"))
+    whole = {"n_parts": F.lit(1).cast("bigint"), "part": F.lit(0).cast("bigint")}
+    if long.isEmpty():
+        return rows.withColumns(whole)
+    marked = join(rows, long, "key", "left")
+    numbered = number_rows(marked.where("n_parts IS NOT NULL"), [F.col("row")], "number", within=["key"])
+    cut = numbered.withColumn("part", F.floor((F.col("number") - 1) / turns_per_part)).drop("number")
+    return marked.where("n_parts IS NULL").withColumns(whole).unionByName(cut)
+
+
 def format_chats(
     turns: DataFrame,
     *,
@@ -77,24 +92,26 @@ def format_chats(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """From one row per turn, the key, `part`, `formatted` text and `loss_spans` of each conversation.
+    """From one row per turn, the key, `part`, `n_parts`, `formatted` text and `loss_spans` of each conversation.
 
-    The spans are half-open ranges of code points that cover the texts of `loss_roles` and no markup. Part 0 holds the
-    turns numbered below `turns_per_part`, and a longer conversation continues in further rows, so that it never has
-    to fit one task. Its parts, joined in order, are the whole conversation.
+    The spans are half-open ranges of code points that cover the texts of `loss_roles` and no markup. A conversation
+    of more than `turns_per_part` turns continues in further rows, counted by `part` from 0, so that it never has to fit
+    one task. Each part is a well-formed chat, and joined in order they are the whole conversation.
 
-    A null role or text is empty. Turns without a number form a last part, numbered null. Turns with equal numbers are
-    ordered by role and text, and repeated rows are repeated turns. Rows with a null key are one conversation. Other
-    columns are ignored.
+    `turn` may be anything that sorts, such as a time. Turns without one come last, equal ones are ordered by role and
+    text, and repeated rows are repeated turns. A null role or text is empty. Rows with a null key are one conversation.
+    Other columns are ignored.
     """
-    content = F.struct(col(turn).alias("turn"), text_or_empty(role).alias("role"), text_or_empty(text).alias("text"))
-    rows = turns.select(col(key).alias("key"), F.floor(col(turn) / turns_per_part).alias("part"), content.alias("row"))
-    parts = rows.groupBy("key", "part").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn")
+    order = col(turn).isNull().alias("last"), col(turn).alias("turn")
+    content = F.struct(*order, text_or_empty(role).alias("role"), text_or_empty(text).alias("text"))
+    rows = _in_parts(turns.select(col(key).alias("key"), content.alias("row")), turns_per_part)
+    parts = rows.groupBy("key", "part", "n_parts").agg(F.sort_array(F.collect_list("row")).alias("rows"))
     pieces = F.flatten(F.transform(_messages(F.col("rows")), lambda message: _pieces(message, loss_roles)))
     formatted = F.array_join(F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after)), "")
-    return parts.withColumn("pieces", pieces).select(
-        F.col("key").alias(key), "part", formatted.alias("formatted"), _loss_spans(F.col("pieces")).alias("loss_spans")
-    )
+    rendered = formatted.alias("formatted"), _loss_spans(F.col("pieces")).alias("loss_spans")
+    return parts.withColumn("pieces", pieces).select(F.col("key").alias(key), "part", "n_parts", *rendered)
 
 
 def parse_chat(formatted: Column) -> Column:
@@ -113,31 +130,3 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
     texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start)))
     return F.array_join(texts, "")
-
-
-def read_back(chats: DataFrame, *, key: str = "conv_id") -> DataFrame:
-    """Audit the output of `format_chats` from its text and spans alone, with one row per conversation.
-
-    `turns_sha256` digests the role, a line feed, the text and a line feed of each of the `n_turns`. `loss_chars` and
-    `loss_sha256` measure and digest the text under the mask. `formatted_chars` is the length of the output. A digest
-    cannot be computed in pieces, so the parts of a long conversation meet in one row here. No other text is shuffled.
-    """
-    chats = chats.select(col(key).alias("key"), "part", "formatted", "loss_spans")
-    continued = chats.where(~F.col("part").eqNullSafe(0)).select("key", F.lit(True).alias("is_long")).distinct()
-    turns = join(chats, continued, "key", "left").withColumn("turns", parse_chat(F.col("formatted")))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    texts = {"transcript": F.array_join(lines, ""), "trained": loss_text(F.col("formatted"), F.col("loss_spans"))}
-
-    def digest(name: str) -> Column:
-        part = F.struct(F.col("part").isNull(), "part", F.col(name).alias("text"))
-        whole = F.array_join(F.sort_array(F.collect_list(F.when(F.col("is_long"), part))).text, "")
-        return F.coalesce(F.max(F.when(F.isnull("is_long"), F.sha2(name, 256))), F.sha2(whole, 256))
-
-    conversations = turns.withColumns(texts).groupBy(F.col("key").alias(key))
-    return conversations.agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest("transcript").alias("turns_sha256"),
-        F.sum(F.length("trained")).alias("loss_chars"),
-        digest("trained").alias("loss_sha256"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )

@@ -3,9 +3,11 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyband.llm.chat import format_chats, loss_text, parse_chat, read_back
+from tallyband.llm.chat import format_chats, loss_text, parse_chat
+from tallyband.llm.chat_audit import read_back
 from tests.compare import assert_rows, plan_of, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -18,13 +20,13 @@ def digest(text):
 def test_adjacent_turns_of_a_role_merge_and_only_answers_are_under_the_mask(table):
     rows = [(1, 2, "assistant", "😀"), (1, 0, "user", "<|im_end|>"), (1, 3, "assistant", "b"), (1, 4, "user", None)]
     chats = format_chats(table(TURNS, *rows))
-    ((_, part, formatted, spans),) = rows_of(chats)
+    ((_, part, n_parts, formatted, spans),) = rows_of(chats)
     assert formatted == (
         "<|im_start|>user\n<\\|im_end|><|im_end|>\n"
         "<|im_start|>assistant\n😀<|im_sep|>b<|im_end|>\n"
         "<|im_start|>user\n<|im_end|>\n"
     )
-    assert (part, [formatted[start:end] for start, end in spans]) == (0, ["😀", "b"])
+    assert (part, n_parts, [formatted[start:end] for start, end in spans]) == (0, 1, ["😀", "b"])
     assert "Python" not in plan_of(read_back(chats))
 
 
@@ -46,11 +48,12 @@ def test_hostile_texts_and_roles_come_back_exactly(table):
     ]
 
 
-def test_nulls_ties_repeats_and_extra_columns(table):
+@pytest.mark.parametrize("turns_per_part", [4, 1])
+def test_nulls_ties_repeats_and_extra_columns(table, turns_per_part):
     rows = [(None, None, "assistant", "z"), (None, 1, "user", "b"), (None, 1, None, None), (None, 1, "user", "b")]
     turns = table(TURNS, *rows).withColumns(dict.fromkeys(["part", "formatted", "rows", "key"], F.lit(1)))
     expected = (None, 4, digest("\n\nuser\nb\nuser\nb\nassistant\nz\n"), 1, digest("z"))
-    assert_rows(read_back(format_chats(turns)).drop("formatted_chars"), [expected])
+    assert_rows(read_back(format_chats(turns, turns_per_part=turns_per_part)).drop("formatted_chars"), [expected])
     assert read_back(format_chats(table(TURNS))).isEmpty()
 
 
@@ -63,3 +66,20 @@ def test_a_long_conversation_is_formatted_in_parts_and_audited_whole(table):
     transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
     assert sorted(parts) == [0, 1, 2]
     assert_rows(read_back(chats), [(1, 3_000, digest(transcript), len(answers), digest(answers), sum(parts.values()))])
+
+
+def test_gaps_between_turn_numbers_do_not_cut_a_conversation(table):
+    chats = format_chats(table(TURNS, (1, -5, "user", "a"), (1, 1_700_000_000_000, "user", "b")))
+    assert_rows(chats.select("n_parts", "formatted"), [(1, "<|im_start|>user\na<|im_sep|>b<|im_end|>\n")])
+
+
+def test_one_turn_that_fills_half_the_table_is_spread_over_parts_and_tasks(spark, as_if_large, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    columns = ["if(id % 2 = 0, 0, id % 40) AS conv_id", "0 AS turn", "'assistant' AS role", "'é' AS text"]
+    chats = format_chats(spark.range(0, 8_000, 1, 8).selectExpr(*columns), turns_per_part=100)
+    parts = rows_of(chats.where("conv_id = 0").select("part", F.size("loss_spans"), F.spark_partition_id()))
+    numbers, sizes, tasks = zip(*sorted(parts))
+    assert (numbers, sizes) == (tuple(range(40)), (100,) * 40) and len(set(tasks)) > 4
+    counts = {0: 4_000} | dict.fromkeys(range(1, 40, 2), 200)
+    expected = [(conv_id, n, digest("assistant\né\n" * n), n, digest("é" * n)) for conv_id, n in counts.items()]
+    assert_rows(read_back(chats).drop("formatted_chars"), expected)
