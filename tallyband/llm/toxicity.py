@@ -19,7 +19,7 @@ from tallyband.functions.missing import type_of
 from tallyband.functions.names import col
 from tallyband.llm.compression import Compressor, Windows
 from tallyband.llm.frames import TextFunction, annotate, excerpt, sample_by_label
-from tallyband.llm.words import NOT_ALPHANUMERIC, Words, owners_of
+from tallyband.llm.words import NOT_ALPHANUMERIC, SPACE, Words, owners_of
 
 THRESHOLD = 0.7
 SAMPLE_TEXTS = 2000
@@ -58,7 +58,10 @@ def _words(texts: pa.Array) -> Words:
 
 
 class _Grams:
-    """The byte grams of some texts. Each counts once per distinct surrounding, so that copied passages count once."""
+    """The byte grams of some texts that lie within one word and the spaces around it.
+
+    Each counts once per distinct surrounding, so that copied passages count once.
+    """
 
     def __init__(self, texts: pa.Array):
         self.stream = _words(texts).stream.tobytes()
@@ -66,7 +69,8 @@ class _Grams:
         self.at_place = eights[8:] & np.uint64(256**GRAM_BYTES - 1)
         surrounding = (eights[:-8] + eights[8:]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(8 * GRAM_BYTES)
         spare_bits = np.uint64(64 - 8 * GRAM_BYTES)
-        uses, _ = np.unique(self.at_place << spare_bits | surrounding, return_counts=True)
+        in_one_word = (self.at_place.view(np.uint8).reshape(-1, 8)[:, 1 : GRAM_BYTES - 1] != SPACE).all(axis=1)
+        uses, _ = np.unique((self.at_place << spare_bits | surrounding)[in_one_word], return_counts=True)
         self.distinct, self.counts = np.unique(uses >> spare_bits, return_counts=True)
 
     def dictionary(self, other: "_Grams", size: int) -> bytes:

@@ -67,6 +67,12 @@ def test_unseen_toxic_texts_are_caught_and_clean_ones_left_alone(documents, toxi
     assert_rows(flagged.select("doc_id"), [(number,) for number in range(40)])
 
 
+def test_the_toxic_dictionary_holds_the_insults_without_their_neighbours(toxicity):
+    fragments = toxicity.toxic.decode().split("\0")
+    assert {f" {insult} " for insult in INSULTS} <= set(fragments)
+    assert not any(" " in fragment.strip() for fragment in fragments)
+
+
 def test_one_toxic_passage_at_the_end_of_a_long_text_is_caught(documents, toxicity):
     long = prose(1, 50_000)
     scored = score_toxicity(documents(numbered([long, f"{long} {insulting(2, 400)}"])), toxicity)
