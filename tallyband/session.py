@@ -22,4 +22,4 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, where all tasks see the same disk."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

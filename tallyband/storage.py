@@ -159,13 +159,16 @@ def write_file(qualified_folder: str, name: str, content: bytes) -> None:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without that setting. It gets a temporary folder, which is removed when it ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyband-"))
+        context.setCheckpointDir(configured or Location(spark, tempfile.gettempdir()).make_temporary_folder().path)
     return Location(spark, configured or context.getCheckpointDir())
 
 

@@ -174,6 +174,15 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark)
+
+
 def add_up(rows):
     return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
