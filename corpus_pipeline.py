@@ -7,6 +7,9 @@ Run it with `spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipel
 """
 
 import argparse
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,32 +22,42 @@ from tallyband.llm.sharding import SHARDS, assign_shards, gather_shards
 from tallyband.llm.simhash import drop_near_duplicates
 from tallyband.llm.vocabularies import fertility_vocabularies
 from tallyband.session import build_session
-from tallyband.storage import Passes, staging_scope
+from tallyband.storage import Location, Passes, staging_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts. Repeated rows stay or go together."""
     return drop_low_quality(docs, fertility_vocabularies())
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, repeated rows included, keep the one row with the smallest id."""
+    """Of each group of near copies, repeated rows included, keep the one row with the smallest id.
+
+    Null ids come last, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that repeats a passage of the corpus folder's benchmark."""
+    """Drop every document that repeats a passage of the corpus folder's benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source, the null one too, weighs the square root of its size."""
-    return with_same_columns(docs, ["doc_id", "source", "text"], mix_sources)
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, **targets: Any) -> DataFrame:
+    """Draw a shuffled mix to the `targets` of `mix_sources`. Repeated rows each get the same number of copies.
+
+    By default it is one epoch in which each source, the null one too, weighs the square root of its size.
+    """
+    return with_same_columns(docs, ["doc_id", "source", "text"], partial(mix_sources, **targets))
+
 
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Add each row's `slot` and `shard`, and bring each shard's rows together in their shuffled order.
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `slot` and `shard`, and bring each shard's rows together in their shuffled order."""
-    return gather_shards(assign_shards(docs, SHARDS))
+    Copies of a document share a shard, a row without an id is placed by its text, and columns of those two names are
+    replaced.
+    """
+    return gather_shards(assign_shards(docs, shards))
 
 
 STAGES = [
@@ -56,12 +69,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`.
+def run(spark: SparkSession, sf_dir: str, **options: Mapping[str, Any]) -> DataFrame:
+    """Apply the stages to `documents`, each with the `options` that are given under its name.
 
     Between two stages, the rows are stored as Parquet in the shared folder, and all that was stored before is removed.
     """
-    *earlier, last = (stage for _, stage in STAGES)
+    if unknown := options.keys() - dict(STAGES).keys():
+        raise ValueError(f"There is no stage {', '.join(sorted(unknown))}")
+    *earlier, last = (partial(stage, **options.get(name, {})) for name, stage in STAGES)
     docs, passes = load_documents(spark, sf_dir), Passes(spark)
     for stage in earlier:
         with staging_scope():
@@ -69,9 +84,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.partitionBy("shard").parquet(arguments.output)
+    parser.add_argument(
+        "--weight",
+        nargs=2,
+        action="append",
+        metavar=("SOURCE", "WEIGHT"),
+        help="a source's target weight; once any is given, sources without one are left out",
+    )
+    parser.add_argument("--epochs", type=float, default=1.0, help="the size of the mix, in sizes of the clean corpus")
+    parser.add_argument("--seed", type=int, default=0, help="another seed draws another mix in another order")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="the number of shards")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    if Location(spark, given.output).exists():
+        parser.error(f"{given.output} exists already")
+    weights = given.weight and {source: float(weight) for source, weight in given.weight}
+    targets = {"weights": weights, "epochs": given.epochs, "seed": given.seed}
+    sharded = run(spark, given.corpus, source_mixing=targets, sharding={"shards": given.shards})
+    sharded.write.partitionBy("shard").parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
