@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,3 +44,29 @@ def test_a_stage_takes_odd_rows_and_leaves_clashing_columns_alone(spark, documen
     found = {row[: len(docs.columns)] for row in rows_of(result)}
     assert found and found <= set(rows_of(docs))
     assert not stage(spark, documents([]), folder).collect()
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_gives_the_same_rows_when_every_task_that_reads_them_dies_once(spark, documents, folder, name, stage):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made up for the test")
+
+    docs = documents(CLEAN + LEAKS + COPIES + JUNK)
+    assert_rows(stage(spark, docs.mapInArrow(die_once, docs.schema), folder), rows_of(stage(spark, docs, folder)))
+
+
+def test_the_command_mixes_to_its_weights_and_never_replaces_a_folder(spark, folder, tmp_path):
+    arguments = [folder, str(tmp_path / "shards"), "--weight", "books", "3", "--weight", "web", "1", "--epochs", "20"]
+    corpus_pipeline.main([*arguments, "--shards", "3"])
+    written = spark.read.parquet(arguments[1])
+    assert dict(rows_of(written.groupBy("source").count())) == pytest.approx({"books": 600, "web": 200}, rel=0.2)
+    assert_rows(written.select("shard").distinct(), [(0,), (1,), (2,)])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+
+def test_options_for_an_unknown_stage_are_refused(spark, folder):
+    with pytest.raises(ValueError, match="mixing"):
+        corpus_pipeline.run(spark, folder, mixing={"epochs": 2})
