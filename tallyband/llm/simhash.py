@@ -1,39 +1,27 @@
-"""Near-duplicate detection by SimHash fingerprints and meet-in-the-middle ball hashing.
+"""Near-duplicate detection: SimHash fingerprints, linked by `ball_hashing` and grouped by `components`.
 
-Two fingerprints within some distance share a variant that is within half that distance of both. So each distinct
-fingerprint emits all such variants, these are shuffled by value, and those that collide give the pairs to verify.
-
-A fingerprint has 2,081 variants within two bits. To keep the shuffle small, those that agree in their lowest bits go
-to the same place and travel as one row, a bundle, which the receiving task unfolds. Where near copies crowd a place,
-its bundles are split by more bits, down to single variants if need be, so every task's work is bounded.
+Copies are reduced to one fingerprint before anything is compared, so a group of copies costs as much as one text.
 """
 
-import math
-from functools import reduce
-from itertools import combinations, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyband.functions.names import col, cols
+from tallyband.llm.ball_hashing import fingerprint_links
 from tallyband.llm.components import component_roots
 from tallyband.llm.frames import annotate, look_up, spare_name
 from tallyband.llm.words import Words, owners_of, ranges
-from tallyband.operators.joins import join
 from tallyband.storage import stage_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-VARIANTS_IN_MEMORY = 2**21
 
-_BITS = 64
-_BITS_PER_SPLIT = 8
-_BUNDLES_PER_TASK = 2**22
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -69,104 +57,6 @@ def with_fingerprints(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, te
     return annotate(docs, text, lambda: fingerprint, "fingerprint bigint")
 
 
-def _ball_sizes(bits: int, radius: int) -> list[int]:
-    """In how many ways at most 0, 1, ... `radius` of `bits` bits can be flipped."""
-    return [sum(math.comb(bits, flips) for flips in range(most + 1)) for most in range(radius + 1)]
-
-
-def _bit_range(low: int, high: int) -> int:
-    """The signed number in which the bits from `low` up to `high` are set."""
-    return int(np.uint64(2**high - 2**low).view(np.int64))
-
-
-def _flip_masks(low: int, high: int, radius: int) -> np.ndarray:
-    """All ways to flip at most `radius` of the bits from `low` up to `high`, fewest flips first."""
-    bits = [1 << bit for bit in range(low, high)]
-    masks = [sum(chosen) for flips in range(radius + 1) for chosen in combinations(bits, flips)]
-    return np.array(masks, np.uint64).view(np.int64)
-
-
-def _by_flips_left(values: list) -> Column:
-    return F.lit(values)[F.col("flips_left")]
-
-
-def _split(bundles: DataFrame, low: int, high: int, radius: int) -> DataFrame:
-    """Turn bundles of variants that share their `low` lowest bits, the `place`, into bundles that share `high`."""
-    masks = F.lit(_flip_masks(low, high, radius).tolist()).cast("array<bigint>")
-    flipped = bundles.withColumn("mask", F.explode(F.slice(masks, 1, _by_flips_left(_ball_sizes(high - low, radius)))))
-    new_bits = F.col("fingerprint").bitwiseXOR(F.col("mask")).bitwiseAND(_bit_range(low, high))
-    return flipped.select(
-        F.lit(high).alias("shared_bits"),
-        F.col("place").bitwiseOR(new_bits).alias("place"),
-        "fingerprint",
-        (F.col("flips_left") - F.bit_count("mask")).alias("flips_left"),
-    )
-
-
-def _bundles(prints: DataFrame, radius: int, in_memory: int) -> DataFrame:
-    """All variants of the fingerprints, bundled so that no place gets more than `in_memory`, unless they are equal."""
-    count = prints.count()
-    places_needed = 4 * count * _ball_sizes(_BITS, radius)[-1] // in_memory
-    low, high = 0, min(max(places_needed.bit_length(), _BITS_PER_SPLIT), _BITS)
-    # A fingerprint takes eight bytes but makes up to hundreds of bundles, so the size of its file says little.
-    tasks = max(count * _ball_sizes(high, radius)[-1] // _BUNDLES_PER_TASK, 1)
-    dealt = prints.select("fingerprint").repartition(tasks, "fingerprint")
-    bundles = dealt.select(F.lit(0).cast("bigint").alias("place"), "fingerprint", F.lit(radius).alias("flips_left"))
-    settled = []
-    while True:
-        bundles = _split(bundles, low, high, radius)
-        loads = bundles.groupBy("place").agg(F.sum(_by_flips_left(_ball_sizes(_BITS - high, radius))).alias("load"))
-        if high == _BITS or (crowded := stage_table(loads.where(F.col("load") > in_memory))).isEmpty():
-            return reduce(DataFrame.unionByName, settled, bundles)
-        marked = join(bundles, crowded, "place", "left", match_missing=False)
-        settled.append(marked.where("load IS NULL").drop("load"))
-        bundles = stage_table(marked.where("load IS NOT NULL").drop("load"))
-        low, high = high, min(high + _BITS_PER_SPLIT, _BITS)
-
-
-def _collisions(bundles: pa.Table, masks: np.ndarray, sizes: list[int]) -> pa.Table:
-    """Unfold the bundles of one place, and pair the fingerprints that share a variant with the one nearest to it."""
-    prints, flips_left = bundles["fingerprint"].to_numpy(), bundles["flips_left"].to_numpy()
-    counts = np.take(sizes, flips_left)
-    mask_numbers = ranges(0, counts)
-    unshared = _bit_range(bundles["shared_bits"][0].as_py(), _BITS)
-    variants = np.repeat(prints & unshared, counts) ^ masks[mask_numbers]
-    ordered = np.sort(variants)
-    colliding = np.flatnonzero(pc.is_in(variants, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])))
-
-    owners = np.searchsorted(np.cumsum(counts), colliding, "right")
-    flips_unused = flips_left[owners] - np.searchsorted(sizes, mask_numbers[colliding], "right")
-    order = np.lexsort((prints[owners], -flips_unused, variants[colliding]))
-    owners = owners[order]
-    _, firsts, members = np.unique(variants[colliding[order]], return_index=True, return_counts=True)
-    hubs = np.repeat(owners[firsts], members)
-    left, right = np.divmod(np.unique((owners * len(prints) + hubs)[owners != hubs]), len(prints))
-    return pa.table({"a": np.maximum(prints[left], prints[right]), "b": np.minimum(prints[left], prints[right])})
-
-
-def fingerprint_links(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, *, variants_in_memory: int = VARIANTS_IN_MEMORY
-) -> DataFrame:
-    """Distinct pairs `a`, `b` within `max_distance` bits, from a stored table of distinct values of `fingerprint`.
-
-    Fingerprints that collide are not paired each with each, but all with the one nearest to the shared variant. Any
-    two within the distance are therefore either a pair or both paired with a third, and no connection is lost.
-    """
-    if max_distance < 0:
-        raise ValueError("The distance cannot be negative")
-    radius, masks = (max_distance + 1) // 2, {}
-
-    def collide(bundles: pa.Table) -> pa.Table:
-        shared = bundles["shared_bits"][0].as_py()
-        if shared not in masks:
-            masks[shared] = _flip_masks(shared, _BITS, radius)
-        return _collisions(bundles, masks[shared], _ball_sizes(_BITS - shared, radius))
-
-    places = _bundles(prints, radius, variants_in_memory).groupBy("place", "shared_bits")
-    pairs = places.applyInArrow(collide, "a bigint, b bigint").distinct()
-    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-
-
 def _rooted(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct `fingerprint` with the smallest `id` that has it, as `first`, and the `root` of its component."""
     distinct = stage_table(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))

@@ -5,7 +5,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyband.llm import simhash
+from tallyband.llm import ball_hashing, simhash
+from tallyband.llm.ball_hashing import fingerprint_links, variant_bundles
 from tallyband.llm.components import component_roots
 from tallyband.llm.frames import look_up
 from tests.compare import assert_rows, rows_of
@@ -55,24 +56,41 @@ def test_fingerprints_match_a_plain_computation(documents):
     assert_rows(found, enumerate(map(plain_fingerprint, texts)))
 
 
-@pytest.mark.parametrize(("distance", "in_memory"), [(4, 2**21), (4, 20_000), (3, 2**21), (2, 3), (0, 2**21)])
-def test_links_connect_exactly_what_all_close_pairs_connect(table, crowded_prints, distance, in_memory):
-    prints = crowded_prints if in_memory > 3 else crowded_prints[::3]
-    stored = table("fingerprint bigint", *((value,) for value in prints)).coalesce(2)
-    links = rows_of(simhash.fingerprint_links(stored, distance, variants_in_memory=in_memory))
-    assert set(links) <= close_pairs(prints, distance)
-    assert plain_roots(links) == plain_roots(close_pairs(prints, distance))
+@pytest.fixture(scope="module")
+def stored_prints(table, crowded_prints):
+    return table("fingerprint bigint", *((value,) for value in crowded_prints)).coalesce(2)
+
+
+@pytest.mark.parametrize("distance", [4, 3, 2, 0])
+def test_links_connect_exactly_what_all_close_pairs_connect(stored_prints, crowded_prints, distance):
+    links = rows_of(fingerprint_links(stored_prints, distance))
+    assert set(links) <= close_pairs(crowded_prints, distance)
+    assert plain_roots(links) == plain_roots(close_pairs(crowded_prints, distance))
+
 
+@pytest.mark.parametrize(("distance", "per_place", "in_memory"), [(4, 20_000, 2**17), (4, 2**26, 500), (2, 30, 1)])
+def test_how_the_work_is_divided_changes_no_pair(stored_prints, monkeypatch, distance, per_place, in_memory):
+    undivided = rows_of(fingerprint_links(stored_prints, distance))
+    monkeypatch.setattr(ball_hashing, "_PAIRS_IN_MEMORY", 10)
+    monkeypatch.setattr(ball_hashing, "_PRINTS_PER_BUNDLE", 7)
+    limits = {"variants_per_place": per_place, "variants_in_memory": in_memory}
+    assert_rows(fingerprint_links(stored_prints, distance, **limits), undivided)
 
-def test_bundles_hold_every_variant_and_no_place_more_than_fits(table, crowded_prints):
-    stored = table("fingerprint bigint", *((value,) for value in crowded_prints)).coalesce(2)
-    free, flips = 64 - F.col("shared_bits"), F.col("flips_left")
+
+def test_bundles_hold_every_variant_and_no_place_more_than_fits(stored_prints, crowded_prints):
+    free, flips = F.col("free_bits"), F.col("flips_left")
     variants = 1 + F.when(flips > 0, free).otherwise(0) + F.when(flips > 1, free * (free - 1) / 2).otherwise(0)
-    loads = simhash._bundles(stored, 2, 30_000).groupBy("shared_bits", "place").agg(F.sum(variants).alias("load"))
-    total, most = loads.agg(F.sum("load"), F.max("load")).first()
+    places = variant_bundles(stored_prints, 2, 30_000).groupBy("free_bits", "place")
+    total, most = places.agg(F.sum(F.size("prints") * variants).alias("load")).agg(F.sum("load"), F.max("load")).first()
     assert total == 2_081 * len(crowded_prints) and most <= 30_000
 
 
+def test_fingerprints_that_reach_the_same_places_travel_in_few_rows(spark):
+    prints = spark.range(0, 50_000, 1, 4).select(F.xxhash64("id").alias("fingerprint"))
+    rows, travelling = variant_bundles(prints, 2).agg(F.count("*"), F.sum(F.size("prints"))).first()
+    assert travelling == 16 * 50_000 and rows < travelling / 500
+
+
 def test_components_of_chains_and_stars_that_no_task_sees_whole(table, as_if_large, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     nodes = random.Random(2).sample(range(-500, 500), 600)
