@@ -30,6 +30,7 @@ _MOST_CERTAIN = 1 - 2**-14
 _INPUT_UNIT = 0.1
 _LANES_IN_CACHE = 32
 _GRAMS_IN_CACHE = 2**12
+_GRAMS_REMEMBERED = 2**19
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _PLACES = np.arange(8, 0, -1, dtype=np.uint64)
 
@@ -101,6 +102,11 @@ class ContextMixer:
         slots, checks = np.divmod(counts["context"].to_numpy(), 2**CHECK_BITS)
         self.table = np.zeros((2**settings.table_bits, 3), np.float32)
         self.table[slots] = np.stack([checks, counts["zeros"], counts["ones"]], axis=1, dtype=np.float32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.grams = np.zeros(0, np.uint64)
+        self.inputs = self._inputs(self.grams)
 
     def _predictions(self, grams: np.ndarray, orders: Sequence[int]) -> np.ndarray:
         """For each gram, order and bit, the predictor's log odds of the value that the bit has."""
@@ -125,7 +131,16 @@ class ContextMixer:
             inputs[some] = np.rint(self._predictions(grams[some], self.settings.orders) / _INPUT_UNIT)
         return inputs.reshape(len(inputs), -1)
 
-    def _mix(self, inputs: np.ndarray, rows: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _rows(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's row of `inputs`. Predictions depend on the gram alone, so only those of new grams are added."""
+        if len(self.grams) > _GRAMS_REMEMBERED:
+            self._forget()
+        known, distinct = len(self.grams), pa.chunked_array([self.grams, grams]).dictionary_encode().chunks[-1]
+        self.grams = distinct.dictionary.to_numpy()
+        self.inputs = np.concatenate([self.inputs[:known], self._inputs(self.grams[known:])])
+        return distinct.indices.to_numpy()
+
+    def _mix(self, rows: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The bits that each lane takes. A lane is the bytes of one text that pass one gate.
 
         `rows` has, lane after lane, each byte's row of `inputs`. All lanes advance together, one block per step, and
@@ -137,7 +152,8 @@ class ContextMixer:
             active = np.flatnonzero(sizes > done)
             for lanes in np.split(active, range(_LANES_IN_CACHE, len(active), _LANES_IN_CACHE)):
                 chosen = rows.take(starts[lanes, None] + (done + block), mode="clip")
-                given = inputs.take(np.where(done + block < sizes[lanes, None], chosen, -1), axis=0).astype(np.float32)
+                chosen[done + block >= sizes[lanes, None]] = -1
+                given = self.inputs.take(chosen, axis=0).astype(np.float32)
                 mixing = (weights[lanes, None] * each_bit).reshape(len(lanes), 8, -1)
                 # The logistic function of x is (1 + tanh(x / 2)) / 2, and this form of it is the fastest.
                 lead = np.tanh(mixing @ given.transpose(0, 2, 1))
@@ -152,12 +168,9 @@ class ContextMixer:
         bits = np.zeros(len(words.word_counts))
         weights = np.tile(self.settings.first_weights()[:, None], (GATES, len(bits), 1, 8))
         for grams, texts, starts in stretches(words, self.settings.orders[-1]):
-            # Predictions depend on the gram alone, so they are worked out once for each distinct one.
-            distinct = pa.array(grams).dictionary_encode()
-            inputs, rows = self._inputs(distinct.dictionary.to_numpy()), distinct.indices.to_numpy()
-            gates = _GATE_OF_BYTE[grams.view(np.uint8)[1::8]]
+            rows, gates = self._rows(grams), _GATE_OF_BYTE[grams.view(np.uint8)[1::8]]
             for gate in range(GATES):
                 passes, refined = gates == gate, weights[gate, texts]
-                bits[texts] += self._mix(inputs, rows[passes], np.add.reduceat(passes, starts, dtype=np.int32), refined)
+                bits[texts] += self._mix(rows[passes], np.add.reduceat(passes, starts, dtype=np.int32), refined)
                 weights[gate, texts] = refined
         return bits

@@ -26,8 +26,11 @@ from tallyband.storage import stage_table
 COMMON_TOKENS = 2**19
 COMMON_TOKEN_BYTES = 32
 
+# The counts of this much text are added up before they leave a task.
 _COUNTING_BYTES = 32 * 2**20
-_SCORING_BYTES = 6 * 2**20
+
+# A byte of text takes some tens of bytes while it is scored.
+_SCORING_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -109,18 +112,25 @@ def _summarise(vocabulary: DataFrame, most: int) -> tuple[int, int, pa.Table]:
 
 def _scorer(common: pa.Table, contexts: pa.Table, settings: MixerSettings) -> TextFunction:
     mixer = ContextMixer(contexts, settings)
-    common_tokens, log_counts = common["token"].combine_chunks(), np.append(np.log10(common["count"].to_numpy() + 1), 0)
+    common_counts = common["count"].to_numpy()
+
+    def counts_of(tokens: pa.Array) -> np.ndarray:
+        """0 unless a token is common. The few distinct tokens are hashed, and the many common ones looked up."""
+        distinct = tokens.dictionary_encode()
+        counts = np.zeros(len(distinct.dictionary) + 1, np.int64)
+        counts[pc.index_in(common["token"], distinct.dictionary).fill_null(-1).to_numpy()] = common_counts
+        return counts[distinct.indices.to_numpy()]
 
     def score(texts: pa.Array) -> dict[str, object]:
         words = Words(texts, lower=True)
         tokens = words.tokens().cast(pa.string())
-        places = pc.index_in(tokens, common_tokens).fill_null(-1).to_numpy()
-        rare_bounds = bounds_of(words.sum_by_text(places < 0)).astype(np.int32)
+        counts = counts_of(tokens)
+        rare_bounds = bounds_of(words.sum_by_text(counts == 0)).astype(np.int32)
         return {
             "n_tokens": words.word_counts + 1,
-            "n_known": words.sum_by_text(places >= 0),
-            "log_counts": words.sum_by_text(log_counts[places]),
-            "rare": pa.ListArray.from_arrays(rare_bounds, tokens.filter(places < 0)),
+            "n_known": words.sum_by_text(counts > 0),
+            "log_counts": words.sum_by_text(np.log10(counts + 1)),
+            "rare": pa.ListArray.from_arrays(rare_bounds, tokens.filter(counts == 0)),
             "n_bytes": np.diff(words.byte_bounds),
             "bits": mixer.bits(words),
         }

@@ -110,6 +110,14 @@ def test_a_long_text_scores_alike_when_it_is_worked_through_in_stretches(bits_of
     assert bits_of(texts, learning_rate=0) == pytest.approx(whole, rel=1e-5)
 
 
+@pytest.mark.parametrize("remembered", [0, 2**19])
+def test_what_a_mixer_remembers_of_earlier_texts_changes_no_score(model, bits_of, monkeypatch, remembered):
+    monkeypatch.setattr(context_mixing, "_GRAMS_REMEMBERED", remembered)
+    mixer = ContextMixer(model.contexts.toArrow(), SETTINGS)
+    for text in (prose(63), prose(64, lang="bb"), prose(63), ""):
+        assert mixer.bits(Words(pa.array([text]), lower=True)) == bits_of([text])
+
+
 def test_without_training_every_byte_takes_eight_bits(documents):
     scored = score_texts(documents(numbered(["a b", None])), fit_language_model(documents([])))
     expected = [(3, 0, 0.0, 8.0), (1, 0, 0.0, 8.0)]
