@@ -1,7 +1,7 @@
 """Online logistic context mixing over the bits of a text (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Each predictor sees a different number of preceding bytes, and the bits of the current byte so far. It hashes that
-context into a table of how often a 0 and a 1 followed in the corpus. A mixer adds the predictors' log odds, with one
+Each predictor sees a different number of preceding bytes, and the bits of the current byte so far. By the hash of that
+context it looks up how often a 0 and a 1 followed in the corpus. A mixer adds the predictors' log odds, with one
 set of weights for each place of a bit and each kind of preceding byte. Every text starts from the same weights, and
 after each block of bytes has been scored, a gradient step on that block refines them. So a text's score depends on
 nothing but the corpus counts and the text itself, and is the length of a code that could really be decoded.
@@ -15,8 +15,6 @@ import pyarrow as pa
 
 from tallyband.llm.words import SPACE, Words, bounds_of
 
-CHECK_BITS = 16
-
 # A longer text is worked through in stretches of this size, between which its weights carry over.
 STRETCH_BYTES = 2**19
 
@@ -37,13 +35,12 @@ _PLACES = np.arange(8, 0, -1, dtype=np.uint64)
 
 @dataclass(frozen=True)
 class MixerSettings:
-    """`orders` are the context lengths in bytes, and the table has 2 ** `table_bits` slots of 12 bytes.
+    """`orders` are the context lengths in bytes, and the weights are refined after every `block_bytes`.
 
     A predictor starts from the next shorter one's estimate, which weighs as much as `prior_weight` observations.
     """
 
     orders: Sequence[int] = (1, 2, 3, 4)
-    table_bits: int = 22
     prior_weight: float = 2.0
     block_bytes: int = 128
     learning_rate: float = 0.0015
@@ -51,14 +48,18 @@ class MixerSettings:
     def __post_init__(self):
         if not self.orders or list(self.orders) != sorted(set(self.orders) & set(range(1, 7))):
             raise ValueError("Orders must ascend and lie between 1 and 6")
-        if not 1 <= self.table_bits <= 26:
-            raise ValueError("The table is broadcast, and so may have at most 26 bits")
+        if self.prior_weight <= 0 or self.block_bytes < 1:
+            raise ValueError("The prior's weight and the size of a block must be positive")
 
     def first_weights(self) -> np.ndarray:
         """Each predictor starts out four times as heavy as the next shorter one."""
         weights = 4.0 ** np.arange(len(self.orders))
         return (weights / weights.sum()).astype(np.float32)
 
+    def prediction_type(self) -> np.dtype:
+        """A gram with the mixer's inputs for it: each predictor's log odds for each bit, in one byte."""
+        return np.dtype([("gram", "<u8"), ("inputs", "i1", 8 * len(self.orders))])
+
 
 def _last_bytes(count: int) -> np.uint64:
     return np.uint64(256**count - 1)
@@ -83,61 +84,77 @@ def stretches(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield grams, texts, starts
 
 
-def bit_contexts(grams: np.ndarray, order: int, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the eight bits of each gram's last byte, their hashed contexts, as slot and check, and their values."""
-    grams = grams[:, None]
-    so_far = (grams & np.uint64(255) | np.uint64(256)) >> _PLACES
-    hashed = (grams & _last_bytes(order + 1) & ~np.uint64(255) | so_far) << np.uint64(3) | np.uint64(order)
+def bit_contexts(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the eight bits of each gram's last byte, their contexts and their values.
+
+    A context is a 56-bit hash of the preceding bytes and then the bits so far, so those of one gram sort together.
+    """
+    grams, last_byte = grams[:, None], _last_bytes(1)
+    hashed = grams & _last_bytes(order + 1) & ~last_byte | np.uint64(order)
     for multiplier in _MULTIPLIERS:
         hashed = (hashed ^ hashed >> np.uint64(29)) * multiplier
-    contexts = (hashed >> np.uint64(64 - table_bits - CHECK_BITS)).view(np.int64)
-    return contexts, (grams >> _PLACES - np.uint64(1) & np.uint64(1)).astype(bool)
+    so_far = (grams & last_byte | np.uint64(256)) >> _PLACES
+    return (hashed & ~last_byte | so_far).view(np.int64), (grams >> _PLACES - np.uint64(1) & np.uint64(1)).astype(bool)
 
 
-class ContextMixer:
-    """Scores texts from a table of `context`, `zeros` and `ones` that has at most one context for each slot."""
+class BitPredictors:
+    """One predictor for each order, from sorted tables of `context`, `zeros` and `ones` that share no context."""
 
-    def __init__(self, counts: pa.Table, settings: MixerSettings):
+    def __init__(self, settings: MixerSettings, *tables: pa.Table):
         self.settings = settings
-        slots, checks = np.divmod(counts["context"].to_numpy(), 2**CHECK_BITS)
-        self.table = np.zeros((2**settings.table_bits, 3), np.float32)
-        self.table[slots] = np.stack([checks, counts["zeros"], counts["ones"]], axis=1, dtype=np.float32)
-        self._forget()
+        self._tables = [[column.to_numpy() for column in table.columns] for table in tables if len(table)]
+
+    def _counts(self, contexts: np.ndarray) -> np.ndarray:
+        counts = np.zeros((2, *contexts.shape), np.float32)
+        for listed, zeros, ones in self._tables:
+            places = np.searchsorted(listed[:-1], contexts)
+            counts += np.stack([zeros[places], ones[places]]) * (listed[places] == contexts)
+        return counts
 
-    def _forget(self) -> None:
-        self.grams = np.zeros(0, np.uint64)
-        self.inputs = self._inputs(self.grams)
+    def lack(self, contexts: np.ndarray) -> np.ndarray:
+        """Whether each context is in none of the tables."""
+        return ~self._counts(contexts).any(axis=0)
 
-    def _predictions(self, grams: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    def _log_odds(self, grams: np.ndarray, orders: Sequence[int]) -> np.ndarray:
         """For each gram, order and bit, the predictor's log odds of the value that the bit has."""
         *shorter, order = orders
         below, odds = np.zeros((len(grams), 0, 8), np.float32), np.float32(1)
         if shorter:
             endings, places = np.unique(grams & _last_bytes(shorter[-1] + 1), return_inverse=True)
-            below = self._predictions(endings, shorter)
+            below = self._log_odds(endings, shorter)
             below, odds = below[places], np.exp(below[:, -1])[places]
-        contexts, bits = bit_contexts(grams, order, self.settings.table_bits)
-        checks, zeros, ones = np.moveaxis(self.table.take(contexts >> CHECK_BITS, axis=0), -1, 0)
-        is_known, against = checks == contexts & 2**CHECK_BITS - 1, self.settings.prior_weight / (1 + odds)
-        same, other = np.where(bits, ones, zeros) * is_known, np.where(bits, zeros, ones) * is_known
-        odds = (same + against * odds) / (other + against)
+        contexts, bits = bit_contexts(grams, order)
+        (zeros, ones), against = self._counts(contexts), self.settings.prior_weight / (1 + odds)
+        odds = (np.where(bits, ones, zeros) + against * odds) / (np.where(bits, zeros, ones) + against)
         return np.concatenate([below, np.log(odds).clip(-12, 12)[:, None]], axis=1)
 
-    def _inputs(self, grams: np.ndarray) -> np.ndarray:
-        """A row of predictions for each gram and a last row of zeros, in one byte each so that many fit the cache."""
-        inputs = np.zeros((len(grams) + 1, len(self.settings.orders), 8), np.int8)
-        by_ending = np.argsort(grams.byteswap())
-        for some in np.array_split(by_ending, len(grams) // _GRAMS_IN_CACHE + 1):
-            inputs[some] = np.rint(self._predictions(grams[some], self.settings.orders) / _INPUT_UNIT)
-        return inputs.reshape(len(inputs), -1)
-
-    def _rows(self, grams: np.ndarray) -> np.ndarray:
-        """Each gram's row of `inputs`. Predictions depend on the gram alone, so only those of new grams are added."""
-        if len(self.grams) > _GRAMS_REMEMBERED:
-            self._forget()
-        known, distinct = len(self.grams), pa.chunked_array([self.grams, grams]).dictionary_encode().chunks[-1]
+    def predict(self, grams: np.ndarray) -> np.ndarray:
+        """A record of the settings' `prediction_type` for each gram. Grams that end alike share the work."""
+        predictions = np.empty(len(grams), self.settings.prediction_type())
+        predictions["gram"], by_ending = grams, np.argsort(grams.byteswap())
+        for first in range(0, len(grams), _GRAMS_IN_CACHE):
+            some = by_ending[first : first + _GRAMS_IN_CACHE]
+            log_odds = self._log_odds(grams[some], self.settings.orders)
+            predictions["inputs"][some] = np.rint(log_odds / _INPUT_UNIT).reshape(len(some), -1)
+        return predictions
+
+
+class ContextMixer:
+    """Scores texts. Predictions depend on the gram alone, so it remembers the `inputs` of the `grams` it has met."""
+
+    def __init__(self, predictors: BitPredictors):
+        self.predictors, self.settings = predictors, predictors.settings
+        self.grams, self.inputs = np.zeros(0, np.uint64), np.zeros((1, 8 * len(self.settings.orders)), np.int8)
+
+    def _rows(self, grams: np.ndarray, given: np.ndarray) -> np.ndarray:
+        """Each gram's row of `inputs`."""
+        known = len(self.grams) if len(self.grams) <= _GRAMS_REMEMBERED else 0
+        distinct = pa.chunked_array([self.grams[:known], grams]).dictionary_encode().chunks[-1]
         self.grams = distinct.dictionary.to_numpy()
-        self.inputs = np.concatenate([self.inputs[:known], self._inputs(self.grams[known:])])
+        new = self.predictors.predict(self.grams[known:])
+        _, here, there = np.intersect1d(new["gram"], given["gram"], return_indices=True)
+        new[here] = given[there]
+        self.inputs = np.concatenate([self.inputs[:known], new["inputs"], self.inputs[-1:]])
         return distinct.indices.to_numpy()
 
     def _mix(self, rows: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -163,12 +180,12 @@ class ContextMixer:
                 weights[lanes] += self.settings.learning_rate * _INPUT_UNIT / 2 * gradient
         return 8 * sizes - saved
 
-    def bits(self, words: Words) -> np.ndarray:
-        """The number of bits that each text takes."""
-        bits = np.zeros(len(words.word_counts))
+    def bits(self, words: Words, predictions: bytes = b"") -> np.ndarray:
+        """The number of bits that each text takes. Records of `predictions` stand in for the predictors' own."""
+        bits, given = np.zeros(len(words.word_counts)), np.frombuffer(predictions, self.settings.prediction_type())
         weights = np.tile(self.settings.first_weights()[:, None], (GATES, len(bits), 1, 8))
         for grams, texts, starts in stretches(words, self.settings.orders[-1]):
-            rows, gates = self._rows(grams), _GATE_OF_BYTE[grams.view(np.uint8)[1::8]]
+            rows, gates = self._rows(grams, given), _GATE_OF_BYTE[grams.view(np.uint8)[1::8]]
             for gate in range(GATES):
                 passes, refined = gates == gate, weights[gate, texts]
                 bits[texts] += self._mix(rows[passes], np.add.reduceat(passes, starts, dtype=np.int32), refined)

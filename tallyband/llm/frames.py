@@ -22,7 +22,7 @@ _ROW_BYTES = 128
 
 _TEXTS_PER_SHARE = 10
 
-TextFunction = Callable[[pa.Array], Mapping[str, Any]]
+TextFunction = Callable[..., Mapping[str, Any]]
 
 
 def spare_name(df: DataFrame, stem: str) -> str:
@@ -62,20 +62,28 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
 
 
 def annotate(
-    docs: DataFrame, text: str, prepare: Callable[[], TextFunction], schema: str, slice_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    text: str,
+    prepare: Callable[[], TextFunction],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+    *,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add the columns of `schema`, computed from each whole text. Only the text is sent to Python.
+    """Add the columns of `schema`, computed from each whole text. Only the text and `beside` are sent to Python.
 
-    Each task calls `prepare` once. It returns a function from an Arrow array of texts to the columns by name.
+    Each task calls `prepare` once. It returns a function from Arrow arrays of those to the new columns by name.
     """
     result_type = StructType.fromDDL(schema)
-    fields = list(to_arrow_schema(result_type))
+    fields, has_others = list(to_arrow_schema(result_type)), len(beside) > 0
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
-        for batch in batches:
-            for texts in slices(batch, slice_bytes):
-                columns = compute(texts)
+        for all_texts, *others in batches if has_others else zip(batches):
+            done = 0
+            for texts in slices(all_texts, slice_bytes):
+                columns = compute(texts, *(other.slice(done, len(texts)) for other in others))
+                done += len(texts)
                 yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
         pa.default_memory_pool().release_unused()
 
@@ -83,7 +91,7 @@ def annotate(
     once = F.arrow_udf(measure, result_type).asNondeterministic()
     result = spare_name(docs, "result")
     unpacked = {name: col(result)[name] for name in result_type.names}
-    return docs.withColumn(result, once(text_or_empty(text))).withColumns(unpacked).drop(result)
+    return docs.withColumn(result, once(text_or_empty(text), *beside)).withColumns(unpacked).drop(result)
 
 
 def sample_by_label(examples: DataFrame, count: int) -> DataFrame:

@@ -1,30 +1,35 @@
 """Score texts with a context-mixing language model, beside an add-one word model that serves as a baseline.
 
 Both read a text as its words, lower-cased in A-Z, and then one end token. Both learn from counts over all training
-texts, which tasks add up before the shuffle.
+texts, which tasks add up before the shuffle, and both keep every count. To score, the commonest tokens and contexts
+are broadcast and the others looked up by joins, so the models may be of any size.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyband.functions.names import col, cols
-from tallyband.llm.context_mixing import CHECK_BITS, ContextMixer, MixerSettings, bit_contexts, stretches
+from tallyband.llm.context_mixing import BitPredictors, ContextMixer, MixerSettings, bit_contexts, stretches
 from tallyband.llm.frames import TextFunction, annotate, slices, text_or_empty
-from tallyband.llm.words import Words, bounds_of
+from tallyband.llm.words import Words, bounds_of, utf8_of
 from tallyband.operators.joins import join
 from tallyband.storage import stage_table
 
-# At most this many tokens, of at most this many bytes, are broadcast. All others are looked up by a join.
+# At most this many tokens of at most this many bytes are broadcast, and this many contexts of 16 bytes.
 COMMON_TOKENS = 2**19
 COMMON_TOKEN_BYTES = 32
+COMMON_CONTEXTS = 2**22
 
 # The counts of this much text are added up before they leave a task.
 _COUNTING_BYTES = 32 * 2**20
@@ -67,23 +72,18 @@ def _count_tokens_and_grams(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("token", "gram").agg(F.sum("count").alias("count"))
 
 
-def _count_contexts(grams: DataFrame, settings: MixerSettings) -> DataFrame:
-    """Where contexts compete for a slot, the most frequent gets it and the others fall back on shorter contexts."""
-
+def _count_contexts(grams: DataFrame, orders: Sequence[int]) -> DataFrame:
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gram, counts = batch["gram"].to_numpy().view(np.uint64), batch["count"].to_numpy()[:, None]
-            for order in settings.orders:
-                contexts, bits = bit_contexts(gram, order, settings.table_bits)
+            for order in orders:
+                contexts, bits = bit_contexts(gram, order)
                 context, places = np.unique(contexts.ravel(), return_inverse=True)
-                zeros, ones = (np.bincount(places, (counts * chosen).ravel()) for chosen in (~bits, bits))
+                zeros, ones = (np.bincount(places, (counts * bit).ravel()).astype(np.int64) for bit in (~bits, bits))
                 yield pa.record_batch({"context": context, "zeros": zeros, "ones": ones})
 
-    unfolded = grams.mapInArrow(unfold, "context bigint, zeros double, ones double")
-    counts = unfolded.groupBy("context").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    claim = F.struct((F.col("zeros") + F.col("ones")).alias("all"), "context", "zeros", "ones")
-    winners = counts.groupBy(F.shiftright("context", CHECK_BITS)).agg(F.max(claim).alias("claim")).select("claim.*")
-    return winners.select("context", F.col("zeros").cast("float"), F.col("ones").cast("float"))
+    unfolded = grams.mapInArrow(unfold, "context bigint, zeros bigint, ones bigint")
+    return unfolded.groupBy("context").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
 
 
 def fit_language_model(
@@ -91,27 +91,88 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all texts. A null text counts as empty, and repeated rows count as often as they occur."""
     counts = stage_table(_count_tokens_and_grams(docs.select(text_or_empty(text).alias("text")), settings.orders[-1]))
-    grams = counts.where("gram IS NOT NULL").select("gram", "count")
-    return LanguageModel(counts.where("token IS NOT NULL").drop("gram"), _count_contexts(grams, settings), settings)
+    contexts = _count_contexts(counts.where("gram IS NOT NULL").drop("token"), settings.orders)
+    return LanguageModel(counts.where("token IS NOT NULL").drop("gram"), stage_table(contexts), settings)
 
 
-def _summarise(vocabulary: DataFrame, most: int) -> tuple[int, int, pa.Table]:
-    """The numbers of all and of distinct tokens, and at most `most` of the commonest short tokens."""
-    is_short = F.octet_length("token") <= COMMON_TOKEN_BYTES
-    classes = vocabulary.groupBy(F.floor(8 * F.log2("count"))).agg(
-        F.min("count").alias("least"),
-        F.sum("count").alias("all"),
+class _Census(NamedTuple):
+    total: int
+    distinct: int
+    common: DataFrame
+
+
+def _census(table: DataFrame, count: Column, most: int, *, may_be_common: Column) -> _Census:
+    """The sum of a table's counts, its number of rows, and at most `most` rows: all from some count upwards."""
+    classes = table.groupBy(F.floor(8 * F.log2(count))).agg(
+        F.min(count).alias("least"),
+        F.sum(count).alias("total"),
         F.count("*").alias("distinct"),
-        F.count_if(is_short).alias("short"),
+        F.count_if(may_be_common).alias("eligible"),
     )
     classes = sorted(classes.collect(), key=lambda row: -row.least)
-    fitting = [row.least for row, total in zip(classes, accumulate(row.short for row in classes)) if total <= most]
-    common = vocabulary.where(is_short & (F.col("count") >= min(fitting, default=math.inf)))
-    return sum(row.all for row in classes), sum(row.distinct for row in classes), common.toArrow()
+    fitting = [row.least for row, taken in zip(classes, accumulate(row.eligible for row in classes)) if taken <= most]
+    common = table.where(may_be_common & (count >= min(fitting, default=math.inf)))
+    return _Census(sum(row.total for row in classes), sum(row.distinct for row in classes), common)
+
+
+def _for_predictors(contexts: DataFrame) -> DataFrame:
+    return contexts.select("context", F.col("zeros").cast("float"), F.col("ones").cast("float"))
+
+
+def _rare_gram_finder(settings: MixerSettings, common_contexts: Broadcast) -> TextFunction:
+    order, common = settings.orders[-1], BitPredictors(settings, common_contexts.value)
+
+    def find(texts: pa.Array) -> dict[str, list[np.ndarray]]:
+        found = [[] for _ in range(len(texts))]
+        for grams, rows, starts in stretches(Words(texts, lower=True), order):
+            distinct = pc.unique(grams).to_numpy()
+            # Of a gram's contexts, the longest is the rarest. If that is common, all are.
+            contexts, _ = bit_contexts(distinct, order)
+            places = np.flatnonzero(pc.is_in(grams, pa.array(distinct[common.lack(contexts[:, -1])])))
+            for row, rare in zip(rows, np.split(grams[places], np.searchsorted(places, starts[1:]))):
+                found[row].append(rare)
+        return {"rare_grams": [np.unique(np.concatenate(parts)).view(np.int64) for parts in found]}
 
+    return find
 
-def _scorer(common: pa.Table, contexts: pa.Table, settings: MixerSettings) -> TextFunction:
-    mixer = ContextMixer(contexts, settings)
+
+def _predictions(grams: DataFrame, model: LanguageModel, common: Broadcast) -> DataFrame:
+    """The `prediction` record of each `gram` for which the model has more than the `common` contexts."""
+    settings = model.settings
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gram = batch["gram"].to_numpy()
+            contexts = np.hstack([bit_contexts(gram.view(np.uint64), order)[0] for order in settings.orders])
+            is_rare = BitPredictors(settings, common.value).lack(contexts)
+            yield pa.record_batch({"gram": np.repeat(gram, is_rare.sum(axis=1)), "context": contexts[is_rare]})
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = pa.Table.from_struct_array(batch["contexts"].flatten()).sort_by("context")
+            records = BitPredictors(settings, common.value, rare).predict(batch["gram"].to_numpy().view(np.uint64))
+            packed = pa.Array.from_buffers(pa.binary(records.itemsize), len(records), [None, pa.py_buffer(records)])
+            yield pa.record_batch({"gram": batch["gram"], "prediction": packed.cast(pa.binary())})
+
+    needed = grams.mapInArrow(unfold, "gram bigint, context bigint")
+    found = join(stage_table(needed), _for_predictors(model.contexts), "context", match_missing=False)
+    by_gram = found.groupBy("gram").agg(F.collect_list(F.struct("context", "zeros", "ones")).alias("contexts"))
+    return stage_table(by_gram.mapInArrow(predict, "gram bigint, prediction binary"))
+
+
+def _with_rare_predictions(texts: DataFrame, model: LanguageModel, common: Broadcast) -> DataFrame:
+    """Give each text the `predictions` that it needs beyond the `common` contexts, each worked out once for all."""
+    finder = partial(_rare_gram_finder, model.settings, common)
+    marked = annotate(texts, "text", finder, "rare_grams array<bigint>", _SCORING_BYTES)
+    marked = stage_table(marked.withColumn("row", F.monotonically_increasing_id()))
+    wanted = marked.select("row", F.explode("rare_grams").alias("gram"))
+    found = join(wanted, _predictions(wanted.select("gram").distinct(), model, common), "gram", match_missing=False)
+    by_text = found.groupBy("row").agg(F.listagg("prediction").alias("predictions"))
+    return marked.join(by_text.hint("merge"), "row", "left").drop("row", "rare_grams")
+
+
+def _scorer(settings: MixerSettings, common_contexts: Broadcast, common_tokens: Broadcast) -> TextFunction:
+    mixer, common = ContextMixer(BitPredictors(settings, common_contexts.value)), common_tokens.value
     common_counts = common["count"].to_numpy()
 
     def counts_of(tokens: pa.Array) -> np.ndarray:
@@ -121,7 +182,7 @@ def _scorer(common: pa.Table, contexts: pa.Table, settings: MixerSettings) -> Te
         counts[pc.index_in(common["token"], distinct.dictionary).fill_null(-1).to_numpy()] = common_counts
         return counts[distinct.indices.to_numpy()]
 
-    def score(texts: pa.Array) -> dict[str, object]:
+    def score(texts: pa.Array, predictions: pa.Array) -> dict[str, object]:
         words = Words(texts, lower=True)
         tokens = words.tokens().cast(pa.string())
         counts = counts_of(tokens)
@@ -132,7 +193,7 @@ def _scorer(common: pa.Table, contexts: pa.Table, settings: MixerSettings) -> Te
             "log_counts": words.sum_by_text(np.log10(counts + 1)),
             "rare": pa.ListArray.from_arrays(rare_bounds, tokens.filter(counts == 0)),
             "n_bytes": np.diff(words.byte_bounds),
-            "bits": mixer.bits(words),
+            "bits": mixer.bits(words, utf8_of(predictions)[0]),
         }
 
     return score
@@ -145,29 +206,41 @@ def score_texts(
     keep: Sequence[str] = ("doc_id",),
     text: str = "text",
     common_tokens: int = COMMON_TOKENS,
+    common_contexts: int = COMMON_CONTEXTS,
 ) -> DataFrame:
     """For each row, its columns in `keep` and the scores of its whole text. A null or empty text is just the end token.
 
     `score` is the log10 probability under the context-mixing model, and `bits_per_byte` the same for each of the
     `n_bytes` that it coded. `base_score` is the log10 probability under the word model, which knows `n_known` of the
-    `n_tokens` and has learned from `train_tokens`. How many `common_tokens` are broadcast changes no result.
+    `n_tokens` and has learned from `train_tokens`.
+
+    How many `common_tokens` and `common_contexts` are broadcast changes no result. If the model has more contexts than
+    that, the texts are stored and shuffled once to meet the others.
     """
-    total, distinct, common = _summarise(model.vocabulary, common_tokens)
-    shared, settings = docs.sparkSession.sparkContext.broadcast((common, model.contexts.toArrow())), model.settings
-    packed = docs.select(F.struct(*cols(keep)).alias("kept"), col(text).alias("text"))
+    spark = docs.sparkSession
+    is_short = F.octet_length("token") <= COMMON_TOKEN_BYTES
+    tokens = _census(model.vocabulary, F.col("count"), common_tokens, may_be_common=is_short)
+    contexts = _census(model.contexts, F.col("zeros") + F.col("ones"), common_contexts, may_be_common=F.lit(True))
+    shared_tokens = spark.sparkContext.broadcast(tokens.common.toArrow().combine_chunks())
+    shared_contexts = spark.sparkContext.broadcast(_for_predictors(contexts.common).toArrow().sort_by("context"))
+
+    texts, predictions = docs.select(F.struct(*cols(keep)).alias("kept"), col(text).alias("text")), F.lit(b"")
+    if contexts.distinct > common_contexts:
+        texts, predictions = _with_rare_predictions(texts, model, shared_contexts), F.nvl("predictions", predictions)
+    scorer = partial(_scorer, model.settings, shared_contexts, shared_tokens)
     schema = "n_tokens bigint, n_known bigint, log_counts double, rare array<string>, n_bytes bigint, bits double"
-    scored = annotate(packed, "text", lambda: _scorer(*shared.value, settings), schema, _SCORING_BYTES)
-    scored = stage_table(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    scored = annotate(texts, "text", scorer, schema, _SCORING_BYTES, beside=[predictions])
+    scored = stage_table(scored.drop("text", "predictions").withColumn("row", F.monotonically_increasing_id()))
 
     rare = join(scored.select("row", F.explode("rare").alias("token")), model.vocabulary, "token", match_missing=False)
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     both = scored.join(rare.hint("merge"), "row", "left").fillna(0, ["n_rare", "log_rare"])
-    base_score = F.col("log_counts") + F.col("log_rare") - F.col("n_tokens") * math.log10(total + distinct + 1)
+    log_total = math.log10(tokens.total + tokens.distinct + 1)
     results = {
         "n_tokens": F.col("n_tokens"),
         "n_known": F.col("n_known") + F.col("n_rare"),
-        "train_tokens": F.lit(total).cast("bigint"),
-        "base_score": base_score,
+        "train_tokens": F.lit(tokens.total).cast("bigint"),
+        "base_score": F.col("log_counts") + F.col("log_rare") - F.col("n_tokens") * log_total,
         "score": -F.col("bits") * math.log10(2),
         "n_bytes": F.col("n_bytes"),
         "bits_per_byte": F.col("bits") / F.col("n_bytes"),

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyband.llm import context_mixing
-from tallyband.llm.context_mixing import ContextMixer, MixerSettings
+from tallyband.llm.context_mixing import BitPredictors, ContextMixer, MixerSettings
 from tallyband.llm.scoring import COMMON_TOKENS, fit_language_model, score_texts
 from tallyband.llm.words import Words
 from tests.compare import assert_rows, rows_of
@@ -32,7 +32,7 @@ def coded_bits(text):
 
 
 def plain_bits(text, counts):
-    """The mixer one bit at a time, with exact contexts and in full precision."""
+    """The mixer one bit at a time, with unhashed contexts and in full precision."""
     weights = defaultdict(lambda: np.tile(SETTINGS.first_weights().astype(float), (8, 1)))
     gradients, seen, total = defaultdict(lambda: np.zeros((8, 4))), Counter(), 0.0
     for before, bits in coded_bits(text):
@@ -58,13 +58,14 @@ def model(documents):
 
 
 @pytest.fixture(scope="module")
-def bits_of(model):
-    contexts = model.contexts.toArrow()
+def new_mixer(model):
+    contexts = model.contexts.toArrow().sort_by("context")
+    return lambda **changes: ContextMixer(BitPredictors(replace(SETTINGS, **changes), contexts))
 
-    def bits(texts, **changes):
-        return ContextMixer(contexts, replace(SETTINGS, **changes)).bits(Words(pa.array(texts), lower=True))
 
-    return bits
+@pytest.fixture(scope="module")
+def bits_of(new_mixer):
+    return lambda texts, **changes: new_mixer(**changes).bits(Words(pa.array(texts), lower=True))
 
 
 @pytest.mark.parametrize("common_tokens", [COMMON_TOKENS, 40, 0])
@@ -88,6 +89,14 @@ def test_scores_match_a_mixer_that_goes_bit_by_bit(documents, model):
     scores = dict(rows_of(score_texts(documents(numbered(texts)), model).select("doc_id", "score")))
     expected = {number: -plain_bits(text, counts) * math.log10(2) for number, text in enumerate(texts)}
     assert scores == pytest.approx(expected, rel=0.02)
+    kept = model.contexts.selectExpr("count(*)", "sum(zeros + ones)")
+    assert_rows(kept, [(len({context for context, _ in counts}), counts.total())])
+
+
+@pytest.mark.parametrize("common_contexts", [3_000, 0])
+def test_contexts_that_are_joined_give_the_same_scores_as_broadcast_ones(documents, model, common_contexts):
+    docs = documents(numbered([*ODD_TEXTS, prose(52, 120_000), prose(53, lang="bb"), prose(54), prose(54)]))
+    assert_rows(score_texts(docs, model, common_contexts=common_contexts), rows_of(score_texts(docs, model)))
 
 
 def test_unseen_prose_takes_fewer_bits_than_scrambled_or_foreign_text(bits_of):
@@ -111,9 +120,9 @@ def test_a_long_text_scores_alike_when_it_is_worked_through_in_stretches(bits_of
 
 
 @pytest.mark.parametrize("remembered", [0, 2**19])
-def test_what_a_mixer_remembers_of_earlier_texts_changes_no_score(model, bits_of, monkeypatch, remembered):
+def test_what_a_mixer_remembers_of_earlier_texts_changes_no_score(new_mixer, bits_of, monkeypatch, remembered):
     monkeypatch.setattr(context_mixing, "_GRAMS_REMEMBERED", remembered)
-    mixer = ContextMixer(model.contexts.toArrow(), SETTINGS)
+    mixer = new_mixer()
     for text in (prose(63), prose(64, lang="bb"), prose(63), ""):
         assert mixer.bits(Words(pa.array([text]), lower=True)) == bits_of([text])
 
@@ -124,7 +133,7 @@ def test_without_training_every_byte_takes_eight_bits(documents):
     assert_rows(scored.select("n_tokens", "n_known", "base_score", "bits_per_byte"), expected)
 
 
-@pytest.mark.parametrize("changes", [{"orders": (2, 1)}, {"orders": (7,)}, {"orders": ()}, {"table_bits": 27}])
+@pytest.mark.parametrize("changes", [{"orders": (2, 1)}, {"orders": (7,)}, {"orders": ()}, {"block_bytes": 0}])
 def test_unusable_settings_are_refused(changes):
     with pytest.raises(ValueError):
         MixerSettings(**changes)
