@@ -17,8 +17,10 @@ BLOCK = "_block"
 _PLACE = "_place_in_block"
 _ORIGIN = "_origin"
 
-# monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
-_PLACE_MASK = 2**33 - 1
+
+def place_in_partition() -> Column:
+    """A row's place within its partition, from 0, which is the lower 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
 def _with_origin(df: DataFrame) -> DataFrame:
@@ -29,8 +31,7 @@ def _with_origin(df: DataFrame) -> DataFrame:
 def sorted_blocks(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort the table into numbered blocks of similar size, and store them so that the cuts stay fixed."""
     blocks = _with_origin(df).repartitionByRange(*order, _ORIGIN).drop(_ORIGIN).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return checkpoint(blocks.withColumns({BLOCK: F.spark_partition_id(), _PLACE: place}))
+    return checkpoint(blocks.withColumns({BLOCK: F.spark_partition_id(), _PLACE: place_in_partition()}))
 
 
 def _with_table_offsets(blocks: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyband.operators.ordering import place_in_partition
+from tallyband.storage import Location
+
 # Doubled quotes and line breaks may occur in quoted cells. Spark ignores the case of option names.
 CSV_OPTIONS = {"header": True, "sep": ",", "quote": '"', "multiline": True}
 
@@ -44,7 +47,7 @@ def _record_pattern(options: Options, most_cells: int | None) -> str:
     return rf"\A\ufeff?+{cell}(?:{sep}{cell}){{0,{most_cells - 1 if most_cells else ''}}}+\r?\z"
 
 
-def _starts_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _follows_other_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Whether each row comes from another file than the row before it, which Spark has no expression for."""
     previous = None
     for batch in files:
@@ -53,6 +56,15 @@ def _starts_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
         previous = hashes[-1]
 
 
+def _starts_file(source: Location) -> Column:
+    """Whether a row is the first of its file. If there is only one file, no row needs to go through Python for that."""
+    if source.is_file():
+        is_first = place_in_partition() == 0
+    else:
+        is_first = F.arrow_udf(_follows_other_file, "boolean").asNondeterministic()(F.xxhash64("_metadata.file_path"))
+    return is_first & (F.col("_metadata.file_block_start") == 0)
+
+
 def _spell(cells: Sequence[Column], names: Sequence[str]) -> Column:
     """Whether cells are these names. Spark names a blank header by its place, as `_c2`, and repeats `a0`, `a1`."""
     found = (F.lower(F.coalesce(F.nullif(F.ltrim(cell, F.lit("\ufeff")), F.lit("")), F.lit("_c"))) for cell in cells)
@@ -101,8 +113,7 @@ def read_cells(spark: SparkSession, path: str, **given: Any) -> DataFrame:
     all_cells = F.concat_ws(options["sep"], *map(_cell, range(width + 1)))
     filled = records.where(F.when(F.col("raw").isin("", "\r"), all_cells != "\r").otherwise(True))
 
-    starts_file = F.arrow_udf(_starts_file, "boolean").asNondeterministic()(F.xxhash64("_metadata.file_path"))
-    is_header = starts_file & (F.col("_metadata.file_block_start") == 0) if _is_on(options["header"]) else F.lit(False)
+    is_header = _starts_file(Location(spark, path)) if _is_on(options["header"]) else F.lit(False)
     marked = filled.select("*", "_metadata.file_path", is_header.alias("is_header"))
     other_header = F.col("is_header") & ~_spell(cells, names)
     fault = F.when(other_header, "its header does not conform to that of the others").otherwise(_fault(width, options))

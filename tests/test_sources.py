@@ -288,6 +288,15 @@ def test_one_large_csv_file_can_be_shared_by_several_tasks(spark, tmp_path, conf
     assert tasks > 4 and (rows, total) == (50_000, sum(range(50_000)))
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_one_csv_file_is_read_without_python_and_only_its_first_record_is_the_header(spark, tmp_path, multi_line):
+    write_files(tmp_path, {"in.csv": b"\r\nx,y\r\n1,2\nx,y\r\n"})
+    df = read_table(spark, tmp_path / "in.csv", dict.fromkeys("xy", "string"), multiLine=multi_line)
+    assert_rows(df, [("1", "2"), ("x", "y")])
+    assert_rows(df.where("x = '1'"), [("1", "2")])
+    assert "Python" not in plan_of(df)
+
+
 def test_a_named_parquet_folder_has_the_columns_of_all_its_files(spark, tmp_path):
     files = {"1.parquet": parquet_bytes({"a": [1]}), "2.parquet": parquet_bytes({"a": [2], "b": [3]})}
     assert_rows(read_table(spark, write_files(tmp_path / "in.parquet", files)), [(1, None), (2, 3)])
