@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyband.functions.missing import type_of
 from tallyband.functions.names import col, cols
 from tallyband.llm.ball_hashing import fingerprint_links
 from tallyband.llm.components import component_roots
@@ -108,5 +109,6 @@ def drop_near_duplicates(
 
     # Spark applies the limit of one before the shuffle as well, so a row that is repeated very often travels rarely.
     copy_no = F.row_number().over(Window.partitionBy(name).orderBy(name))
-    numbered = docs.withColumn(name, identity).withColumn(copy, copy_no)
+    # With the very type of the stored heads, the join needs no cast and so reuses the shuffle of the window.
+    numbered = docs.withColumn(name, identity.cast(type_of(heads, name))).withColumn(copy, copy_no)
     return numbered.where(col(copy) == 1).join(heads.hint("merge"), name, "semi").select(cols(docs.columns))

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,7 @@ from tallyband.llm import ball_hashing, simhash
 from tallyband.llm.ball_hashing import fingerprint_links, variant_bundles
 from tallyband.llm.components import component_roots
 from tallyband.llm.frames import look_up
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.texts import ODD_TEXTS, document, lowered, numbered, prose, words_of
 
 
@@ -117,6 +118,11 @@ def test_exactly_one_row_of_each_group_stays(documents):
     assert_rows(simhash.drop_near_duplicates(documents(dropped + kept)), kept)
 
 
+def test_texts_are_shuffled_only_once_to_drop_their_copies(documents, as_if_large):
+    plan = plan_of(simhash.drop_near_duplicates(documents(numbered([prose(1), prose(1), prose(2)]))))
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
+
+
 def test_a_lookup_spreads_a_key_that_fills_half_the_rows(spark, as_if_large):
     rows = spark.range(0, 40_000, 1, 2).withColumn("k", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
     found = look_up(rows, spark.range(30_000).selectExpr("id AS k", "-id AS v"), "k", F.col("id"))
