@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import regex
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tallyband.llm.frames import slices
 from tallyband.llm.vocabularies import Vocabulary, WordEncoder
 from tallyband.llm.words import Words, bounds_of, owners_of, ranges, strings_of
 
@@ -131,18 +132,18 @@ class _Lexicon:
 class TextStatistics:
     """Computes the columns of `SCHEMA`. Texts share a lexicon, but are measured in runs that fit the CPU's cache."""
 
-    RUN_TOKENS = 2**15
+    RUN_BYTES = 2**18
 
     def __init__(self, vocabularies: Iterable[Vocabulary]):
         self.encoders = [vocabulary.word_encoder() for vocabulary in vocabularies]
         self.script_table = _script_table()
 
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        words = Words(texts)
-        tokens = words.tokens().dictionary_encode()
-        lexicon = _Lexicon(tokens.dictionary, self.encoders, self.script_table)
-        cuts = np.flatnonzero(np.diff(words.text_bounds[:-1] // self.RUN_TOKENS)) + 1
-        ids, sizes = np.split(tokens.indices.to_numpy(), words.text_bounds[cuts]), np.split(words.word_counts + 1, cuts)
-        runs = list(map(lexicon.measure, ids, sizes))
-        columns = {name: np.concatenate([run[name] for run in runs]) for name in runs[0]}
-        return {"n_words": words.word_counts, "n_dup_lines": _duplicate_lines(texts), **columns}
+        runs = list(slices(texts, self.RUN_BYTES))
+        counts, tokens = zip(*((words.word_counts, words.tokens().cast(pa.string())) for words in map(Words, runs)))
+        tokens = pa.chunked_array(tokens).dictionary_encode().chunks
+        lexicon = _Lexicon(tokens[-1].dictionary, self.encoders, self.script_table)
+        measured = [lexicon.measure(ids.indices.to_numpy(), words + 1) for ids, words in zip(tokens, counts)]
+        columns = {name: [run[name] for run in measured] for name in measured[0]}
+        columns |= {"n_words": counts, "n_dup_lines": list(map(_duplicate_lines, runs))}
+        return {name: np.concatenate(values) for name, values in columns.items()}

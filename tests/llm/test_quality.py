@@ -31,7 +31,7 @@ def test_word_statistics_match_a_plain_count(documents, vocabularies):
 
 
 def test_repeats_are_exact_when_a_batch_has_far_more_distinct_words_than_one_run_of_texts(vocabularies, monkeypatch):
-    monkeypatch.setattr(TextStatistics, "RUN_TOKENS", 30)
+    monkeypatch.setattr(TextStatistics, "RUN_BYTES", 600)
     chance = random.Random(4)
     texts = [" ".join(str(chance.randrange(100)) for _ in range(3)) + " a" * (size % 8) for size in range(3_000)]
     measured = TextStatistics(vocabularies[:1])(pa.array(texts))
