@@ -31,11 +31,11 @@ COMMON_TOKENS = 2**19
 COMMON_TOKEN_BYTES = 32
 COMMON_CONTEXTS = 2**22
 
-# The counts of this much text are added up before they leave a task.
-_COUNTING_BYTES = 32 * 2**20
+# The counts of this much text are added up in Python, and those of a whole task by Spark.
+_COUNTING_BYTES = 8 * 2**20
 
-# A byte of text takes some tens of bytes while it is scored.
-_SCORING_BYTES = 2**20
+# A byte of text takes some tens of bytes while it is worked on.
+_WORKING_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def _count_tokens_and_grams(texts: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch["text"], _COUNTING_BYTES):
                 tokens, grams = [], []
-                for words in (Words(piece, lower=True) for piece in slices(part)):
+                for words in (Words(piece, lower=True) for piece in slices(part, _WORKING_BYTES)):
                     tokens.append(words.tokens().cast(pa.string()))
                     grams += [np.unique(stretch, return_counts=True) for stretch, *_ in stretches(words, order)]
                 token, counts = pc.value_counts(pa.chunked_array(tokens)).flatten()
@@ -163,7 +163,7 @@ def _predictions(grams: DataFrame, model: LanguageModel, common: Broadcast) -> D
 def _with_rare_predictions(texts: DataFrame, model: LanguageModel, common: Broadcast) -> DataFrame:
     """Give each text the `predictions` that it needs beyond the `common` contexts, each worked out once for all."""
     finder = partial(_rare_gram_finder, model.settings, common)
-    marked = annotate(texts, "text", finder, "rare_grams array<bigint>", _SCORING_BYTES)
+    marked = annotate(texts, "text", finder, "rare_grams array<bigint>", _WORKING_BYTES)
     marked = stage_table(marked.withColumn("row", F.monotonically_increasing_id()))
     wanted = marked.select("row", F.explode("rare_grams").alias("gram"))
     found = join(wanted, _predictions(wanted.select("gram").distinct(), model, common), "gram", match_missing=False)
@@ -229,7 +229,7 @@ def score_texts(
         texts, predictions = _with_rare_predictions(texts, model, shared_contexts), F.nvl("predictions", predictions)
     scorer = partial(_scorer, model.settings, shared_contexts, shared_tokens)
     schema = "n_tokens bigint, n_known bigint, log_counts double, rare array<string>, n_bytes bigint, bits double"
-    scored = annotate(texts, "text", scorer, schema, _SCORING_BYTES, beside=[predictions])
+    scored = annotate(texts, "text", scorer, schema, _WORKING_BYTES, beside=[predictions])
     scored = stage_table(scored.drop("text", "predictions").withColumn("row", F.monotonically_increasing_id()))
 
     rare = join(scored.select("row", F.explode("rare").alias("token")), model.vocabulary, "token", match_missing=False)
