@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyband.functions.names import col
 from tallyband.llm.compression import Compressor, Windows
-from tallyband.llm.frames import TextFunction, annotate, excerpt, sample_by_label
+from tallyband.llm.frames import TextFunction, annotate
+from tallyband.llm.sampling import sample_by_label
 from tallyband.llm.words import Words
-from tallyband.storage import stage_table
 
 UNDETERMINED = "und"
 
@@ -41,9 +41,9 @@ def fit_dictionaries(
 
     Rows without a language or without a letter teach nothing, and repeated texts count once.
     """
-    labelled = docs.where(col(lang).isNotNull() & col(text).rlike(r"\p{L}"))
-    examples = labelled.select(col(lang).cast("string").alias("label"), excerpt(text, EXCERPT_CHARACTERS).alias("text"))
-    sample = stage_table(sample_by_label(examples, sample_texts))
+    lettered = F.when(col(text).rlike(r"\p{L}"), col(text)).alias("text")
+    examples = docs.select(col(lang).cast("string").alias("label"), lettered)
+    sample = sample_by_label(examples, sample_texts, EXCERPT_CHARACTERS)
     size = min(dictionary_bytes, MODEL_BYTES // max(sample.select("label").distinct().count(), 1))
     excerpts = sample.where(F.col("place") < sample_texts * size / dictionary_bytes).toPandas().sort_values("place")
     contents = excerpts.groupby("label")["text"].agg(" ".join)

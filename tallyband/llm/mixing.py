@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyband.functions.missing import type_of
 from tallyband.functions.names import col
 from tallyband.llm.frames import spare_name
+from tallyband.llm.sampling import uniform
 from tallyband.operators.balance import hot_keys, shuffle_partitions
 from tallyband.operators.joins import join, join_balanced
 from tallyband.storage import stage_table
@@ -64,10 +65,6 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     return steps.groupBy("source").agg(table.alias("poisson"))
 
 
-def _uniform(*seeds: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
-
-
 def replicate(
     docs: DataFrame, rates: DataFrame, *, seed: int = 0, key: str = "doc_id", source: str = "source", text: str = "text"
 ) -> DataFrame:
@@ -79,14 +76,14 @@ def replicate(
     table, identity, copies, first = (spare_name(docs, stem) for stem in ("poisson", "identity", "copies", "first"))
     drawn = join(docs, stage_table(_poisson_tables(rates)).toDF(source, table), source)
     drawn = drawn.withColumn(identity, F.xxhash64(F.lit(seed), col(key), col(text)))
-    passed = F.filter(col(table).cdf, lambda step: step <= _uniform(col(identity)))
+    passed = F.filter(col(table).cdf, lambda step: step <= uniform(col(identity)))
     drawn = drawn.withColumn(copies, col(table).least + F.size(passed))
 
     # Copies unfold in two steps, so that no rate, however high, builds a long array.
     last = col(copies) - 1
     runs = drawn.withColumn(first, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY)))))
     copy_no = F.explode(F.sequence(col(first), F.least(col(first) + _COPIES_PER_ARRAY - 1, last)))
-    repeated = runs.withColumn("copy_no", copy_no).withColumn("position", _uniform(col(identity), F.col("copy_no")))
+    repeated = runs.withColumn("copy_no", copy_no).withColumn("position", uniform(col(identity), F.col("copy_no")))
     return repeated.drop(table, identity, copies, first)
 
 

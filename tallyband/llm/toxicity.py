@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tallyband.functions.missing import type_of
 from tallyband.functions.names import col
 from tallyband.llm.compression import Compressor, Windows
-from tallyband.llm.frames import TextFunction, annotate, excerpt, sample_by_label
+from tallyband.llm.frames import TextFunction, annotate
+from tallyband.llm.sampling import sample_by_label
 from tallyband.llm.words import NOT_ALPHANUMERIC, SPACE, Words, owners_of
 
 THRESHOLD = 0.7
@@ -131,7 +132,7 @@ def labelled_sample(
     Use it where labels are a table of their own: only the sampled keys are broadcast, and no text is shuffled.
     """
     keys = labels.select(col(label).cast("int").alias("label"), col(key).cast("string").alias("text"))
-    chosen = sample_by_label(keys.where("label IN (0, 1) AND text IS NOT NULL"), count)
+    chosen = sample_by_label(keys.where("label IN (0, 1)"), count)
     chosen = chosen.select(F.col("text").cast(type_of(docs, key)).alias(key), F.col("label").alias(label))
     return docs.drop(label).join(F.broadcast(chosen), key)
 
@@ -151,9 +152,8 @@ def fit_toxicity(
     Scores take a share `prior` of all texts to be toxic, so a higher one catches more and raises more false alarms.
     Rows with another label, or a null or empty text, are ignored. Unless both labels occur, every text scores 0.5.
     """
-    passage = excerpt(text, PASSAGE_WINDOWS * WINDOW_BYTES).alias("text")
-    examples = labelled.select(col(label).cast("int").alias("label"), passage)
-    sample = sample_by_label(examples.where("label IN (0, 1) AND text != ''"), sample_texts).toArrow()
+    examples = labelled.select(col(label).cast("int").alias("label"), F.nullif(col(text), F.lit("")).alias("text"))
+    sample = sample_by_label(examples.where("label IN (0, 1)"), sample_texts, PASSAGE_WINDOWS * WINDOW_BYTES).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("place", "ascending")])
     texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
     if is_toxic.all() or not is_toxic.any():

@@ -3,9 +3,10 @@
 import random
 
 import pytest
+import xxhash
 
-from tallyband.llm.frames import sample_by_label
 from tallyband.llm.language import fit_dictionaries, identify_languages
+from tallyband.llm.sampling import sample_by_label
 from tallyband.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import SYLLABLES, document, numbered, prose
@@ -38,6 +39,15 @@ def test_a_sample_is_bounded_and_depends_only_on_the_set_of_texts(table):
     assert_rows(sample_by_label(table("label int, text string", *rows[::-1] * 3).repartition(4), 5), sample)
 
 
+def test_a_label_that_is_nearly_all_copies_still_gives_its_texts_with_the_lowest_hashes(table):
+    texts = {"plain": [f"p{n}" for n in range(500)], "copied": ["c"] * 3_000 + list("defghi"), "few": ["x", "y"]}
+    rows = [(label, text) for label, some in texts.items() for text in [*some, None]]
+    draws = {text: xxhash.xxh64_intdigest(text.encode(), 42) for _, text in rows if text}
+    lowest = {label: sorted(set(some), key=draws.get) for label, some in texts.items()}
+    sample = sample_by_label(table("label string, text string", *rows, (None, "z")), 5)
+    assert_rows(sample, [(label, text, place) for label in texts for place, text in enumerate(lowest[label][:5])])
+
+
 def test_unseen_texts_get_their_language_in_any_case(documents, dictionaries):
     rows = [document(seed, prose(seed, 15, lang), lang) for lang in SYLLABLES for seed in range(100, 120)]
     identified = identify_languages(documents([*rows, document(0, prose(120).upper())]), dictionaries)
