@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyband.operators.balance import shuffle_partitions
+from tallyband.llm.frames import salt_of
 from tallyband.storage import Passes, stage_table
 
 LINKS_IN_MEMORY = 1_000_000
@@ -56,7 +56,7 @@ def component_roots(links: DataFrame, *, links_in_memory: int = LINKS_IN_MEMORY)
     Roots themselves have no row. Links with a null end are ignored. Each pass is stored in the shared folder.
     """
     node, root = F.col("node"), F.col("root")
-    salt = F.pmod(F.xxhash64(node), F.lit(4 * shuffle_partitions(links.sparkSession)))
+    salt = salt_of(node)
     links = links.toDF("node", "root").dropna().select(node.cast("bigint"), root.cast("bigint"))
     passes = Passes(links.sparkSession)
     while True:

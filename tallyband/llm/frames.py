@@ -12,13 +12,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyband.functions.names import col, cols
-from tallyband.operators.balance import shuffle_partitions
 
 SLICE_BYTES = 4 * 2**20
 
 # Even an empty text takes working memory.
 _ROW_BYTES = 128
 
+# Enough to spread ten billion narrow rows of one key, and few enough for the set of a key's salts to stay small.
+_SALTS = 1024
+
 TextFunction = Callable[..., Mapping[str, Any]]
 
 
@@ -84,13 +86,18 @@ def annotate(
     return docs.withColumn(result, once(text_or_empty(text), *beside)).withColumns(unpacked).drop(result)
 
 
+def salt_of(value: Column) -> Column:
+    """One of a fixed number of salts. It is a hash, so every scan and every retried task gives a row the same one."""
+    return F.pmod(F.xxhash64(value), F.lit(_SALTS)).cast("int")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
     """Left-join `table`, which has one row per key, where both are large and one key may fill much of `rows`.
 
     Rows are salted by `spread_by`, and each table row is repeated for just the salts that occur with its key.
     """
     salt = spare_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession))))
+    salted = rows.withColumn(salt, salt_of(spread_by))
     salts = salted.groupBy(key).agg(F.collect_set(salt).alias(salt))
     answers = table.join(salts.hint("merge"), key).withColumn(salt, F.explode(salt))
     return salted.join(answers.hint("merge"), [key, salt], "left").drop(salt)
