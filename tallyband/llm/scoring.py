@@ -161,14 +161,17 @@ def _predictions(grams: DataFrame, model: LanguageModel, common: Broadcast) -> D
 
 
 def _with_rare_predictions(texts: DataFrame, model: LanguageModel, common: Broadcast) -> DataFrame:
-    """Give each text the `predictions` that it needs beyond the `common` contexts, each worked out once for all."""
-    finder = partial(_rare_gram_finder, model.settings, common)
-    marked = annotate(texts, "text", finder, "rare_grams array<bigint>", _WORKING_BYTES)
-    marked = stage_table(marked.withColumn("row", F.monotonically_increasing_id()))
-    wanted = marked.select("row", F.explode("rare_grams").alias("gram"))
+    """Give each text the `predictions` that it needs beyond the `common` contexts, each worked out once for all.
+
+    They find their text by its hash. Two texts with one hash merely get each other's predictions too.
+    """
+    hashed, finder = texts.withColumn("hash", F.xxhash64("text")), partial(_rare_gram_finder, model.settings, common)
+    marked = annotate(hashed, "text", finder, "rare_grams array<bigint>", _WORKING_BYTES).select("hash", "rare_grams")
+    marked = stage_table(marked.where("size(rare_grams) > 0").distinct())
+    wanted = marked.select("hash", F.explode("rare_grams").alias("gram"))
     found = join(wanted, _predictions(wanted.select("gram").distinct(), model, common), "gram", match_missing=False)
-    by_text = found.groupBy("row").agg(F.listagg("prediction").alias("predictions"))
-    return marked.join(by_text.hint("merge"), "row", "left").drop("row", "rare_grams")
+    by_text = stage_table(found.groupBy("hash").agg(F.listagg("prediction").alias("predictions")))
+    return join(hashed, by_text, "hash", "left", match_missing=False).drop("hash")
 
 
 def _scorer(settings: MixerSettings, common_contexts: Broadcast, common_tokens: Broadcast) -> TextFunction:
@@ -215,7 +218,7 @@ def score_texts(
     `n_tokens` and has learned from `train_tokens`.
 
     How many `common_tokens` and `common_contexts` are broadcast changes no result. If the model has more contexts than
-    that, the texts are stored and shuffled once to meet the others.
+    that, the texts are searched for the others first, and then shuffled once to meet them.
     """
     spark = docs.sparkSession
     is_short = F.octet_length("token") <= COMMON_TOKEN_BYTES
