@@ -38,7 +38,8 @@ def test_hits_items_and_offsets_match_a_plain_search(table, documents, automaton
 
     def mangled():
         start = chance.randrange(25)
-        words = [*long.split()[start : start + chance.randint(7, 14)], "😀", *chance.sample(["two", "words", "atwo"], 2)]
+        words = long.split()[start : start + chance.randint(7, 14)]
+        words += ["😀", *chance.sample(["two", "words", "atwo"], 2)]
         return "".join(chance.choice([word, word.title()]) + chance.choice([" ", ",\n", "_-"]) for word in words)
 
     texts = [*ODD_TEXTS, long, "two", "words", *(mangled() + mangled() for _ in range(60))]
