@@ -180,7 +180,7 @@ def build_parser() -> ArgumentParser:
             "metavar": ("NAME", "FACTS", "LOOKUP"),
         },
         "--workbooks": {"action": "store_true", "help": "deliver each copy as xlsx too"},
-        "--split-csv": {"action": "store_true", "help": "let many tasks share a CSV file without line breaks in cells"},
+        "--split-csv": {"action": "store_true", "help": "split CSV files without first looking for quoted line breaks"},
         "--csv-option": {
             "nargs": 2,
             "action": "append",

@@ -6,8 +6,6 @@ open quote swallow the rest of a file. Here it hands over each record's raw text
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import and_
 from typing import Any
 
 import numpy as np
@@ -15,9 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyband.operators.ordering import place_in_partition
-from tallyband.storage import Location
-
 # Doubled quotes and line breaks may occur in quoted cells. Spark ignores the case of option names.
 CSV_OPTIONS = {"header": True, "sep": ",", "quote": '"', "multiline": True}
 
@@ -47,7 +42,7 @@ def _record_pattern(options: Options, most_cells: int | None) -> str:
     return rf"\A\ufeff?+{cell}(?:{sep}{cell}){{0,{most_cells - 1 if most_cells else ''}}}+\r?\z"
 
 
-def _follows_other_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _starts_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Whether each row comes from another file than the row before it, which Spark has no expression for."""
     previous = None
     for batch in files:
@@ -56,36 +51,56 @@ def _follows_other_file(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
         previous = hashes[-1]
 
 
-def _starts_file(source: Location) -> Column:
-    """Whether a row is the first of its file. If there is only one file, no row needs to go through Python for that."""
-    if source.is_file():
-        is_first = place_in_partition() == 0
-    else:
-        is_first = F.arrow_udf(_follows_other_file, "boolean").asNondeterministic()(F.xxhash64("_metadata.file_path"))
-    return is_first & (F.col("_metadata.file_block_start") == 0)
+def _spell(cells: Column, names: Sequence[str]) -> Column:
+    """Whether cells are these names. Spark names a blank header by its place, as `_c2`, and repeats `a0`, `a1`."""
 
+    def spellings(place: int, name: str) -> str:
+        unnumbered = "" if name == f"_c{place}" else name.removesuffix(str(place))
+        return f"(?:{re.escape(name.lower())}|{re.escape(unnumbered.lower())})"
 
-def _spell(cells: Sequence[Column], names: Sequence[str]) -> Column:
-    """Whether cells are these names. Spark names a blank header by its place, as `_c2`, and repeats `a0`, `a1`."""
-    found = (F.lower(F.coalesce(F.nullif(F.ltrim(cell, F.lit("\ufeff")), F.lit("")), F.lit("_c"))) for cell in cells)
-    spellings = ((name.lower(), name.lower().removesuffix(str(place))) for place, name in enumerate(names))
-    return reduce(and_, (cell.isin(*allowed) for cell, allowed in zip(found, spellings)))
+    pattern = r"\x00".join(spellings(place, name) for place, name in enumerate(names))
+    return F.lower(F.array_join(cells, "\0", "")).rlike(rf"\A\ufeff?{pattern}\z")
+
+
+def _without_ending(cells: Column, width: int, options: Options) -> Column:
+    """The cells without the CR of a CRLF, which the last of a record comes with unless it is quoted."""
+    sep, ending = F.lit(options["sep"]), F.lit("\r")
+    ending_at = F.lit([_record_pattern(options, place + 1) for place in range(width)])
 
+    def trimmed(cell: Column, place: Column) -> Column:
+        ends_raw = cell.endswith(ending) & F.concat(sep, F.rtrim("raw", ending), ending).endswith(F.concat(sep, cell))
+        is_last = (place == width - 1) | F.regexp_like("raw", ending_at[place])
+        return F.when(ends_raw & is_last, F.when(cell != ending, F.rtrim(cell, ending))).otherwise(cell)
 
-def _without_ending(place: int, width: int, options: Options) -> Column:
-    """A cell without the CR of a CRLF, which it comes with if it is the last of its record and not quoted."""
-    cell, sep, ending = _cell(place), F.lit(options["sep"]), F.lit("\r")
-    has_ending = cell.endswith(ending) & F.concat(sep, F.rtrim("raw", ending), ending).endswith(F.concat(sep, cell))
-    if place < width - 1:
-        has_ending &= F.col("raw").rlike(_record_pattern(options, place + 1))
-    return F.when(has_ending, F.nullif(F.rtrim(cell, ending), F.lit(""))).otherwise(cell)
+    return F.transform(cells, trimmed)
+
+
+def _has_inner_cr(text: Column) -> Column:
+    return text.contains("\r") & (F.instr(text, "\r") < F.length(text))
+
+
+def _can_be_shared(spark: SparkSession, path: str, options: Options) -> bool:
+    """Whether reading by lines would give many more tasks, and the same records."""
+    if options.keys() - {*CSV_OPTIONS, "escape"}:
+        return False
+    lines, whole = spark.read.text(path, lineSep="\n"), spark.read.text(path, wholetext=True)
+    if lines.rdd.getNumPartitions() <= 2 * whole.rdd.getNumPartitions():
+        return False
+    line = F.col("value")
+    has_open_quote = line.contains(options["quote"]) & ~line.rlike(_record_pattern(options, None))
+    has_only_blanks = (line < "!") & line.rlike(r"\A(?!\r\z)[\x00-\x20]++\z")
+    return lines.where(has_open_quote | _has_inner_cr(line) | has_only_blanks).limit(1).count() == 0
 
 
 def _fault(width: int, options: Options) -> Column:
     """What is wrong with a record, or null. One that has no raw text fills the spare column too."""
     raw, overlong = F.col("raw"), "a record has more cells than the header"
+    # Most records have no quote, and counting their separators is far cheaper than matching them.
+    separators = F.octet_length(raw) - F.octet_length(F.replace(raw, F.lit(options["sep"])))
+    is_plain = ~raw.contains(options["quote"]) & ~_has_inner_cr(raw)
     return (
-        F.when(raw.rlike(_record_pattern(options, width)), None)
+        F.when(is_plain & (separators < width * len(options["sep"].encode())), None)
+        .when(raw.rlike(_record_pattern(options, width)), None)
         .when(raw.isNull() | raw.rlike(_record_pattern(options, None)), overlong)
         .otherwise("a record has an open quote or a lone CR")
     )
@@ -95,16 +110,20 @@ def read_cells(spark: SparkSession, path: str, **given: Any) -> DataFrame:
     """The records of one CSV file, or of several with one header, as text. The options are Spark's.
 
     Records may end in LF or CRLF, in any mix, and may lack their last cells. A record with more cells than the header,
-    an open quote, or another header fails the job with the file's name. By default a file is one task, as any line
-    break might lie inside quotes. With `multiLine=False`, several tasks share a file and such a line break is an error.
+    an open quote, or another header fails the job with the file's name.
+
+    Several tasks share a large file if a quick look at all its lines finds no line break inside quotes. Otherwise it is
+    one task. `multiLine=False` spares that look and makes such a line break an error.
     """
     options = _with_defaults(given)
     names = spark.read.options(**options).csv(path).columns
     if not (width := len(names)):
         raise ValueError(f"Cannot read {path}: it has no header")
-    cells = list(map(_cell, range(width)))
+    if "multiline" not in map(str.lower, given):
+        options["multiline"] = not _can_be_shared(spark, path, options)
+    cells = F.array(*map(_cell, range(width)))
     if _is_on(options["multiline"]) and "linesep" not in options:
-        options["linesep"], cells = "\n", [_without_ending(place, width, options) for place in range(width)]
+        options["linesep"], cells = "\n", _without_ending(cells, width, options)
 
     # With one column too many, Spark takes every sound record for a corrupt one, and so keeps its raw text.
     schema = ", ".join([*(f"cell_{place} string" for place in range(width + 1)), "raw string"])
@@ -113,10 +132,14 @@ def read_cells(spark: SparkSession, path: str, **given: Any) -> DataFrame:
     all_cells = F.concat_ws(options["sep"], *map(_cell, range(width + 1)))
     filled = records.where(F.when(F.col("raw").isin("", "\r"), all_cells != "\r").otherwise(True))
 
-    is_header = _starts_file(Location(spark, path)) if _is_on(options["header"]) else F.lit(False)
-    marked = filled.select("*", "_metadata.file_path", is_header.alias("is_header"))
-    other_header = F.col("is_header") & ~_spell(cells, names)
-    fault = F.when(other_header, "its header does not conform to that of the others").otherwise(_fault(width, options))
-    refusal = F.raise_error(F.format_string("Cannot read %s: %s: %.200s", "file_path", fault, all_cells))
+    starts_file = F.arrow_udf(_starts_file, "boolean").asNondeterministic()(F.xxhash64("_metadata.file_path"))
+    is_header = starts_file & (F.col("_metadata.file_block_start") == 0) if _is_on(options["header"]) else F.lit(False)
+    # Spark moves no filter below the search for headers, so what is worked out beside it is never worked out twice.
+    found = cells.alias("cells"), _fault(width, options).alias("fault"), is_header.alias("is_header")
+    marked = filled.select("_metadata.file_path", "raw", *found)
+    other_header = F.col("is_header") & ~_spell(F.col("cells"), names)
+    fault = F.when(other_header, "its header does not conform to that of the others").otherwise(F.col("fault"))
+    record = F.coalesce("raw", F.array_join("cells", options["sep"]))
+    refusal = F.raise_error(F.format_string("Cannot read %s: %s: %.200s", "file_path", fault, record))
     sound = marked.where(F.when(fault.isNull(), ~F.col("is_header")).otherwise(refusal))
-    return sound.select(*(cell.alias(name) for cell, name in zip(cells, names)))
+    return sound.select(*(F.col("cells")[place].alias(name) for place, name in enumerate(names)))

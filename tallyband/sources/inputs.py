@@ -32,7 +32,7 @@ def _typed(texts: DataFrame, types: Types) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, types: Types = None, **options: Any) -> DataFrame:
-    """Read CSV as `read_cells` does. Pass `multiLine=False` to let several tasks share one huge file."""
+    """Read CSV as `read_cells` does, with the usual markers of missing values as null."""
     cells = read_cells(spark, path, **options)
     return _typed(cells.select(*(without_markers(col(name)).alias(name) for name in cells.columns)), types)
 

@@ -289,12 +289,25 @@ def test_one_large_csv_file_can_be_shared_by_several_tasks(spark, tmp_path, conf
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_one_csv_file_is_read_without_python_and_only_its_first_record_is_the_header(spark, tmp_path, multi_line):
+def test_only_the_first_record_of_a_csv_file_is_its_header(spark, tmp_path, multi_line):
     write_files(tmp_path, {"in.csv": b"\r\nx,y\r\n1,2\nx,y\r\n"})
     df = read_table(spark, tmp_path / "in.csv", dict.fromkeys("xy", "string"), multiLine=multi_line)
     assert_rows(df, [("1", "2"), ("x", "y")])
     assert_rows(df.where("x = '1'"), [("1", "2")])
-    assert "Python" not in plan_of(df)
+
+
+@pytest.mark.parametrize(
+    ("odd_record", "is_shared"),
+    [(b'"x ""y"""\r\n\r\n', True), (b'"x\ny"\n', False), (b'"x\ry"\n', False), (b" \n", False)],
+)
+def test_a_large_csv_file_is_shared_only_if_that_changes_no_record(spark, tmp_path, configure, odd_record, is_shared):
+    records = b"".join(b'%d,"a, b"\r\n%d\n' % (number, number) for number in range(2_000))
+    write_files(tmp_path, {"in.csv": b"id,note\n" + records + odd_record + b"last,one\r\n"})
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    path, types = tmp_path / "in.csv", {"id": "string", "note": "string"}
+    df = read_table(spark, path, types)
+    assert (df.rdd.getNumPartitions() > 4) == is_shared
+    assert_rows(df, rows_of(read_table(spark, path, types, multiLine=True)))
 
 
 def test_a_named_parquet_folder_has_the_columns_of_all_its_files(spark, tmp_path):
