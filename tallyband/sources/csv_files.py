@@ -75,10 +75,6 @@ def _without_ending(cells: Column, width: int, options: Options) -> Column:
     return F.transform(cells, trimmed)
 
 
-def _has_inner_cr(text: Column) -> Column:
-    return text.contains("\r") & (F.instr(text, "\r") < F.length(text))
-
-
 def _can_be_shared(spark: SparkSession, path: str, options: Options) -> bool:
     """Whether reading by lines would give many more tasks, and the same records."""
     if options.keys() - {*CSV_OPTIONS, "escape"}:
@@ -88,19 +84,16 @@ def _can_be_shared(spark: SparkSession, path: str, options: Options) -> bool:
         return False
     line = F.col("value")
     has_open_quote = line.contains(options["quote"]) & ~line.rlike(_record_pattern(options, None))
+    has_inner_cr = line.contains("\r") & (F.instr(line, "\r") < F.length(line))
     has_only_blanks = (line < "!") & line.rlike(r"\A(?!\r\z)[\x00-\x20]++\z")
-    return lines.where(has_open_quote | _has_inner_cr(line) | has_only_blanks).limit(1).count() == 0
+    return lines.where(has_open_quote | has_inner_cr | has_only_blanks).limit(1).count() == 0
 
 
 def _fault(width: int, options: Options) -> Column:
     """What is wrong with a record, or null. One that has no raw text fills the spare column too."""
     raw, overlong = F.col("raw"), "a record has more cells than the header"
-    # Most records have no quote, and counting their separators is far cheaper than matching them.
-    separators = F.octet_length(raw) - F.octet_length(F.replace(raw, F.lit(options["sep"])))
-    is_plain = ~raw.contains(options["quote"]) & ~_has_inner_cr(raw)
     return (
-        F.when(is_plain & (separators < width * len(options["sep"].encode())), None)
-        .when(raw.rlike(_record_pattern(options, width)), None)
+        F.when(raw.rlike(_record_pattern(options, width)), None)
         .when(raw.isNull() | raw.rlike(_record_pattern(options, None)), overlong)
         .otherwise("a record has an open quote or a lone CR")
     )
